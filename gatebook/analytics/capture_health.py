@@ -1,21 +1,23 @@
-"""How far the audit trail can be trusted: silence, late writes and lost failures."""
+"""How far the audit trail can be trusted: silence, late writes, blind spots and rejects."""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatebook.distributed.joins import broadcast_if_small
 from gatebook.distributed.running import running_max, with_running
 from gatebook.distributed.workspace import checkpoint
+from gatebook.functions.file_names import is_rollover_file
 from gatebook.functions.times import interval, period_number, to_seconds
+from gatebook.operators.batches import pending_events
 from gatebook.operators.cursors import is_past_cursor, latest_cursors
 from gatebook.operators.event_log import not_yet_stored
 from gatebook.operators.shred import distinct_events
-from gatebook.operators.triage import failed_logins
-from gatebook.schemas import EVENT_KEY, FAILURE_FEED, FILE_KEY
+from gatebook.operators.triage import failed_logins, is_rejected
+from gatebook.schemas import EVENT_KEY, FAILURE_FEED, FEED_KEY, FILE_KEY, LOGIN_FEED
 
 LATENESS_LEVELS = {
     "late_3s": timedelta(seconds=3),
@@ -39,13 +41,12 @@ def capture_gaps(
     )
     span = heard.agg(F.array(F.min("at"), F.max("at"))).scalar()
     all_servers = servers.select("server_name").union(heard.select("server_name")).distinct()
-    points = heard.unionByName(all_servers.withColumn("span", span).select(
-        "server_name", F.explode("span").alias("at")
-    ))
+    ends = all_servers.withColumn("span", span).select("server_name", F.explode("span").alias("at"))
     previous = F.lag("at").over(Window.partitionBy("server_name").orderBy("at"))
     length = F.col("gap_end") - F.col("gap_start")
     return (
-        points.select("server_name", previous.alias("gap_start"), F.col("at").alias("gap_end"))
+        heard.unionByName(ends)
+        .select("server_name", previous.alias("gap_start"), F.col("at").alias("gap_end"))
         .where(length > interval(longer_than))
         .withColumn("gap_seconds", to_seconds(length))
     )
@@ -77,3 +78,50 @@ def lost_failures(
         *EVENT_KEY, "event_ts", "login_name", "client_address"
     )
     return not_yet_stored(checkpoint(expected), stored_failures)
+
+
+def unread_trace_files(attempts: DataFrame, active: DataFrame) -> DataFrame:
+    """Files with valid events that no incremental run looks at, so only a backfill finds them.
+
+    Either the feed has no active file on that server, or the file is of an earlier installation.
+    """
+    feed = F.when(F.col("succeeded"), LOGIN_FEED).otherwise(FAILURE_FEED).alias("feed")
+    files = attempts.groupBy("server_name", feed, "file_name").agg(*_extent("event_ts"))
+    is_read = is_rollover_file(F.col("file_name"), F.col("file_root")).eqNullSafe(True)
+    return (
+        files.join(active, FEED_KEY, "left")
+        .where(~is_read)
+        .select(*files.columns, F.isnotnull("active_file").alias("feed_is_active"))
+    )
+
+
+def rollover_losses(raw: DataFrame, points: DataFrame) -> DataFrame:
+    """The pending events, per file, that a run misses if it reads only the active file."""
+    active = points.select(*FEED_KEY, F.col("active_file").alias("file_name"))
+    pending = pending_events(raw, points).groupBy(*active.columns).agg(*_extent("timestamp_utc"))
+    return pending.join(active, active.columns, "left_anti")
+
+
+def reject_summary(triaged: DataFrame) -> DataFrame:
+    """Per server, kind and reason: how many events were rejected, and their share of all events."""
+    outcomes = (
+        distinct_events(triaged)
+        .groupBy("server_name", "event_kind", "reject_reason")
+        .agg(*_extent("timestamp_utc"))
+    )
+    all_events = F.sum("n_events").over(Window.partitionBy("server_name"))
+    return outcomes.withColumn("server_share", F.col("n_events") / all_events).where(is_rejected())
+
+
+def unknown_databases(triaged: DataFrame) -> DataFrame:
+    """The database ids for which events are in quarantine: what the catalog snapshot lacks."""
+    unknown = triaged.where(F.col("reject_reason") == "unknown_database")
+    return (
+        distinct_events(unknown.where(F.isnotnull("database_id")))
+        .groupBy("server_name", "database_id")
+        .agg(*_extent("event_ts"))
+    )
+
+
+def _extent(time: str) -> list[Column]:
+    return [F.count("*").alias("n_events"), F.min(time).alias("first_ts"), F.max(time).alias("last_ts")]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gatebook.distributed.workspace import checkpoint
 
 MAX_BROADCAST_ROWS = 200_000
+MAX_PUSHED_VALUES = 5_000
 HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 10_000
 
@@ -22,6 +23,18 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows) if rows.limit(max_rows + 1).count() <= max_rows else rows
 
 
+def narrow_scan(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """Before a join, let the scan of ``rows`` skip the values of ``column`` that ``wanted`` lacks.
+
+    Parquet skips a row group whose dictionary has none of a literal list of values, which no join
+    can make it do. If the values are too many to list, ``rows`` are returned as they are.
+    """
+    values = wanted.select(column).distinct().take(MAX_PUSHED_VALUES + 1)
+    if len(values) > MAX_PUSHED_VALUES:
+        return rows
+    return rows.where(F.col(column).isin([value for (value,) in values]))
+
+
 class SkewedRows:
     """Rows prepared for joins with lookups that have at most one row per key.
 

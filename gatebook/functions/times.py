@@ -40,6 +40,12 @@ def to_seconds(length: Column) -> Column:
     return length.cast("decimal(18, 6)").cast("double")
 
 
+def to_instant(time: Column) -> Column:
+    """The zoned timestamp of a zoneless UTC time, which a watermark needs."""
+    seconds = (time - time_literal(datetime(1970, 1, 1))).cast("decimal(18, 6)")
+    return F.timestamp_seconds(seconds)
+
+
 def day_of(time: str) -> Column:
     """The UTC date of a time column, named ``event_date``."""
     return F.col(time).cast("date").alias("event_date")

@@ -7,7 +7,7 @@ from enum import Enum, auto
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatebook.distributed.joins import broadcast_if_small, flag_matches
+from gatebook.distributed.joins import broadcast_if_small, flag_matches, narrow_scan
 from gatebook.distributed.workspace import checkpoint
 from gatebook.functions.file_names import is_rollover_file
 from gatebook.functions.times import to_seconds
@@ -54,19 +54,26 @@ def pending_rows(raw: DataFrame, points: DataFrame, files: Files = Files.ROLLOVE
 
     A feed is ``resumed`` after the block that its cursor names. If that block is gone, nothing
     says what was read, so the feed is read again as a ``fallback``. Without a cursor it is read in
-    ``full``. Looking for the blocks scans the position columns only.
+    ``full``.
+
+    A first pass reads only positions. The pass that reads XML then skips the finished trace files.
     """
-    cursor_blocks = feed_events(raw, points, files).where(is_at_cursor())
-    mode = (
-        F.when(F.col("block_found"), "resumed")
-        .when(F.col("cursor_file").isNotNull(), "fallback")
-        .otherwise("full")
+    trace_files = checkpoint(
+        feed_events(raw, points, files)
+        .groupBy(*FEED_KEY, "file_name")
+        .agg(
+            F.bool_or(is_at_cursor()).alias("holds_cursor"),
+            F.bool_or(is_past_cursor()).alias("has_later_blocks"),
+        )
     )
-    checked = flag_matches(points, cursor_blocks, FEED_KEY, "block_found")
+    feeds = checkpoint(flag_matches(points, trace_files.where("holds_cursor"), FEED_KEY, "resumes"))
+    resumes = F.col("resumes")
+    unfinished = trace_files.join(feeds, FEED_KEY).where(~resumes | F.col("has_later_blocks"))
+    mode = F.when(resumes, "resumed").when(F.isnull("cursor_file"), "full").otherwise("fallback")
     return (
-        feed_events(raw, checkpoint(checked.withColumn("read_mode", mode)), files)
-        .where(~F.col("block_found") | is_past_cursor())
-        .select("feed", *RAW_EVENTS.names, "read_mode")
+        feed_events(narrow_scan(raw, "file_name", unfinished), feeds, files)
+        .where(~resumes | is_past_cursor())
+        .select("feed", *RAW_EVENTS.names, mode.alias("read_mode"))
     )
 
 

@@ -5,18 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatebook.distributed.joins import broadcast_if_small
-from gatebook.schemas import EVENT_KEY, FILE_KEY
+from gatebook.distributed.joins import narrow_scan
+from gatebook.schemas import EVENT_KEY
 
 
 def not_yet_stored(events: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows of ``events`` whose event key does not occur in ``stored``.
 
-    Only the stored keys of the same trace files enter the join, so a small batch never shuffles
-    the whole history.
+    A small batch reads and shuffles only the stored keys of its own trace files.
     """
-    files = broadcast_if_small(events.select(*FILE_KEY).distinct())
-    stored_keys = stored.join(files, FILE_KEY, "left_semi").select(*EVENT_KEY).distinct()
+    stored_keys = narrow_scan(stored, "file_name", events).select(*EVENT_KEY).distinct()
     return events.join(stored_keys, EVENT_KEY, "left_anti")
 
 

@@ -62,7 +62,7 @@ def process_logins(
     merged = checkpoint(merge_logins(before, triage.accepted_logins(batch)))
     changes = inventory_changes(merged)
     # The feed goes first: a run that dies between the two writes repeats changes but omits none.
-    store.inventory_changes.append(changes)
+    store.inventory_changes.append(changes.withColumn("run_at", time_literal(run.options.now)))
     store.connections.replace(merged)
 
     staged = first_login_per_day(batch)

@@ -14,7 +14,7 @@ from gatebook.operators.inventory import merge_logins
 from gatebook.operators.program_rules import DEFAULT_RULES, ProgramRules
 from gatebook.operators.shred import distinct_events
 from gatebook.operators.staging import condense_logins
-from gatebook.schemas import FAILURES
+from gatebook.schemas import EVENT_KEY, FAILURES
 from gatebook.sources.store import Store
 from gatebook.sources.table import Table
 
@@ -40,6 +40,14 @@ def load_failures(raw: DataFrame, databases: DataFrame, store: Store) -> None:
     append_new_events(store.failures, triage.accepted_failures(triaged))
 
 
+def retry_rejects(databases: DataFrame, store: Store, rules: ProgramRules = DEFAULT_RULES) -> None:
+    """Store the quarantined events that a corrected catalog or rule now accepts, and release them."""
+    held = store.rejects.read().select(*EVENT_KEY, "event_data")
+    load_logins(held, databases, store, rules)
+    load_failures(held, databases, store)
+    store.rejects.replace(triage.rejects(triage.triage_all(held, databases, rules)))
+
+
 def quarantine(triaged: DataFrame, store: Store) -> None:
     """Add the rejected events of a triaged frame to the reject table."""
     append_new_events(store.rejects, triage.rejects(triaged))

@@ -36,6 +36,15 @@ def compact_failures(store: Store) -> DataFrame:
     return compacted
 
 
+def compact_store(store: Store) -> None:
+    """Compact both result tables, and gather the many small appends of every other table."""
+    compact_connections(store)
+    compact_failures(store)
+    for table in store.tables().values():
+        if table not in (store.connections, store.failures) and table.exists():
+            table.replace(table.read().hint("rebalance"))
+
+
 def purge_cursors(store: Store, now: datetime, *, keep_latest: bool = True) -> None:
     """Delete the expired cursors of both feeds."""
     marked = mark_expired(store.cursors.read(), now, keep_latest=keep_latest)

@@ -11,8 +11,9 @@ from gatebook.analytics import capture_health
 from gatebook.distributed.workspace import scratch_folder
 from gatebook.operators import batches, cursors, previews
 from gatebook.operators.servers import MANAGED, on_platform
+from gatebook.operators.triage import triage_all
 from gatebook.plans import maintenance
-from gatebook.queries.inputs import active_files, scratch_store
+from gatebook.queries.inputs import active_files, attempts, scratch_store
 from gatebook.schemas import FAILURE_FEED
 from gatebook.sources.dataset import Dataset
 from gatebook.sources.landing import MAX_ROWS_PER_FILE, LandingArea
@@ -50,8 +51,7 @@ def scan_from_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_current_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that the next run has to read from the managed servers' active files."""
     data = Dataset(spark, data_dir)
-    managed = on_platform(active_files(data), data.servers, MANAGED)
-    points = batches.resume_points(managed, data.cursors)
+    points = _managed_resume_points(data)
     return batches.pending_events(data.raw_events, points, batches.Files.CURRENT)
 
 
@@ -106,5 +106,34 @@ def lost_failures_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return capture_health.lost_failures(data.raw_events, data.databases, data.cursors, data.failures)
 
 
+def unread_trace_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace files with valid events that no incremental run will ever read."""
+    data = Dataset(spark, data_dir)
+    return capture_health.unread_trace_files(attempts(data), active_files(data))
+
+
+def rollover_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the managed servers would miss by reading only their active files."""
+    data = Dataset(spark, data_dir)
+    return capture_health.rollover_losses(data.raw_events, _managed_resume_points(data))
+
+
+def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each server's events are rejected, and why."""
+    data = Dataset(spark, data_dir)
+    return capture_health.reject_summary(triage_all(data.raw_events, data.databases))
+
+
+def unknown_databases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Database ids that events name but the catalog snapshot lacks."""
+    data = Dataset(spark, data_dir)
+    return capture_health.unknown_databases(triage_all(data.raw_events, data.databases))
+
+
+def _managed_resume_points(data: Dataset) -> DataFrame:
+    managed = on_platform(active_files(data), data.servers, MANAGED)
+    return batches.resume_points(managed, data.cursors)
+
+
 def _resume_points(data: Dataset) -> DataFrame:
     return batches.resume_points(active_files(data), data.cursors)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gatebook.distributed.workspace import scratch_folder
+from gatebook.operators.triage import login_sightings
 from gatebook.sources.dataset import Dataset
 from gatebook.sources.exports import read_event_stream
-from gatebook.streaming import monitors
+from gatebook.streaming import monitors, settled
 from gatebook.streaming.runner import Runner
 
 
@@ -17,6 +18,17 @@ def stream_first_login_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drain(monitors.FirstLogins(folder, data.databases), data, folder)
 
 
+def stream_settled_first_logins(
+    spark: SparkSession, data_dir: str, max_lateness: str = "3 days"
+) -> DataFrame:
+    """The first logins of the days that are three days past, each emitted once and for good."""
+    data, folder = Dataset(spark, data_dir), scratch_folder(spark, "settled-logins")
+    logins = login_sightings(read_event_stream(spark, data.path("raw_events")), data.databases)
+    path, runner = f"{folder}/first_logins", Runner(f"{folder}/progress", drain=True)
+    settled.stream_settled_first_logins(logins, path, runner, max_lateness).awaitTermination()
+    return spark.read.schema(settled.FIRST_LOGINS).parquet(path)
+
+
 def stream_new_identity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each identity that the stored inventory has never seen."""
     data, folder = Dataset(spark, data_dir), scratch_folder(spark, "new-identities")

@@ -40,7 +40,7 @@ def process_logins(spark: SparkSession, data_dir: str, now: datetime = RUN_AT) -
 
 def inventory_changes(spark: SparkSession, data_dir: str, now: datetime = RUN_AT) -> DataFrame:
     """The change feed of one incremental run: identities inserted, or with moved times."""
-    return _after_login_run(Dataset(spark, data_dir), now).inventory_changes.read()
+    return _after_login_run(Dataset(spark, data_dir), now).inventory_changes.read().drop("run_at")
 
 
 def login_run_report(spark: SparkSession, data_dir: str, now: datetime = RUN_AT) -> DataFrame:

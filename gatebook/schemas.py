@@ -81,6 +81,7 @@ INVENTORY_CHANGES = schema(
     old_last_seen=TIME,
     new_first_seen=TIME,
     new_last_seen=TIME,
+    run_at=TIME,
 )
 
 LOGIN_REPORTS = schema(

@@ -38,6 +38,8 @@ class LandingArea:
 
     def read(self, server_name: str | None = None, days: Sequence[date] | None = None) -> DataFrame:
         """Landed rows. Naming a server or days leaves all other files unopened."""
+        if not self._table.exists():
+            raise FileNotFoundError(f"nothing has been landed in {self._table.path}")
         rows = self._table.read(days)
         if server_name is not None:
             rows = rows.where(F.col("server").eqNullSafe(_folder_name(F.lit(server_name))))

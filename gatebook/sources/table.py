@@ -80,8 +80,7 @@ class Table:
         if paths:
             rows = self.spark.read.schema(on_disk).option("basePath", self.path).parquet(*paths)
         else:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in on_disk]
-            rows = self.spark.range(0).select(nulls).limit(0)
+            rows = self.spark.range(0).to(on_disk).limit(0)
         if days is not None:
             rows = rows.where(F.col("event_date").isin(list(days)))
         return rows.select(*self.layout.schema.names, *(["commit"] if with_commit else []))
@@ -112,8 +111,7 @@ class Table:
         version = number if start_version or not live else live[0].version
 
         layout = self.layout
-        typed = [F.col(field.name).cast(field.dataType) for field in layout.schema]
-        arranged = rows.select(typed)
+        arranged = rows.selectExpr(*layout.schema.names).to(layout.schema)
         partitions = list(layout.folders)
         if layout.by_day_of:
             arranged = arranged.withColumn("event_date", day_of(layout.by_day_of))

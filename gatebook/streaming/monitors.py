@@ -22,7 +22,6 @@ from gatebook.functions.identity import identity
 from gatebook.operators.program_rules import DEFAULT_RULES, ProgramRules
 from gatebook.operators.triage import failed_logins, login_attempts, login_sightings
 from gatebook.schemas import (
-    DAY,
     EVENT_KEY,
     EVENT_KEY_FIELDS,
     FLAG,
@@ -35,10 +34,11 @@ from gatebook.schemas import (
 )
 from gatebook.sources.table import Layout, Table, days_covered
 from gatebook.streaming.runner import Runner
+from gatebook.streaming.settled import FIRST_LOGINS
 
 PAIRING_WINDOW = timedelta(minutes=2)
 
-_FIRST_LOGINS = Layout(schema(IDENTITY_FIELDS, event_date=DAY, first_login=TIME), "first_login")
+_FIRST_LOGINS = Layout(FIRST_LOGINS, "first_login")
 _ALERTS = Layout(schema(IDENTITY_FIELDS, seen_at=TIME))
 _FAILURES = Layout(schema(EVENT_KEY_FIELDS, client_address=TEXT, event_ts=TIME), "event_ts")
 _WINDOWS = Layout(
