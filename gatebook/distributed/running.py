@@ -73,7 +73,9 @@ def with_running(
         name: spec.aggregate(spec.column).over(_frame([_SLICE, *keys], order, spec.over))
         for name, spec in columns.items()
     }
-    own = sliced.withColumns(within_slice).alias("own")
+    # Placed by hash, several slices would end up in one task.
+    one_per_task = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), _SLICE)
+    own = one_per_task.withColumns(within_slice).alias("own")
     # Only the first and the last group of a slice can reach beyond it: two rows per slice at most.
     other = F.broadcast(_totals_of_other_slices(sliced, keys, columns)).alias("other")
     same_slice = [F.col(f"own.{key}").eqNullSafe(F.col(f"other.{key}")) for key in (_SLICE, *keys)]

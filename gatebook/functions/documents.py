@@ -8,6 +8,7 @@ Every other document goes through ``from_xml``, and both ways give the same resu
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -31,9 +32,10 @@ _ELEMENTS = ("value", "text")
 _ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&amp;": "&"}
 
 # Text in the plain layout. Java tests listed characters by table, but a range by a call each.
-_CONTROLS = "".join(rf"\x{code:02x}" for code in range(32))
-_LETTERS = rf"[^<>&{_CONTROLS}]*"
-_TEXT = rf"{_LETTERS}(?:(?:{'|'.join(_ENTITIES)}){_LETTERS})*+"
+_ASCII = "[" + re.escape("".join(c for c in map(chr, range(32, 127)) if c not in "<>&")) + "]"
+_NON_CHARACTERS = r"\ufffe\uffff"
+_NON_ASCII = rf"[^\x00-\x7f{_NON_CHARACTERS}]"
+_TEXT = f"{_ASCII}*(?:(?:{'|'.join([_NON_ASCII, *_ENTITIES])}){_ASCII}*)*+"
 _GAP = r"[ \t\r\n]*"
 _PACKAGE = r'(?: package="\w+")?+'
 _SEPARATOR = "\t"
@@ -53,9 +55,9 @@ _TARGET_SCHEMA = "File array<struct<_name: string>>"
 def event_fields(document: Column, fields: Sequence[Field]) -> Column:
     """A struct of ``is_readable``, ``event_name``, ``event_time`` and the given fields, as text.
 
-    Entities and CDATA are decoded and nothing is trimmed. A missing node gives null and an empty
-    one the empty string. A document that is null, malformed (both unreadable) or no ``event`` has
-    null in every text field.
+    Entities and CDATA are decoded and nothing is trimmed; an element inside a value stays in its
+    text as markup. A missing node gives null and an empty one the empty string. A document that is
+    null, malformed (both unreadable) or no ``event`` has null in every text field.
     """
     return _once(
         _plain_captures(document, fields),
@@ -156,14 +158,15 @@ def _parsed_fields(document: Column, fields: Sequence[Field]) -> Column:
 
 
 def _parse(document: Column, schema: str) -> Column:
-    """``from_xml`` that also refuses anything after the root element.
+    """``from_xml`` that also refuses non-characters, and anything after the root element.
 
     ``from_xml`` stops reading where the first element ends. With the two outermost tags renamed,
     that can only be the end of the document, so two events glued together count as malformed.
     """
     renamed = F.regexp_replace(document, _ROOT_TAGS, "$1.root$3.root$4")
     whole = F.when(document.rlike(_EMPTY_ROOT), document).otherwise(renamed)
-    return F.from_xml(whole, f"{schema}, {_CORRUPT} string", _XML_OPTIONS)
+    legal = F.when(~document.rlike(f"[{_NON_CHARACTERS}]"), whole)
+    return F.from_xml(legal, f"{schema}, {_CORRUPT} string", _XML_OPTIONS)
 
 
 def _is_well_formed(parsed: Column) -> Column:

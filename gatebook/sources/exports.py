@@ -17,6 +17,7 @@ MAX_ROWS_PER_FILE = 250_000
 _TIME_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _CSV_DIALECT = {
     "header": "true",
+    "enforceSchema": "false",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
