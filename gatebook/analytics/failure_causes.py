@@ -10,6 +10,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gatebook.distributed.columns import computed_once
 from gatebook.distributed.joins import flag_matches, join_lookup
 from gatebook.distributed.similarity import one_edit_keys
 from gatebook.distributed.workspace import checkpoint
@@ -28,9 +29,8 @@ STEADY_DIVISOR = 10
 def failure_states_daily(failures: DataFrame) -> DataFrame:
     """Each server's daily failures by the state code in ``event_data``, which gives the cause."""
     state = to_int(F.col("fields.state")).alias("state")
-    fields = F.explode(F.array(event_fields(F.col("event_data"), [STATE_FIELD])))
     states = (
-        failures.withColumn("fields", fields)
+        computed_once(failures, fields=event_fields(F.col("event_data"), [STATE_FIELD]))
         .groupBy("server_name", day_of("event_ts"), state)
         .agg(
             F.count("*").alias("n_failures"),
@@ -66,10 +66,9 @@ def periodic_failures(failures: DataFrame) -> DataFrame:
     n_gaps, period = F.col("n_gaps").cast("int"), F.col("period")
     gaps = F.zip_with(F.slice("times", 2, n_gaps), F.slice("times", 1, n_gaps), lambda a, b: a - b)
     steady = F.filter("gaps", lambda gap: F.abs(gap - period) * STEADY_DIVISOR <= period)
+    lower_median = F.element_at("gaps", F.ceil(n_gaps / 2).cast("int"))
     return (
-        # Each generator keeps its value from being computed again for every gap.
-        series.withColumn("gaps", F.explode(F.array(F.sort_array(gaps))))
-        .withColumn("period", F.explode(F.slice("gaps", F.ceil(n_gaps / 2).cast("int"), 1)))
+        computed_once(series, gaps=F.sort_array(gaps), period=lower_median)
         .where(period >= interval(MIN_RETRY_PERIOD))
         .select(
             *client_day,

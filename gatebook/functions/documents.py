@@ -80,57 +80,55 @@ def target_file_name(document: Column) -> Column:
 
 
 def _plain_captures(document: Column, fields: Sequence[Field]) -> Column:
-    """The event's name, its timestamp attribute and each field's element, entities decoded.
+    """The event's name, then its timestamp and each field after one marker character.
 
-    A capture is empty if the node is missing; the name is empty if the layout is not plain.
+    The marker tells an empty text from a missing node. The name is empty if the layout is not plain.
     """
     children = "|".join(_plain_child(child, fields) for child in _CHILDREN)
     event = (
-        rf'<event name="(?<name>\w+)"{_PACKAGE}(?: timestamp=(?<time>"[\w:.-]*"))?+>{_GAP}'
+        rf'<event name="(?<name>\w+)"{_PACKAGE}(?: timestamp=(?<time>"[\w:.-]*)")?+>{_GAP}'
         rf"(?:(?:{children}){_GAP})*+</event>"
     )
-    groups = ["name", "time", *[f"field{index}" for index in range(len(fields))]]
-    joined = F.regexp_replace(
-        document, rf"(?s)\A(?:{event}\z|.*)", _SEPARATOR.join(f"${{{name}}}" for name in groups)
-    )
-    for entity, character in _ENTITIES.items():
-        joined = F.replace(joined, F.lit(entity), F.lit(character))
-    return F.split(joined, _SEPARATOR)
+    parts = ["${name}", "${time}", *[f"${{marker{n}}}${{text{n}}}" for n in range(len(fields))]]
+    joined = F.regexp_replace(document, rf"(?s)\A(?:{event}\z|.*)", _SEPARATOR.join(parts))
+    return F.split(_once(joined, _decode_entities), _SEPARATOR)
 
 
 def _plain_child(child: str, fields: Sequence[Field]) -> str:
     """A pattern for one child: no CDATA, comments, numeric references or further nesting."""
-    element = {tag: f"<{tag}(?:>{_TEXT}</{tag}>|/>)" for tag in _ELEMENTS}
-    optional = {tag: f"(?:{element[tag]}{_GAP})?+" for tag in _ELEMENTS}
 
-    def named(name: str, parts: dict[str, str]) -> str:
-        return f'{name}"{_PACKAGE}>{_GAP}' + "".join(parts.values())
+    def element(tag: str, opening: str = "<", text: str = _TEXT) -> str:
+        return f"{opening}{tag}(?:>{text}</{tag}>|/>){_GAP}"
 
-    def captured(index: int, field: Field) -> str:
+    def named(name: str, **required: str) -> str:
+        elements = [required.get(tag, f"(?:{element(tag)})?+") for tag in _ELEMENTS]
+        return f'{name}"{_PACKAGE}>{_GAP}{"".join(elements)}'
+
+    def captured(n: int, field: Field) -> str:
         # A group that refers to itself matches only once, so a repeat does not replace the first.
-        only_once = rf"(?<seen{index}>(?!\k<seen{index}>))"
-        capture = f"{only_once}(?<field{index}>{element[field.element]}){_GAP}"
-        return named(field.name, {**optional, field.element: capture})
+        marker = rf"(?<seen{n}>(?!\k<seen{n}>))(?<marker{n}><)"
+        capture = element(field.element, marker, f"(?<text{n}>{_TEXT})")
+        return named(field.name, **{field.element: capture})
 
-    wanted = [captured(index, field) for index, field in enumerate(fields) if field.child == child]
-    any_other = named(r"\w+", optional)
+    wanted = [captured(n, field) for n, field in enumerate(fields) if field.child == child]
+    any_other = named(r"\w+")
     return f'<{child} name="(?:{"|".join([*wanted, any_other])})</{child}>'
 
 
-def _captured_fields(captures: Column, fields: Sequence[Field]) -> Column:
-    def between(index: int, opening: str, closing: str) -> Column:
-        capture = captures[index]
-        inner = F.substring(capture, len(opening) + 1, F.length(capture) - len(opening + closing))
-        return F.when(capture != "", inner)
+def _decode_entities(text: Column) -> Column:
+    decoded = text
+    for entity, character in _ENTITIES.items():
+        decoded = F.replace(decoded, F.lit(entity), F.lit(character))
+    return F.when(text.contains("&"), decoded).otherwise(text)
+
 
+def _captured_fields(captures: Column, fields: Sequence[Field]) -> Column:
+    names = ["event_time", *[field.name for field in fields]]
+    marked = {name: captures[index] for index, name in enumerate(names, start=1)}
     return F.struct(
         F.lit(True).alias("is_readable"),
         captures[0].alias("event_name"),
-        between(1, '"', '"').alias("event_time"),
-        *[
-            between(index, f"<{field.element}>", f"</{field.element}>").alias(field.name)
-            for index, field in enumerate(fields, start=2)
-        ],
+        *[F.when(text != "", F.substr(text, F.lit(2))).alias(name) for name, text in marked.items()],
     )
 
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatebook.distributed.columns import computed_once
 from gatebook.functions.documents import Field, event_fields, may_be_event
 from gatebook.functions.text import to_int
 from gatebook.functions.times import parse_event_time
@@ -47,9 +48,8 @@ def distinct_events(events: DataFrame) -> DataFrame:
 
 def parse_events(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Add ``is_readable``, ``event_name``, ``event_ts`` and ``fields``. No row is dropped."""
-    parsed = rows.withColumn("_fields", event_fields(F.col("event_data"), fields))
-    # Filters cannot be pushed through a generator, so they cannot repeat the parsing.
-    event = parsed.select(*rows.columns, F.inline(F.array("_fields")))
+    parsed = computed_once(rows, fields=event_fields(F.col("event_data"), fields))
+    event = parsed.select(*rows.columns, "fields.*")
     integers = {f.name: to_int(F.col(f.name)) for f in fields if f.name in _INTEGER_FIELDS}
     typed = event.withColumns({"event_ts": parse_event_time(F.col("event_time")), **integers})
     return typed.drop("event_time")

@@ -9,12 +9,11 @@ job parses once and feeds all its tables, and a bad event loses only itself.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatebook.distributed.columns import computed_once
 from gatebook.distributed.joins import broadcast_if_small
 from gatebook.functions.messages import message_client_address, message_login_name
 from gatebook.functions.text import has_prefix, is_true
@@ -35,11 +34,13 @@ KEPT_DESTINATION = "BUFFER"
 
 @dataclass(frozen=True)
 class _Kind:
-    """Which parsed events are of one kind, and the text columns that are stored for them."""
+    """Which parsed events are of one kind, and how the columns that differ by kind are found."""
 
     label: str
     applies: Column
-    values: dict[str, Column]
+    program_name: Column
+    login_name: Column
+    client_address: Column
 
 
 def resolve_database(events: DataFrame, databases: DataFrame) -> DataFrame:
@@ -133,63 +134,52 @@ def login_attempts(
 
 
 def _logins(rules: ProgramRules) -> _Kind:
-    # A login on a pooled connection carries no account names, so it says nothing about who connects.
+    # A login on a pooled connection carries no account names, so it does not say who connects.
     return _Kind(
         LOGIN,
-        shred.is_login() & ~is_true("is_cached"),
-        {
-            **_common_values(),
-            "program_name": canonical_program_name(rules),
-            "login_name": F.coalesce("username", F.lit("")),
-        },
+        applies=shred.is_login() & ~is_true("is_cached"),
+        program_name=canonical_program_name(rules),
+        login_name=F.coalesce("username", F.lit("")),
+        client_address=F.lit(""),
     )
 
 
 def _failures() -> _Kind:
     return _Kind(
         FAILURE,
-        shred.is_failed_login() & has_prefix("destination", KEPT_DESTINATION),
-        {
-            **_common_values(),
-            "program_name": F.col("client_app_name"),
-            "login_name": message_login_name(F.col("message")),
-            "client_address": message_client_address(F.col("message")),
-        },
+        applies=shred.is_failed_login() & has_prefix("destination", KEPT_DESTINATION),
+        program_name=F.col("client_app_name"),
+        login_name=message_login_name(F.col("message")),
+        client_address=message_client_address(F.col("message")),
     )
 
 
-def _common_values() -> dict[str, Column]:
-    return {
-        "host_name": F.col("client_hostname"),
-        "database_name": F.col("database_name"),
-        "nt_user_name": F.col("nt_username"),
-        "original_login_name": F.col("session_nt_username"),
-    }
+def _triage(events: DataFrame, databases: DataFrame, *kinds: _Kind) -> DataFrame:
+    def by_kind(name: str) -> Column:
+        cases = [F.when(F.col("event_kind") == kind.label, getattr(kind, name)) for kind in kinds]
+        return F.coalesce(*cases)
 
+    labels = [F.when(kind.applies, kind.label) for kind in kinds]
+    label = F.coalesce(*labels, F.when(~F.col("is_readable"), UNREADABLE))
+    named = resolve_database(computed_once(events, event_kind=label), databases).withColumns(
+        {
+            "host_name": F.col("client_hostname"),
+            "nt_user_name": F.col("nt_username"),
+            "original_login_name": F.col("session_nt_username"),
+            **{name: by_kind(name) for name in ("program_name", "login_name", "client_address")},
+        }
+    )
+    return computed_once(named, reject_reason=_reject_reason())
 
-def _triage(events: DataFrame, databases: DataFrame, *kinds: _Kind) -> DataFrame:
-    unreadable = ~F.col("is_readable")
-    label, reason = F.when(unreadable, UNREADABLE), F.when(unreadable, "bad_xml")
-    values: dict[str, Column] = {}
-    for kind in kinds:
-        is_kind = F.col("event_kind") == kind.label
-        label = label.when(kind.applies, kind.label)
-        reason = reason.when(is_kind, _reject_reason(kind.values))
-        for name, value in kind.values.items():
-            values[name] = F.when(is_kind, value).otherwise(values[name]) if name in values else value
-    labelled = resolve_database(events.withColumn("event_kind", label), databases)
-    return labelled.withColumns({"reject_reason": reason, **values})
-
-
-def _reject_reason(values: dict[str, Column]) -> Column:
-    missing = [value.isNull() for value in values.values()]
-    too_long = [
-        F.length(value) > (ADDRESS_WIDTH if name == "client_address" else NAME_WIDTH)
-        for name, value in values.items()
-    ]
+
+def _reject_reason() -> Column:
+    names, address = F.array(*NAMES), F.col("client_address")
+    has_long_name = F.exists(names, lambda name: F.length(name) > NAME_WIDTH)
     return (
-        F.when(F.col("event_ts").isNull(), "bad_time")
-        .when(F.col("database_name").isNull(), "unknown_database")
-        .when(reduce(or_, missing), "missing_value")
-        .when(reduce(or_, too_long), "too_long")
+        F.when(is_filtered(), None)
+        .when(F.col("event_kind") == UNREADABLE, "bad_xml")
+        .when(F.isnull("event_ts"), "bad_time")
+        .when(F.isnull("database_name"), "unknown_database")
+        .when(F.exists(names, F.isnull) | address.isNull(), "missing_value")
+        .when(has_long_name | (F.length(address) > ADDRESS_WIDTH), "too_long")
     )
