@@ -106,7 +106,9 @@ def reactivated_logins(
     if idle_days < 1:
         raise ValueError(f"idle_days must be at least 1, not {idle_days}")
     previous = (
-        _named_accounts(connections).groupBy("login_name").agg(F.max("last_seen").alias("previous_seen"))
+        _named_accounts(connections).groupBy("login_name").agg(
+            F.max("last_seen").alias("previous_seen")
+        )
     )
     login = F.struct(F.col("event_ts").alias("returned_at"), *EVENT_KEY, *folded("host_name"))
     days = logins.groupBy(*folded("login_name"), "event_date").agg(
@@ -133,7 +135,9 @@ def reactivated_logins(
 def shared_logins(logins: DataFrame, min_hosts: int = 3) -> DataFrame:
     """Password logins that were used from ``min_hosts`` or more hosts on one day."""
     uses = logins.select(
-        "server_name", "event_date", *folded("login_name", "host_name", "program_name", "nt_user_name")
+        "server_name", "event_date", *folded(
+            "login_name", "host_name", "program_name", "nt_user_name"
+        )
     )
     return (
         uses.where((F.col("nt_user_name") == "") & (F.col("login_name") != ""))
@@ -170,7 +174,9 @@ def logins_from_new_hosts(connections: DataFrame, logins: DataFrame) -> DataFram
     """Stored accounts that logged in from a host that the inventory does not have for them."""
     pair = ["login_name", "host_name"]
     known = checkpoint(connections.select(*folded(*pair)).distinct())
-    first = F.struct(F.col("event_ts").alias("first_login"), F.col("server_name").alias("first_server"))
+    first = F.struct(
+        F.col("event_ts").alias("first_login"), F.col("server_name").alias("first_server")
+    )
     new_pairs = (
         _named_accounts(logins)
         .groupBy(*folded(*pair))

@@ -35,7 +35,9 @@ def admin_exposure_hops(connections: DataFrame) -> DataFrame:
     host are never paired with each other.
     """
     links = checkpoint(
-        _links(connections).groupBy("login_name", "host_name").agg(F.bool_or("is_dac").alias("is_dac"))
+        _links(connections).groupBy("login_name", "host_name").agg(
+            F.bool_or("is_dac").alias("is_dac")
+        )
     )
     by_login, by_host = SkewedRows(links, ["login_name"]), SkewedRows(links, ["host_name"])
     nearest = F.min("nearest_admin").alias("nearest_admin")
@@ -45,7 +47,8 @@ def admin_exposure_hops(connections: DataFrame) -> DataFrame:
         return by_host.join(hosts).groupBy("login_name").agg(nearest)
 
     admins = links.where("is_dac").select("login_name", F.col("login_name").alias("nearest_admin"))
-    reached = breadth_first(admins.distinct(), one_hop, ["login_name"])
+    with by_login, by_host:
+        reached = breadth_first(admins.distinct(), one_hop, ["login_name"])
     return reached.select("login_name", "hops", "nearest_admin")
 
 
@@ -85,7 +88,9 @@ def access_graph_rank(
 
 def _links(connections: DataFrame) -> DataFrame:
     """An empty name identifies nobody, and would tie unrelated accounts together."""
-    rows = connections.select("server_name", *folded("host_name", "login_name", "database_name"), "is_dac")
+    rows = connections.select(
+        "server_name", *folded("host_name", "login_name", "database_name"), "is_dac"
+    )
     return rows.where((F.col("host_name") != "") & (F.col("login_name") != ""))
 
 

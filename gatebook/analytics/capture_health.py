@@ -71,7 +71,7 @@ def late_event_profile(raw: DataFrame) -> DataFrame:
 def lost_failures(
     raw: DataFrame, databases: DataFrame, cursors: DataFrame, stored_failures: DataFrame
 ) -> DataFrame:
-    """Valid failures that the cursor has passed but the log lacks; no run will come back to them."""
+    """Valid failures that the cursor has passed but the log lacks; no run returns to them."""
     reached = latest_cursors(cursors.where(F.col("feed") == FAILURE_FEED))
     passed = raw.join(broadcast_if_small(reached), "server_name").where(~is_past_cursor())
     expected = failed_logins(passed.select(*raw.columns), databases).select(
@@ -124,4 +124,6 @@ def unknown_databases(triaged: DataFrame) -> DataFrame:
 
 
 def _extent(time: str) -> list[Column]:
-    return [F.count("*").alias("n_events"), F.min(time).alias("first_ts"), F.max(time).alias("last_ts")]
+    return [
+        F.count("*").alias("n_events"), F.min(time).alias("first_ts"), F.max(time).alias("last_ts")
+    ]

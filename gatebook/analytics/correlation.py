@@ -68,7 +68,7 @@ def success_after_failures(
 
 
 def failure_nearest_success(attempts: DataFrame) -> DataFrame:
-    """Each failure with the previous and the next successful login of its account on that server."""
+    """Each failure with the previous and the next successful login of its account and server."""
     account = ["server_name", "login_name"]
     # Failures keep their position. Successes lose theirs, so those of one instant become one row
     # and sort before the failures of that instant.

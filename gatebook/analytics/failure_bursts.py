@@ -115,7 +115,7 @@ def failure_spikes(
 ) -> DataFrame:
     """Hours in which a server's failures lie ``deviations`` above the hours just before.
 
-    Quiet hours count as zero. Hours whose baseline reaches back before the log began are not judged.
+    Quiet hours count as zero. Hours whose baseline starts before the log does are not judged.
     """
     hours = checkpoint(
         failures.groupBy("server_name", period_start(F.col("event_ts"), HOUR).alias("hour_start"))

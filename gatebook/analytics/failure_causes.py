@@ -14,7 +14,7 @@ from gatebook.distributed.columns import computed_once
 from gatebook.distributed.joins import flag_matches, join_lookup
 from gatebook.distributed.similarity import one_edit_keys
 from gatebook.distributed.workspace import checkpoint
-from gatebook.functions.documents import event_fields
+from gatebook.functions.documents import event_texts
 from gatebook.functions.text import fold, folded, to_int
 from gatebook.functions.times import day_of, interval, to_seconds
 from gatebook.operators.shred import STATE_FIELD
@@ -28,9 +28,9 @@ STEADY_DIVISOR = 10
 
 def failure_states_daily(failures: DataFrame) -> DataFrame:
     """Each server's daily failures by the state code in ``event_data``, which gives the cause."""
-    state = to_int(F.col("fields.state")).alias("state")
+    state = to_int(F.element_at("texts", -1)).alias("state")
     states = (
-        computed_once(failures, fields=event_fields(F.col("event_data"), [STATE_FIELD]))
+        computed_once(failures, texts=event_texts(F.col("event_data"), [STATE_FIELD]))
         .groupBy("server_name", day_of("event_ts"), state)
         .agg(
             F.count("*").alias("n_failures"),

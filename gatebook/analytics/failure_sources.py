@@ -52,7 +52,9 @@ def failures_by_subnet(failures: DataFrame) -> DataFrame:
     return failures.groupBy(
         address_kind(address).alias("address_kind"), subnet(address).alias("subnet")
     ).agg(
-        F.count("*").alias("n_failures"), F.count_distinct(address).alias("n_addresses"), _accounts()
+        F.count("*").alias("n_failures"),
+        F.count_distinct(address).alias("n_addresses"),
+        _accounts(),
     )
 
 
@@ -64,7 +66,9 @@ def similar_attack_sources(
     Addresses with the same list are compared as one, so a large campaign adds rows to the result
     but no work to the search. Copies of a failure change nothing.
     """
-    tried = checkpoint(failures.select("client_address", fold("login_name").alias("item")).distinct())
+    tried = checkpoint(
+        failures.select("client_address", fold("login_name").alias("item")).distinct()
+    )
     addresses = checkpoint(
         tried.groupBy("client_address")
         .agg(_set_digest("item").alias("set_id"), F.count("*").alias("size"))

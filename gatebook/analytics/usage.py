@@ -51,7 +51,9 @@ def inventory_growth(connections: DataFrame) -> DataFrame:
     )
 
 
-def pooling_by_program(shredded_logins: DataFrame, rules: ProgramRules = DEFAULT_RULES) -> DataFrame:
+def pooling_by_program(
+    shredded_logins: DataFrame, rules: ProgramRules = DEFAULT_RULES
+) -> DataFrame:
     """Per server and program: the share of pooled logins, and the busiest minute of new ones."""
     program = fold(F.coalesce(canonical_program_name(rules), F.lit(""))).alias("program_name")
     minute = period_number(F.col("event_ts"), timedelta(minutes=1)).alias("minute")
@@ -71,9 +73,11 @@ def login_activity_rollup(attempts: DataFrame) -> DataFrame:
     """Successes and failures by day, server and database, with subtotals at each ``grain``."""
     levels = ["event_date", "server_name", "database_name"]
     # The rollup copies each row to every grain, so it gets one row per host and not per event.
-    hosts = attempts.groupBy(
-        day_of("event_ts"), "server_name", *folded("database_name", "host_name")
-    ).agg(F.count_if("succeeded").alias("successes"), F.count_if(~F.col("succeeded")).alias("failures"))
+    host = [day_of("event_ts"), "server_name", *folded("database_name", "host_name")]
+    hosts = attempts.groupBy(*host).agg(
+        F.count_if("succeeded").alias("successes"),
+        F.count_if(~F.col("succeeded")).alias("failures"),
+    )
     totals = hosts.rollup(*levels).agg(
         F.lit(_GRAINS)[F.bit_count(F.grouping_id())].alias("grain"),
         F.sum("successes").alias("n_successes"),

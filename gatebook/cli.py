@@ -61,9 +61,7 @@ def _land(args: argparse.Namespace) -> None:
 
 def _backfill(args: argparse.Namespace) -> None:
     """Load all events into a store, whatever its cursors say."""
-    raw, databases, store = _events(args), _dataset(args).databases, _store(args)
-    loading.load_logins(raw, databases, store, args.rules)
-    loading.load_failures(raw, databases, store)
+    loading.load_events(_events(args), _dataset(args).databases, _store(args), args.rules)
 
 
 def _run(args: argparse.Namespace) -> int:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Like ``withColumns``, but each value is computed once per row. Later ones may use earlier ones.
+    """Like ``withColumns``, but each is computed once per row and may use those before it.
 
     Spark pushes a filter below a projection by copying the projected expression into it, once for
     every mention. It cannot do that to the output of a generator.

@@ -74,24 +74,20 @@ def breadth_first(
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each ``node`` of an undirected graph with its PageRank ``score``; the scores add up to 1."""
     links = checkpoint(_both_ways(edges).distinct())
-    degrees = links.groupBy("src").agg(F.count("*").alias("degree"))
+    degree = F.count("*").alias("degree")
+    degrees = links.groupBy("src").agg(degree)
     uniform = 1 / max(degrees.count(), 1)
-    by_source = SkewedRows(links, ["src"])
+    share = (F.col("score") / F.col("degree")).alias("share")
+    new_score = ((1 - damping) * uniform + damping * F.sum("share")).alias("score")
 
     scores = degrees.withColumn("score", F.lit(uniform))
-    for iteration in range(1, iterations + 1):
-        shares = scores.select("src", (F.col("score") / F.col("degree")).alias("share"))
-        # Every link runs both ways, so the number of shares that a node receives is its degree.
-        scores = (
-            by_source.join(shares)
-            .groupBy(F.col("dst").alias("src"))
-            .agg(
-                F.count("*").alias("degree"),
-                ((1 - damping) * uniform + damping * F.sum("share")).alias("score"),
-            )
-        )
-        if iteration % _STEPS_PER_CHECKPOINT == 0:
-            scores = checkpoint(scores)
+    with SkewedRows(links, ["src"]) as by_source:
+        for iteration in range(1, iterations + 1):
+            sent = by_source.join(scores.select("src", share))
+            # Every link runs both ways, so a node receives as many shares as it has neighbours.
+            scores = sent.groupBy(F.col("dst").alias("src")).agg(degree, new_score)
+            if iteration % _STEPS_PER_CHECKPOINT == 0 or iteration == iterations:
+                scores = checkpoint(scores)
     return scores.select(F.col("src").alias("node"), "score")
 
 

@@ -15,12 +15,17 @@ HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 10_000
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def is_small(rows: DataFrame) -> bool:
+    """Whether there are few enough ``rows`` to broadcast. Counting stops at that limit."""
+    return rows.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark ``rows`` for broadcast if a count proves them few; otherwise the join shuffles.
 
     Meant for narrow rows that are cheap to compute, as the count computes them once more.
     """
-    return F.broadcast(rows) if rows.limit(max_rows + 1).count() <= max_rows else rows
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def narrow_scan(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
@@ -40,28 +45,43 @@ class SkewedRows:
 
     The rows of the heaviest keys stay where they are and meet their lookup rows by broadcast,
     which ``MAX_HOT_KEYS`` bounds. All other rows take an ordinary join, where no key is both above
-    ``hot_key_rows`` and more than a ``MAX_HOT_KEYS``-th of the input. ``rows`` are read several
+    ``HOT_KEY_ROWS`` and more than a ``MAX_HOT_KEYS``-th of the input. ``rows`` are read several
     times, so pass a table or a checkpoint.
+
+    For a loop, use it in a ``with`` block. The rows are then cached by key, and each join shuffles
+    only its lookup. A lost executor's part of the cache is rebuilt from ``rows``.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS):
-        self._rows = rows
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._keys = list(keys)
+        self._rest, self._hot, self._hot_keys = rows, None, None
+        self._is_cached = False
         sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-        heavy = sizes.where(F.col("_size") > hot_key_rows)
-        heaviest = heavy.orderBy(F.desc("_size")).limit(MAX_HOT_KEYS).drop("_size")
-        self._hot_keys = None if heavy.isEmpty() else F.broadcast(checkpoint(heaviest))
+        heavy = sizes.where(F.col("_size") > HOT_KEY_ROWS)
+        if not heavy.isEmpty():
+            heaviest = heavy.orderBy(F.desc("_size")).limit(MAX_HOT_KEYS).drop("_size")
+            self._hot_keys = F.broadcast(checkpoint(heaviest))
+            self._hot = rows.join(self._hot_keys, self._keys, "left_semi")
+            self._rest = rows.join(self._hot_keys, self._keys, "left_anti")
+
+    def __enter__(self) -> SkewedRows:
+        if not is_small(self._rest):
+            by_key = self._rest.repartition(*self._keys).sortWithinPartitions(*self._keys)
+            self._rest, self._is_cached = by_key.persist(), True
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        if self._is_cached:
+            self._rest.unpersist()
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Equal to ``rows.join(lookup, keys, how)`` for inner, left, semi and anti joins."""
-        rows, keys, hot_keys = self._rows, self._keys, self._hot_keys
-        if hot_keys is None:
-            return rows.join(lookup, keys, how)
+        if self._hot is None:
+            return self._rest.join(lookup, self._keys, how)
         lookup = checkpoint(lookup)
-        hot_lookup = F.broadcast(lookup.join(hot_keys, keys, "left_semi"))
-        hot = rows.join(hot_keys, keys, "left_semi").join(hot_lookup, keys, how)
-        rest = rows.join(hot_keys, keys, "left_anti").join(lookup, keys, how)
-        return rest.unionByName(hot)
+        hot_lookup = F.broadcast(lookup.join(self._hot_keys, self._keys, "left_semi"))
+        hot = self._hot.join(hot_lookup, self._keys, how)
+        return self._rest.join(lookup, self._keys, how).unionByName(hot)
 
 
 def join_lookup(

@@ -9,6 +9,8 @@ from gatebook.distributed.joins import join_lookup
 from gatebook.distributed.running import running_sum, with_running
 from gatebook.distributed.workspace import checkpoint
 
+SETS_PER_SHARD = 1_000
+
 # Keeps rounding errors from making a filter stricter than its exact bound.
 _SLACK = 1e-9
 
@@ -16,8 +18,8 @@ _SLACK = 1e-9
 def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     """All pairs of sets whose Jaccard similarity is at least ``threshold``, each pair once.
 
-    ``members`` has one row per ``set_id`` and ``item``, with the ``size`` of the set. The result has
-    ``set_a``, ``set_b``, ``n_shared`` and ``jaccard``.
+    ``members`` has one row per ``set_id`` and ``item``, with the ``size`` of the set. The result
+    has ``set_a``, ``set_b``, ``n_shared`` and ``jaccard``.
 
     This is prefix filtering (Xiao, Wang, Lin and Yu, 2008). With items ordered rarest first,
     similar sets must share one of their first few, so an item that is in many sets pairs none of
@@ -64,7 +66,9 @@ def _rank_rarest_first(members: DataFrame) -> DataFrame:
     ranked = with_running(weighted, ["set_id"], ["frequency", "item"], rank=running_sum("one"))
     # How many items two sets can share at most, if this is the first that they share.
     reach = F.col("size") - F.col("rank") + 1
-    return ranked.where(F.col("frequency") > 1).select("item", "set_id", "size", reach.alias("reach"))
+    shards = F.ceil(F.col("frequency") / SETS_PER_SHARD)
+    shared = ranked.where(F.col("frequency") > 1)
+    return shared.select("item", shards.alias("shards"), "set_id", "size", reach.alias("reach"))
 
 
 def _candidates(ranked: DataFrame, threshold: float) -> DataFrame:
@@ -72,14 +76,20 @@ def _candidates(ranked: DataFrame, threshold: float) -> DataFrame:
     overlap_share = threshold / (1 + threshold) - _SLACK
     prefixes = checkpoint(ranked.where(F.col("reach") >= (threshold - _SLACK) * F.col("size")))
     short_prefixes = prefixes.where(F.col("reach") >= 2 * overlap_share * F.col("size"))
-    larger = prefixes.toDF("item", "set_a", "size_a", "reach_a")
-    smaller = short_prefixes.toDF("item", "set_b", "size_b", "reach_b")
+
+    def side(rows: DataFrame, suffix: str, shard: Column) -> DataFrame:
+        chosen = rows.select("item", shard, "set_id", "size", "reach")
+        return chosen.toDF("item", "shard", f"set_{suffix}", f"size_{suffix}", f"reach_{suffix}")
+
+    # The sets of a frequent item are salted into shards, and each shard meets all their partners.
+    larger = side(prefixes, "a", F.pmod(F.xxhash64("set_id"), F.col("shards")))
+    smaller = side(short_prefixes, "b", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
     is_ordered = (F.col("size_b") < F.col("size_a")) | (
         (F.col("size_b") == F.col("size_a")) & (F.col("set_b") < F.col("set_a"))
     )
     can_reach = F.least("reach_a", "reach_b") >= overlap_share * (F.col("size_a") + F.col("size_b"))
     return (
-        larger.join(smaller, "item")
+        larger.join(smaller.hint("merge"), ["item", "shard"])
         .where(is_ordered & can_reach)
         .select("set_a", "size_a", "set_b", "size_b")
         .distinct()

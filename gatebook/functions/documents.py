@@ -52,19 +52,23 @@ _EVENT_SCHEMA = f"_name string, _timestamp string, data {_CHILD_LIST}, action {_
 _TARGET_SCHEMA = "File array<struct<_name: string>>"
 
 
-def event_fields(document: Column, fields: Sequence[Field]) -> Column:
-    """A struct of ``is_readable``, ``event_name``, ``event_time`` and the given fields, as text.
+def event_texts(document: Column, fields: Sequence[Field]) -> Column:
+    """An array of the event's name, its timestamp and each field; null if the XML is unreadable.
 
     Entities and CDATA are decoded and nothing is trimmed; an element inside a value stays in its
-    text as markup. A missing node gives null and an empty one the empty string. A document that is
-    null, malformed (both unreadable) or no ``event`` has null in every text field.
+    text as markup. A missing node gives null and an empty one the empty string. In a document whose
+    root is no ``event``, every node is missing.
     """
-    return _once(
-        _plain_captures(document, fields),
-        lambda captures: F.when(captures[0] != "", _captured_fields(captures, fields)).otherwise(
-            _parsed_fields(document, fields)
-        ),
-    )
+
+    def unmarked(capture: Column) -> Column:
+        return F.when(capture != "", F.substr(capture, F.lit(2)))
+
+    def texts(captures: Column) -> Column:
+        is_plain = captures[0] != ""
+        return F.when(is_plain, F.transform(captures, unmarked)).otherwise(parsed)
+
+    parsed = _parsed_texts(document, fields)
+    return _once(_plain_captures(document, fields), texts)
 
 
 def may_be_event(document: Column, event_names: Sequence[str]) -> Column:
@@ -80,13 +84,13 @@ def target_file_name(document: Column) -> Column:
 
 
 def _plain_captures(document: Column, fields: Sequence[Field]) -> Column:
-    """The event's name, then its timestamp and each field after one marker character.
+    """The texts of a plain event, each after one marker character.
 
-    The marker tells an empty text from a missing node. The name is empty if the layout is not plain.
+    A missing node has no marker, and neither has any node if the layout is not plain.
     """
     children = "|".join(_plain_child(child, fields) for child in _CHILDREN)
     event = (
-        rf'<event name="(?<name>\w+)"{_PACKAGE}(?: timestamp=(?<time>"[\w:.-]*)")?+>{_GAP}'
+        rf'<event name=(?<name>"\w+)"{_PACKAGE}(?: timestamp=(?<time>"[\w:.-]*)")?+>{_GAP}'
         rf"(?:(?:{children}){_GAP})*+</event>"
     )
     parts = ["${name}", "${time}", *[f"${{marker{n}}}${{text{n}}}" for n in range(len(fields))]]
@@ -122,37 +126,25 @@ def _decode_entities(text: Column) -> Column:
     return F.when(text.contains("&"), decoded).otherwise(text)
 
 
-def _captured_fields(captures: Column, fields: Sequence[Field]) -> Column:
-    names = ["event_time", *[field.name for field in fields]]
-    marked = {name: captures[index] for index, name in enumerate(names, start=1)}
-    return F.struct(
-        F.lit(True).alias("is_readable"),
-        captures[0].alias("event_name"),
-        *[F.when(text != "", F.substr(text, F.lit(2))).alias(name) for name, text in marked.items()],
-    )
+def _parsed_texts(document: Column, fields: Sequence[Field]) -> Column:
+    paths = F.lit([f"{field.child}/{field.name}/{field.element}" for field in fields])
+
+    def first_text(event: Column, path: Column) -> Column:
+        children = F.when(path[0] == "data", event["data"]).otherwise(event["action"])
+        named = F.filter(children, lambda child: child["_name"] == path[1])
+        texts = F.when(path[2] == "value", named["value"]).otherwise(named["text"])
+        return F.get(F.flatten(F.array_compact(texts)), 0)
+
+    def all_texts(event: Column) -> Column:
+        steps = F.transform(paths, lambda path: F.split(path, "/"))
+        attributes = F.array(event["_name"], event["_timestamp"])
+        return F.concat(attributes, F.transform(steps, lambda path: first_text(event, path)))
 
+    def if_readable(parsed: Column) -> Column:
+        event = F.when(_has_root(document, "event"), parsed)
+        return F.when(_is_well_formed(parsed), _once(event, all_texts))
 
-def _parsed_fields(document: Column, fields: Sequence[Field]) -> Column:
-    def pick(event: Column, field: Field) -> Column:
-        holders = F.filter(
-            event[field.child],
-            lambda child: (child["_name"] == field.name) & child[field.element].isNotNull(),
-        )
-        return F.get(F.flatten(holders[field.element]), 0).alias(field.name)
-
-    def pick_all(parsed: Column) -> Column:
-        is_readable = _is_well_formed(parsed)
-        return _once(
-            F.when(is_readable & _has_root(document, "event"), parsed),
-            lambda event: F.struct(
-                is_readable.alias("is_readable"),
-                event["_name"].alias("event_name"),
-                event["_timestamp"].alias("event_time"),
-                *[pick(event, field) for field in fields],
-            ),
-        )
-
-    return _once(_parse(document, _EVENT_SCHEMA), pick_all)
+    return _once(_parse(document, _EVENT_SCHEMA), if_readable)
 
 
 def _parse(document: Column, schema: str) -> Column:

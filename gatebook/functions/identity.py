@@ -15,6 +15,11 @@ def identity() -> list[Column]:
     return [F.col("server_name"), *folded(*NAMES), F.col("is_dac")]
 
 
+def identity_key() -> Column:
+    """The identity as one value, to match rows on while they keep their own spelling."""
+    return F.struct(*identity())
+
+
 def fingerprint() -> Column:
     """A 32-bit digest of the folded names and the admin flag.
 

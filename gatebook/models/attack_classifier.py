@@ -80,7 +80,9 @@ def fit_attack_model(labelled_cases: DataFrame, seed: int = 1) -> PipelineModel:
         *FEATURES, F.col("label").cast("double").alias("target")
     )
     if examples.select("target").distinct().count() < 2:
-        return PipelineModel([SQLTransformer(statement="SELECT *, 0.5D attack_score FROM __THIS__")])
+        return PipelineModel(
+            [SQLTransformer(statement="SELECT *, 0.5D attack_score FROM __THIS__")]
+        )
     forest = RandomForestClassifier(
         labelCol="target", numTrees=60, maxDepth=6, minInstancesPerNode=3, seed=seed
     )

@@ -31,7 +31,7 @@ def daily_logins(logins: DataFrame) -> DataFrame:
 
 
 def fit_forecast(daily: DataFrame, cutoff: date) -> DataFrame:
-    """The model: a ``level`` and a ``factor`` per server and weekday, from the days before cutoff."""
+    """A ``level`` and a ``factor`` per server and weekday, from the days before ``cutoff``."""
     history = _history(daily.where(F.col("event_date") < cutoff), cutoff)
     factors = _weekday_factors(history)
     adjusted = F.try_divide("logins", "factor")

@@ -72,7 +72,9 @@ def _shape(message: Column) -> Column:
 
 def _learn_templates(shapes: DataFrame, min_rivals: int) -> DataFrame:
     """The ``template`` of each ``shape`` in which a further word turns out to be variable."""
-    split = shapes.select("shape", F.md5("shape").alias("shape_id"), F.split("shape", " ").alias("words"))
+    split = shapes.select(
+        "shape", F.md5("shape").alias("shape_id"), F.split("shape", " ").alias("words")
+    )
     neighbours = F.struct(
         F.get("words", F.col("position") - 1).alias("before"),
         F.get("words", F.col("position") + 1).alias("after"),
@@ -93,7 +95,8 @@ def _learn_templates(shapes: DataFrame, min_rivals: int) -> DataFrame:
         .agg(F.collect_list("position").alias("positions"))
     )
     masked = F.transform(
-        "words", lambda word, at: F.when(F.array_contains("positions", at), WILDCARD).otherwise(word)
+        "words",
+        lambda word, at: F.when(F.array_contains("positions", at), WILDCARD).otherwise(word),
     )
     template = F.regexp_replace(F.array_join(masked, " "), _WILDCARD_RUN, WILDCARD)
     return split.join(variable, "shape_id").select("shape", template.alias("template"))

@@ -9,13 +9,14 @@ from gatebook.distributed.joins import narrow_scan
 from gatebook.schemas import EVENT_KEY
 
 
-def not_yet_stored(events: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows of ``events`` whose event key does not occur in ``stored``.
+def stored_keys(events: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored event keys that ``events`` could repeat: those of the same trace files."""
+    return narrow_scan(stored, "file_name", events).select(*EVENT_KEY).distinct()
 
-    A small batch reads and shuffles only the stored keys of its own trace files.
-    """
-    stored_keys = narrow_scan(stored, "file_name", events).select(*EVENT_KEY).distinct()
-    return events.join(stored_keys, EVENT_KEY, "left_anti")
+
+def not_yet_stored(events: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``events``, one row each, whose key does not occur in ``stored``."""
+    return events.join(stored_keys(events, stored), EVENT_KEY, "left_anti")
 
 
 def compact_failure_log(failures: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatebook.functions.identity import fingerprint, first_of_latest_day, identity
+from gatebook.distributed.joins import broadcast_if_small
+from gatebook.functions.identity import fingerprint, first_of_latest_day, identity, identity_key
 from gatebook.schemas import CONNECTIONS, IDENTITY, NAMES
 
 
@@ -29,14 +30,26 @@ def compact_inventory(connections: DataFrame) -> DataFrame:
 def merge_logins(connections: DataFrame, logins: DataFrame) -> DataFrame:
     """The inventory after clean ``logins``, beside each identity's times before them.
 
-    ``old_first_seen`` and ``old_last_seen`` are null for an identity that was not stored.
+    ``old_first_seen`` and ``old_last_seen`` are null for an identity that was not stored, and
+    ``differs`` says whether the logins changed a time or the spelling.
     """
-    stored_time = F.when(F.col("is_stored"), F.col("seen_at"))
-    return _reduce(
+    is_stored = F.col("is_stored")
+    merged = _reduce(
         _stored_sightings(connections).unionByName(_login_sightings(logins)),
-        old_first_seen=F.min(stored_time),
-        old_last_seen=first_of_latest_day(stored_time),
+        old=F.min(F.when(is_stored, _time_and_spelling())),
+        old_last_seen=first_of_latest_day(F.when(is_stored, F.col("seen_at"))),
     )
+    same_start = F.col("old").eqNullSafe(F.struct("first_seen", *NAMES))
+    differs = ~same_start | (F.col("last_seen") != F.col("old_last_seen"))
+    before = {"old_first_seen": F.col("old.first_seen"), "differs": differs}
+    return merged.withColumns(before).drop("old")
+
+
+def affected_rows(connections: DataFrame, logins: DataFrame) -> DataFrame:
+    """The inventory rows of the identities that occur in ``logins``."""
+    seen = broadcast_if_small(logins.select(identity_key().alias("identity")).distinct())
+    keyed = connections.withColumn("identity", identity_key())
+    return keyed.join(seen, "identity", "left_semi").drop("identity")
 
 
 def inventory_changes(merged: DataFrame) -> DataFrame:
@@ -81,10 +94,14 @@ def _stored_sightings(connections: DataFrame) -> DataFrame:
     return connections.select(*IDENTITY, seen_at, F.lit(True).alias("is_stored"))
 
 
+def _time_and_spelling() -> Column:
+    return F.struct(F.col("seen_at").alias("first_seen"), *NAMES)
+
+
 def _reduce(sightings: DataFrame, **extras: Column) -> DataFrame:
     """One inventory row per identity, spelled as in its earliest sighting."""
     reduced = sightings.groupBy(*identity()).agg(
-        F.min(F.struct(F.col("seen_at").alias("first_seen"), *NAMES)).alias("earliest"),
+        F.min(_time_and_spelling()).alias("earliest"),
         first_of_latest_day(F.col("seen_at")).alias("last_seen"),
         *[aggregate.alias(name) for name, aggregate in extras.items()],
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gatebook.distributed.joins import join_lookup
 from gatebook.distributed.running import running_sum, with_running
 from gatebook.distributed.workspace import checkpoint
-from gatebook.functions.identity import fingerprint, first_of_latest_day, identity
+from gatebook.functions.identity import fingerprint, first_of_latest_day, identity_key
 from gatebook.functions.times import day_of, midnight
 from gatebook.schemas import CONNECTIONS, EVENT_KEY
 
@@ -32,7 +32,9 @@ def touch_inventory(connections: DataFrame, logins: DataFrame) -> DataFrame:
     # Only a damaged row, last seen before it was first seen, can need a later login of that day.
     damaged = stored.where(F.col("first_seen") > F.col("last_seen"))
     if not damaged.isEmpty():
-        matched = matched.join(_next_login_that_day(damaged, logins), ["identity", "first_seen"], "left")
+        matched = matched.join(
+            _next_login_that_day(damaged, logins), ["identity", "first_seen"], "left"
+        )
         returned = F.coalesce(returned, "next_login")
 
     touched = returned.isNotNull() & (F.col("last_seen") < midnight(returned))
@@ -92,7 +94,7 @@ def fingerprint_mismatches(staged: DataFrame, connections: DataFrame) -> DataFra
 
 
 def _keyed(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("identity", F.struct(*identity()))
+    return rows.withColumn("identity", identity_key())
 
 
 def _next_login_that_day(stored: DataFrame, logins: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatebook.distributed.columns import computed_once
-from gatebook.functions.documents import Field, event_fields, may_be_event
+from gatebook.functions.documents import Field, event_texts, may_be_event
 from gatebook.functions.text import to_int
 from gatebook.functions.times import parse_event_time
 from gatebook.schemas import EVENT_KEY
@@ -48,11 +48,14 @@ def distinct_events(events: DataFrame) -> DataFrame:
 
 def parse_events(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Add ``is_readable``, ``event_name``, ``event_ts`` and ``fields``. No row is dropped."""
-    parsed = computed_once(rows, fields=event_fields(F.col("event_data"), fields))
-    event = parsed.select(*rows.columns, "fields.*")
+    names = ["event_name", "event_ts", *[field.name for field in fields]]
+    event = computed_once(rows, texts=event_texts(F.col("event_data"), fields)).selectExpr(
+        "* EXCEPT (texts)",
+        "texts IS NOT NULL AS is_readable",
+        *[f"get(texts, {index}) AS {name}" for index, name in enumerate(names)],
+    )
     integers = {f.name: to_int(F.col(f.name)) for f in fields if f.name in _INTEGER_FIELDS}
-    typed = event.withColumns({"event_ts": parse_event_time(F.col("event_time")), **integers})
-    return typed.drop("event_time")
+    return event.withColumns({"event_ts": parse_event_time(F.col("event_ts")), **integers})
 
 
 def skip_other_events(raw: DataFrame, *event_names: str) -> DataFrame:
@@ -60,6 +63,13 @@ def skip_other_events(raw: DataFrame, *event_names: str) -> DataFrame:
     return raw.where(may_be_event(F.col("event_data"), event_names))
 
 
+def leave_to_other_job(raw: DataFrame, event_name: str) -> DataFrame:
+    """Drop documents that begin and end as the named event. Cut-off ones stay to be rejected."""
+    document = F.col("event_data")
+    is_whole = document.startswith(f'<event name="{event_name}"') & document.endswith("</event>")
+    return raw.where(document.isNull() | ~is_whole)
+
+
 def is_login() -> Column:
     """Whether a parsed event is a successful login."""
     return F.col("event_name") == LOGIN_EVENT

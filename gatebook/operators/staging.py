@@ -10,19 +10,18 @@ from gatebook.distributed.running import running_sum, with_running
 from gatebook.functions.identity import fingerprint
 from gatebook.functions.text import fold
 from gatebook.functions.times import day_of
-from gatebook.operators.triage import LOGIN, accepted_logins, is_filtered, is_rejected
+from gatebook.operators.triage import LOGIN, VERDICT, accepted_logins, is_filtered, is_rejected
 from gatebook.schemas import EVENT_KEY, NAMES
 
 _REPORTED_TEXT = [
-    "client_hostname",
+    "host_name",
     "client_app_name",
     "username",
-    "nt_username",
-    "session_nt_username",
+    "nt_user_name",
+    "original_login_name",
     "is_dac",
     "is_cached",
 ]
-_VERDICT = ["event_kind", "reject_reason"]
 
 
 def first_login_per_day(triaged: DataFrame) -> DataFrame:
@@ -33,7 +32,7 @@ def first_login_per_day(triaged: DataFrame) -> DataFrame:
     """
     combination = F.struct(day_of("event_ts"), "database_id", *map(fold, _REPORTED_TEXT))
     logins = triaged.where(F.col("event_kind") == LOGIN).select(
-        *EVENT_KEY, *NAMES, "is_dac", "event_ts", *_VERDICT, combination.alias("combination")
+        *EVENT_KEY, *NAMES, "is_dac", "event_ts", *VERDICT, combination.alias("combination")
     )
     firsts = first_per_group(logins, ["server_name", "combination"], ["event_ts", *EVENT_KEY])
     return accepted_logins(firsts).withColumn("fingerprint", fingerprint())
@@ -62,6 +61,6 @@ def condense_logins(triaged: DataFrame) -> DataFrame:
     ]
     return (
         triaged.where(~is_filtered())
-        .groupBy("server_name", *NAMES, "is_dac", day_of("event_ts"), *_VERDICT, *of_rejects)
+        .groupBy("server_name", *NAMES, "is_dac", day_of("event_ts"), *VERDICT, *of_rejects)
         .agg(F.min("event_ts").alias("event_ts"))
     )

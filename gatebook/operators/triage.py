@@ -1,9 +1,10 @@
 """Deciding what becomes of each raw event: accepted, rejected with a reason, or filtered out.
 
-The ``triage_*`` operators keep every row and add two columns. ``event_kind`` is ``login``,
-``failure`` or ``unreadable``, and null for an event that is of no interest. ``reject_reason`` is
-null unless the event cannot be stored. The other operators pick one outcome from such a frame, so a
-job parses once and feeds all its tables, and a bad event loses only itself.
+The ``triage_*`` operators keep every row, and add its stored columns and a verdict. ``event_kind``
+is ``login``, ``failure`` or ``unreadable``, and null for an event that is of no interest.
+``reject_reason`` is null unless the event cannot be stored. Only failures and rejected events keep
+their XML. The other operators pick one outcome from such a frame, so a job parses once and feeds
+all its tables, and a bad event loses only itself.
 """
 
 from __future__ import annotations
@@ -25,12 +26,21 @@ from gatebook.schemas import EVENT_KEY, FAILURES, NAMES, REJECTS
 LOGIN = "login"
 FAILURE = "failure"
 UNREADABLE = "unreadable"
+VERDICT = ["event_kind", "reject_reason"]
 
 # Widths of the stored columns in characters, and the destination of the errors worth keeping.
 NAME_WIDTH = 128
 ADDRESS_WIDTH = 48
 KEPT_DESTINATION = "BUFFER"
 
+_STORED_AS = {
+    "client_hostname": "host_name",
+    "nt_username": "nt_user_name",
+    "session_nt_username": "original_login_name",
+}
+_DIFFERS_BY_KIND = ("program_name", "login_name", "client_address")
+_ONLY_FOR_TRIAGE = ("is_readable", "event_name", "error_number", "severity", "message")
+
 
 @dataclass(frozen=True)
 class _Kind:
@@ -51,15 +61,13 @@ def resolve_database(events: DataFrame, databases: DataFrame) -> DataFrame:
 def triage_logins(
     raw: DataFrame, databases: DataFrame, rules: ProgramRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Judge every row for the inventory. Only rejected rows keep their XML."""
-    triaged = _triage(shred.parse_events(raw, shred.LOGIN_FIELDS), databases, _logins(rules))
-    return triaged.withColumn("event_data", F.when(is_rejected(), F.col("event_data")))
+    """Judge every row for the inventory."""
+    return _triage(shred.parse_events(raw, shred.LOGIN_FIELDS), databases, _logins(rules))
 
 
 def triage_failures(raw: DataFrame, databases: DataFrame) -> DataFrame:
-    """Judge every row for the failed-login log. Filtered rows lose their XML."""
-    triaged = _triage(shred.parse_events(raw, shred.FAILURE_FIELDS), databases, _failures())
-    return triaged.withColumn("event_data", F.when(~is_filtered(), F.col("event_data")))
+    """Judge every row for the failed-login log."""
+    return _triage(shred.parse_events(raw, shred.FAILURE_FIELDS), databases, _failures())
 
 
 def triage_all(
@@ -80,21 +88,21 @@ def is_rejected() -> Column:
     return F.col("reject_reason").isNotNull()
 
 
-def is_accepted() -> Column:
-    """Whether a triaged row can be stored."""
-    return ~is_filtered() & ~is_rejected()
+def is_accepted(*kinds: str) -> Column:
+    """Whether a triaged row is of one of ``kinds`` and can be stored."""
+    return F.col("event_kind").isin(*kinds) & ~is_rejected()
 
 
 def accepted_logins(triaged: DataFrame) -> DataFrame:
-    """The valid, unpooled logins of ``triage_logins``. Copies of an event stay."""
-    return triaged.where(is_accepted()).select(
+    """The valid, unpooled logins of a triaged frame. Copies of an event stay."""
+    return triaged.where(is_accepted(LOGIN)).select(
         *EVENT_KEY, *NAMES, is_true("is_dac").alias("is_dac"), "event_ts", day_of("event_ts")
     )
 
 
 def accepted_failures(triaged: DataFrame) -> DataFrame:
-    """The valid failures of ``triage_failures``, as log rows. Copies of an event stay."""
-    return triaged.where(is_accepted()).select(*FAILURES.names)
+    """The valid failures of a triaged frame, as log rows. Copies of an event stay."""
+    return triaged.where(is_accepted(FAILURE)).select(*FAILURES.names)
 
 
 def rejects(triaged: DataFrame) -> DataFrame:
@@ -105,7 +113,7 @@ def rejects(triaged: DataFrame) -> DataFrame:
 def login_sightings(
     raw: DataFrame, databases: DataFrame, rules: ProgramRules = DEFAULT_RULES
 ) -> DataFrame:
-    """``clean_logins`` without the shuffle that removes copies, for uses that copies cannot sway."""
+    """``clean_logins`` without the shuffle that removes copies, for results that ignore them."""
     candidates = shred.skip_other_events(raw, shred.LOGIN_EVENT)
     return accepted_logins(triage_logins(candidates, databases, rules))
 
@@ -128,7 +136,7 @@ def login_attempts(
 ) -> DataFrame:
     """The rows of ``clean_logins`` and ``failed_logins`` in one frame, told by ``succeeded``."""
     candidates = shred.skip_other_events(raw, shred.LOGIN_EVENT, shred.ERROR_EVENT)
-    accepted = triage_all(candidates, databases, rules).where(is_accepted())
+    accepted = triage_all(candidates, databases, rules).where(is_accepted(LOGIN, FAILURE))
     succeeded = (F.col("event_kind") == LOGIN).alias("succeeded")
     return shred.distinct_events(accepted.select(*EVENT_KEY, *NAMES, "event_ts", succeeded))
 
@@ -161,15 +169,14 @@ def _triage(events: DataFrame, databases: DataFrame, *kinds: _Kind) -> DataFrame
 
     labels = [F.when(kind.applies, kind.label) for kind in kinds]
     label = F.coalesce(*labels, F.when(~F.col("is_readable"), UNREADABLE))
-    named = resolve_database(computed_once(events, event_kind=label), databases).withColumns(
-        {
-            "host_name": F.col("client_hostname"),
-            "nt_user_name": F.col("nt_username"),
-            "original_login_name": F.col("session_nt_username"),
-            **{name: by_kind(name) for name in ("program_name", "login_name", "client_address")},
-        }
+    named = (
+        resolve_database(computed_once(events, event_kind=label), databases)
+        .withColumns({name: by_kind(name) for name in _DIFFERS_BY_KIND})
+        .withColumnsRenamed(_STORED_AS)
+        .drop(*_ONLY_FOR_TRIAGE)
     )
-    return computed_once(named, reject_reason=_reject_reason())
+    document = F.when(is_rejected() | is_accepted(FAILURE), F.col("event_data"))
+    return computed_once(named, reject_reason=_reject_reason()).withColumn("event_data", document)
 
 
 def _reject_reason() -> Column:

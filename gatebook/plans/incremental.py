@@ -13,18 +13,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatebook.distributed.workspace import checkpoint, write_through
+from gatebook.distributed.workspace import checkpoint
 from gatebook.functions.times import time_literal, utc_now
 from gatebook.operators import previews, triage
 from gatebook.operators.batches import Files, pending_rows, resume_points
 from gatebook.operators.cursors import CursorOrder, mark_expired, new_cursors
-from gatebook.operators.inventory import inventory_changes, merge_logins
 from gatebook.operators.inventory_steps import fingerprint_mismatches
 from gatebook.operators.program_rules import DEFAULT_RULES, ProgramRule
 from gatebook.operators.shred import distinct_events
 from gatebook.operators.staging import first_login_per_day, number_staged_logins
 from gatebook.operators.trace_files import active_trace_files
-from gatebook.plans.loading import append_new_events, quarantine
+from gatebook.plans.loading import append_new_events, quarantine, upsert_logins
 from gatebook.schemas import CURSORS, FAILURE_FEED, LOGIN_FEED
 from gatebook.sources.dataset import Catalog
 from gatebook.sources.store import Store
@@ -59,11 +58,11 @@ def process_logins(
     quarantine(batch, store)
 
     before = store.connections.read()
-    merged = checkpoint(merge_logins(before, triage.accepted_logins(batch)))
-    changes = inventory_changes(merged)
-    # The feed goes first: a run that dies between the two writes repeats changes but omits none.
-    store.inventory_changes.append(changes.withColumn("run_at", time_literal(run.options.now)))
-    store.connections.replace(merged)
+    # An adopted inventory can repeat identities, so a store's first run merges all of it.
+    is_first_run = not store.login_reports.exists()
+    changes = upsert_logins(
+        triage.accepted_logins(batch), store, rewrite=is_first_run, publish_at=run.options.now
+    )
 
     staged = first_login_per_day(batch)
     report = run.finish(
@@ -96,13 +95,14 @@ def process_failures(
     batch = _keep(triage.triage_failures(run.pending, catalog.databases))
     quarantine(batch, store)
 
-    appended = append_new_events(store.failures, triage.accepted_failures(batch))
+    commit = append_new_events(store.failures, triage.accepted_failures(batch))
 
+    is_accepted = triage.is_accepted(triage.FAILURE)
     report = run.finish(
         batch,
         store.failure_reports,
-        _counts(batch, events_filtered=triage.is_filtered(), accepted=triage.is_accepted()),
-        _counts(appended, failures_appended=F.lit(True)),
+        _counts(batch, events_filtered=triage.is_filtered(), accepted=is_accepted),
+        _counts(store.failures.read_commit(commit), failures_appended=F.lit(True)),
         already_stored=F.col("accepted") - F.col("failures_appended"),
     )
     if not run.options.debug:
@@ -167,8 +167,8 @@ class _Run:
 
 
 def _keep(triaged: DataFrame) -> DataFrame:
-    """Parse the batch once. Each later step reads just the columns that it needs."""
-    return write_through(distinct_events(triaged))
+    """Parse the batch once, so that every later step sees the same events."""
+    return checkpoint(distinct_events(triaged))
 
 
 def _counts(rows: DataFrame, **conditions: Column) -> DataFrame:

@@ -23,7 +23,9 @@ def ensure_tables(store: Store) -> None:
 def adopt(store: Store, **tables: DataFrame) -> None:
     """Start tables of the store, by name, from rows that an earlier system left."""
     targets = store.tables()
-    in_use = [name for name in tables if targets[name].exists() and not targets[name].read().isEmpty()]
+    in_use = [
+        name for name in tables if targets[name].exists() and not targets[name].read().isEmpty()
+    ]
     if in_use:
         raise ValueError(f"cannot adopt rows into tables that already hold some: {in_use}")
     for name, rows in tables.items():
@@ -53,12 +55,16 @@ def archive_of(table: Table, suffix: str) -> Table:
 def count_live_and_archived(tables: Mapping[str, Table], archive_suffix: str) -> DataFrame:
     """Per named table and server: the rows in the table and the rows in its archive."""
     rows = [
-        part.read().select(F.lit(name).alias("table_name"), "server_name", F.lit(live).alias("live"))
+        part.read().select(
+            F.lit(name).alias("table_name"), "server_name", F.lit(live).alias("live")
+        )
         for name, table in tables.items()
         for part, live in ((table, True), (archive_of(table, archive_suffix), False))
     ]
     return (
         reduce(DataFrame.unionByName, rows)
         .groupBy("table_name", "server_name")
-        .agg(F.count_if("live").alias("live_rows"), F.count_if(~F.col("live")).alias("archived_rows"))
+        .agg(
+            F.count_if("live").alias("live_rows"), F.count_if(~F.col("live")).alias("archived_rows")
+        )
     )

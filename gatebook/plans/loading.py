@@ -5,47 +5,88 @@ Every step here can be repeated with the same events without changing the stored
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
-from gatebook.distributed.workspace import checkpoint
-from gatebook.operators import triage
+from gatebook.distributed.workspace import checkpoint, write_through
+from gatebook.functions.times import time_literal
+from gatebook.operators import shred, triage
 from gatebook.operators.event_log import not_yet_stored
-from gatebook.operators.inventory import merge_logins
+from gatebook.operators.inventory import affected_rows, inventory_changes, merge_logins
 from gatebook.operators.program_rules import DEFAULT_RULES, ProgramRules
-from gatebook.operators.shred import distinct_events
 from gatebook.operators.staging import condense_logins
 from gatebook.schemas import EVENT_KEY, FAILURES
 from gatebook.sources.store import Store
 from gatebook.sources.table import Table
 
+# One day of quarter-hourly upserts.
+UPSERTS_PER_REWRITE = 96
+
+
+def load_events(
+    raw: DataFrame, databases: DataFrame, store: Store, rules: ProgramRules = DEFAULT_RULES
+) -> DataFrame:
+    """Fill the inventory, the failed-login log and the quarantine from one pass over ``raw``.
+
+    Returns the rejected events.
+    """
+    triaged = write_through(triage.triage_all(raw, databases, rules).where(~triage.is_filtered()))
+    quarantine(triaged, store)
+    upsert_logins(triage.accepted_logins(triaged), store)
+    append_new_events(store.failures, shred.distinct_events(triage.accepted_failures(triaged)))
+    return triage.rejects(triaged)
+
 
 def load_logins(
-    raw: DataFrame,
-    databases: DataFrame,
-    store: Store,
-    rules: ProgramRules = DEFAULT_RULES,
+    raw: DataFrame, databases: DataFrame, store: Store, rules: ProgramRules = DEFAULT_RULES
 ) -> None:
     """Merge all logins of ``raw`` into the inventory, and quarantine what cannot be stored."""
-    triaged = checkpoint(condense_logins(triage.triage_logins(raw, databases, rules)))
+    own_events = shred.leave_to_other_job(raw, shred.ERROR_EVENT)
+    triaged = checkpoint(condense_logins(triage.triage_logins(own_events, databases, rules)))
     quarantine(triaged, store)
-    store.connections.replace(merge_logins(store.connections.read(), triage.accepted_logins(triaged)))
+    upsert_logins(triage.accepted_logins(triaged), store)
 
 
 def load_failures(raw: DataFrame, databases: DataFrame, store: Store) -> None:
     """Append all new failures of ``raw`` to the log, and quarantine what cannot be stored."""
-    judged = triage.triage_failures(raw, databases).where(~triage.is_filtered())
-    needed = judged.select(*FAILURES.names, "event_kind", "reject_reason")
-    triaged = checkpoint(distinct_events(needed))
+    judged = triage.triage_failures(shred.leave_to_other_job(raw, shred.LOGIN_EVENT), databases)
+    needed = judged.where(~triage.is_filtered()).select(*FAILURES.names, *triage.VERDICT)
+    triaged = checkpoint(shred.distinct_events(needed))
     quarantine(triaged, store)
     append_new_events(store.failures, triage.accepted_failures(triaged))
 
 
 def retry_rejects(databases: DataFrame, store: Store, rules: ProgramRules = DEFAULT_RULES) -> None:
-    """Store the quarantined events that a corrected catalog or rule now accepts, and release them."""
+    """Store and release the quarantined events that a corrected catalog or rule now accepts."""
     held = store.rejects.read().select(*EVENT_KEY, "event_data")
-    load_logins(held, databases, store, rules)
-    load_failures(held, databases, store)
-    store.rejects.replace(triage.rejects(triage.triage_all(held, databases, rules)))
+    store.rejects.replace(load_events(held, databases, store, rules))
+
+
+def upsert_logins(
+    logins: DataFrame, store: Store, *, rewrite: bool = False, publish_at: datetime | None = None
+) -> DataFrame:
+    """Merge clean logins into the stored inventory, and return the changes.
+
+    Usually just the identities in ``logins`` are merged, and just those that change are written.
+    After many such upserts, or with ``rewrite``, the whole inventory is merged and written anew.
+
+    With ``publish_at`` the changes go to the change feed as well. They go there first, so a job
+    that dies between the two writes repeats changes but omits none.
+    """
+    table = store.connections
+    stored = table.read()
+    rewrite = rewrite or len(table.commits()) > UPSERTS_PER_REWRITE or stored.isEmpty()
+    merged = merge_logins(stored if rewrite else affected_rows(stored, logins), logins)
+    if publish_at:
+        merged = checkpoint(merged)
+        changes = inventory_changes(merged).withColumn("run_at", time_literal(publish_at))
+        store.inventory_changes.append(changes)
+    if rewrite:
+        table.replace(merged)
+    else:
+        table.append(merged.where("differs"))
+    return inventory_changes(merged)
 
 
 def quarantine(triaged: DataFrame, store: Store) -> None:
@@ -53,7 +94,6 @@ def quarantine(triaged: DataFrame, store: Store) -> None:
     append_new_events(store.rejects, triage.rejects(triaged))
 
 
-def append_new_events(table: Table, events: DataFrame) -> DataFrame:
-    """Append the events that ``table`` does not hold yet, and return them as stored."""
-    new = not_yet_stored(events, table.read()) if table.exists() else events
-    return table.read_commit(table.append(new))
+def append_new_events(table: Table, events: DataFrame) -> int:
+    """Append the events that ``table`` does not hold yet, and return the number of the commit."""
+    return table.append(not_yet_stored(events, table.read()) if table.exists() else events)

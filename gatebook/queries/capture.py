@@ -103,7 +103,9 @@ def late_event_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def lost_failures_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed logins that lie behind the cursor but never reached the stored log."""
     data = Dataset(spark, data_dir)
-    return capture_health.lost_failures(data.raw_events, data.databases, data.cursors, data.failures)
+    return capture_health.lost_failures(
+        data.raw_events, data.databases, data.cursors, data.failures
+    )
 
 
 def unread_trace_files(spark: SparkSession, data_dir: str) -> DataFrame:

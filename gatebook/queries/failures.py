@@ -4,7 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatebook.analytics import correlation, failure_bursts, failure_causes, failure_sources, sketches
+from gatebook.analytics import (
+    correlation,
+    failure_bursts,
+    failure_causes,
+    failure_sources,
+    sketches,
+)
 from gatebook.operators.event_log import compact_failure_log, distinct_failures
 from gatebook.queries.inputs import attempts
 from gatebook.sources.dataset import Dataset

@@ -32,7 +32,9 @@ def stream_settled_first_logins(
 def stream_new_identity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each identity that the stored inventory has never seen."""
     data, folder = Dataset(spark, data_dir), scratch_folder(spark, "new-identities")
-    return _drain(monitors.NewIdentityAlerts(folder, data.databases, data.connections), data, folder)
+    return _drain(
+        monitors.NewIdentityAlerts(folder, data.databases, data.connections), data, folder
+    )
 
 
 def stream_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:

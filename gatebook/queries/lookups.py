@@ -13,7 +13,10 @@ from gatebook.sources.lookups import LoginLookup, TimeLookup
 
 
 def lookup_by_login(
-    spark: SparkSession, data_dir: str, login: str = "svc_portal", program: str | None = "Portal API"
+    spark: SparkSession,
+    data_dir: str,
+    login: str = "svc_portal",
+    program: str | None = "Portal API",
 ) -> DataFrame:
     """Everything stored about one login and program, from the inventory and the failure log."""
     data = Dataset(spark, data_dir)

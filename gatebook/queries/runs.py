@@ -117,5 +117,5 @@ def _managed_catalog(data: Dataset) -> Catalog:
 
 
 def _log_with_new_rows(store: Store) -> DataFrame:
-    is_new = F.col("commit") == store.failures.last_commit()
+    is_new = F.col("commit") == store.failures.commits()[-1]
     return store.failures.read(with_commit=True).withColumn("is_new", is_new).drop("commit")

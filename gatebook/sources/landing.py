@@ -8,9 +8,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatebook.distributed.joins import join_lookup
 from gatebook.functions.file_names import server_label
 from gatebook.functions.times import day_of
-from gatebook.operators.event_log import not_yet_stored
+from gatebook.operators.event_log import stored_keys
 from gatebook.schemas import EVENT_KEY, RAW_EVENTS, TEXT, schema
 from gatebook.sources.table import Layout, Table, days_covered
 
@@ -33,7 +34,8 @@ class LandingArea:
     def land(self, raw: DataFrame) -> None:
         """Store a delivery, except for the events that an earlier delivery brought."""
         if self._table.exists():
-            raw = not_yet_stored(raw, self.read(days=days_covered(raw, "timestamp_utc")))
+            landed = stored_keys(raw, self.read(days=days_covered(raw, "timestamp_utc")))
+            raw = join_lookup(raw, landed, EVENT_KEY, "left_anti")
         self._table.append(raw.withColumn("server", _folder_name(F.col("server_name"))))
 
     def read(self, server_name: str | None = None, days: Sequence[date] | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import dataclass, fields
 from pyspark.sql import SparkSession
 
 from gatebook import schemas
+from gatebook.functions.identity import identity_key
 from gatebook.sources.table import Layout, Table
 
 
@@ -28,7 +29,7 @@ class Store:
     def at(cls, spark: SparkSession, folder: str) -> Store:
         """The store in ``folder``. Tables that were never written read as empty."""
         layouts = {
-            "connections": Layout(schemas.CONNECTIONS),
+            "connections": Layout(schemas.CONNECTIONS, upsert_key=identity_key),
             "failures": Layout(
                 schemas.FAILURES, by_day_of="event_ts", sort_by=tuple(schemas.EVENT_KEY)
             ),

@@ -10,12 +10,12 @@ A table expects one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,7 +31,8 @@ class Layout:
     """A table's columns and the arrangement of its files.
 
     With ``by_day_of``, each day of that column gets its own ``event_date`` folder, below a folder
-    for each of ``folders``. ``max_rows_per_file`` of 0 means no limit.
+    for each of ``folders``. ``max_rows_per_file`` of 0 means no limit. With ``upsert_key``,
+    appended rows take the place of all earlier rows with the same key.
     """
 
     schema: StructType
@@ -39,6 +40,7 @@ class Layout:
     folders: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     max_rows_per_file: int = 0
+    upsert_key: Callable[[], Column] | None = None
 
 
 class _Commit(NamedTuple):
@@ -56,13 +58,13 @@ class Table:
     path: str
     layout: Layout
 
+    def commits(self) -> list[int]:
+        """The numbers of the completed writes that make up the table now, oldest first."""
+        return [commit.number for commit in _live(self._list())]
+
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return self.last_commit() is not None
-
-    def last_commit(self) -> int | None:
-        """The number of the latest completed write. Later writes have greater numbers."""
-        return max((commit.number for commit in _live(self._commits())), default=None)
+        return bool(self.commits())
 
     def create(self) -> None:
         """Create the table empty, unless it exists."""
@@ -75,22 +77,21 @@ class Table:
         ``days`` reads only those folders of a table that is laid out by day. ``with_commit`` adds
         the column ``commit``, the number of the write that stored the row.
         """
-        on_disk = self._schema_on_disk()
-        paths = [commit.path for commit in _live(self._commits())]
-        if paths:
-            rows = self.spark.read.schema(on_disk).option("basePath", self.path).parquet(*paths)
-        else:
-            rows = self.spark.range(0).to(on_disk).limit(0)
+        live = _live(self._list())
+        rows = self._scan(live)
         if days is not None:
             rows = rows.where(F.col("event_date").isin(list(days)))
-        return rows.select(*self.layout.schema.names, *(["commit"] if with_commit else []))
+        if self.layout.upsert_key and len(live) > 1:
+            rows = _without_outdated(rows, self._scan(live[1:]), self.layout.upsert_key())
+        return rows.selectExpr(*self.layout.schema.names, *(["commit"] if with_commit else []))
 
     def read_commit(self, number: int) -> DataFrame:
-        """The rows that one write stored, as long as they have not been replaced."""
-        return self.read(with_commit=True).where(F.col("commit") == number).drop("commit")
+        """The rows that one write stored."""
+        written = [c for c in self._list() if c.number == number and c.is_complete]
+        return self._scan(written).selectExpr(*self.layout.schema.names)
 
     def append(self, rows: DataFrame) -> int:
-        """Add ``rows`` and return the number of the commit."""
+        """Add ``rows`` and return the number of the commit. Surplus columns are left out."""
         return self._write(rows, start_version=False)
 
     def replace(self, rows: DataFrame) -> int:
@@ -99,46 +100,39 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader needs, for a retention policy to remove in its own time."""
-        commits = self._commits()
+        commits = self._list()
         live = _live(commits)
-        newest = max((commit.number for commit in live), default=0)
-        return [c.path for c in commits if c.number < newest and c not in live]
+        return [c.path for c in commits if live and c.number < live[-1].number and c not in live]
+
+    def _list(self) -> list[_Commit]:
+        return sorted(
+            _Commit(version, number, path, folders.exists(self.spark, f"{path}/_SUCCESS"))
+            for version, parent in folders.numbered(self.spark, self.path, "version=")
+            for number, path in folders.numbered(self.spark, parent, "commit=")
+        )
+
+    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
+        on_disk = schema(self.layout.schema, version=INT, commit=INT)
+        if self.layout.by_day_of and "event_date" not in on_disk.names:
+            on_disk = schema(on_disk, event_date=DAY)
+        if not commits:
+            return self.spark.range(0).to(on_disk).limit(0)
+        reader = self.spark.read.schema(on_disk).option("basePath", self.path)
+        return reader.parquet(*[commit.path for commit in commits])
 
     def _write(self, rows: DataFrame, start_version: bool) -> int:
-        commits = self._commits()
+        commits = self._list()
         number = max((commit.number for commit in commits), default=0) + 1
         live = _live(commits)
         version = number if start_version or not live else live[0].version
 
-        layout = self.layout
-        arranged = rows.selectExpr(*layout.schema.names).to(layout.schema)
-        partitions = list(layout.folders)
-        if layout.by_day_of:
-            arranged = arranged.withColumn("event_date", day_of(layout.by_day_of))
-            partitions.append("event_date")
-        if partitions:
-            # Unlike a repartition, a rebalance lets Spark split a folder that gets most rows.
-            arranged = arranged.hint("rebalance", *partitions)
-        if layout.sort_by:
-            arranged = arranged.sortWithinPartitions(*partitions, *layout.sort_by)
+        arranged, partitions = _arrange(rows, self.layout)
         writer = arranged.write.options(
-            maxRecordsPerFile=layout.max_rows_per_file, **_WRITE_SUCCESS_MARKER
+            maxRecordsPerFile=self.layout.max_rows_per_file, **_WRITE_SUCCESS_MARKER
         )
         writer.parquet(f"{self.path}/version={version}/commit={number}", partitionBy=partitions)
         return number
 
-    def _commits(self) -> list[_Commit]:
-        return sorted(
-            _Commit(version, number, path, folders.exists(self.spark, f"{path}/_SUCCESS"))
-            for version, parent in folders.numbered(self.spark, self.path, "version=")
-            for number, path in folders.numbered(self.spark, parent, "commit=")
-        )
-
-    def _schema_on_disk(self) -> StructType:
-        declared = self.layout.schema
-        needs_day = self.layout.by_day_of and "event_date" not in declared.names
-        return schema(declared, version=INT, commit=INT, **({"event_date": DAY} if needs_day else {}))
-
 
 def days_covered(rows: DataFrame, time: str, margin_days: int = 0) -> list[date]:
     """The days on which ``rows`` have a ``time``, each widened by a margin, for ``Table.read``."""
@@ -150,3 +144,24 @@ def days_covered(rows: DataFrame, time: str, margin_days: int = 0) -> list[date]
 def _live(commits: list[_Commit]) -> list[_Commit]:
     complete = [commit for commit in commits if commit.is_complete]
     return [commit for commit in complete if commit.version == complete[-1].version]
+
+
+def _without_outdated(rows: DataFrame, appended: DataFrame, key: Column) -> DataFrame:
+    latest = appended.groupBy(key.alias("_key")).agg(F.max("commit").alias("_latest"))
+    judged = rows.withColumn("_key", key).join(latest, "_key", "left")
+    return judged.where(F.isnull("_latest") | (F.col("commit") == F.col("_latest")))
+
+
+def _arrange(rows: DataFrame, layout: Layout) -> tuple[DataFrame, list[str]]:
+    """The rows ready to be written, and the columns that name their folders."""
+    arranged = rows.selectExpr(*layout.schema.names).to(layout.schema)
+    partitions = list(layout.folders)
+    if layout.by_day_of:
+        arranged = arranged.withColumn("event_date", day_of(layout.by_day_of))
+        partitions.append("event_date")
+    if partitions:
+        # Unlike a repartition, a rebalance lets Spark split a folder that gets most of the rows.
+        arranged = arranged.hint("rebalance", *partitions)
+    if layout.sort_by:
+        arranged = arranged.sortWithinPartitions(*partitions, *layout.sort_by)
+    return arranged, partitions

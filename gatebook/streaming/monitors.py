@@ -19,6 +19,7 @@ from gatebook.analytics.correlation import FAILURE_KEY, by_client, pair_with_rec
 from gatebook.analytics.failure_bursts import WINDOW_KEY, busy_windows, in_sliding_windows
 from gatebook.distributed.workspace import checkpoint
 from gatebook.functions.identity import identity
+from gatebook.operators.inventory import affected_rows
 from gatebook.operators.program_rules import DEFAULT_RULES, ProgramRules
 from gatebook.operators.triage import failed_logins, login_attempts, login_sightings
 from gatebook.schemas import (
@@ -132,9 +133,10 @@ class NewIdentityAlerts(Monitor):
 
     def add_batch(self, raw: DataFrame) -> None:
         logins = login_sightings(raw, self._databases, self._rules)
-        seen = logins.groupBy(*identity()).agg(F.min("event_ts").alias("seen_at"))
-        settled = self._known.unionByName(self._alerts.read().select(*IDENTITY)).distinct()
-        self._alerts.append(seen.join(settled, IDENTITY, "left_anti"))
+        seen = checkpoint(logins.groupBy(*identity()).agg(F.min("event_ts").alias("seen_at")))
+        familiar = self._known.unionByName(self._alerts.read().select(*IDENTITY))
+        returning = affected_rows(familiar, seen).distinct()
+        self._alerts.append(seen.join(returning, IDENTITY, "left_anti"))
 
     def result(self) -> DataFrame:
         return self._alerts.read()
@@ -177,7 +179,9 @@ class SuccessAfterFailure(Monitor):
 
         nearby, succeeded = history.read(days), F.col("succeeded")
         of_new_successes, of_new_failures = (
-            pair_with_recent_failures(later.where(succeeded), earlier.where(~succeeded), PAIRING_WINDOW)
+            pair_with_recent_failures(
+                later.where(succeeded), earlier.where(~succeeded), PAIRING_WINDOW
+            )
             for later, earlier in ((arrived, nearby), (nearby, arrived))
         )
         pairs = of_new_successes.unionByName(of_new_failures).distinct()

@@ -28,6 +28,8 @@ class Runner:
         trigger = {"availableNow": True} if self.drain else {"processingTime": self.interval}
         return writer.option("checkpointLocation", self.progress_folder).trigger(**trigger).start()
 
-    def for_each_batch(self, events: DataFrame, handle: Callable[[DataFrame], None]) -> StreamingQuery:
+    def for_each_batch(
+        self, events: DataFrame, handle: Callable[[DataFrame], None]
+    ) -> StreamingQuery:
         """Pass each batch of raw events to ``handle``, which must tolerate a replayed batch."""
         return self.start(events.writeStream.foreachBatch(lambda batch, _: handle(spread(batch))))

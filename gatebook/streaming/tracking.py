@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gatebook.distributed.workspace import checkpoint
-from gatebook.functions.identity import identity
-from gatebook.operators.inventory import build_inventory
+from gatebook.functions.identity import identity, identity_key
+from gatebook.operators.inventory import affected_rows, build_inventory
 from gatebook.operators.inventory_steps import touch_inventory
 from gatebook.operators.program_rules import DEFAULT_RULES, ProgramRules
 from gatebook.operators.triage import login_sightings
@@ -24,7 +24,8 @@ from gatebook.sources.table import Layout, Table
 from gatebook.streaming.runner import Runner
 
 FORWARD_INVENTORY = Layout(
-    schema(IDENTITY_FIELDS, first_seen=TIME, last_seen=TIME, inserted_by_batch=INT)
+    schema(IDENTITY_FIELDS, first_seen=TIME, last_seen=TIME, inserted_by_batch=INT),
+    upsert_key=identity_key,
 )
 
 
@@ -62,20 +63,17 @@ def stream_forward_inventory(
     def update_then_insert(raw: DataFrame, batch_id: int) -> None:
         seen = build_inventory(login_sightings(spread(raw), databases, rules))
         seen = checkpoint(seen.select(*identity(), "first_seen", "last_seen"))
-        stored = table.read()
+        stored = checkpoint(affected_rows(table.read(), seen))
         updated = touch_inventory(stored, seen.withColumnRenamed("last_seen", "event_ts"))
-        inserted = seen.join(stored, IDENTITY, "left_anti")
-        table.replace(
-            updated.drop("touched").unionByName(
-                inserted.withColumn("inserted_by_batch", F.lit(batch_id + 1))
-            )
-        )
+        unseen = seen.join(stored, IDENTITY, "left_anti")
+        inserted = unseen.withColumn("inserted_by_batch", F.lit(batch_id + 1))
+        table.append(updated.where("touched").drop("touched").unionByName(inserted))
 
     return runner.start(events.writeStream.foreachBatch(update_then_insert))
 
 
 def stream_copy(events: DataFrame, path: str, runner: Runner, run_number: int) -> StreamingQuery:
-    """Copy every delivered row exactly once to a Parquet folder, marked with the run that read it."""
+    """Copy each row exactly once to a Parquet folder, marked with the run that read it."""
     marked = events.withColumn("run_number", F.lit(run_number))
     return runner.start(marked.writeStream.format("parquet").option("path", path))
 

@@ -28,8 +28,12 @@ SERVERS = ["alpha", "beta\\ONE", "cloud.zone.example", "müller", "007"]
 HOSTS = ["alpha", "Beta ", "cloud", "desk", "DESK", " desk", "", "ноутбук"]
 ACCOUNTS = ["ana", "Ana ", "bo", "o'neil", "", "émile", "svc_portal", "📈bot"]
 GUESSES = ["anna", "an", "ona", "boo", "ob", "emile", "bot", "root", "sa", "guest"]
-PROGRAMS = ["Portal API", "portal api ", "DatabaseMail - 1", "databasemail - 2", "R&D <1>", "r&d <22>"]
-ADDRESSES = ["10.0.0.1", "10.0.0.255", "10.0.0.256", "10.0.00.1", "<local machine>", "::1", "a:b", ""]
+PROGRAMS = [
+    "Portal API", "portal api ", "DatabaseMail - 1", "databasemail - 2", "R&D <1>", "r&d <22>"
+]
+ADDRESSES = [
+    "10.0.0.1", "10.0.0.255", "10.0.0.256", "10.0.00.1", "<local machine>", "::1", "a:b", ""
+]
 FEEDS = [schemas.LOGIN_FEED, schemas.FAILURE_FEED]
 
 
@@ -52,7 +56,9 @@ def awkward_tables(seed=7):
         "db_catalog": [
             (server, number, name)
             for server in SERVERS[:4]
-            for number, name in ((1, "system"), (5, "Sales"), (6, "sales "), (7, "Old"), (8, "idle"))
+            for number, name in (
+                (1, "system"), (5, "Sales"), (6, "sales "), (7, "Old"), (8, "idle")
+            )
         ],
         "server_list": [
             ("alpha", "on_premises", "ALPHA"),
@@ -88,7 +94,9 @@ def _raw_events(rng):
             xml = make.login_xml(stamp, *flags, username=_mostly(rng, account, None), **actions)
         else:
             address = _mostly(rng, "10.0.0.1", "1" * 48, "1" * 49, "")
-            state, destination = _mostly(rng, 8, 1, 2, 255, 256), _mostly(rng, "buffer", "USER", None)
+            state, destination = _mostly(rng, 8, 1, 2, 255, 256), _mostly(
+                rng, "buffer", "USER", None
+            )
             xml = make.failure_xml(
                 stamp, account, address, state=state, destination=destination, **actions
             )
@@ -101,20 +109,26 @@ def _raw_events(rng):
         time = _time(rng, [15, 16] if busy else [1, 2, 15, 16, 26, 30])
         client = ("ana", "desk") if busy else (rng.choice(ACCOUNTS), rng.choice(HOSTS))
         position = rng.choice([0, 512, 2**33]), rng.randrange(7)
-        events.append(make.raw_row(document(feed, time, *client), *position, feed, time, server, seq))
+        events.append(
+            make.raw_row(document(feed, time, *client), *position, feed, time, server, seq)
+        )
     return events + rng.choices(events, k=200) + events[:1] * 300
 
 
 def _connections(rng):
     def row():
         account = rng.choice([*ACCOUNTS, "gone", "lonely"])
-        days = {"gone": [-300, -60], "bo": [-200, -89]}.get(account, [-400, -59, -27, -13, 1, 16, 30])
+        days = {"gone": [-300, -61], "bo": [-200, -95]}.get(
+            account, [-400, -59, -27, -13, 1, 16, 30]
+        )
         return make.connection(
             _time(rng, days),
             _time(rng, days),
             server_name=rng.choice(SERVERS),
             host_name=_mostly(rng, "hut", "") if account == "lonely" else rng.choice(HOSTS[:-1]),
-            program_name=rng.choice(["Portal API", "DatabaseMail", "R&D <1>", "r&d <3>", "R&D <44>"]),
+            program_name=rng.choice(
+                ["Portal API", "DatabaseMail", "R&D <1>", "r&d <3>", "R&D <44>"]
+            ),
             database_name="OLD" if account == "gone" else _mostly(rng, "SALES", "dropped"),
             login_name=account,
             is_dac=account == "gone",
@@ -162,7 +176,9 @@ def _failures(rng, raw):
     ]
     retries = [
         row(make.at(-5, second=i * period + rng.choice(jitter)), login_name=f"job{number}")
-        for number, (period, jitter) in enumerate([(29, [0]), (30, [0]), (60, [0, 6]), (60, [0, 20])])
+        for number, (period, jitter) in enumerate(
+            [(29, [0]), (30, [0]), (60, [0, 6]), (60, [0, 20])]
+        )
         for i in range(10 + number * 5)
     ]
     stored = make.positioned(scattered + sprays + retries)

@@ -1,9 +1,12 @@
 """Comparing a query with its SQL statement on the same folder of tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from unittest.mock import patch
 
 import duckdb
 
+from gatebook.distributed import joins
 from tests.awkward_fleet import TABLES, awkward_tables, write_tables
 from tests.builders import bag
 
@@ -30,22 +33,34 @@ def run_sql(statement, folder):
 def run_selected(request, spark, queries, folders):
     """Run the queries of the selected tests side by side, as each alone leaves most cores idle.
 
-    Returns a future of column names and rows for each ``(name, data_set)``. The awkward tables run
-    without merged partitions or automatic broadcasts, so that their groups really are split.
+    Returns a future of column names and rows for each ``(name, data_set)``. The awkward tables are
+    treated as if they were huge, so that they take the paths that only large inputs reach.
     """
-    split = spark.newSession()
-    split.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    split.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    split.conf.set("spark.sql.shuffle.partitions", "4")
-
-    def run(name, data_set):
-        result = queries[name](split if data_set == "awkward" else spark, str(folders[data_set]))
-        return result.columns, bag(result.collect())
-
     cases = [
         (item.callspec.params["name"], item.callspec.params["data_set"])
         for item in request.session.items
         if item.module is request.module and request.fixturename in item.fixturenames
     ]
-    with ThreadPoolExecutor(max_workers=6) as pool:
-        return {case: pool.submit(run, *case) for case in cases}
+
+    def run(session, name, data_set):
+        result = queries[name](session, str(folders[data_set]))
+        return result.columns, bag(result.collect())
+
+    def run_all(session, chosen):
+        with ThreadPoolExecutor(max_workers=6) as pool:
+            return {case: pool.submit(run, session, *case) for case in chosen}
+
+    with as_if_huge(spark) as session:
+        awkward = run_all(session, [case for case in cases if case[1] == "awkward"])
+    return awkward | run_all(spark, [case for case in cases if case not in awkward])
+
+
+@contextmanager
+def as_if_huge(spark):
+    """A session in which groups span partitions, keys are hot and little can be broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    with patch.multiple(joins, MAX_BROADCAST_ROWS=1, MAX_PUSHED_VALUES=1, HOT_KEY_ROWS=3):
+        yield session

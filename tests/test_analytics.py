@@ -12,9 +12,13 @@ def test_a_brute_force_window_leaves_out_its_start(spark):
     def attack(login, tenth):
         return [event(time, login_name=login) for time in [at(1)] * 9 + [tenth]]
 
-    failures = make.failures(spark, *attack("slow", at(1, 0, 5)), *attack("Fast", at(1, 0, 5, 0, -1)))
+    failures = make.failures(
+        spark, *attack("slow", at(1, 0, 5)), *attack("Fast", at(1, 0, 5, 0, -1))
+    )
     peaks = failure_bursts.brute_force_peaks(failures)
-    assert rows(peaks, "login_name", "peak_failures", "peak_ts") == [("fast", 10, at(1, 0, 5, 0, -1))]
+    assert rows(peaks, "login_name", "peak_failures", "peak_ts") == [
+        ("fast", 10, at(1, 0, 5, 0, -1))
+    ]
 
 
 def test_an_episode_ends_only_after_more_than_half_an_hour(spark):
@@ -25,11 +29,17 @@ def test_an_episode_ends_only_after_more_than_half_an_hour(spark):
 
 def test_a_spike_must_lie_strictly_above_its_threshold(spark):
     def server(name, last_hour):
-        return [event(at(1, hour), server_name=name) for hour, n in ((0, 4), (2, last_hour)) for _ in range(n)]
+        return [
+            event(at(1, hour), server_name=name)
+            for hour, n in ((0, 4), (2, last_hour))
+            for _ in range(n)
+        ]
 
     # The baseline is 4 and 0, so its mean and deviation are both 2 and the threshold is 10.
     failures = make.failures(spark, *server("at", 10), *server("above", 11))
-    assert rows(failure_bursts.failure_spikes(failures, baseline_hours=2)) == [("above", at(1, 2), 11, 2, 2)]
+    assert rows(failure_bursts.failure_spikes(failures, baseline_hours=2)) == [
+        ("above", at(1, 2), 11, 2, 2)
+    ]
 
 
 def test_a_retry_loop_is_found_even_when_it_fills_the_day(spark):
@@ -52,14 +62,21 @@ def test_only_the_quarter_hour_before_a_success_counts(spark):
 
 
 def test_a_success_at_the_same_instant_precedes_the_failure(spark):
-    successes = [event(at(day), host_name=host) for day, host in ((1, "a"), (2, "C"), (2, "b"), (3, "d"))]
-    nearest = correlation.failure_nearest_success(make.logins(spark, *successes, event(at(2), succeeded=False)))
-    assert rows(nearest, "previous_success_ts", "previous_host", "next_success_ts") == [(at(2), "b", at(3))]
+    successes = [
+        event(at(day), host_name=host) for day, host in ((1, "a"), (2, "C"), (2, "b"), (3, "d"))
+    ]
+    nearest = correlation.failure_nearest_success(
+        make.logins(spark, *successes, event(at(2), succeeded=False))
+    )
+    neighbours = rows(nearest, "previous_success_ts", "previous_host", "next_success_ts")
+    assert neighbours == [(at(2), "b", at(3))]
 
 
 def test_ninety_days_of_silence(spark):
     stored = make.connections(spark, *[connection(at(1, 12), login_name=name) for name in "abc"])
-    returns = [("a", at(1, 11)), ("a", at(91, 12)), ("b", at(91, 11)), ("c", at(1, 13)), ("c", at(200))]
+    returns = [
+        ("a", at(1, 11)), ("a", at(91, 12)), ("b", at(91, 11)), ("c", at(1, 13)), ("c", at(200))
+    ]
     logins = make.logins(spark, *[event(time, login_name=name) for name, time in returns])
     assert rows(access.reactivated_logins(stored, logins), "login_name", "idle_days") == [("a", 90)]
     for days, dormant in ((90, []), (91, ["a", "b"])):
@@ -69,6 +86,8 @@ def test_ninety_days_of_silence(spark):
 
 def test_gaps_include_the_ends_and_silent_servers(spark):
     heard = [("a", at(1)), ("a", at(1, 6)), ("b", at(1, 6, 0, 0, 1)), ("b", at(1, 12))]
-    raw = make.raw_events(spark, *[make.raw_row(None, server=name, time=time) for name, time in heard])
+    raw = make.raw_events(
+        spark, *[make.raw_row(None, server=name, time=time) for name, time in heard]
+    )
     gaps = capture_health.capture_gaps(raw, make.frame(spark, schemas.SERVERS, [("c", "managed")]))
     assert rows(gaps, "server_name", "gap_seconds") == [("b", 21_600.000001), ("c", 43_200)]

@@ -38,11 +38,15 @@ def active(spark):
     ],
 )
 def test_pending_events(spark, active, files, log, mode, expected):
-    blocks = [raw_row(None, offset, file, seq=seq) for file, offset in POSITIONS for seq in (0, 1, 1)]
+    blocks = [
+        raw_row(None, offset, file, seq=seq) for file, offset in POSITIONS for seq in (0, 1, 1)
+    ]
     raw = raw_events(spark, *blocks, raw_row(None, feed="health"), raw_row(None, server="srv2"))
     batch = pending_events(raw, resume_points(active, frame(spark, schemas.CURSORS, log)), files)
     assert rows(batch, "file_name", "file_offset", "event_seq", "read_mode") == [
-        (trace_file("logins", file), offset, seq, mode) for file, offset in expected for seq in (0, 1)
+        (trace_file("logins", file), offset, seq, mode)
+        for file, offset in expected
+        for seq in (0, 1)
     ]
 
 
@@ -51,7 +55,9 @@ def test_pending_events(spark, active, files, log, mode, expected):
     [(CursorOrder.TIME, cursor(at(3), 1, 512)), (CursorOrder.POSITION, cursor(at(2), 2, 0))],
 )
 def test_a_high_water_mark_is_added_once(spark, order, mark):
-    events = [raw_row(None, 0, 1, time=at(3)), raw_row(None, 512, 1, time=at(3)), raw_row(None, 0, 2)]
+    events = [
+        raw_row(None, 0, 1, time=at(3)), raw_row(None, 512, 1, time=at(3)), raw_row(None, 0, 2)
+    ]
     batch = raw_events(spark, *events).withColumn("feed", F.lit("logins"))
     assert rows(new_cursors(frame(spark, schemas.CURSORS, []), batch, order)) == [mark]
     assert rows(new_cursors(frame(spark, schemas.CURSORS, [mark]), batch, order)) == []
@@ -66,12 +72,20 @@ def test_cursors_expire_a_day_before_the_current_hour(spark, keep_latest, expire
         cursor(at(2), 1, 3, "failures"),
         cursor(at(1), 1, 4, "failures"),
     ]
-    marked = mark_expired(frame(spark, schemas.CURSORS, log), at(30, 12, 34), keep_latest=keep_latest)
+    marked = mark_expired(
+        frame(spark, schemas.CURSORS, log), at(30, 12, 34), keep_latest=keep_latest
+    )
     assert column(marked.where("is_expired"), "file_offset") == expired
 
 
 def test_retention_exports_only_the_newest_files(spark, active, tmp_path):
-    events = [raw_row(None, 0, file, feed) for feed in ("logins", "failures", "health") for file in range(6)]
+    events = [
+        raw_row(None, 0, file, feed)
+        for feed in ("logins", "failures", "health")
+        for file in range(6)
+    ]
     retain_rollover_files(raw_events(spark, *events), active, str(tmp_path))
-    kept = [trace_file("failures", n) for n in range(1, 6)] + [trace_file("logins", n) for n in (3, 4, 5)]
+    kept = [trace_file("failures", n) for n in range(1, 6)] + [
+        trace_file("logins", n) for n in (3, 4, 5)
+    ]
     assert column(read_events(spark, str(tmp_path)), "file_name") == kept

@@ -40,47 +40,57 @@ def test_running_aggregates_equal_plain_windows(skewed):
         plain[f"max_{over.name}"] = F.max("value").over(window)
         running[f"min_{over.name}"] = running_min("step", over)
         plain[f"min_{over.name}"] = F.min("step").over(window)
-    assert rows(with_running(skewed, ["key"], ["step"], **running)) == rows(skewed.withColumns(plain))
+    sliced = with_running(skewed, ["key"], ["step"], **running)
+    assert rows(sliced) == rows(skewed.withColumns(plain))
 
 
 def test_running_aggregates_split_a_hot_group(spark):
     one_group = spark.range(8_000).withColumn("key", F.lit("hot"))
     totals = with_running(one_group, ["key"], ["id"], total=running_sum("id"))
-    tasks = totals.groupBy(F.spark_partition_id()).agg(F.count("total").alias("size"), F.max("total"))
+    tasks = totals.groupBy(F.spark_partition_id()).agg(
+        F.count("total").alias("size"), F.max("total")
+    )
     assert max(row.size for row in tasks.collect()) < 2_000
 
 
 def test_top_and_first_equal_a_plain_ranking(skewed):
     rank = F.row_number().over(Window.partitionBy("key").orderBy("value", "step"))
     ranked = skewed.withColumn("row_rank", rank)
-    assert rows(top_per_group(skewed, ["key"], ["value", "step"], 20)) == rows(ranked.where("row_rank <= 20"))
+    assert rows(top_per_group(skewed, ["key"], ["value", "step"], 20)) == rows(
+        ranked.where("row_rank <= 20")
+    )
     firsts = ranked.where("row_rank = 1").drop("row_rank")
     assert rows(first_per_group(skewed, ["key"], ["value", "step"])) == rows(firsts)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("looked_up", [["hot", "a", "z"], ["a"]])
-def test_a_join_around_hot_keys_equals_the_plain_join(spark, skewed, how, looked_up):
+def test_a_join_around_hot_keys_equals_the_plain_join(spark, skewed, monkeypatch, how, looked_up):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 50)
     lookup = frame(spark, "key string, extra string", [(key, key.upper()) for key in looked_up])
-    split = joins.SkewedRows(skewed, ["key"], hot_key_rows=50).join(lookup, how)
+    split = joins.join_lookup(skewed, lookup, ["key"], how)
     assert rows(split) == rows(skewed.join(lookup, "key", how))
 
 
-def test_the_rows_of_a_hot_key_stay_spread_out(spark, skewed):
-    joined = joins.SkewedRows(skewed, ["key"], hot_key_rows=50).join(frame(spark, "key string", [("hot",)]))
+def test_the_rows_of_a_hot_key_stay_spread_out(spark, skewed, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 50)
+    joined = joins.join_lookup(skewed, frame(spark, "key string", [("hot",)]), ["key"])
     assert joined.select(F.spark_partition_id()).distinct().count() > 1
 
 
-def test_only_proven_small_frames_are_broadcast(skewed):
-    assert joins.broadcast_if_small(skewed, max_rows=599) is skewed
-    assert joins.broadcast_if_small(skewed, max_rows=600) is not skewed
+def test_only_proven_small_frames_are_broadcast(skewed, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 599)
+    assert joins.broadcast_if_small(skewed) is skewed
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 600)
+    assert joins.broadcast_if_small(skewed) is not skewed
 
 
 def test_a_scan_is_narrowed_only_by_a_short_list(spark):
     many = spark.range(joins.MAX_PUSHED_VALUES + 1).select(F.col("id").cast("string").alias("name"))
     awkward = ["7", "it's", "a\\b", "${x}", "é📈"]
     few = frame(spark, "name string", [(name,) for name in awkward])
-    assert column(joins.narrow_scan(many.union(few), "name", few), "name") == sorted(["7", *awkward])
+    narrowed = joins.narrow_scan(many.union(few), "name", few)
+    assert column(narrowed, "name") == sorted(["7", *awkward])
     assert joins.narrow_scan(many, "name", few.limit(0)).isEmpty()
     assert joins.narrow_scan(few, "name", many) is few
 
@@ -88,11 +98,17 @@ def test_a_scan_is_narrowed_only_by_a_short_list(spark):
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     rng = random.Random(1)
     chain = rng.sample(range(1_000), 1_000)
-    edges = [*zip(chain, chain[1:]), *[(1_000, leaf) for leaf in range(1_001, 1_500)], (-1, -2), (-2, -1)]
+    edges = [
+        *zip(chain, chain[1:]), *[(1_000, leaf) for leaf in range(1_001, 1_500)], (-1, -2), (-2, -1)
+    ]
     found = {}
-    for node, component in graphs.connected_components(frame(spark, "src int, dst int", edges)).collect():
+    for node, component in graphs.connected_components(
+        frame(spark, "src int, dst int", edges)
+    ).collect():
         found.setdefault(component, []).append(node)
-    assert sorted(map(sorted, found.values())) == [[-2, -1], sorted(chain), list(range(1_000, 1_500))]
+    assert sorted(map(sorted, found.values())) == [
+        [-2, -1], sorted(chain), list(range(1_000, 1_500))
+    ]
 
 
 def test_breadth_first_goes_all_the_way_round_a_cycle(spark):
@@ -103,11 +119,14 @@ def test_breadth_first_goes_all_the_way_round_a_cycle(spark):
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 0.8])
-def test_similar_sets_equal_all_pairs(spark, threshold):
+def test_similar_sets_equal_all_pairs(spark, monkeypatch, threshold):
+    monkeypatch.setattr(similarity, "SETS_PER_SHARD", 20)
     rng = random.Random(1)
     sets = [{0, *rng.sample(range(1, 14), rng.randint(1, 9))} for _ in range(120)]
     members = [(number, len(items), item) for number, items in enumerate(sets) for item in items]
-    found = similarity.similar_sets(frame(spark, "set_id int, size int, item int", members), threshold)
+    found = similarity.similar_sets(
+        frame(spark, "set_id int, size int, item int", members), threshold
+    )
     assert sorted((min(a, b), max(a, b), shared) for a, b, shared, _ in found.collect()) == [
         (i, j, len(a & b))
         for (i, a), (j, b) in combinations(enumerate(sets), 2)

@@ -6,7 +6,7 @@ from xml.etree import ElementTree
 import pytest
 from pyspark.sql import functions as F
 
-from gatebook.functions.documents import Field, event_fields, may_be_event, target_file_name
+from gatebook.functions.documents import Field, event_texts, may_be_event, target_file_name
 from tests.builders import at, failure_xml, frame, login_xml
 
 FIELDS = [
@@ -16,7 +16,8 @@ FIELDS = [
     Field("data", "message"),
     Field("data", "destination", element="text"),
 ]
-UNREADABLE = (False, *[None] * (2 + len(FIELDS)))
+UNREADABLE = None
+NO_EVENT = [None] * (2 + len(FIELDS))
 
 
 def evaluate(spark, function, documents):
@@ -25,7 +26,7 @@ def evaluate(spark, function, documents):
 
 
 def read(spark, documents):
-    return [tuple(row) for row in evaluate(spark, lambda d: event_fields(d, FIELDS), documents)]
+    return evaluate(spark, lambda document: event_texts(document, FIELDS), documents)
 
 
 def read_with_python(document):
@@ -34,9 +35,9 @@ def read_with_python(document):
     except ElementTree.ParseError:
         return UNREADABLE
     if root.tag != "event":
-        return (True, *UNREADABLE[1:])
+        return NO_EVENT
     nodes = [root.find(f"{f.child}[@name='{f.name}']/{f.element}") for f in FIELDS]
-    return (True, root.get("name"), root.get("timestamp"), *map(content_of, nodes))
+    return [root.get("name"), root.get("timestamp"), *map(content_of, nodes)]
 
 
 def content_of(node):
@@ -83,7 +84,7 @@ HOST_CASES = [
 @pytest.mark.parametrize("prolog", ["", '<?xml version="1.0"?><!-- takes the general parser -->'])
 def test_field_values(spark, prolog):
     found = read(spark, [prolog + document for document, _ in HOST_CASES])
-    assert [(row[0], row[3]) for row in found] == [(True, host) for _, host in HOST_CASES]
+    assert [texts[2] for texts in found] == [host for _, host in HOST_CASES]
 
 
 def test_malformed_documents_are_unreadable(spark):
@@ -106,7 +107,7 @@ def test_malformed_documents_are_unreadable(spark):
 
 def test_other_roots_are_readable_but_no_events(spark):
     others = ['<events name="login"></events>', '<other name="login"/>']
-    assert read(spark, others) == [(True, *UNREADABLE[1:])] * 2
+    assert read(spark, others) == [NO_EVENT] * 2
 
 
 def test_randomly_damaged_documents_read_as_in_python(spark):
@@ -115,7 +116,9 @@ def test_randomly_damaged_documents_read_as_in_python(spark):
 
     def damaged(document):
         start = rng.randrange(len(document))
-        return document[:start] + rng.choice(splinters) + document[start + rng.choice([0, 0, 1, 7]) :]
+        return document[:start] + rng.choice(splinters) + document[
+            start + rng.choice([0, 0, 1, 7]) :
+        ]
 
     originals = [login_xml(at(1), client_hostname="a & b"), failure_xml(at(1))]
     documents = [damaged(rng.choice(originals)) for _ in range(5_000)]

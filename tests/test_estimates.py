@@ -20,7 +20,9 @@ def test_distinct_clients_over_calendar_weeks(spark):
     hosts = {day: [f"h{rng.randrange(20_000)}" for _ in range(8_000)] for day in (1, 2, 7, 8)}
     hosts[20] = ["", " "]
     events = [event(at(day), host_name=host) for day, names in hosts.items() for host in names]
-    estimates = sketches.distinct_clients(sketches.daily_client_sketches(make.logins(spark, *events)))
+    estimates = sketches.distinct_clients(
+        sketches.daily_client_sketches(make.logins(spark, *events))
+    )
     found = {row.event_date.day: row for row in estimates.collect()}
     assert found.keys() == hosts.keys()
     assert found[20].day_hosts == found[20].week_hosts == 1
@@ -49,7 +51,9 @@ def test_heavy_sources_among_far_more_values_than_counters(spark):
     names = [name for name, size in heavy.items() for _ in range(size)]
     names += [f"rare {n}" for n in range(60_000 - len(names))]
     random.Random(1).shuffle(names)
-    failures = make.failures(spark, *[event(at(1), client_address=n, login_name=n.upper()) for n in names])
+    failures = make.failures(
+        spark, *[event(at(1), client_address=n, login_name=n.upper()) for n in names]
+    )
     found, exact = sketches.heavy_failure_sources(failures).collect(), Counter(names)
     for kind in ("address", "login"):
         assert {row.item for row in found if row.item_kind == kind} == heavy.keys() - {"below half"}
@@ -66,7 +70,9 @@ def test_reconnect_gap_quantiles(spark, many_partitions):
         if before[:2] == after[:2]:
             gaps[before[0]].append((after[2] - before[2]) / 1e6)
 
-    events = [event(at(1, microsecond=t), server_name=server, host_name=host) for server, host, t in seen]
+    events = [
+        event(at(1, microsecond=t), server_name=server, host_name=host) for server, host, t in seen
+    ]
     found = sketches.reconnect_gaps(make.logins(spark, *events)).collect()
     assert {row.server_name for row in found} == {"big", "small"}
     for row in found:

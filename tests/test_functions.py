@@ -29,7 +29,9 @@ def message(login="ana", reason=REASON, address="192.0.2.7"):
 
 
 def test_fold(check):
-    check(text.fold, {"Host  ": "host", " É": " é", "a\t": "a\t", "ЖУК": "жук", " ": "", None: None})
+    check(
+        text.fold, {"Host  ": "host", " É": " é", "a\t": "a\t", "ЖУК": "жук", " ": "", None: None}
+    )
 
 
 def test_flags(check):
@@ -108,7 +110,9 @@ def test_file_names(check):
 
 
 def test_parse_event_time(check):
-    invalid = ["2024-02-30T00:00:00Z", "2024-01-01T00:00:00", "2024-01-01T00:00:000Z", "2024", "", None]
+    invalid = [
+        "2024-02-30T00:00:00Z", "2024-01-01T00:00:00", "2024-01-01T00:00:000Z", "2024", "", None
+    ]
     cases = {
         "2024-01-01T08:00:00Z": at(1, 8),
         "2024-01-01T08:00:00.12Z": at(1, 8, microsecond=120_000),
@@ -120,7 +124,9 @@ def test_parse_event_time(check):
 
 
 def test_legacy_time(check):
-    rounded = {0: 0, 991: 990, 992: 993, 994: 993, 995: 997, 998: 997, 999: 1000, 1.666: 0, 1.667: 3}
+    rounded = {
+        0: 0, 991: 990, 992: 993, 994: 993, 995: 997, 998: 997, 999: 1000, 1.666: 0, 1.667: 3
+    }
     last_second = at(2, second=-1)
     cases = {
         last_second + timedelta(milliseconds=before): last_second + timedelta(milliseconds=after)

@@ -73,10 +73,14 @@ def test_batch_boundaries_order_and_replays_do_not_matter(spark, batches):
 
 def test_a_shared_fingerprint_hides_no_identity(spark):
     known, new = COLLIDING_HOSTS
-    stored = connections(spark, connection(at(1), host_name=known)).withColumn("fingerprint", fingerprint())
+    stored = connections(spark, connection(at(1), host_name=known)).withColumn(
+        "fingerprint", fingerprint()
+    )
     seen = logins(spark, event(at(2), host_name=new), event(at(2), host_name=known.upper()))
     collisions = inventory.fingerprint_collisions(stored, seen)
-    assert rows(collisions, "is_stored", "host_name", "group_size") == [(False, new, 2), (True, known, 2)]
+    assert rows(collisions, "is_stored", "host_name", "group_size") == [
+        (False, new, 2), (True, known, 2)
+    ]
     assert column(inventory_steps.unseen_identities(seen, stored), "host_name") == [new]
     assert inventory.merge_logins(stored, seen).count() == 2
 
@@ -84,7 +88,9 @@ def test_a_shared_fingerprint_hides_no_identity(spark):
 def test_touch_judges_each_stored_row_by_itself(spark):
     stored = [(at(1), at(1)), (at(1), at(1)), (at(1), at(3)), (at(3, 8), at(1)), (at(3, 9), at(1))]
     seen = logins(spark, event(at(2, 5)), event(at(3, 8)), event(at(3, 9), host_name="HOST-1"))
-    touched = inventory_steps.touch_inventory(connections(spark, *[connection(*t) for t in stored]), seen)
+    touched = inventory_steps.touch_inventory(
+        connections(spark, *[connection(*t) for t in stored]), seen
+    )
     assert rows(touched, *TIMES, "touched") == [
         (at(1), at(3), False),
         (at(1), at(3, 8), True),
@@ -96,10 +102,14 @@ def test_touch_judges_each_stored_row_by_itself(spark):
 
 def test_mismatches_count_the_wrong_rows_stored_by_then(spark):
     stored = connections(spark, *[connection(at(day), fingerprint=7) for day in (2, 3, 3, 9)])
-    staged = logins(spark, *[event(at(day)) for day in (1, 2, 3)]).withColumn("fingerprint", fingerprint())
+    staged = logins(spark, *[event(at(day)) for day in (1, 2, 3)]).withColumn(
+        "fingerprint", fingerprint()
+    )
     mismatches = inventory_steps.fingerprint_mismatches(staged, stored)
     assert rows(mismatches, "event_ts", "stored_rows") == [(at(2), 1), (at(3), 3)]
-    assert inventory_steps.fingerprint_mismatches(staged, inventory.compact_inventory(stored)).isEmpty()
+    assert inventory_steps.fingerprint_mismatches(
+        staged, inventory.compact_inventory(stored)
+    ).isEmpty()
 
 
 def test_compaction_keeps_one_whole_copy_of_a_failure(spark):

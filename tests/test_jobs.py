@@ -63,7 +63,9 @@ def catalog(spark):
 
 def test_login_runs_resume_across_a_rollover(raw, catalog, store):
     first_file = raw.where(F.col("file_name") == make.trace_file("logins", 1))
-    reports = [process_logins(seen, catalog, store, OPTIONS).report for seen in (first_file, raw, raw)]
+    reports = [
+        process_logins(seen, catalog, store, OPTIONS).report for seen in (first_file, raw, raw)
+    ]
     assert inventory_of(store) == INVENTORY
     # Purged, read, rejected, staged, updated, inserted, cursors written.
     assert [rows(report)[0][2:] for report in reports] == [
@@ -71,8 +73,12 @@ def test_login_runs_resume_across_a_rollover(raw, catalog, store):
         (0, 2, 0, 2, 1, 1, 1),
         (1, 0, 0, 0, 0, 0, 0),
     ]
-    assert rows(store.cursors.read(), "file_name", "file_offset") == [(make.trace_file("logins", 2), 1)]
-    assert column(store.inventory_changes.read(), "change_type") == ["inserted", "inserted", "updated"]
+    assert rows(store.cursors.read(), "file_name", "file_offset") == [
+        (make.trace_file("logins", 2), 1)
+    ]
+    assert column(store.inventory_changes.read(), "change_type") == [
+        "inserted", "inserted", "updated"
+    ]
 
 
 def test_a_fallback_reread_appends_nothing_twice(raw, catalog, store):
@@ -82,7 +88,9 @@ def test_a_fallback_reread_appends_nothing_twice(raw, catalog, store):
     assert column(store.failures.read(), "login_name") == ["x", "y"]
     assert column(store.rejects.read(), "reject_reason") == ["bad_xml", "unknown_database"]
     # Read, rejected, filtered, already stored, appended.
-    assert [rows(run.report)[0][3:8] for run in (first, second)] == [(5, 2, 1, 0, 2), (4, 2, 0, 2, 0)]
+    assert [rows(run.report)[0][3:8] for run in (first, second)] == [
+        (5, 2, 1, 0, 2), (4, 2, 0, 2, 0)
+    ]
 
 
 @pytest.mark.parametrize("table", ["rejects", "inventory_changes", "connections", "cursors"])
@@ -147,6 +155,22 @@ def test_one_failing_job_does_not_stop_the_other(raw, catalog, store):
     assert column(store.alerts.read(), "job_name") == ["process_logins"]
 
 
+def test_upserts_write_only_what_changes_until_a_rewrite_is_due(spark, store, monkeypatch):
+    def upsert(*sightings):
+        events = [make.event(time, login_name=name) for name, time in sightings]
+        loading.upsert_logins(make.logins(spark, *events), store)
+        return column(store.connections.read_commit(store.connections.commits()[-1]), "login_name")
+
+    monkeypatch.setattr(loading, "UPSERTS_PER_REWRITE", 2)
+    assert upsert(("a", at(1)), ("b", at(1)), ("c", at(1)), ("d", at(1))) == ["a", "b", "c", "d"]
+    assert upsert(("A", at(1)), ("b", at(2)), ("c", at(1, 9)), ("e", at(1))) == ["A", "b", "e"]
+    assert upsert(("B", at(3))) == ["b"]
+    upserted = inventory_of(store)
+    assert [(name, last.day) for name, _, last in upserted] == list(zip("Abcde", [1, 3, 1, 1, 1]))
+    assert upsert() == list("Abcde")
+    assert (inventory_of(store), len(store.connections.commits())) == (upserted, 1)
+
+
 def test_rejects_are_released_once_the_catalog_knows_their_database(spark, raw, catalog, store):
     loading.load_logins(raw, catalog.databases, store)
     loading.load_failures(raw, catalog.databases, store)
@@ -181,8 +205,8 @@ def test_adopting_never_displaces_stored_rows(spark, store):
 
 
 def test_compaction_replaces_the_stored_tables(spark, store):
+    store.connections.append(make.connections(spark, *[make.connection(at(1))] * 2))
     for _ in range(2):
-        store.connections.append(make.connections(spark, make.connection(at(1))))
         store.failures.append(make.failures(spark, make.event(at(1)), make.event(at(2))))
     maintenance.compact_store(store)
     assert store.connections.read().count() == 1

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from gatebook.models import attack_classifier, login_forecast, login_habits
 from gatebook.models.access_surprise import PAIRING, AccessModel, new_pairings
 from gatebook.models.message_templates import message_templates
-from gatebook.queries import learned
+from gatebook.queries import inputs, learned
+from gatebook.queries.events import shred_failures
 from gatebook.sources.dataset import Dataset
 from tests import builders as make
 from tests.builders import at, event, rows
@@ -26,7 +27,9 @@ def area_under_curve(positive_scores, negative_scores):
 
 def test_attack_scores_rank_later_attacks_first(spark, data_root):
     scored = learned.classify_attack_sources(spark, str(data_root / "sf0.1")).collect()
-    attacks, harmless = ([row.attack_score for row in scored if row.label is v] for v in (True, False))
+    attacks, harmless = (
+        [row.attack_score for row in scored if row.label is v] for v in (True, False)
+    )
     assert min(len(attacks), len(harmless)) >= 50
     assert area_under_curve(attacks, harmless) >= 0.9
     assert all(0 <= row.attack_score <= 1 for row in scored)
@@ -35,7 +38,9 @@ def test_attack_scores_rank_later_attacks_first(spark, data_root):
 def test_later_verdicts_never_influence_a_score(spark, data_root, tmp_path):
     data = Dataset(spark, str(data_root / "sf0.01"))
     flipped = F.col("is_attack") != (F.col("event_date") >= date(2023, 12, 1))
-    data.verdicts.withColumn("is_attack", flipped).write.parquet(f"{tmp_path}/source_reviews.parquet")
+    data.verdicts.withColumn("is_attack", flipped).write.parquet(
+        f"{tmp_path}/source_reviews.parquet"
+    )
     data.failures.repartition(3).write.parquet(f"{tmp_path}/stored_failures.parquet")
     original, changed = (
         rows(learned.classify_attack_sources(spark, folder).drop("label"))
@@ -55,7 +60,9 @@ def test_one_kind_of_label_gives_equal_scores(spark, tmp_path):
 def test_the_latest_decided_verdict_is_the_label(spark):
     cases = attack_classifier.describe_cases(make.failures(spark, event(at(1)), event(at(2))))
     verdicts = [(n, "192.0.2.7", date(2024, 1, 1), v) for n, v in enumerate([True, False, None])]
-    table = make.frame(spark, "review_id long, client_address string, event_date date, is_attack boolean", verdicts)
+    table = make.frame(
+        spark, "review_id long, client_address string, event_date date, is_attack boolean", verdicts
+    )
     assert make.column(attack_classifier.label_cases(cases, table), "label") == [False, None]
 
 
@@ -69,8 +76,14 @@ def test_habits_separate_people_jobs_and_services(spark, many_partitions):
         for _ in range(200)
     ]
     first, second = (
-        rows(login_habits.cluster_profiles(login_habits.hourly_profiles(logins)), "login_name", "cluster_id")
-        for logins in (make.logins(spark, *events), make.logins(spark, *events[::-1]).repartition(3))
+        rows(
+            login_habits.cluster_profiles(login_habits.hourly_profiles(logins)),
+            "login_name",
+            "cluster_id",
+        )
+        for logins in (
+            make.logins(spark, *events), make.logins(spark, *events[::-1]).repartition(3)
+        )
     )
     assert first == second
     kinds = {(name.split()[0], cluster) for name, cluster in first}
@@ -79,7 +92,13 @@ def test_habits_separate_people_jobs_and_services(spark, many_partitions):
 
 def test_habit_clusters_explain_the_sample(spark, data_root):
     folder = str(data_root / "sf0.01")
-    profiles = dict(rows(login_habits.hourly_profiles(learned.logins(Dataset(spark, folder))), "login_name", "profile"))
+    profiles = dict(
+        rows(
+            login_habits.hourly_profiles(inputs.logins(Dataset(spark, folder))),
+            "login_name",
+            "profile",
+        )
+    )
     clusters = defaultdict(list)
     found = learned.cluster_login_habits(spark, folder).collect()
     for row in found:
@@ -106,10 +125,14 @@ def test_the_forecast_follows_weekends_and_silence_but_not_outages_or_the_future
     daily += [("retired", day, 5_000) for day in range(1, 12)]
     daily += [("steady", 24, 10**9), ("future", 25, 5)]
     table = make.frame(
-        spark, "server_name string, event_date date, logins long", [(s, at(d).date(), n) for s, d, n in daily]
+        spark, "server_name string, event_date date, logins long", [
+            (s, at(d).date(), n) for s, d, n in daily
+        ]
     )
     cutoff = at(24).date()
-    predicted = rows(login_forecast.predict_logins(login_forecast.fit_forecast(table, cutoff), cutoff))
+    predicted = rows(
+        login_forecast.predict_logins(login_forecast.fit_forecast(table, cutoff), cutoff)
+    )
     assert len(predicted) == 14
     for server, day, logins in predicted:
         assert logins == pytest.approx(usual(day.day) if server == "steady" else 0, rel=0.02, abs=5)
@@ -139,7 +162,9 @@ def test_templates_mask_values_and_keep_rare_wordings(spark):
     messages += [f"Échec de l'utilisateur {name} depuis 10.0.0.{n}" for n, name in enumerate(names)]
     messages += ["ユーザー「ana」はログインできません。", None]
     failures = make.frame(
-        spark, "server_name string, event_ts timestamp_ntz, message string", [("s", at(1), m) for m in messages]
+        spark, "server_name string, event_ts timestamp_ntz, message string", [
+            ("s", at(1), m) for m in messages
+        ]
     )
     assert rows(message_templates(failures), "template", "n_messages", "n_without_address") == [
         ("Login failed for user '<*>'. Reason: Locked. [CLIENT: <*>]", 6, 0),
@@ -151,5 +176,5 @@ def test_templates_mask_values_and_keep_rare_wordings(spark):
 def test_a_few_templates_cover_every_sample_message(spark, data_root):
     folder = str(data_root / "sf0.01")
     sizes = make.column(learned.failure_message_templates(spark, folder), "n_messages")
-    messages = learned.shred_failures(Dataset(spark, folder).raw_events).where("message IS NOT NULL")
+    messages = shred_failures(spark, folder).where("message IS NOT NULL")
     assert len(sizes) < 25 and sum(sizes) == messages.count()

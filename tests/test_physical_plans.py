@@ -70,4 +70,6 @@ def test_an_incremental_scan_names_its_unfinished_files(data, raw, plan_of):
 
 def test_lookups_reach_the_parquet_statistics(spark, data, plan_of):
     assert "EqualTo(login_key,svc_portal)" in plan_of(lookups.lookup_by_login(spark, data.folder))
-    assert "GreaterThanOrEqual(registered_on," in plan_of(lookups.lookup_by_time(spark, data.folder))
+    assert "GreaterThanOrEqual(registered_on," in plan_of(
+        lookups.lookup_by_time(spark, data.folder)
+    )

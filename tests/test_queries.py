@@ -7,6 +7,7 @@ from tests.comparison import DATA_SETS, data_folders, run_selected, run_sql
 
 EXACT = [name for name in all_queries() if sql.has_statement(name)]
 INEXACT = [name for name in all_queries() if name not in EXACT]
+WITHOUT_FINDINGS = {("fingerprint_collisions", "awkward")}
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +27,7 @@ def test_query_equals_its_statement(name, data_set, results, folders):
     expected_columns, expected = run_sql(sql.statement(name), folders[data_set])
     assert columns == expected_columns
     assert (actual - expected, expected - actual) == ({}, {})
-    assert actual or data_set != "sample"
+    assert actual or data_set == "empty" or (name, data_set) in WITHOUT_FINDINGS
 
 
 @pytest.mark.parametrize("data_set", ["awkward", "empty"])

@@ -14,7 +14,18 @@ from gatebook.sources.exports import FORMATS, read_events, write_events
 from gatebook.sources.landing import LandingArea
 from gatebook.sources.lookups import LoginLookup, TimeLookup
 from gatebook.sources.table import Layout, Table
-from tests.builders import at, column, connection, connections, event, failures, frame, raw_events, raw_row, rows
+from tests.builders import (
+    at,
+    column,
+    connection,
+    connections,
+    event,
+    failures,
+    frame,
+    raw_events,
+    raw_row,
+    rows,
+)
 
 READINGS = schemas.schema(number=schemas.LONG, taken_at=schemas.TIME)
 
@@ -41,7 +52,9 @@ def test_appends_add_and_replacements_start_over(spark, table):
     table.append(readings(spark, 3))
     assert column(table.read(), "number") == [2, 3]
     assert column(before, "number") == [1, 2]
-    assert [Path(path).name for path in table.superseded_folders()] == [f"commit={n}" for n in (1, 2, 3)]
+    assert [Path(path).name for path in table.superseded_folders()] == [
+        f"commit={n}" for n in (1, 2, 3)
+    ]
 
 
 @pytest.mark.parametrize("write", [Table.append, Table.replace])
@@ -59,7 +72,7 @@ def test_creating_again_changes_nothing(spark, table):
     assert table.exists() and table.read().isEmpty()
     last = table.append(readings(spark, 1))
     table.create()
-    assert (table.last_commit(), table.read().count()) == (last, 1)
+    assert (table.commits()[-1], table.read().count()) == (last, 1)
 
 
 def test_a_missing_column_is_an_error(spark, table):
@@ -70,7 +83,9 @@ def test_a_missing_column_is_an_error(spark, table):
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_exports_round_trip_any_text(spark, tmp_path, file_format):
     # Text made up for the test from whatever a text format could take for its own syntax.
-    pieces = ['"', '""', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "\\N", "null", "é📈", "\ufeff", "a"]
+    pieces = [
+        '"', '""', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "\\N", "null", "é📈", "\ufeff", "a"
+    ]
     rng = random.Random(1)
     documents = [None, "", *pieces, *["".join(rng.choices(pieces, k=5)) for _ in range(1_000)]]
     events = [
@@ -98,7 +113,12 @@ def test_a_broken_export_raises(spark, tmp_path, file_format, content):
 
 def test_landing_keeps_every_row_once_per_delivery(spark, tmp_path):
     servers = ["db\\one", "DB.example", "007", "müller", ""]
-    first = [raw_row("x", offset, file, server=s) for s in servers for file in (1, 2) for offset in (0, 0, 1)]
+    first = [
+        raw_row("x", offset, file, server=s)
+        for s in servers
+        for file in (1, 2)
+        for offset in (0, 0, 1)
+    ]
     landing = LandingArea(spark, str(tmp_path), max_rows_per_file=2)
     landing.land(raw_events(spark, *first))
     everything = raw_events(spark, *first, raw_row(None, 2, server="007"))
@@ -113,7 +133,9 @@ def test_landing_keeps_every_row_once_per_delivery(spark, tmp_path):
 
 def test_one_server_and_day_is_read_without_the_rest(spark, tmp_path):
     landing = LandingArea(spark, str(tmp_path))
-    landing.land(raw_events(spark, *[raw_row("x", 0, day, server=s) for s in "ab" for day in (1, 2)]))
+    landing.land(
+        raw_events(spark, *[raw_row("x", 0, day, server=s) for s in "ab" for day in (1, 2)])
+    )
     for path in tmp_path.rglob("*.parquet"):
         if not path.match("server=a/event_date=2024-01-02/*"):
             path.write_text("made unreadable for the test")
@@ -126,11 +148,17 @@ def test_a_missing_landing_area_is_not_an_empty_one(spark, tmp_path):
 
 
 def test_lookups_take_their_parameters(spark, tmp_path):
-    stored = connections(spark, connection(at(1), at(5), login_name="A_b "), connection(at(2), login_name="axb"))
+    stored = connections(
+        spark, connection(at(1), at(5), login_name="A_b "), connection(at(2), login_name="axb")
+    )
     failed = failures(spark, event(at(3), login_name="a_b", program_name="Other"))
-    by_login, by_time = LoginLookup(spark, f"{tmp_path}/login"), TimeLookup(spark, f"{tmp_path}/time")
+    by_login, by_time = LoginLookup(
+        spark, f"{tmp_path}/login"
+    ), TimeLookup(spark, f"{tmp_path}/time")
     by_login.rebuild(stored, failed)
     by_time.rebuild(stored, failed)
     assert column(by_login.find("a_B"), "source") == ["connections", "failures"]
     assert column(by_login.find("a_b", "OTHER "), "source") == ["failures"]
-    assert column(by_time.between(at(1), at(3)).select(F.day("registered_at").alias("day")), "day") == [1, 2]
+    assert column(
+        by_time.between(at(1), at(3)).select(F.day("registered_at").alias("day")), "day"
+    ) == [1, 2]

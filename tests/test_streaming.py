@@ -81,14 +81,18 @@ def expected(name, folder):
 
 
 def test_inventory_stream(data, folder, store, feed_roughly):
-    feed_roughly(lambda events, runner: tracking.stream_inventory(events, data.databases, store, runner))
+    feed_roughly(
+        lambda events, runner: tracking.stream_inventory(events, data.databases, store, runner)
+    )
     assert bag(store.connections.read().collect()) == expected("connection_inventory", folder)
     rejects = [row for row in expected("rejected_events", folder) if "failure" not in row]
     assert bag(store.rejects.read().collect()) == bag(rejects)
 
 
 def test_failure_stream(data, folder, store, feed_roughly):
-    feed_roughly(lambda events, runner: tracking.stream_failures(events, data.databases, store, runner))
+    feed_roughly(
+        lambda events, runner: tracking.stream_failures(events, data.databases, store, runner)
+    )
     assert bag(store.failures.read().collect()) == expected("failed_login_log", folder)
 
 
@@ -106,7 +110,9 @@ def test_monitors(data, folder, tmp_path, feed_roughly, kind, name):
     assert bag(monitor.result().collect()) == expected(name, folder) != {}
 
 
-def test_each_new_identity_raises_one_alert_at_one_of_its_logins(data, folder, tmp_path, feed_roughly):
+def test_each_new_identity_raises_one_alert_at_one_of_its_logins(
+    data, folder, tmp_path, feed_roughly
+):
     monitor = monitors.NewIdentityAlerts(str(tmp_path), data.databases, data.connections)
     feed_roughly(monitor.start)
     alerts, width = rows(monitor.result()), len(schemas.IDENTITY)
@@ -149,19 +155,25 @@ def test_a_day_is_settled_once_it_is_past_the_allowed_lateness(spark, inbox, tmp
 
 @pytest.mark.parametrize("file_format", ["json", "csv"])
 def test_a_restarted_copy_reads_each_row_once(spark, tmp_path, file_format):
-    source, target, runner = f"{tmp_path}/in", f"{tmp_path}/out", Runner(f"{tmp_path}/p", drain=True)
+    source, target, runner = f"{tmp_path}/in", f"{tmp_path}/out", Runner(
+        f"{tmp_path}/p", drain=True
+    )
     for run_number, documents in enumerate([["a", ""], [None], []], start=1):
         if documents:
             write_events(make.raw_events(spark, *documents), source, file_format)
         events = read_event_stream(spark, source, file_format, max_files_per_batch=1)
         tracking.stream_copy(events, target, runner, run_number).awaitTermination()
-    assert rows(spark.read.parquet(target), "run_number", "event_data") == [(1, ""), (1, "a"), (2, None)]
+    assert rows(spark.read.parquet(target), "run_number", "event_data") == [
+        (1, ""), (1, "a"), (2, None)
+    ]
 
 
 def test_without_drain_a_stream_keeps_running(spark, data, tmp_path):
     assert Runner("anywhere").interval == "15 minutes"
     events = read_event_stream(spark, data.path("raw_events"))
-    query = tracking.stream_copy(events, f"{tmp_path}/out", Runner(f"{tmp_path}/p", interval="1 second"), 1)
+    query = tracking.stream_copy(
+        events, f"{tmp_path}/out", Runner(f"{tmp_path}/p", interval="1 second"), 1
+    )
     try:
         query.processAllAvailable()
         assert query.isActive

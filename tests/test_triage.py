@@ -3,7 +3,17 @@
 from gatebook.operators import shred, triage
 from gatebook.operators.program_rules import ProgramRule
 from gatebook.operators.staging import first_login_per_day
-from tests.builders import at, column, databases, event_xml, failure_xml, login_xml, raw_events, raw_row, rows
+from tests.builders import (
+    at,
+    column,
+    databases,
+    event_xml,
+    failure_xml,
+    login_xml,
+    raw_events,
+    raw_row,
+    rows,
+)
 
 NOON = at(1, 12)
 
@@ -44,9 +54,13 @@ def test_the_first_program_rule_wins(spark):
         login_xml(NOON, client_app_name="jobs", client_hostname="batch-1"),
         login_xml(NOON, client_app_name="DatabaseMail - 4"),
     )
-    rules = [ProgramRule("client_app_name", "job_", "job"), ProgramRule("client_hostname", "batch", "b")]
+    rules = [
+        ProgramRule("client_app_name", "job_", "job"), ProgramRule("client_hostname", "batch", "b")
+    ]
     cleaned = triage.clean_logins(raw, databases(spark), rules)
-    assert rows(cleaned, "file_offset", "program_name") == [(0, "job"), (1, "b"), (2, "DatabaseMail - 4")]
+    assert rows(cleaned, "file_offset", "program_name") == [
+        (0, "job"), (1, "b"), (2, "DatabaseMail - 4")
+    ]
 
 
 def test_failures_keep_their_program_and_document(spark):
