@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from gatebook.functions.times import utc_now
 from gatebook.operators.batches import Files
 from gatebook.operators.program_rules import DEFAULT_RULES, ProgramRule
+from gatebook.operators.servers import MANAGED, ON_PREMISES
 from gatebook.plans import install, loading, maintenance
 from gatebook.plans.incremental import RunOptions
 from gatebook.plans.scheduled import run_scheduled
@@ -68,7 +69,11 @@ def _run(args: argparse.Namespace) -> int:
     """Run both incremental jobs once. The exit status is 1 if either fails."""
     files = Files.CURRENT if args.current_file else Files.ROLLOVER
     options = RunOptions(args.now or utc_now(), args.debug, files, program_rules=args.rules)
-    outcomes = run_scheduled(lambda: _events(args), _dataset(args).catalog, _store(args), options)
+    data = _dataset(args)
+    catalog = data.catalog
+    if args.platform:
+        catalog = catalog.of_platform(data.servers, args.platform)
+    outcomes = run_scheduled(lambda: _events(args), catalog, _store(args), options)
     for outcome in outcomes:
         if outcome.result:
             for title, rows in {"report": outcome.result.report, **outcome.result.samples}.items():
@@ -145,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add = command("run", _run, _add_data, _add_store, _add_events, _add_rules)
     add("--format", choices=(*FORMATS, LANDED), default="parquet")
+    add("--platform", choices=(ON_PREMISES, MANAGED), help="read only these servers")
     add("--current-file", action="store_true", help="read only each server's active trace file")
     add("--debug", action="store_true", help="also show samples of what each step saw")
     add("--now", type=datetime.fromisoformat, help="the UTC time of the run (default: now)")

@@ -15,6 +15,8 @@ from gatebook.functions.text import folded
 
 HOURS = range(24)
 
+_BLUR = {-2: 1, -1: 2, 0: 3, 1: 2, 2: 1}
+_CONCENTRATION_WEIGHT = 2.0
 _PROFILES_PER_PARTITION = 100_000
 
 
@@ -43,7 +45,7 @@ def cluster_profiles(profiles: DataFrame, n_clusters: int = 4, seed: int = 1) ->
         return profiles.withColumn("cluster_id", F.lit(0))
     partitions = math.ceil(n_profiles / _PROFILES_PER_PARTITION)
     arranged = profiles.repartition(partitions, "login_name").sortWithinPartitions("login_name")
-    points = arranged.withColumn("features", array_to_vector("profile"))
+    points = arranged.withColumn("features", array_to_vector(_habit(F.col("profile"))))
     k_means = KMeans(k=n_clusters, seed=seed, predictionCol="cluster_id")
     return checkpoint(k_means.fit(points).transform(points).drop("features"))
 
@@ -63,6 +65,24 @@ def distance_to_centre(clustered: DataFrame, centres: DataFrame) -> DataFrame:
     )
 
 
+def _habit(profile: Column) -> Column:
+    """The point that is clustered: roughly when an account logs in, and how punctually.
+
+    As raw profiles, jobs at 2 and at 3 o'clock are as far apart as any two accounts can be, and
+    k-means would spend its clusters on single hours. Blurring the hours makes them neighbours.
+    """
+
+    def blurred(hour: Column) -> Column:
+        parts = [weight * profile[F.pmod(hour + shift, 24)] for shift, weight in _BLUR.items()]
+        return F.sqrt(sum(parts) / sum(_BLUR.values()))
+
+    concentration = _CONCENTRATION_WEIGHT * _length(profile)
+    return F.array_append(F.transform(profile, lambda _, hour: blurred(hour)), concentration)
+
+
 def _distance(a: str, b: str) -> Column:
-    squares = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    return _length(F.zip_with(a, b, lambda x, y: x - y))
+
+
+def _length(vector: Column) -> Column:
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x))

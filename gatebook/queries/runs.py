@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from gatebook.operators.servers import MANAGED, on_platform
 from gatebook.plans import incremental, install, loading
 from gatebook.plans.incremental import RunOptions
 from gatebook.queries.inputs import scratch_store
-from gatebook.sources.dataset import Catalog, Dataset
+from gatebook.sources.dataset import Dataset
 from gatebook.sources.store import Store
 
 RUN_AT = datetime(2024, 1, 31, 0, 1)
@@ -65,8 +64,9 @@ def process_logins_current_file(
     data = Dataset(spark, data_dir)
     stored = on_platform(data.connections, data.servers, MANAGED)
     store = scratch_store(spark, connections=stored, cursors=data.cursors)
+    catalog = data.catalog.of_platform(data.servers, MANAGED)
     options = RunOptions(now, files=Files.CURRENT)
-    incremental.process_logins(data.raw_events, _managed_catalog(data), store, options)
+    incremental.process_logins(data.raw_events, catalog, store, options)
     return store.connections.read()
 
 
@@ -77,8 +77,9 @@ def process_failures_current_file(
     data = Dataset(spark, data_dir)
     stored = on_platform(data.failures, data.servers, MANAGED)
     store = scratch_store(spark, failures=stored, cursors=data.cursors)
+    catalog = data.catalog.of_platform(data.servers, MANAGED)
     options = RunOptions(now, files=Files.CURRENT)
-    incremental.process_failures(data.raw_events, _managed_catalog(data), store, options)
+    incremental.process_failures(data.raw_events, catalog, store, options)
     return _log_with_new_rows(store)
 
 
@@ -111,11 +112,6 @@ def _after_failure_run(data: Dataset, now: datetime) -> Store:
     return store
 
 
-def _managed_catalog(data: Dataset) -> Catalog:
-    catalog = data.catalog
-    return replace(catalog, sessions=on_platform(catalog.sessions, data.servers, MANAGED))
-
-
 def _log_with_new_rows(store: Store) -> DataFrame:
     is_new = F.col("commit") == store.failures.commits()[-1]
     return store.failures.read(with_commit=True).withColumn("is_new", is_new).drop("commit")

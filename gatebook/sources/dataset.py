@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gatebook import schemas
+from gatebook.operators.servers import on_platform
 from gatebook.sources.exports import read_events
 
 
@@ -19,6 +20,10 @@ class Catalog:
     targets: DataFrame
     databases: DataFrame
 
+    def of_platform(self, servers: DataFrame, platform: str) -> Catalog:
+        """A catalog with which a run reads only the servers of one platform."""
+        return replace(self, sessions=on_platform(self.sessions, servers, platform))
+
 
 @dataclass(frozen=True)
 class Dataset:

@@ -4,6 +4,7 @@ import math
 import random
 from collections import defaultdict
 from datetime import date
+from itertools import cycle
 
 import numpy as np
 import pytest
@@ -68,11 +69,16 @@ def test_the_latest_decided_verdict_is_the_label(spark):
 
 def test_habits_separate_people_jobs_and_services(spark, many_partitions):
     rng = random.Random(1)
-    habits = {"person": range(8, 17), "nightly": [2], "evening": [21, 22], "service": range(24)}
+    habits = {
+        "person": [range(8, 17), range(10, 19)],
+        "nightly": [[0], [1], [2], [3], [4]],
+        "evening": [[19, 20]],
+        "service": [range(24)],
+    }
     events = [
         event(at(1, rng.choice(hours)), login_name=f"{kind} {number}")
-        for kind, hours in habits.items()
-        for number in range(15)
+        for kind, variants in habits.items()
+        for number, hours in zip(range(15), cycle(variants))
         for _ in range(200)
     ]
     first, second = (
