@@ -17,10 +17,23 @@ from gatebook.distributed.running import Over, running_max, running_min, running
 from gatebook.distributed.workspace import checkpoint
 from gatebook.functions.text import fold, folded
 from gatebook.functions.times import interval, period_number
-from gatebook.schemas import EVENT_KEY
+from gatebook.schemas import EVENT_KEY, EVENT_KEY_FIELDS, FLAG, LONG, TEXT, TIME, schema
 
 CLIENT = ["server_name", "host_name", "login_name"]
 FAILURE_KEY = ["failure_file_name", "failure_file_offset", "failure_event_seq"]
+CLIENT_ATTEMPTS = schema(
+    EVENT_KEY_FIELDS, host_name=TEXT, login_name=TEXT, event_ts=TIME, succeeded=FLAG
+)
+PAIRS = schema(
+    EVENT_KEY_FIELDS,
+    success_ts=TIME,
+    failure_file_name=TEXT,
+    failure_file_offset=LONG,
+    failure_event_seq=LONG,
+    failure_ts=TIME,
+    host_name=TEXT,
+    login_name=TEXT,
+)
 
 _POSITION = ["file_name", "file_offset", "event_seq"]
 
@@ -116,5 +129,5 @@ def pair_with_recent_failures(
     return (
         later.join(earlier, [*CLIENT, "period"])
         .where((delay > interval(timedelta(0))) & (delay <= interval(within)))
-        .select(*EVENT_KEY, "success_ts", *FAILURE_KEY, "failure_ts", "host_name", "login_name")
+        .select(*PAIRS.names)
     )

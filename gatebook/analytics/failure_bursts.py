@@ -16,10 +16,19 @@ from gatebook.distributed.running import running_sum, with_running
 from gatebook.distributed.workspace import checkpoint
 from gatebook.functions.text import folded
 from gatebook.functions.times import interval, period_number, period_start
+from gatebook.schemas import LONG, TEXT, TIME, schema
 
 HOUR = timedelta(hours=1)
 SOURCE = ["server_name", "client_address"]
 WINDOW_KEY = [*SOURCE, "window_start"]
+BUSY_WINDOWS = schema(
+    server_name=TEXT,
+    client_address=TEXT,
+    window_start=TIME,
+    n_failures=LONG,
+    first_ts=TIME,
+    last_ts=TIME,
+)
 
 
 def brute_force_peaks(

@@ -7,7 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -19,7 +19,7 @@ from gatebook.operators.servers import MANAGED, ON_PREMISES
 from gatebook.plans import install, loading, maintenance
 from gatebook.plans.incremental import RunOptions
 from gatebook.plans.scheduled import run_scheduled
-from gatebook.queries import all_queries
+from gatebook.queries import Query, all_queries
 from gatebook.schemas import FAILURE_FEED, LOGIN_FEED
 from gatebook.session import build_session
 from gatebook.sources.dataset import Dataset
@@ -27,12 +27,11 @@ from gatebook.sources.exports import FORMATS, read_event_stream, read_events
 from gatebook.sources.landing import MAX_ROWS_PER_FILE, LandingArea
 from gatebook.sources.store import Store
 from gatebook.streaming import tracking
+from gatebook.streaming.monitors import MONITORS
 from gatebook.streaming.runner import Runner
 
 LANDED = "landed"
 
-_SHOWN_ROWS = 50
-
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -78,15 +77,13 @@ def _run(args: argparse.Namespace) -> int:
         if outcome.result:
             for title, rows in {"report": outcome.result.report, **outcome.result.samples}.items():
                 print(f"{outcome.feed}: {title}")
-                rows.show(_SHOWN_ROWS, truncate=60)
+                _show(rows)
     return int(any(outcome.error for outcome in outcomes))
 
 
 def _stream(args: argparse.Namespace) -> None:
     """Keep the inventory or the failed-login log up to date as exports arrive."""
-    data, store = _dataset(args), _store(args)
-    path = args.events or data.path("raw_events")
-    events = read_event_stream(data.spark, path, args.format, args.max_files_per_batch)
+    events, data, store = _event_stream(args), _dataset(args), _store(args)
     runner = Runner(f"{args.store}/progress/{args.feed}", args.drain, args.interval)
     if args.feed == LOGIN_FEED:
         query = tracking.stream_inventory(events, data.databases, store, runner, args.rules)
@@ -95,6 +92,14 @@ def _stream(args: argparse.Namespace) -> None:
     query.awaitTermination()
 
 
+def _monitor(args: argparse.Namespace) -> None:
+    """Run a live monitor, and show its findings when it has drained."""
+    monitor = MONITORS[args.name](_live_dataset(args), args.folder, args.rules)
+    runner = Runner(f"{args.folder}/progress", args.drain, args.interval)
+    monitor.start(_event_stream(args), runner).awaitTermination()
+    _show(monitor.result())
+
+
 def _retry_rejects(args: argparse.Namespace) -> None:
     """Judge the quarantined events again, after the catalog or the rules were corrected."""
     loading.retry_rejects(_dataset(args).databases, _store(args), args.rules)
@@ -110,18 +115,20 @@ def _compact(args: argparse.Namespace) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
-    """List the named queries."""
+    """List the named queries, with their parameters and defaults."""
     for name, query in sorted(all_queries().items()):
-        print(f"{name:35}{inspect.getdoc(query).splitlines()[0]}")
+        parameters = "".join(f" [{key}={value}]" for key, value in _defaults(query).items())
+        print(f"{name:35}{inspect.getdoc(query)}{parameters}")
 
 
 def _query(args: argparse.Namespace) -> None:
-    """Run a named query on a folder of tables."""
-    result = all_queries()[args.name](build_session(), args.data)
+    """Run a named query. It changes neither the tables nor the store."""
+    query, data = all_queries()[args.name], _live_dataset(args)
+    result = query(data.spark, data, **_parse_parameters(query, args.set))
     if args.out:
         result.write.parquet(args.out)
     else:
-        result.show(_SHOWN_ROWS, truncate=60)
+        _show(result)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -145,29 +152,28 @@ def _parser() -> argparse.ArgumentParser:
     add("--format", choices=FORMATS, default="parquet")
     add("--max-rows-per-file", type=int, default=MAX_ROWS_PER_FILE)
 
-    add = command("backfill", _backfill, _add_data, _add_store, _add_events, _add_rules)
-    add("--format", choices=(*FORMATS, LANDED), default="parquet")
+    command("backfill", _backfill, _add_data, _add_store, _add_events, _add_rules)
 
     add = command("run", _run, _add_data, _add_store, _add_events, _add_rules)
-    add("--format", choices=(*FORMATS, LANDED), default="parquet")
     add("--platform", choices=(ON_PREMISES, MANAGED), help="read only these servers")
     add("--current-file", action="store_true", help="read only each server's active trace file")
     add("--debug", action="store_true", help="also show samples of what each step saw")
     add("--now", type=datetime.fromisoformat, help="the UTC time of the run (default: now)")
 
-    add = command("stream", _stream, _add_data, _add_store, _add_events, _add_rules)
+    add = command("stream", _stream, _add_data, _add_store, _add_event_stream, _add_rules)
     add("feed", choices=(LOGIN_FEED, FAILURE_FEED))
-    add("--format", choices=FORMATS, default="parquet")
-    add("--drain", action="store_true", help="read what has arrived and stop")
-    add("--interval", default=Runner.interval)
-    add("--max-files-per-batch", type=int)
+
+    add = command("monitor", _monitor, _add_live_data, _add_event_stream, _add_rules)
+    add("name", choices=MONITORS)
+    add("folder", help="where the monitor keeps its findings and its progress")
 
     command("retry-rejects", _retry_rejects, _add_data, _add_store, _add_rules)
     command("compact", _compact, _add_store)
     command("list", _list)
 
-    add = command("query", _query, _add_data)
+    add = command("query", _query, _add_live_data)
     add("name", choices=all_queries(), metavar="NAME", help="see the list command")
+    add("--set", action="append", default=[], metavar="PARAMETER=VALUE")
     add("--out", help="write the result to this new Parquet folder instead of showing it")
     return parser
 
@@ -176,12 +182,26 @@ def _add_data(add: Callable) -> None:
     add("--data", required=True, help="the folder of input tables")
 
 
+def _add_live_data(add: Callable) -> None:
+    _add_data(add)
+    add("--store", help="take the inventory, the failures and the cursors from this store")
+
+
 def _add_store(add: Callable) -> None:
     add("--store", required=True, help="the folder of the result store")
 
 
 def _add_events(add: Callable) -> None:
     add("--events", help="where the events lie (default: raw_events in --data)")
+    add("--format", choices=(*FORMATS, LANDED), default="parquet")
+
+
+def _add_event_stream(add: Callable) -> None:
+    add("--events", help="where the events arrive (default: raw_events in --data)")
+    add("--format", choices=FORMATS, default="parquet")
+    add("--drain", action="store_true", help="read what has arrived and stop")
+    add("--interval", default=Runner.interval, help="how often to look (default: %(default)s)")
+    add("--max-files-per-batch", type=int)
 
 
 def _add_rules(add: Callable) -> None:
@@ -192,10 +212,30 @@ def _read_rules(path: str) -> tuple[ProgramRule, ...]:
     return tuple(ProgramRule(**rule) for rule in json.loads(Path(path).read_text(encoding="utf-8")))
 
 
+def _defaults(query: Query) -> dict[str, object]:
+    parameters = inspect.signature(query).parameters.values()
+    return {each.name: each.default for each in parameters if each.default is not each.empty}
+
+
+def _parse_parameters(query: Query, assignments: Sequence[str]) -> dict[str, object]:
+    """Each value is read as text, or as an ISO date or time where the default is one."""
+    defaults, values = _defaults(query), {}
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        if name not in defaults:
+            raise SystemExit(f"{query.__name__} has no parameter {name!r}, only {list(defaults)}")
+        default = defaults[name]
+        values[name] = default.fromisoformat(text) if isinstance(default, date) else text
+    return values
+
+
 def _dataset(args: argparse.Namespace) -> Dataset:
     return Dataset(build_session(), args.data)
 
 
+def _live_dataset(args: argparse.Namespace) -> Dataset:
+    return Dataset(build_session(), args.data, _store(args) if args.store else None)
+
+
 def _store(args: argparse.Namespace) -> Store:
     return Store.at(build_session(), args.store)
 
@@ -205,3 +245,12 @@ def _events(args: argparse.Namespace) -> DataFrame:
     if args.format == LANDED:
         return LandingArea(spark, path).read()
     return read_events(spark, path, args.format)
+
+
+def _event_stream(args: argparse.Namespace) -> DataFrame:
+    path = args.events or _dataset(args).path("raw_events")
+    return read_event_stream(build_session(), path, args.format, args.max_files_per_batch)
+
+
+def _show(rows: DataFrame) -> None:
+    rows.show(50, truncate=60)

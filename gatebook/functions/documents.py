@@ -76,6 +76,12 @@ def may_be_event(document: Column, event_names: Sequence[str]) -> Column:
     return ~document.rlike(rf'\A<event name="(?!(?:{"|".join(event_names)})")\w*"')
 
 
+def begins_with(document: Column, event_name: str, field: Field, text: str) -> Column:
+    """A cheap filter before parsing: whether this event plainly opens with this field's text."""
+    node = f'<{field.child} name="{field.name}"><{field.element}>{text}</{field.element}>'
+    return document.rlike(rf'\A<event name="{event_name}"[^<]*{re.escape(node)}')
+
+
 def target_file_name(document: Column) -> Column:
     """The file that a capture target writes; null for other kinds of target or bad XML."""
     target = _parse(document, _TARGET_SCHEMA)

@@ -13,6 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatebook.distributed.training import in_fixed_order
 from gatebook.functions.addresses import address_kind, is_internal
 from gatebook.functions.text import folded
 from gatebook.functions.times import day_of, to_seconds
@@ -76,19 +77,16 @@ def fit_attack_model(labelled_cases: DataFrame, seed: int = 1) -> PipelineModel:
 
     Without examples of both kinds there is nothing to learn, and the model scores every case 0.5.
     """
-    examples = labelled_cases.where(F.col("label").isNotNull()).select(
-        *FEATURES, F.col("label").cast("double").alias("target")
-    )
-    if examples.select("target").distinct().count() < 2:
-        return PipelineModel(
-            [SQLTransformer(statement="SELECT *, 0.5D attack_score FROM __THIS__")]
-        )
+    labelled = labelled_cases.where(F.col("label").isNotNull())
+    if labelled.select("label").distinct().count() < 2:
+        constant = SQLTransformer(statement="SELECT *, 0.5D AS attack_score FROM __THIS__")
+        return PipelineModel([constant])
+    examples = in_fixed_order(labelled, CASE).withColumn("target", F.col("label").cast("double"))
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     forest = RandomForestClassifier(
         labelCol="target", numTrees=60, maxDepth=6, minInstancesPerNode=3, seed=seed
     )
-    return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(
-        examples
-    )
+    return Pipeline(stages=[assembler, forest]).fit(examples)
 
 
 def score_cases(model: PipelineModel, cases: DataFrame) -> DataFrame:

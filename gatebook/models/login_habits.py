@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatebook.distributed.joins import broadcast_if_small
+from gatebook.distributed.training import in_fixed_order
 from gatebook.distributed.workspace import checkpoint
 from gatebook.functions.text import folded
 
@@ -17,7 +16,6 @@ HOURS = range(24)
 
 _BLUR = {-2: 1, -1: 2, 0: 3, 1: 2, 2: 1}
 _CONCENTRATION_WEIGHT = 2.0
-_PROFILES_PER_PARTITION = 100_000
 
 
 def hourly_profiles(logins: DataFrame, min_logins: int = 10) -> DataFrame:
@@ -34,17 +32,11 @@ def hourly_profiles(logins: DataFrame, min_logins: int = 10) -> DataFrame:
 
 
 def cluster_profiles(profiles: DataFrame, n_clusters: int = 4, seed: int = 1) -> DataFrame:
-    """Add ``cluster_id`` by k-means.
-
-    K-means samples its start from the partitions, so they are first given a fixed content and
-    order. The clusters then depend on the profiles alone and not on how they were stored.
-    """
+    """Add ``cluster_id`` by k-means. The same profiles always give the same clusters."""
     profiles = checkpoint(profiles)
-    n_profiles = profiles.count()
-    if not n_profiles:
+    if profiles.isEmpty():
         return profiles.withColumn("cluster_id", F.lit(0))
-    partitions = math.ceil(n_profiles / _PROFILES_PER_PARTITION)
-    arranged = profiles.repartition(partitions, "login_name").sortWithinPartitions("login_name")
+    arranged = in_fixed_order(profiles, ["login_name"])
     points = arranged.withColumn("features", array_to_vector(_habit(F.col("profile"))))
     k_means = KMeans(k=n_clusters, seed=seed, predictionCol="cluster_id")
     return checkpoint(k_means.fit(points).transform(points).drop("features"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatebook.distributed.columns import computed_once
-from gatebook.functions.documents import Field, event_texts, may_be_event
+from gatebook.functions.documents import Field, begins_with, event_texts, may_be_event
 from gatebook.functions.text import to_int
 from gatebook.functions.times import parse_event_time
 from gatebook.schemas import EVENT_KEY
@@ -27,7 +27,8 @@ CONTEXT_FIELDS = (
     Field("action", "database_id"),
 )
 STATE_FIELD = Field("data", "state")
-LOGIN_FIELDS = (*CONTEXT_FIELDS, Field("data", "is_dac"), Field("data", "is_cached"))
+POOLED_FIELD = Field("data", "is_cached")
+LOGIN_FIELDS = (*CONTEXT_FIELDS, Field("data", "is_dac"), POOLED_FIELD)
 FAILURE_FIELDS = (
     *CONTEXT_FIELDS,
     Field("data", "error_number"),
@@ -63,6 +64,11 @@ def skip_other_events(raw: DataFrame, *event_names: str) -> DataFrame:
     return raw.where(may_be_event(F.col("event_data"), event_names))
 
 
+def skip_pooled_logins(raw: DataFrame) -> DataFrame:
+    """Drop, without parsing them, the rows that plainly are pooled logins or have no document."""
+    return raw.where(~begins_with(F.col("event_data"), LOGIN_EVENT, POOLED_FIELD, "true"))
+
+
 def leave_to_other_job(raw: DataFrame, event_name: str) -> DataFrame:
     """Drop documents that begin and end as the named event. Cut-off ones stay to be rejected."""
     document = F.col("event_data")

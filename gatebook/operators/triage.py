@@ -110,12 +110,16 @@ def rejects(triaged: DataFrame) -> DataFrame:
     return shred.distinct_events(triaged.where(is_rejected()).select(*REJECTS.names))
 
 
+def candidates(raw: DataFrame, *event_names: str) -> DataFrame:
+    """Where no quarantine is kept: ``raw`` without the rows that plainly cannot be accepted."""
+    return shred.skip_pooled_logins(shred.skip_other_events(raw, *event_names))
+
+
 def login_sightings(
     raw: DataFrame, databases: DataFrame, rules: ProgramRules = DEFAULT_RULES
 ) -> DataFrame:
     """``clean_logins`` without the shuffle that removes copies, for results that ignore them."""
-    candidates = shred.skip_other_events(raw, shred.LOGIN_EVENT)
-    return accepted_logins(triage_logins(candidates, databases, rules))
+    return accepted_logins(triage_logins(candidates(raw, shred.LOGIN_EVENT), databases, rules))
 
 
 def clean_logins(
@@ -127,16 +131,16 @@ def clean_logins(
 
 def failed_logins(raw: DataFrame, databases: DataFrame) -> DataFrame:
     """One row per valid failed login, with the account and the address from its message."""
-    candidates = shred.skip_other_events(raw, shred.ERROR_EVENT)
-    return shred.distinct_events(accepted_failures(triage_failures(candidates, databases)))
+    triaged = triage_failures(candidates(raw, shred.ERROR_EVENT), databases)
+    return shred.distinct_events(accepted_failures(triaged))
 
 
 def login_attempts(
     raw: DataFrame, databases: DataFrame, rules: ProgramRules = DEFAULT_RULES
 ) -> DataFrame:
     """The rows of ``clean_logins`` and ``failed_logins`` in one frame, told by ``succeeded``."""
-    candidates = shred.skip_other_events(raw, shred.LOGIN_EVENT, shred.ERROR_EVENT)
-    accepted = triage_all(candidates, databases, rules).where(is_accepted(LOGIN, FAILURE))
+    triaged = triage_all(candidates(raw, shred.LOGIN_EVENT, shred.ERROR_EVENT), databases, rules)
+    accepted = triaged.where(is_accepted(LOGIN, FAILURE))
     succeeded = (F.col("event_kind") == LOGIN).alias("succeeded")
     return shred.distinct_events(accepted.select(*EVENT_KEY, *NAMES, "event_ts", succeeded))
 

@@ -41,8 +41,7 @@ def compact_store(store: Store) -> None:
     compact_connections(store)
     compact_failures(store)
     for table in store.tables().values():
-        if table not in (store.connections, store.failures) and table.exists():
-            table.replace(table.read().hint("rebalance"))
+        table.compact()
 
 
 def purge_cursors(store: Store, now: datetime, *, keep_latest: bool = True) -> None:

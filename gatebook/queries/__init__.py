@@ -1,7 +1,7 @@
 """Ready-made questions and jobs over a folder of audit tables.
 
-Each public function of the modules here takes ``(spark, data_dir)`` and returns a frame. None
-changes that folder: whatever writes does so on a copy in the shared scratch folder.
+Each public function of the modules here takes a session and the folder, or a ``Dataset``, and
+returns a frame. None changes its input: whatever writes does so on a copy in the scratch folder.
 
 ``sql/`` states the results once more in plain SQL for DuckDB, as an independent check.
 """

@@ -10,105 +10,105 @@ from gatebook.analytics import access, access_graph, sketches, usage
 from gatebook.distributed.workspace import scratch_folder
 from gatebook.operators.shred import shred_logins
 from gatebook.queries.inputs import attempts, logins, sightings
-from gatebook.sources.dataset import Dataset
+from gatebook.sources.dataset import Dataset, Source
 from gatebook.sources.table import Layout, Table
 
 REPORT_DATE = date(2024, 1, 31)
 
 
-def database_dependents(spark: SparkSession, data_dir: str) -> DataFrame:
+def database_dependents(spark: SparkSession, source: Source) -> DataFrame:
     """Who depends on each database, before it is moved, upgraded or retired."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return access.database_dependents(data.connections, data.databases)
 
 
 def unused_databases(
-    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
+    spark: SparkSession, source: Source, report_date: date = REPORT_DATE
 ) -> DataFrame:
     """User databases that nobody has logged in to for 90 days."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return access.unused_databases(data.databases, data.connections, sightings(data), report_date)
 
 
 def dormant_logins(
-    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
+    spark: SparkSession, source: Source, report_date: date = REPORT_DATE
 ) -> DataFrame:
     """Accounts that have not logged in anywhere for 90 days."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return access.dormant_logins(data.connections, sightings(data), report_date)
 
 
-def reactivated_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+def reactivated_logins(spark: SparkSession, source: Source) -> DataFrame:
     """Accounts that came back after at least 90 days of silence."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return access.reactivated_logins(data.connections, sightings(data))
 
 
-def shared_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_logins(spark: SparkSession, source: Source) -> DataFrame:
     """Password logins used from several hosts on one day, a sign of shared credentials."""
-    return access.shared_logins(logins(Dataset(spark, data_dir)))
+    return access.shared_logins(logins(Dataset.of(spark, source)))
 
 
-def admin_connection_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def admin_connection_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Who used the dedicated admin connection, from where, and whether that is new."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return access.admin_connection_audit(data.connections, logins(data))
 
 
-def logins_from_new_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+def logins_from_new_hosts(spark: SparkSession, source: Source) -> DataFrame:
     """Known accounts that logged in from a host that they had never used."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return access.logins_from_new_hosts(data.connections, logins(data))
 
 
-def inventory_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def inventory_growth(spark: SparkSession, source: Source) -> DataFrame:
     """How each server's inventory grew by month, and how many identities were in use."""
-    return usage.inventory_growth(Dataset(spark, data_dir).connections)
+    return usage.inventory_growth(Dataset.of(spark, source).connections)
 
 
-def pooling_by_program(spark: SparkSession, data_dir: str) -> DataFrame:
+def pooling_by_program(spark: SparkSession, source: Source) -> DataFrame:
     """Which programs reuse pooled connections and which open a new one every time."""
-    return usage.pooling_by_program(shred_logins(Dataset(spark, data_dir).raw_events))
+    return usage.pooling_by_program(shred_logins(Dataset.of(spark, source).raw_events))
 
 
-def login_activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def login_activity_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Successful and failed logins by day, server and database, with subtotals."""
-    return usage.login_activity_rollup(attempts(Dataset(spark, data_dir)))
+    return usage.login_activity_rollup(attempts(Dataset.of(spark, source)))
 
 
-def volatile_program_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def volatile_program_names(spark: SparkSession, source: Source) -> DataFrame:
     """Program names whose embedded ids bloat the inventory."""
-    return usage.volatile_program_names(Dataset(spark, data_dir).connections)
+    return usage.volatile_program_names(Dataset.of(spark, source).connections)
 
 
-def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_clients(spark: SparkSession, source: Source) -> DataFrame:
     """Daily and weekly distinct hosts and accounts per server, from stored daily sketches."""
     table = Table(spark, scratch_folder(spark, "sketches"), Layout(sketches.CLIENT_SKETCHES))
-    table.append(sketches.daily_client_sketches(logins(Dataset(spark, data_dir))))
+    table.append(sketches.daily_client_sketches(logins(Dataset.of(spark, source))))
     return sketches.distinct_clients(table.read())
 
 
-def approx_reconnect_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_reconnect_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Quantiles of how long identities stay away between logins."""
-    return sketches.reconnect_gaps(sightings(Dataset(spark, data_dir)))
+    return sketches.reconnect_gaps(sightings(Dataset.of(spark, source)))
 
 
-def credential_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def credential_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Accounts that are linked through shared hosts."""
-    return access_graph.credential_clusters(Dataset(spark, data_dir).connections)
+    return access_graph.credential_clusters(Dataset.of(spark, source).connections)
 
 
-def admin_exposure_hops(spark: SparkSession, data_dir: str) -> DataFrame:
+def admin_exposure_hops(spark: SparkSession, source: Source) -> DataFrame:
     """How many shared hosts separate each account from a user of the admin connection."""
-    return access_graph.admin_exposure_hops(Dataset(spark, data_dir).connections)
+    return access_graph.admin_exposure_hops(Dataset.of(spark, source).connections)
 
 
-def server_dependency_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+def server_dependency_closure(spark: SparkSession, source: Source) -> DataFrame:
     """Which servers depend on which, directly or through others."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return access_graph.server_dependency_closure(data.connections, data.servers)
 
 
-def access_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def access_graph_rank(spark: SparkSession, source: Source) -> DataFrame:
     """Hosts, accounts and databases scored by how central they are in the access graph."""
-    return access_graph.access_graph_rank(Dataset(spark, data_dir).connections)
+    return access_graph.access_graph_rank(Dataset.of(spark, source).connections)

@@ -15,120 +15,120 @@ from gatebook.operators.triage import triage_all
 from gatebook.plans import maintenance
 from gatebook.queries.inputs import active_files, attempts, scratch_store
 from gatebook.schemas import FAILURE_FEED
-from gatebook.sources.dataset import Dataset
+from gatebook.sources.dataset import Dataset, Source
 from gatebook.sources.landing import MAX_ROWS_PER_FILE, LandingArea
 
 PURGE_AT = datetime(2024, 1, 3, 6, 34, 56)
 
 
 def land_raw_events(
-    spark: SparkSession, data_dir: str, max_rows_per_file: int = MAX_ROWS_PER_FILE
+    spark: SparkSession, source: Source, max_rows_per_file: int = MAX_ROWS_PER_FILE
 ) -> DataFrame:
     """Land the events by server and day, and return the manifest of what was written."""
     landing = LandingArea(spark, scratch_folder(spark, "landing"), max_rows_per_file)
-    landing.land(Dataset(spark, data_dir).raw_events)
+    landing.land(Dataset.of(spark, source).raw_events)
     return landing.manifest()
 
 
-def active_trace_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_trace_files(spark: SparkSession, source: Source) -> DataFrame:
     """Each server's active trace files, and the name root of their rollover files."""
-    return active_files(Dataset(spark, data_dir))
+    return active_files(Dataset.of(spark, source))
 
 
-def retain_rollover_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def retain_rollover_files(spark: SparkSession, source: Source) -> DataFrame:
     """Copy the events of each feed's newest files, and list which files were kept."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     target = scratch_folder(spark, "retained")
     return maintenance.retain_rollover_files(data.raw_events, active_files(data), target)
 
 
-def scan_from_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_from_cursor(spark: SparkSession, source: Source) -> DataFrame:
     """The events that the next run has to read from all rollover files."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return batches.pending_events(data.raw_events, _resume_points(data))
 
 
-def scan_current_file(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_current_file(spark: SparkSession, source: Source) -> DataFrame:
     """The events that the next run has to read from the managed servers' active files."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     points = _managed_resume_points(data)
     return batches.pending_events(data.raw_events, points, batches.Files.CURRENT)
 
 
-def cursor_advance(spark: SparkSession, data_dir: str) -> DataFrame:
+def cursor_advance(spark: SparkSession, source: Source) -> DataFrame:
     """The cursor log after each pending batch's high-water mark is appended."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     log = scratch_store(spark, cursors=data.cursors).cursors
     pending = batches.pending_rows(data.raw_events, _resume_points(data))
     is_new = F.col("commit") == log.append(cursors.new_cursors(log.read(), pending))
     return log.read(with_commit=True).withColumn("is_new", is_new).drop("commit")
 
 
-def cursor_purge(spark: SparkSession, data_dir: str, now: datetime = PURGE_AT) -> DataFrame:
+def cursor_purge(spark: SparkSession, source: Source, now: datetime = PURGE_AT) -> DataFrame:
     """The cursor log after every row older than a day is deleted, with the latest marked."""
-    store = scratch_store(spark, cursors=Dataset(spark, data_dir).cursors)
+    store = scratch_store(spark, cursors=Dataset.of(spark, source).cursors)
     maintenance.purge_cursors(store, now, keep_latest=False)
     return cursors.mark_latest(store.cursors.read())
 
 
-def cursor_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def cursor_backlog(spark: SparkSession, source: Source) -> DataFrame:
     """How far each server's processing lags behind its trace files."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return batches.cursor_backlog(data.raw_events, _resume_points(data))
 
 
-def newest_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def newest_raw_events(spark: SparkSession, source: Source) -> DataFrame:
     """Each server's 50 newest raw events."""
-    return previews.newest_raw_events(Dataset(spark, data_dir).raw_events)
+    return previews.newest_raw_events(Dataset.of(spark, source).raw_events)
 
 
-def oldest_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def oldest_raw_events(spark: SparkSession, source: Source) -> DataFrame:
     """The 10 oldest events waiting in each server's failure batch."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     points = _resume_points(data).where(F.col("feed") == FAILURE_FEED)
     return previews.oldest_raw_events(batches.pending_rows(data.raw_events, points))
 
 
-def capture_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def capture_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Periods of more than six hours in which a server delivered no events."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return capture_health.capture_gaps(data.raw_events, data.servers)
 
 
-def late_event_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_event_profile(spark: SparkSession, source: Source) -> DataFrame:
     """How far out of time order each server writes its events."""
-    return capture_health.late_event_profile(Dataset(spark, data_dir).raw_events)
+    return capture_health.late_event_profile(Dataset.of(spark, source).raw_events)
 
 
-def lost_failures_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def lost_failures_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Failed logins that lie behind the cursor but never reached the stored log."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return capture_health.lost_failures(
         data.raw_events, data.databases, data.cursors, data.failures
     )
 
 
-def unread_trace_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def unread_trace_files(spark: SparkSession, source: Source) -> DataFrame:
     """Trace files with valid events that no incremental run will ever read."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return capture_health.unread_trace_files(attempts(data), active_files(data))
 
 
-def rollover_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+def rollover_losses(spark: SparkSession, source: Source) -> DataFrame:
     """What the managed servers would miss by reading only their active files."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return capture_health.rollover_losses(data.raw_events, _managed_resume_points(data))
 
 
-def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def reject_summary(spark: SparkSession, source: Source) -> DataFrame:
     """How many of each server's events are rejected, and why."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return capture_health.reject_summary(triage_all(data.raw_events, data.databases))
 
 
-def unknown_databases(spark: SparkSession, data_dir: str) -> DataFrame:
+def unknown_databases(spark: SparkSession, source: Source) -> DataFrame:
     """Database ids that events name but the catalog snapshot lacks."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return capture_health.unknown_databases(triage_all(data.raw_events, data.databases))
 
 

@@ -12,56 +12,56 @@ from gatebook.operators import shred, triage
 from gatebook.plans import loading, maintenance
 from gatebook.queries import inputs
 from gatebook.schemas import EVENT_KEY
-from gatebook.sources.dataset import Dataset
+from gatebook.sources.dataset import Dataset, Source
 
 
-def shred_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+def shred_logins(spark: SparkSession, source: Source) -> DataFrame:
     """Login events with their XML turned into typed columns."""
-    return shred.shred_logins(Dataset(spark, data_dir).raw_events)
+    return shred.shred_logins(Dataset.of(spark, source).raw_events)
 
 
-def shred_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def shred_failures(spark: SparkSession, source: Source) -> DataFrame:
     """Failed-login events with their XML turned into typed columns."""
-    return shred.shred_failures(Dataset(spark, data_dir).raw_events)
+    return shred.shred_failures(Dataset.of(spark, source).raw_events)
 
 
-def clean_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_logins(spark: SparkSession, source: Source) -> DataFrame:
     """Valid, unpooled logins with a canonical program and a resolved database."""
-    return inputs.logins(Dataset(spark, data_dir))
+    return inputs.logins(Dataset.of(spark, source))
 
 
-def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_events(spark: SparkSession, source: Source) -> DataFrame:
     """Quarantine every event that cannot be stored, with its reason."""
-    data, store = Dataset(spark, data_dir), inputs.scratch_store(spark)
+    data, store = Dataset.of(spark, source), inputs.scratch_store(spark)
     loading.quarantine(triage.triage_all(data.raw_events, data.databases), store)
     return store.rejects.read()
 
 
-def first_login_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_login_per_day(spark: SparkSession, source: Source) -> DataFrame:
     """The first login of each client combination and day, cleaned and fingerprinted."""
-    return inputs.staged_logins(Dataset(spark, data_dir))
+    return inputs.staged_logins(Dataset.of(spark, source))
 
 
-def staged_logins_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
+def staged_logins_sorted(spark: SparkSession, source: Source) -> DataFrame:
     """Export each server's staged logins in time order, and read the export back."""
-    staged = inputs.staged_logins(Dataset(spark, data_dir))
+    staged = inputs.staged_logins(Dataset.of(spark, source))
     return maintenance.export_staged_logins(staged, scratch_folder(spark, "staged"))
 
 
-def parse_failure_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_failure_messages(spark: SparkSession, source: Source) -> DataFrame:
     """The account and the client address in each failed-login message."""
     message = F.col("message")
-    return shred_failures(spark, data_dir).select(
+    return shred_failures(spark, source).select(
         *EVENT_KEY,
         messages.message_login_name(message).alias("login_name"),
         messages.message_client_address(message).alias("client_address"),
     )
 
 
-def parse_failure_messages_positional(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_failure_messages_positional(spark: SparkSession, source: Source) -> DataFrame:
     """Each failure's address as older rows cut it, and whether that differs from the true one."""
     message = F.col("message")
-    addresses = shred_failures(spark, data_dir).select(
+    addresses = shred_failures(spark, source).select(
         *EVENT_KEY,
         messages.positional_client_address(message).alias("positional_address"),
         messages.message_client_address(message).alias("client_address"),
@@ -69,10 +69,10 @@ def parse_failure_messages_positional(spark: SparkSession, data_dir: str) -> Dat
     return addresses.withColumn("differs", ~F.equal_null("positional_address", "client_address"))
 
 
-def legacy_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def legacy_event_times(spark: SparkSession, source: Source) -> DataFrame:
     """Login times at the precision of older stores, and which of them slip into the next day."""
     times = (
-        shred_logins(spark, data_dir)
+        shred_logins(spark, source)
         .where(F.col("event_ts").isNotNull())
         .select(
             *EVENT_KEY,

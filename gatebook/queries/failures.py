@@ -13,81 +13,81 @@ from gatebook.analytics import (
 )
 from gatebook.operators.event_log import compact_failure_log, distinct_failures
 from gatebook.queries.inputs import attempts
-from gatebook.sources.dataset import Dataset
+from gatebook.sources.dataset import Dataset, Source
 
 
-def failure_states_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_states_daily(spark: SparkSession, source: Source) -> DataFrame:
     """Each server's daily failures by the state code that gives their cause."""
-    failures = compact_failure_log(Dataset(spark, data_dir).failures)
+    failures = compact_failure_log(Dataset.of(spark, source).failures)
     return failure_causes.failure_states_daily(failures)
 
 
-def periodic_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def periodic_failures(spark: SparkSession, source: Source) -> DataFrame:
     """Services and jobs that keep retrying a stale password at a steady interval."""
-    return failure_causes.periodic_failures(_failures(spark, data_dir))
+    return failure_causes.periodic_failures(_failures(spark, source))
 
 
-def unknown_login_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def unknown_login_failures(spark: SparkSession, source: Source) -> DataFrame:
     """Account names that fail on a server where they have never succeeded."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return failure_causes.unknown_login_failures(distinct_failures(data.failures), data.connections)
 
 
-def mistyped_login_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def mistyped_login_names(spark: SparkSession, source: Source) -> DataFrame:
     """Unknown failing names matched to the known accounts that they nearly spell."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return failure_causes.mistyped_login_names(distinct_failures(data.failures), data.connections)
 
 
-def top_failing_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_failing_sources(spark: SparkSession, source: Source) -> DataFrame:
     """The ten addresses with the most failed logins on each day."""
-    return failure_sources.top_failing_sources(_failures(spark, data_dir))
+    return failure_sources.top_failing_sources(_failures(spark, source))
 
 
-def password_spray_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def password_spray_sources(spark: SparkSession, source: Source) -> DataFrame:
     """Addresses that try many accounts a few times each."""
-    return failure_sources.password_spray_sources(_failures(spark, data_dir))
+    return failure_sources.password_spray_sources(_failures(spark, source))
 
 
-def failures_by_subnet(spark: SparkSession, data_dir: str) -> DataFrame:
+def failures_by_subnet(spark: SparkSession, source: Source) -> DataFrame:
     """Failed logins by client network."""
-    return failure_sources.failures_by_subnet(_failures(spark, data_dir))
+    return failure_sources.failures_by_subnet(_failures(spark, source))
 
 
-def similar_attack_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_attack_sources(spark: SparkSession, source: Source) -> DataFrame:
     """Pairs of addresses that try nearly the same accounts, a sign of one campaign."""
-    return failure_sources.similar_attack_sources(Dataset(spark, data_dir).failures)
+    return failure_sources.similar_attack_sources(Dataset.of(spark, source).failures)
 
 
-def approx_heavy_failure_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_failure_sources(spark: SparkSession, source: Source) -> DataFrame:
     """The addresses and accounts that fill a hundredth or more of the failed-login log."""
-    return sketches.heavy_failure_sources(Dataset(spark, data_dir).failures)
+    return sketches.heavy_failure_sources(Dataset.of(spark, source).failures)
 
 
-def brute_force_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def brute_force_peaks(spark: SparkSession, source: Source) -> DataFrame:
     """Ten or more failures for one account from one address within five minutes."""
-    return failure_bursts.brute_force_peaks(_failures(spark, data_dir))
+    return failure_bursts.brute_force_peaks(_failures(spark, source))
 
 
-def failure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_episodes(spark: SparkSession, source: Source) -> DataFrame:
     """Each address's failures grouped into incidents, half an hour of quiet apart."""
-    return failure_bursts.failure_episodes(_failures(spark, data_dir))
+    return failure_bursts.failure_episodes(_failures(spark, source))
 
 
-def failure_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_spikes(spark: SparkSession, source: Source) -> DataFrame:
     """Hours in which a server's failures rise far above its own previous week."""
-    return failure_bursts.failure_spikes(_failures(spark, data_dir))
+    return failure_bursts.failure_spikes(_failures(spark, source))
 
 
-def success_after_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def success_after_failures(spark: SparkSession, source: Source) -> DataFrame:
     """Successful logins that closely follow repeated failures."""
-    return correlation.success_after_failures(attempts(Dataset(spark, data_dir)))
+    return correlation.success_after_failures(attempts(Dataset.of(spark, source)))
 
 
-def failure_nearest_success(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_nearest_success(spark: SparkSession, source: Source) -> DataFrame:
     """Each failed login with its account's previous and next successful login."""
-    return correlation.failure_nearest_success(attempts(Dataset(spark, data_dir)))
+    return correlation.failure_nearest_success(attempts(Dataset.of(spark, source)))
 
 
-def _failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_failures(Dataset(spark, data_dir).failures)
+def _failures(spark: SparkSession, source: Source) -> DataFrame:
+    return distinct_failures(Dataset.of(spark, source).failures)

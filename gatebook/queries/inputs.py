@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatebook.distributed.workspace import scratch_folder
 from gatebook.operators import triage
+from gatebook.operators.shred import LOGIN_EVENT
 from gatebook.operators.staging import first_login_per_day
 from gatebook.operators.trace_files import active_trace_files
 from gatebook.plans.install import adopt
@@ -38,7 +39,8 @@ def sightings(data: Dataset) -> DataFrame:
 
 def staged_logins(data: Dataset) -> DataFrame:
     """The first login of each client combination and day."""
-    return first_login_per_day(triage.triage_logins(data.raw_events, data.databases))
+    raw = triage.candidates(data.raw_events, LOGIN_EVENT)
+    return first_login_per_day(triage.triage_logins(raw, data.databases))
 
 
 def attempts(data: Dataset) -> DataFrame:

@@ -15,14 +15,14 @@ from gatebook.models.message_templates import message_templates
 from gatebook.operators.event_log import distinct_failures
 from gatebook.operators.shred import shred_failures
 from gatebook.queries.inputs import logins
-from gatebook.sources.dataset import Dataset
+from gatebook.sources.dataset import Dataset, Source
 
 
 def classify_attack_sources(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2023, 12, 1)
+    spark: SparkSession, source: Source, cutoff: date = date(2023, 12, 1)
 ) -> DataFrame:
     """Learn from earlier verdicts which address-days are attacks, and score the later ones."""
-    data, path = Dataset(spark, data_dir), scratch_folder(spark, "attack-model")
+    data, path = Dataset.of(spark, source), scratch_folder(spark, "attack-model")
     described = attack_classifier.describe_cases(distinct_failures(data.failures))
     cases = checkpoint(attack_classifier.label_cases(described, data.verdicts))
     is_earlier = F.col("event_date") < cutoff
@@ -31,33 +31,33 @@ def classify_attack_sources(
     return scored.select(*attack_classifier.CASE, "n_failures", "label", "attack_score")
 
 
-def cluster_login_habits(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_login_habits(spark: SparkSession, source: Source) -> DataFrame:
     """Accounts grouped by the hours at which they log in."""
-    profiles = login_habits.hourly_profiles(logins(Dataset(spark, data_dir)))
+    profiles = login_habits.hourly_profiles(logins(Dataset.of(spark, source)))
     clustered = login_habits.cluster_profiles(profiles)
     centres = _saved(login_habits.cluster_centres(clustered), "habit-centres")
     return login_habits.distance_to_centre(clustered, centres)
 
 
 def forecast_login_volume(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 1, 24)
+    spark: SparkSession, source: Source, cutoff: date = date(2024, 1, 24)
 ) -> DataFrame:
     """Each server's daily logins forecast a week ahead, beside what really happened."""
-    daily = checkpoint(login_forecast.daily_logins(logins(Dataset(spark, data_dir))))
+    daily = checkpoint(login_forecast.daily_logins(logins(Dataset.of(spark, source))))
     model = _saved(login_forecast.fit_forecast(daily, cutoff), "forecast-model")
     return login_forecast.compare_with_actuals(login_forecast.predict_logins(model, cutoff), daily)
 
 
-def unusual_access_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def unusual_access_scores(spark: SparkSession, source: Source) -> DataFrame:
     """How surprising each newly seen pairing of account and database is."""
-    data, path = Dataset(spark, data_dir), scratch_folder(spark, "access-model")
+    data, path = Dataset.of(spark, source), scratch_folder(spark, "access-model")
     AccessModel.fit(data.connections).save(path)
     return AccessModel.load(spark, path).score(new_pairings(logins(data), data.connections))
 
 
-def failure_message_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_message_templates(spark: SparkSession, source: Source) -> DataFrame:
     """The recurring wordings of failure messages, and where the extraction finds nothing."""
-    return message_templates(shred_failures(Dataset(spark, data_dir).raw_events))
+    return message_templates(shred_failures(Dataset.of(spark, source).raw_events))
 
 
 def _saved(model: DataFrame, label: str) -> DataFrame:

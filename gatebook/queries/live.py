@@ -6,50 +6,46 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatebook.distributed.workspace import scratch_folder
 from gatebook.operators.triage import login_sightings
-from gatebook.sources.dataset import Dataset
+from gatebook.schemas import FIRST_LOGINS
+from gatebook.sources.dataset import Dataset, Source
 from gatebook.sources.exports import read_event_stream
 from gatebook.streaming import monitors, settled
 from gatebook.streaming.runner import Runner
 
 
-def stream_first_login_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_first_login_per_day(spark: SparkSession, source: Source) -> DataFrame:
     """Each identity's first login of every day."""
-    data, folder = Dataset(spark, data_dir), scratch_folder(spark, "first-logins")
-    return _drain(monitors.FirstLogins(folder, data.databases), data, folder)
+    return _drain(monitors.FirstLogins, Dataset.of(spark, source))
 
 
-def stream_settled_first_logins(
-    spark: SparkSession, data_dir: str, max_lateness: str = "3 days"
-) -> DataFrame:
-    """The first logins of the days that are three days past, each emitted once and for good."""
-    data, folder = Dataset(spark, data_dir), scratch_folder(spark, "settled-logins")
-    logins = login_sightings(read_event_stream(spark, data.path("raw_events")), data.databases)
-    path, runner = f"{folder}/first_logins", Runner(f"{folder}/progress", drain=True)
-    settled.stream_settled_first_logins(logins, path, runner, max_lateness).awaitTermination()
-    return spark.read.schema(settled.FIRST_LOGINS).parquet(path)
-
-
-def stream_new_identity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_identity_alerts(spark: SparkSession, source: Source) -> DataFrame:
     """One alert for each identity that the stored inventory has never seen."""
-    data, folder = Dataset(spark, data_dir), scratch_folder(spark, "new-identities")
-    return _drain(
-        monitors.NewIdentityAlerts(folder, data.databases, data.connections), data, folder
-    )
+    return _drain(monitors.NewIdentityAlerts, Dataset.of(spark, source))
 
 
-def stream_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_failure_rates(spark: SparkSession, source: Source) -> DataFrame:
     """Addresses with ten or more failures in a sliding quarter of an hour."""
-    data, folder = Dataset(spark, data_dir), scratch_folder(spark, "failure-rates")
-    return _drain(monitors.FailureRates(folder, data.databases), data, folder)
+    return _drain(monitors.FailureRates, Dataset.of(spark, source))
 
 
-def stream_success_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_success_after_failure(spark: SparkSession, source: Source) -> DataFrame:
     """Each success paired with its client's failures in the two minutes before."""
-    data, folder = Dataset(spark, data_dir), scratch_folder(spark, "success-after-failure")
-    return _drain(monitors.SuccessAfterFailure(folder, data.databases), data, folder)
+    return _drain(monitors.SuccessAfterFailure, Dataset.of(spark, source))
+
+
+def stream_settled_first_logins(
+    spark: SparkSession, source: Source, max_lateness: str = "3 days"
+) -> DataFrame:
+    """The first logins of the days that are three days past, each emitted once and for good."""
+    data, folder = Dataset.of(spark, source), scratch_folder(spark, "settled-logins")
+    logins = login_sightings(read_event_stream(spark, data.path("raw_events")), data.databases)
+    path, runner = f"{folder}/first_logins", Runner(f"{folder}/progress", drain=True)
+    settled.stream_settled_first_logins(logins, path, runner, max_lateness).awaitTermination()
+    return spark.read.schema(FIRST_LOGINS).parquet(path)
 
 
-def _drain(monitor: monitors.Monitor, data: Dataset, folder: str) -> DataFrame:
-    events = read_event_stream(data.spark, data.path("raw_events"))
+def _drain(kind: type[monitors.Monitor], data: Dataset) -> DataFrame:
+    folder = scratch_folder(data.spark, "monitor")
+    monitor, events = kind(data, folder), read_event_stream(data.spark, data.path("raw_events"))
     monitor.start(events, Runner(f"{folder}/progress", drain=True)).awaitTermination()
     return monitor.result()

@@ -8,18 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatebook.distributed.workspace import scratch_folder
 from gatebook.operators import previews
-from gatebook.sources.dataset import Dataset
+from gatebook.sources.dataset import Dataset, Source
 from gatebook.sources.lookups import LoginLookup, TimeLookup
 
 
 def lookup_by_login(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     login: str = "svc_portal",
     program: str | None = "Portal API",
 ) -> DataFrame:
     """Everything stored about one login and program, from the inventory and the failure log."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     lookup = LoginLookup(spark, scratch_folder(spark, "by-login"))
     lookup.rebuild(data.connections, data.failures)
     return lookup.find(login, program)
@@ -27,22 +27,22 @@ def lookup_by_login(
 
 def lookup_by_time(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     start: datetime = datetime(2023, 12, 4, 6),
     end: datetime = datetime(2023, 12, 18, 18),
 ) -> DataFrame:
     """The identities first seen, and the failures logged, in a time range."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     lookup = TimeLookup(spark, scratch_folder(spark, "by-time"))
     lookup.rebuild(data.connections, data.failures)
     return lookup.between(start, end)
 
 
-def recent_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_connections(spark: SparkSession, source: Source) -> DataFrame:
     """Each server's 250 most recently seen inventory rows."""
-    return previews.recent_connections(Dataset(spark, data_dir).connections)
+    return previews.recent_connections(Dataset.of(spark, source).connections)
 
 
-def recent_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_failures(spark: SparkSession, source: Source) -> DataFrame:
     """Each server's 100 newest failed logins."""
-    return previews.recent_failures(Dataset(spark, data_dir).failures)
+    return previews.recent_failures(Dataset.of(spark, source).failures)

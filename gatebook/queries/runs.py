@@ -12,56 +12,56 @@ from gatebook.operators.servers import MANAGED, on_platform
 from gatebook.plans import incremental, install, loading
 from gatebook.plans.incremental import RunOptions
 from gatebook.queries.inputs import scratch_store
-from gatebook.sources.dataset import Dataset
+from gatebook.sources.dataset import Dataset, Source
 from gatebook.sources.store import Store
 
 RUN_AT = datetime(2024, 1, 31, 0, 1)
 
 
-def connection_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def connection_inventory(spark: SparkSession, source: Source) -> DataFrame:
     """Backfill the inventory: who connects to each database, and when first and last."""
-    data, store = Dataset(spark, data_dir), scratch_store(spark)
+    data, store = Dataset.of(spark, source), scratch_store(spark)
     loading.load_logins(data.raw_events, data.databases, store)
     return store.connections.read()
 
 
-def failed_login_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def failed_login_log(spark: SparkSession, source: Source) -> DataFrame:
     """Backfill the failed-login log, with the account and address of every failure."""
-    data, store = Dataset(spark, data_dir), scratch_store(spark)
+    data, store = Dataset.of(spark, source), scratch_store(spark)
     loading.load_failures(data.raw_events, data.databases, store)
     return store.failures.read()
 
 
-def process_logins(spark: SparkSession, data_dir: str, now: datetime = RUN_AT) -> DataFrame:
+def process_logins(spark: SparkSession, source: Source, now: datetime = RUN_AT) -> DataFrame:
     """The inventory after one incremental run from the stored cursors."""
-    return _after_login_run(Dataset(spark, data_dir), now).connections.read()
+    return _after_login_run(Dataset.of(spark, source), now).connections.read()
 
 
-def inventory_changes(spark: SparkSession, data_dir: str, now: datetime = RUN_AT) -> DataFrame:
+def inventory_changes(spark: SparkSession, source: Source, now: datetime = RUN_AT) -> DataFrame:
     """The change feed of one incremental run: identities inserted, or with moved times."""
-    return _after_login_run(Dataset(spark, data_dir), now).inventory_changes.read().drop("run_at")
+    return _after_login_run(Dataset.of(spark, source), now).inventory_changes.read().drop("run_at")
 
 
-def login_run_report(spark: SparkSession, data_dir: str, now: datetime = RUN_AT) -> DataFrame:
+def login_run_report(spark: SparkSession, source: Source, now: datetime = RUN_AT) -> DataFrame:
     """How many rows each step of one inventory run affected, per server."""
-    return _after_login_run(Dataset(spark, data_dir), now).login_reports.read().drop("run_at")
+    return _after_login_run(Dataset.of(spark, source), now).login_reports.read().drop("run_at")
 
 
-def process_failures(spark: SparkSession, data_dir: str, now: datetime = RUN_AT) -> DataFrame:
+def process_failures(spark: SparkSession, source: Source, now: datetime = RUN_AT) -> DataFrame:
     """The failed-login log after one incremental run, with the appended rows marked."""
-    return _log_with_new_rows(_after_failure_run(Dataset(spark, data_dir), now))
+    return _log_with_new_rows(_after_failure_run(Dataset.of(spark, source), now))
 
 
-def failure_run_report(spark: SparkSession, data_dir: str, now: datetime = RUN_AT) -> DataFrame:
+def failure_run_report(spark: SparkSession, source: Source, now: datetime = RUN_AT) -> DataFrame:
     """What one failed-login run did with every event that it read, per server."""
-    return _after_failure_run(Dataset(spark, data_dir), now).failure_reports.read().drop("run_at")
+    return _after_failure_run(Dataset.of(spark, source), now).failure_reports.read().drop("run_at")
 
 
 def process_logins_current_file(
-    spark: SparkSession, data_dir: str, now: datetime = RUN_AT
+    spark: SparkSession, source: Source, now: datetime = RUN_AT
 ) -> DataFrame:
     """The managed servers' inventory after a run that reads only their active files."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     stored = on_platform(data.connections, data.servers, MANAGED)
     store = scratch_store(spark, connections=stored, cursors=data.cursors)
     catalog = data.catalog.of_platform(data.servers, MANAGED)
@@ -71,10 +71,10 @@ def process_logins_current_file(
 
 
 def process_failures_current_file(
-    spark: SparkSession, data_dir: str, now: datetime = RUN_AT
+    spark: SparkSession, source: Source, now: datetime = RUN_AT
 ) -> DataFrame:
     """The managed servers' failed-login log after a run that reads only their active files."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     stored = on_platform(data.failures, data.servers, MANAGED)
     store = scratch_store(spark, failures=stored, cursors=data.cursors)
     catalog = data.catalog.of_platform(data.servers, MANAGED)
@@ -84,10 +84,10 @@ def process_failures_current_file(
 
 
 def install_tracking_tables(
-    spark: SparkSession, data_dir: str, archive_suffix: str = "archived"
+    spark: SparkSession, source: Source, archive_suffix: str = "archived"
 ) -> DataFrame:
     """Reinstall over existing tables, and count each server's live and archived rows."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     store = scratch_store(
         spark, connections=data.connections, failures=data.failures, cursors=data.cursors
     )

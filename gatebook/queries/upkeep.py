@@ -8,45 +8,45 @@ from gatebook.distributed.workspace import checkpoint
 from gatebook.operators import inventory, inventory_steps
 from gatebook.plans import maintenance
 from gatebook.queries.inputs import scratch_store, sightings, staged_logins
-from gatebook.sources.dataset import Dataset
+from gatebook.sources.dataset import Dataset, Source
 
 
-def inventory_touch(spark: SparkSession, data_dir: str) -> DataFrame:
+def inventory_touch(spark: SparkSession, source: Source) -> DataFrame:
     """Advance last_seen on the stored rows whose identity returned on a later day."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     table = scratch_store(spark, connections=data.connections).connections
     touched = checkpoint(inventory_steps.touch_inventory(table.read(), sightings(data)))
     table.replace(touched)
     return touched
 
 
-def inventory_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
+def inventory_insert_new(spark: SparkSession, source: Source) -> DataFrame:
     """Append the staged logins of identities that were never stored, and return those rows."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     table = scratch_store(spark, connections=data.connections).connections
     new = inventory_steps.new_connections(staged_logins(data), table.read())
     return table.read_commit(table.append(new))
 
 
-def inventory_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+def inventory_compact(spark: SparkSession, source: Source) -> DataFrame:
     """Merge the identities that earlier runs inserted more than once."""
-    store = scratch_store(spark, connections=Dataset(spark, data_dir).connections)
+    store = scratch_store(spark, connections=Dataset.of(spark, source).connections)
     return maintenance.compact_connections(store)
 
 
-def failure_log_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_log_compact(spark: SparkSession, source: Source) -> DataFrame:
     """Remove the copies that rereads appended to the failed-login log."""
-    store = scratch_store(spark, failures=Dataset(spark, data_dir).failures)
+    store = scratch_store(spark, failures=Dataset.of(spark, source).failures)
     return maintenance.compact_failures(store)
 
 
-def fingerprint_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+def fingerprint_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     """Staged logins that match a stored identity yet carry another fingerprint."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return inventory_steps.fingerprint_mismatches(staged_logins(data), data.connections)
 
 
-def fingerprint_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def fingerprint_collisions(spark: SparkSession, source: Source) -> DataFrame:
     """Different identities that share a fingerprint on one server."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return inventory.fingerprint_collisions(data.connections, sightings(data))

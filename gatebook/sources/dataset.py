@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from gatebook import schemas
 from gatebook.operators.servers import on_platform
 from gatebook.sources.exports import read_events
+from gatebook.sources.store import Store
 
 
 @dataclass(frozen=True)
@@ -27,10 +28,19 @@ class Catalog:
 
 @dataclass(frozen=True)
 class Dataset:
-    """Reads the input tables with their declared schemas."""
+    """Reads the input tables with their declared schemas.
+
+    With a ``store``, the inventory, the failed-login log and the cursors come from there instead.
+    """
 
     spark: SparkSession
     folder: str
+    store: Store | None = None
+
+    @classmethod
+    def of(cls, spark: SparkSession, source: Source) -> Dataset:
+        """The tables of a folder, or ``source`` itself if it is a dataset already."""
+        return source if isinstance(source, Dataset) else cls(spark, source)
 
     def path(self, table: str) -> str:
         """Where a table lies."""
@@ -44,16 +54,22 @@ class Dataset:
     @property
     def connections(self) -> DataFrame:
         """An existing connection inventory, in which identities may repeat."""
+        if self.store:
+            return self.store.connections.read()
         return self._read("stored_connections", schemas.CONNECTIONS)
 
     @property
     def failures(self) -> DataFrame:
         """An existing failed-login log, in which events may repeat."""
+        if self.store:
+            return self.store.failures.read()
         return self._read("stored_failures", schemas.FAILURES)
 
     @property
     def cursors(self) -> DataFrame:
         """Where earlier runs stopped reading."""
+        if self.store:
+            return self.store.cursors.read()
         return self._read("cursor_log", schemas.CURSORS)
 
     @property
@@ -82,3 +98,6 @@ class Dataset:
 
     def _read(self, table: str, declared: StructType) -> DataFrame:
         return self.spark.read.schema(declared).parquet(self.path(table))
+
+
+Source = str | Dataset

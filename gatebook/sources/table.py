@@ -98,6 +98,11 @@ class Table:
         """Make ``rows`` the whole content and return the number of the commit."""
         return self._write(rows, start_version=True)
 
+    def compact(self) -> None:
+        """Gather many appends into one commit, so that reading has less to list and to open."""
+        if len(self.commits()) > 1:
+            self.replace(self.read())
+
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader needs, for a retention policy to remove in its own time."""
         commits = self._list()

@@ -10,13 +10,13 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import date, timedelta
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gatebook.analytics.correlation import FAILURE_KEY, by_client, pair_with_recent_failures
-from gatebook.analytics.failure_bursts import WINDOW_KEY, busy_windows, in_sliding_windows
+from gatebook.analytics import correlation, failure_bursts
 from gatebook.distributed.workspace import checkpoint
 from gatebook.functions.identity import identity
 from gatebook.operators.inventory import affected_rows
@@ -25,59 +25,33 @@ from gatebook.operators.triage import failed_logins, login_attempts, login_sight
 from gatebook.schemas import (
     EVENT_KEY,
     EVENT_KEY_FIELDS,
-    FLAG,
+    FIRST_LOGINS,
     IDENTITY,
     IDENTITY_FIELDS,
-    LONG,
     TEXT,
     TIME,
     schema,
 )
+from gatebook.sources.dataset import Dataset
 from gatebook.sources.table import Layout, Table, days_covered
 from gatebook.streaming.runner import Runner
-from gatebook.streaming.settled import FIRST_LOGINS
-
-PAIRING_WINDOW = timedelta(minutes=2)
-
-_FIRST_LOGINS = Layout(FIRST_LOGINS, "first_login")
-_ALERTS = Layout(schema(IDENTITY_FIELDS, seen_at=TIME))
-_FAILURES = Layout(schema(EVENT_KEY_FIELDS, client_address=TEXT, event_ts=TIME), "event_ts")
-_WINDOWS = Layout(
-    schema(
-        server_name=TEXT,
-        client_address=TEXT,
-        window_start=TIME,
-        n_failures=LONG,
-        first_ts=TIME,
-        last_ts=TIME,
-    )
-)
-_ATTEMPTS = Layout(
-    schema(EVENT_KEY_FIELDS, host_name=TEXT, login_name=TEXT, event_ts=TIME, succeeded=FLAG),
-    "event_ts",
-)
-_PAIRS = Layout(
-    schema(
-        EVENT_KEY_FIELDS,
-        success_ts=TIME,
-        failure_file_name=TEXT,
-        failure_file_offset=LONG,
-        failure_event_seq=LONG,
-        failure_ts=TIME,
-        host_name=TEXT,
-        login_name=TEXT,
-    ),
-    "success_ts",
-)
 
 
 class Monitor(ABC):
-    """Takes raw events batch by batch, and can be asked for its result at any time."""
+    """Takes raw events batch by batch, and can be asked for its findings at any time.
 
-    def __init__(self, folder: str, databases: DataFrame, rules: ProgramRules = DEFAULT_RULES):
-        self._folder = folder
-        self._databases = databases
+    ``data`` is consulted anew for each batch, so a refreshed catalog takes effect at once.
+    """
+
+    findings_layout: ClassVar[Layout]
+    history_layout: ClassVar[Layout | None] = None
+
+    def __init__(self, data: Dataset, folder: str, rules: ProgramRules = DEFAULT_RULES):
+        self._data = data
         self._rules = rules
+        self._findings = Table(data.spark, f"{folder}/findings", self.findings_layout)
+        if self.history_layout:
+            self._history = Table(data.spark, f"{folder}/history", self.history_layout)
 
     def start(self, events: DataFrame, runner: Runner) -> StreamingQuery:
         """Feed the monitor from a stream of raw events."""
@@ -87,108 +61,105 @@ class Monitor(ABC):
     def add_batch(self, raw: DataFrame) -> None:
         """Take one batch of raw events."""
 
-    @abstractmethod
     def result(self) -> DataFrame:
-        """The result over all batches so far."""
+        """The findings over all batches so far."""
+        return self._findings.read()
 
-    def _table(self, name: str, layout: Layout) -> Table:
-        return Table(self._databases.sparkSession, f"{self._folder}/{name}", layout)
+    def compact(self) -> None:
+        """Gather the appends of many batches. Call it while the stream is stopped."""
+        self._findings.compact()
+        if self.history_layout:
+            self._history.compact()
 
 
 class FirstLogins(Monitor):
     """Each identity's earliest login of every day. A late, earlier login appends a correction."""
 
-    _KEY = [*IDENTITY, "event_date"]
+    findings_layout = Layout(FIRST_LOGINS, by_day_of="first_login")
 
     def add_batch(self, raw: DataFrame) -> None:
-        table = self._table("first_logins", _FIRST_LOGINS)
-        logins = login_sightings(raw, self._databases, self._rules)
-        firsts = checkpoint(
-            logins.groupBy(*identity(), "event_date").agg(F.min("event_ts").alias("first_login"))
-        )
-        stored = self._earliest(table.read(days_covered(firsts, "first_login")))
-        compared = firsts.join(stored.withColumnRenamed("first_login", "stored"), self._KEY, "left")
-        table.append(compared.where(F.isnull("stored") | (F.col("first_login") < F.col("stored"))))
+        logins = login_sightings(raw, self._data.databases, self._rules)
+        firsts = checkpoint(_earliest_per_day(logins, "event_ts"))
+        stored = self._findings.read(days_covered(firsts, "first_login"))
+        known = _earliest_per_day(stored, "first_login").withColumnRenamed("first_login", "known")
+        compared = firsts.join(known, [*IDENTITY, "event_date"], "left")
+        is_news = F.isnull("known") | (F.col("first_login") < F.col("known"))
+        self._findings.append(compared.where(is_news))
 
     def result(self) -> DataFrame:
-        return self._earliest(self._table("first_logins", _FIRST_LOGINS).read())
-
-    def _earliest(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self._KEY).agg(F.min("first_login").alias("first_login"))
+        return _earliest_per_day(self._findings.read(), "first_login")
 
 
 class NewIdentityAlerts(Monitor):
-    """One alert for each identity that logs in and is not among the ``known`` connections."""
-
-    def __init__(
-        self,
-        folder: str,
-        databases: DataFrame,
-        known: DataFrame,
-        rules: ProgramRules = DEFAULT_RULES,
-    ):
-        super().__init__(folder, databases, rules)
-        self._known = known.select(*identity())
-        self._alerts = self._table("alerts", _ALERTS)
+    """One alert for each identity that logs in and is not in the dataset's inventory."""
+
+    findings_layout = Layout(schema(IDENTITY_FIELDS, seen_at=TIME))
 
     def add_batch(self, raw: DataFrame) -> None:
-        logins = login_sightings(raw, self._databases, self._rules)
+        logins = login_sightings(raw, self._data.databases, self._rules)
         seen = checkpoint(logins.groupBy(*identity()).agg(F.min("event_ts").alias("seen_at")))
-        familiar = self._known.unionByName(self._alerts.read().select(*IDENTITY))
+        alerted = self._findings.read().select(*IDENTITY)
+        familiar = self._data.connections.select(*identity()).unionByName(alerted)
         returning = affected_rows(familiar, seen).distinct()
-        self._alerts.append(seen.join(returning, IDENTITY, "left_anti"))
-
-    def result(self) -> DataFrame:
-        return self._alerts.read()
+        self._findings.append(seen.join(returning, IDENTITY, "left_anti"))
 
 
 class FailureRates(Monitor):
     """The sliding quarters of an hour in which an address failed ten times or more on a server."""
 
+    findings_layout = Layout(
+        failure_bursts.BUSY_WINDOWS, upsert_key=lambda: F.struct(*failure_bursts.WINDOW_KEY)
+    )
+    history_layout = Layout(
+        schema(EVENT_KEY_FIELDS, client_address=TEXT, event_ts=TIME), by_day_of="event_ts"
+    )
+
     def add_batch(self, raw: DataFrame) -> None:
-        history = self._table("failures", _FAILURES)
-        failures = checkpoint(failed_logins(raw, self._databases).select(*_FAILURES.schema.names))
-        days = days_covered(failures, "event_ts", margin_days=1)
-        _append_new(history, failures, EVENT_KEY, days)
-        touched = in_sliding_windows(failures).select(*WINDOW_KEY).distinct()
-        recounted = busy_windows(in_sliding_windows(history.read(days)))
-        self._table("windows", _WINDOWS).append(recounted.join(touched, WINDOW_KEY, "left_semi"))
+        failures = failed_logins(raw, self._data.databases)
+        arrived = checkpoint(failures.select(*self.history_layout.schema.names))
+        days = days_covered(arrived, "event_ts", margin_days=1)
+        _append_new(self._history, arrived, EVENT_KEY, days)
 
-    def result(self) -> DataFrame:
-        # A window only ever gains failures, so its greatest count is its latest.
-        return (
-            self._table("windows", _WINDOWS)
-            .read()
-            .groupBy(*WINDOW_KEY)
-            .agg(
-                F.max("n_failures").alias("n_failures"),
-                F.min("first_ts").alias("first_ts"),
-                F.max("last_ts").alias("last_ts"),
-            )
-        )
+        key = failure_bursts.WINDOW_KEY
+        touched = failure_bursts.in_sliding_windows(arrived).select(*key).distinct()
+        nearby = failure_bursts.in_sliding_windows(self._history.read(days))
+        self._findings.append(failure_bursts.busy_windows(nearby).join(touched, key, "left_semi"))
 
 
 class SuccessAfterFailure(Monitor):
     """Each login paired with the failures of its client just before, whichever arrives first."""
 
+    findings_layout = Layout(correlation.PAIRS, by_day_of="success_ts")
+    history_layout = Layout(correlation.CLIENT_ATTEMPTS, by_day_of="event_ts")
+    within = timedelta(minutes=2)
+
     def add_batch(self, raw: DataFrame) -> None:
-        history = self._table("attempts", _ATTEMPTS)
-        arrived = checkpoint(by_client(login_attempts(raw, self._databases, self._rules)))
+        attempts = login_attempts(raw, self._data.databases, self._rules)
+        arrived = checkpoint(correlation.by_client(attempts))
         days = days_covered(arrived, "event_ts", margin_days=1)
-        _append_new(history, arrived, EVENT_KEY, days)
-
-        nearby, succeeded = history.read(days), F.col("succeeded")
-        of_new_successes, of_new_failures = (
-            pair_with_recent_failures(
-                later.where(succeeded), earlier.where(~succeeded), PAIRING_WINDOW
-            )
-            for later, earlier in ((arrived, nearby), (nearby, arrived))
+        _append_new(self._history, arrived, EVENT_KEY, days)
+
+        nearby = self._history.read(days)
+        pairs = self._pair(arrived, nearby).unionByName(self._pair(nearby, arrived)).distinct()
+        _append_new(self._findings, pairs, [*EVENT_KEY, *correlation.FAILURE_KEY], days)
+
+    def _pair(self, successes_from: DataFrame, failures_from: DataFrame) -> DataFrame:
+        succeeded = F.col("succeeded")
+        return correlation.pair_with_recent_failures(
+            successes_from.where(succeeded), failures_from.where(~succeeded), self.within
         )
-        pairs = of_new_successes.unionByName(of_new_failures).distinct()
-        _append_new(self._table("pairs", _PAIRS), pairs, [*EVENT_KEY, *FAILURE_KEY], days)
 
-    def result(self) -> DataFrame:
-        return self._table("pairs", _PAIRS).read()
+
+MONITORS = {
+    "first-logins": FirstLogins,
+    "new-identities": NewIdentityAlerts,
+    "failure-rates": FailureRates,
+    "success-after-failure": SuccessAfterFailure,
+}
+
+
+def _earliest_per_day(rows: DataFrame, time: str) -> DataFrame:
+    return rows.groupBy(*identity(), "event_date").agg(F.min(time).alias("first_login"))
 
 
 def _append_new(table: Table, rows: DataFrame, key: list[str], days: Sequence[date]) -> None:

@@ -8,11 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gatebook.functions.identity import identity
 from gatebook.functions.times import day_of, to_instant
-from gatebook.schemas import DAY, IDENTITY, IDENTITY_FIELDS, TIME, schema
+from gatebook.schemas import IDENTITY
 from gatebook.streaming.runner import Runner
 
-FIRST_LOGINS = schema(IDENTITY_FIELDS, event_date=DAY, first_login=TIME)
-
 
 def stream_settled_first_logins(
     logins: DataFrame, path: str, runner: Runner, max_lateness: str

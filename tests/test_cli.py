@@ -6,7 +6,7 @@ import pytest
 
 from gatebook.cli import main
 from gatebook.queries import all_queries, sql
-from tests.builders import bag, column
+from tests.builders import at, bag, column, event, failures
 from tests.comparison import run_sql
 
 
@@ -65,3 +65,17 @@ def test_queries_are_listed_and_written(spark, folder, tmp_path, capsys):
     assert len(capsys.readouterr().out.splitlines()) == len(all_queries())
     main(["query", "active_trace_files", "--data", str(folder), "--out", f"{tmp_path}/out"])
     assert not spark.read.parquet(f"{tmp_path}/out").isEmpty()
+
+
+def test_a_query_takes_parameters_and_reads_the_store(gatebook, spark, store, tmp_path):
+    store.failures.append(failures(spark, event(at(1)), event(at(2))))
+    period = ["--set", "start=2024-01-02", "--set", "end=2024-01-03T12:00"]
+    gatebook("query", "lookup_by_time", *period, "--out", f"{tmp_path}/out")
+    assert column(spark.read.parquet(f"{tmp_path}/out"), "registered_at") == [at(2)]
+    with pytest.raises(SystemExit, match="no parameter 'login'"):
+        gatebook("query", "lookup_by_time", "--set", "login=ana")
+
+
+def test_a_monitor_shows_its_findings(gatebook, tmp_path, capsys):
+    assert gatebook("monitor", "new-identities", f"{tmp_path}/monitor", "--drain") == 0
+    assert "2024-01-" in capsys.readouterr().out

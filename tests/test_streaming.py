@@ -105,15 +105,17 @@ def test_failure_stream(data, folder, store, feed_roughly):
     ],
 )
 def test_monitors(data, folder, tmp_path, feed_roughly, kind, name):
-    monitor = kind(str(tmp_path), data.databases)
+    monitor = kind(data, str(tmp_path))
     feed_roughly(monitor.start)
     assert bag(monitor.result().collect()) == expected(name, folder) != {}
+    monitor.compact()
+    assert bag(monitor.result().collect()) == expected(name, folder)
 
 
 def test_each_new_identity_raises_one_alert_at_one_of_its_logins(
     data, folder, tmp_path, feed_roughly
 ):
-    monitor = monitors.NewIdentityAlerts(str(tmp_path), data.databases, data.connections)
+    monitor = monitors.NewIdentityAlerts(data, str(tmp_path))
     feed_roughly(monitor.start)
     alerts, width = rows(monitor.result()), len(schemas.IDENTITY)
     new_identities = sorted(row[:width] for row in expected("stream_new_identity_alerts", folder))
