@@ -82,13 +82,15 @@ def _run(args: argparse.Namespace) -> int:
 
 
 def _stream(args: argparse.Namespace) -> None:
-    """Keep the inventory or the failed-login log up to date as exports arrive."""
+    """Keep the inventory and the failed-login log up to date as exports arrive."""
     events, data, store = _event_stream(args), _dataset(args), _store(args)
     runner = Runner(f"{args.store}/progress/{args.feed}", args.drain, args.interval)
     if args.feed == LOGIN_FEED:
         query = tracking.stream_inventory(events, data.databases, store, runner, args.rules)
-    else:
+    elif args.feed == FAILURE_FEED:
         query = tracking.stream_failures(events, data.databases, store, runner)
+    else:
+        query = tracking.stream_events(events, data.databases, store, runner, args.rules)
     query.awaitTermination()
 
 
@@ -161,7 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--now", type=datetime.fromisoformat, help="the UTC time of the run (default: now)")
 
     add = command("stream", _stream, _add_data, _add_store, _add_event_stream, _add_rules)
-    add("feed", choices=(LOGIN_FEED, FAILURE_FEED))
+    add("--feed", choices=(LOGIN_FEED, FAILURE_FEED, "both"), default="both")
 
     add = command("monitor", _monitor, _add_live_data, _add_event_stream, _add_rules)
     add("name", choices=MONITORS)

@@ -9,7 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from gatebook.distributed.workspace import checkpoint, write_through
+from gatebook.distributed.workspace import checkpoint
 from gatebook.functions.times import time_literal
 from gatebook.operators import shred, triage
 from gatebook.operators.event_log import not_yet_stored
@@ -31,7 +31,8 @@ def load_events(
 
     Returns the rejected events.
     """
-    triaged = write_through(triage.triage_all(raw, databases, rules).where(~triage.is_filtered()))
+    judged = triage.triage_all(raw, databases, rules).where(~triage.is_filtered())
+    triaged = checkpoint(judged.select(*FAILURES.names, "is_dac", *triage.VERDICT))
     quarantine(triaged, store)
     upsert_logins(triage.accepted_logins(triaged), store)
     append_new_events(store.failures, shred.distinct_events(triage.accepted_failures(triaged)))

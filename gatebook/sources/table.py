@@ -86,7 +86,7 @@ class Table:
         return rows.selectExpr(*self.layout.schema.names, *(["commit"] if with_commit else []))
 
     def read_commit(self, number: int) -> DataFrame:
-        """The rows that one write stored."""
+        """The rows that one write to the current version stored."""
         written = [c for c in self._list() if c.number == number and c.is_complete]
         return self._scan(written).selectExpr(*self.layout.schema.names)
 
@@ -105,16 +105,21 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader needs, for a retention policy to remove in its own time."""
-        commits = self._list()
+        commits = self._list(with_history=True)
         live = _live(commits)
         return [c.path for c in commits if live and c.number < live[-1].number and c not in live]
 
-    def _list(self) -> list[_Commit]:
-        return sorted(
-            _Commit(version, number, path, folders.exists(self.spark, f"{path}/_SUCCESS"))
-            for version, parent in folders.numbered(self.spark, self.path, "version=")
-            for number, path in folders.numbered(self.spark, parent, "commit=")
-        )
+    def _list(self, with_history: bool = False) -> list[_Commit]:
+        """The commit folders back to the current version, or all of them."""
+        found: list[_Commit] = []
+        for version, parent in sorted(folders.numbered(self.spark, self.path, "version="))[::-1]:
+            found += [
+                _Commit(version, number, path, folders.exists(self.spark, f"{path}/_SUCCESS"))
+                for number, path in folders.numbered(self.spark, parent, "commit=")
+            ]
+            if not with_history and any(commit.is_complete for commit in found):
+                break
+        return sorted(found)
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         on_disk = schema(self.layout.schema, version=INT, commit=INT)

@@ -29,7 +29,7 @@ class Runner:
         return writer.option("checkpointLocation", self.progress_folder).trigger(**trigger).start()
 
     def for_each_batch(
-        self, events: DataFrame, handle: Callable[[DataFrame], None]
+        self, events: DataFrame, handle: Callable[[DataFrame], object]
     ) -> StreamingQuery:
         """Pass each batch of raw events to ``handle``, which must tolerate a replayed batch."""
         return self.start(events.writeStream.foreachBatch(lambda batch, _: handle(spread(batch))))

@@ -16,7 +16,7 @@ from gatebook.operators.inventory import affected_rows, build_inventory
 from gatebook.operators.inventory_steps import touch_inventory
 from gatebook.operators.program_rules import DEFAULT_RULES, ProgramRules
 from gatebook.operators.triage import login_sightings
-from gatebook.plans.loading import load_failures, load_logins
+from gatebook.plans.loading import load_events, load_failures, load_logins
 from gatebook.schemas import IDENTITY, IDENTITY_FIELDS, INT, TIME, schema
 from gatebook.sources.exports import spread
 from gatebook.sources.store import Store
@@ -29,6 +29,17 @@ FORWARD_INVENTORY = Layout(
 )
 
 
+def stream_events(
+    events: DataFrame,
+    databases: DataFrame,
+    store: Store,
+    runner: Runner,
+    rules: ProgramRules = DEFAULT_RULES,
+) -> StreamingQuery:
+    """The work of ``stream_inventory`` and ``stream_failures``, reading each event once."""
+    return runner.for_each_batch(events, lambda raw: load_events(raw, databases, store, rules))
+
+
 def stream_inventory(
     events: DataFrame,
     databases: DataFrame,

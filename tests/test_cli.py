@@ -44,9 +44,13 @@ def test_adopt_land_run_and_compact(gatebook, store, folder, tmp_path, capsys):
     assert column(store.run_log.read(), "status") == ["failed"] * 2 + ["succeeded"] * 2
 
 
-def test_backfill_and_stream_agree(gatebook, store, folder):
-    for command in (["backfill"], ["stream", "failures", "--drain"], ["retry-rejects"]):
-        assert gatebook(*command) == 0
+@pytest.mark.parametrize(
+    "commands",
+    [("backfill", "stream --feed failures --drain"), ("stream --drain", "retry-rejects")],
+)
+def test_backfill_and_stream_agree(gatebook, store, folder, commands):
+    for command in commands:
+        assert gatebook(*command.split()) == 0
         assert holds(store.connections, "connection_inventory", folder)
         assert holds(store.failures, "failed_login_log", folder)
         assert holds(store.rejects, "rejected_events", folder)
@@ -55,7 +59,7 @@ def test_backfill_and_stream_agree(gatebook, store, folder):
 def test_program_rules_come_from_a_file(gatebook, store, tmp_path):
     rules = tmp_path / "rules.json"
     rules.write_text(json.dumps([{"field": "client_app_name", "prefix": "", "label": "any"}]))
-    assert gatebook("stream", "logins", "--drain", "--rules", str(rules)) == 0
+    assert gatebook("stream", "--feed", "logins", "--drain", "--rules", str(rules)) == 0
     assert set(column(store.connections.read(), "program_name")) == {"any"}
 
 
