@@ -106,9 +106,9 @@ def reactivated_logins(
     if idle_days < 1:
         raise ValueError(f"idle_days must be at least 1, not {idle_days}")
     previous = (
-        _named_accounts(connections).groupBy("login_name").agg(
-            F.max("last_seen").alias("previous_seen")
-        )
+        _named_accounts(connections)
+        .groupBy("login_name")
+        .agg(F.max("last_seen").alias("previous_seen"))
     )
     login = F.struct(F.col("event_ts").alias("returned_at"), *EVENT_KEY, *folded("host_name"))
     days = logins.groupBy(*folded("login_name"), "event_date").agg(
@@ -134,11 +134,8 @@ def reactivated_logins(
 
 def shared_logins(logins: DataFrame, min_hosts: int = 3) -> DataFrame:
     """Password logins that were used from ``min_hosts`` or more hosts on one day."""
-    uses = logins.select(
-        "server_name", "event_date", *folded(
-            "login_name", "host_name", "program_name", "nt_user_name"
-        )
-    )
+    names = folded("login_name", "host_name", "program_name", "nt_user_name")
+    uses = logins.select("server_name", "event_date", *names)
     return (
         uses.where((F.col("nt_user_name") == "") & (F.col("login_name") != ""))
         .where(F.col("host_name") != "")

@@ -34,11 +34,8 @@ def admin_exposure_hops(connections: DataFrame) -> DataFrame:
     A hop goes from accounts to their hosts and on to those hosts' accounts, so the accounts of a
     host are never paired with each other.
     """
-    links = checkpoint(
-        _links(connections).groupBy("login_name", "host_name").agg(
-            F.bool_or("is_dac").alias("is_dac")
-        )
-    )
+    used_dac = F.bool_or("is_dac").alias("is_dac")
+    links = checkpoint(_links(connections).groupBy("login_name", "host_name").agg(used_dac))
     by_login, by_host = SkewedRows(links, ["login_name"]), SkewedRows(links, ["host_name"])
     nearest = F.min("nearest_admin").alias("nearest_admin")
 

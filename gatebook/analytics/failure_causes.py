@@ -108,7 +108,8 @@ def mistyped_login_names(failures: DataFrame, connections: DataFrame) -> DataFra
     known = with_edit_keys(_known_accounts(connections), "known_login")
     # Spark's size estimate overlooks that each name has dozens of keys, so rule out a broadcast.
     return (
-        unknown.join(known.hint("merge"), ["server_name", "edit_key"])
+        unknown.join(known.hint("merge"), ["edit_key", "server_name"])
+        .where(F.levenshtein("failed_login", "known_login") == 1)
         .select("server_name", "failed_login", "known_login", "n_failures")
         .distinct()
     )

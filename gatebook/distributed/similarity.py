@@ -42,9 +42,9 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
 
 
 def one_edit_keys(text: Column) -> Column:
-    """Join keys that two different texts share exactly if they are one edit apart.
+    """Join keys that two different texts share if one edit apart, and else only by chance.
 
-    A key is the text before and after a hole, which covers one character or none. The same hole
+    A key hashes the text before and after a hole, which covers one character or none. The same hole
     over a character on both sides is a replacement; over a character on one side, an insertion.
     """
     length = F.length(text)
@@ -52,9 +52,7 @@ def one_edit_keys(text: Column) -> Column:
     def holes(width: int) -> Column:
         return F.transform(
             F.sequence(F.lit(0), F.greatest(length - width, F.lit(0))),
-            lambda at: F.struct(
-                F.left(text, at).alias("before"), F.right(text, length - at - width).alias("after")
-            ),
+            lambda at: F.xxhash64(F.left(text, at), F.substr(text, at + width + 1)),
         )
 
     return F.concat(holes(0), holes(1))

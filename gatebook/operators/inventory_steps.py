@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatebook.distributed.joins import join_lookup
-from gatebook.distributed.running import running_sum, with_running
+from gatebook.distributed.running import Over, running_min, running_sum, with_running
 from gatebook.distributed.workspace import checkpoint
 from gatebook.functions.identity import fingerprint, first_of_latest_day, identity_key
-from gatebook.functions.times import day_of, midnight
+from gatebook.functions.times import midnight
 from gatebook.schemas import CONNECTIONS, EVENT_KEY
 
 
@@ -32,9 +32,8 @@ def touch_inventory(connections: DataFrame, logins: DataFrame) -> DataFrame:
     # Only a damaged row, last seen before it was first seen, can need a later login of that day.
     damaged = stored.where(F.col("first_seen") > F.col("last_seen"))
     if not damaged.isEmpty():
-        matched = matched.join(
-            _next_login_that_day(damaged, logins), ["identity", "first_seen"], "left"
-        )
+        next_logins = _next_logins(damaged, logins)
+        matched = join_lookup(checkpoint(matched), next_logins, ["identity", "first_seen"], "left")
         returned = F.coalesce(returned, "next_login")
 
     touched = returned.isNotNull() & (F.col("last_seen") < midnight(returned))
@@ -97,12 +96,15 @@ def _keyed(rows: DataFrame) -> DataFrame:
     return rows.withColumn("identity", identity_key())
 
 
-def _next_login_that_day(stored: DataFrame, logins: DataFrame) -> DataFrame:
-    starts = stored.select("identity", "first_seen", day_of("first_seen")).distinct()
-    return (
-        logins.select("*", day_of("event_ts"))
-        .join(starts, ["identity", "event_date"])
-        .where(F.col("event_ts") > F.col("first_seen"))
-        .groupBy("identity", "first_seen")
-        .agg(F.min("event_ts").alias("next_login"))
+def _next_logins(stored: DataFrame, logins: DataFrame) -> DataFrame:
+    """Per identity and ``first_seen`` of ``stored``: the ``next_login`` strictly after it."""
+    starts = stored.select("identity", F.col("first_seen").alias("at"), "first_seen")
+    times = logins.withColumn("at", F.col("event_ts"))
+    # Logins have no ``first_seen`` and so sort before a start of the same instant.
+    timeline = with_running(
+        starts.unionByName(times, allowMissingColumns=True).distinct(),
+        ["identity"],
+        order=["at", "first_seen"],
+        next_login=running_min("event_ts", Over.LATER),
     )
+    return timeline.where(F.isnotnull("first_seen")).select("identity", "first_seen", "next_login")

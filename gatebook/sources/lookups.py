@@ -1,7 +1,7 @@
 """Copies of the inventory and the failed-login log, arranged so that lookups read few files.
 
 Each copy is range-partitioned and sorted on its lookup columns, so the Parquet statistics of all
-other files rule them out. The later range columns split a value that holds many rows.
+other files rule them out. A value that holds many rows is split by the task that read them.
 """
 
 from __future__ import annotations
@@ -45,7 +45,8 @@ class _SortedCopies:
                     "registered_at": registered,
                 }
             )
-            self._tables[source].replace(keyed.repartitionByRange(*self._order, "server_name"))
+            ranged = keyed.repartitionByRange(*self._order, F.spark_partition_id())
+            self._tables[source].replace(ranged)
 
     def _where(self, condition: Column) -> DataFrame:
         connections, failures = (

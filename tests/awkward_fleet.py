@@ -34,6 +34,7 @@ PROGRAMS = [
 ADDRESSES = [
     "10.0.0.1", "10.0.0.255", "10.0.0.256", "10.0.00.1", "<local machine>", "::1", "a:b", ""
 ]
+DATABASES = {1: "system", 5: "Sales", 6: "sales ", 7: "Old", 8: "idle"}
 FEEDS = [schemas.LOGIN_FEED, schemas.FAILURE_FEED]
 
 
@@ -56,9 +57,7 @@ def awkward_tables(seed=7):
         "db_catalog": [
             (server, number, name)
             for server in SERVERS[:4]
-            for number, name in (
-                (1, "system"), (5, "Sales"), (6, "sales "), (7, "Old"), (8, "idle")
-            )
+            for number, name in DATABASES.items()
         ],
         "server_list": [
             ("alpha", "on_premises", "ALPHA"),
@@ -174,11 +173,10 @@ def _failures(rng, raw):
         for source in range(30)
         for name in rng.sample(GUESSES, rng.randint(4, 10))
     ]
+    rhythms = [(29, [0]), (30, [0]), (60, [0, 6]), (60, [0, 20])]
     retries = [
         row(make.at(-5, second=i * period + rng.choice(jitter)), login_name=f"job{number}")
-        for number, (period, jitter) in enumerate(
-            [(29, [0]), (30, [0]), (60, [0, 6]), (60, [0, 20])]
-        )
+        for number, (period, jitter) in enumerate(rhythms)
         for i in range(10 + number * 5)
     ]
     stored = make.positioned(scattered + sprays + retries)

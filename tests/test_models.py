@@ -130,11 +130,8 @@ def test_the_forecast_follows_weekends_and_silence_but_not_outages_or_the_future
     daily = [("steady", day, usual(day)) for day in range(1, 24) if day != 18]
     daily += [("retired", day, 5_000) for day in range(1, 12)]
     daily += [("steady", 24, 10**9), ("future", 25, 5)]
-    table = make.frame(
-        spark, "server_name string, event_date date, logins long", [
-            (s, at(d).date(), n) for s, d, n in daily
-        ]
-    )
+    records = [(server, at(day).date(), logins) for server, day, logins in daily]
+    table = make.frame(spark, "server_name string, event_date date, logins long", records)
     cutoff = at(24).date()
     predicted = rows(
         login_forecast.predict_logins(login_forecast.fit_forecast(table, cutoff), cutoff)
@@ -167,11 +164,8 @@ def test_templates_mask_values_and_keep_rare_wordings(spark):
     messages = [f"Login failed for user '{name}'. Reason: Locked. [CLIENT: ::1]" for name in names]
     messages += [f"Échec de l'utilisateur {name} depuis 10.0.0.{n}" for n, name in enumerate(names)]
     messages += ["ユーザー「ana」はログインできません。", None]
-    failures = make.frame(
-        spark, "server_name string, event_ts timestamp_ntz, message string", [
-            ("s", at(1), m) for m in messages
-        ]
-    )
+    columns = "server_name string, event_ts timestamp_ntz, message string"
+    failures = make.frame(spark, columns, [("s", at(1), message) for message in messages])
     assert rows(message_templates(failures), "template", "n_messages", "n_without_address") == [
         ("Login failed for user '<*>'. Reason: Locked. [CLIENT: <*>]", 6, 0),
         ("Échec de l'utilisateur <*> depuis <*>", 6, 6),
