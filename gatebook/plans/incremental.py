@@ -8,9 +8,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from datetime import datetime
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatebook.distributed.workspace import checkpoint
@@ -19,7 +18,8 @@ from gatebook.operators import previews, triage
 from gatebook.operators.batches import Files, pending_rows, resume_points
 from gatebook.operators.cursors import CursorOrder, mark_expired, new_cursors
 from gatebook.operators.inventory_steps import fingerprint_mismatches
-from gatebook.operators.program_rules import DEFAULT_RULES, ProgramRule
+from gatebook.operators.program_rules import DEFAULT_RULES, ProgramRules
+from gatebook.operators.run_metrics import run_metrics
 from gatebook.operators.shred import distinct_events
 from gatebook.operators.staging import first_login_per_day, number_staged_logins
 from gatebook.operators.trace_files import active_trace_files
@@ -38,7 +38,7 @@ class RunOptions:
     debug: bool = False
     files: Files = Files.ROLLOVER
     cursor_order: CursorOrder = CursorOrder.TIME
-    program_rules: tuple[ProgramRule, ...] = DEFAULT_RULES
+    program_rules: ProgramRules = DEFAULT_RULES
 
 
 @dataclass(frozen=True)
@@ -46,43 +46,46 @@ class RunResult:
     """The row counts per server and step and, after a debug run, samples of what the run saw."""
 
     report: DataFrame
-    samples: dict[str, DataFrame]
+    samples: dict[str, DataFrame] = field(default_factory=dict)
 
 
 def process_logins(
     raw: DataFrame, catalog: Catalog, store: Store, options: RunOptions | None = None
 ) -> RunResult:
     """Merge the logins after each server's cursor into the inventory, and publish the changes."""
-    run = _Run(LOGIN_FEED, raw, catalog, store, options or RunOptions())
-    batch = _keep(triage.triage_logins(run.pending, catalog.databases, run.options.program_rules))
-    quarantine(batch, store)
-
+    options = options or RunOptions()
+    points = _resume_points(LOGIN_FEED, catalog, store, options)
+    pending = pending_rows(raw, points, options.files)
+    triaged = triage.triage_logins(pending, catalog.databases, options.program_rules)
+    batch = checkpoint(distinct_events(triaged))
     before = store.connections.read()
     # An adopted inventory can repeat identities, so a store's first run merges all of it.
     is_first_run = not store.login_reports.exists()
-    changes = upsert_logins(
-        triage.accepted_logins(batch), store, rewrite=is_first_run, publish_at=run.options.now
-    )
+
+    quarantine(batch, store)
+    logins = triage.accepted_logins(batch)
+    changes = upsert_logins(logins, store, rewrite=is_first_run, publish_at=options.now)
+    cursor_steps = _move_cursors(LOGIN_FEED, batch, store, options)
 
     staged = first_login_per_day(batch)
-    report = run.finish(
-        batch,
-        store.login_reports,
-        _counts(staged, logins_staged=F.lit(True)),
-        _counts(
-            changes,
-            identities_updated=F.col("change_type") == "updated",
-            identities_inserted=F.col("change_type") == "inserted",
-        ),
+    counts = run_metrics(
+        points,
+        events_read=batch,
+        events_rejected=batch.where(triage.is_rejected()),
+        logins_staged=staged,
+        identities_updated=changes.where(F.col("change_type") == "updated"),
+        identities_inserted=changes.where(F.col("change_type") == "inserted"),
+        **cursor_steps,
     )
-    if not run.options.debug:
-        return RunResult(report, {})
+    report = _log(counts, store.login_reports, options)
+    if not options.debug:
+        return RunResult(report)
     samples = {
-        "resume_points": run.points,
-        "newest_raw_events": previews.newest_raw_events(run.pending),
-        "staged_logins": number_staged_logins(staged).orderBy("server_name", "sort_position"),
+        "resume_points": points,
+        "newest_raw_events": _in_order(previews.newest_raw_events(pending)),
+        "staged_logins": _in_order(number_staged_logins(staged), "sort_position"),
         "fingerprint_mismatches": fingerprint_mismatches(staged, before),
-        "recent_connections": previews.recent_connections(store.connections.read()),
+        "recent_connections": _in_order(previews.recent_connections(store.connections.read())),
     }
     return RunResult(report, samples)
 
@@ -91,86 +94,63 @@ def process_failures(
     raw: DataFrame, catalog: Catalog, store: Store, options: RunOptions | None = None
 ) -> RunResult:
     """Append the failed logins after each server's cursor to the log."""
-    run = _Run(FAILURE_FEED, raw, catalog, store, options or RunOptions())
-    batch = _keep(triage.triage_failures(run.pending, catalog.databases))
+    options = options or RunOptions()
+    points = _resume_points(FAILURE_FEED, catalog, store, options)
+    pending = pending_rows(raw, points, options.files)
+    batch = checkpoint(distinct_events(triage.triage_failures(pending, catalog.databases)))
+
     quarantine(batch, store)
+    failures = triage.accepted_failures(batch)
+    commit = append_new_events(store.failures, failures)
+    cursor_steps = _move_cursors(FAILURE_FEED, batch, store, options)
+
+    counts = run_metrics(
+        points,
+        events_read=batch,
+        events_rejected=batch.where(triage.is_rejected()),
+        events_filtered=batch.where(triage.is_filtered()),
+        accepted=failures,
+        failures_appended=store.failures.read_commit(commit),
+        **cursor_steps,
+    ).withColumn("already_stored", F.col("accepted") - F.col("failures_appended"))
+    report = _log(counts, store.failure_reports, options)
+    if not options.debug:
+        return RunResult(report)
+    samples = {
+        "resume_points": points,
+        "oldest_raw_events": _in_order(previews.oldest_raw_events(pending)),
+        "recent_failures": _in_order(previews.recent_failures(store.failures.read())),
+    }
+    return RunResult(report, samples)
+
 
-    commit = append_new_events(store.failures, triage.accepted_failures(batch))
+def _resume_points(feed: str, catalog: Catalog, store: Store, options: RunOptions) -> DataFrame:
+    active = active_trace_files(catalog.sessions, catalog.targets).where(F.col("feed") == feed)
+    return resume_points(active, store.cursors.read(), options.cursor_order)
 
-    is_accepted = triage.is_accepted(triage.FAILURE)
-    report = run.finish(
-        batch,
-        store.failure_reports,
-        _counts(batch, events_filtered=triage.is_filtered(), accepted=is_accepted),
-        _counts(store.failures.read_commit(commit), failures_appended=F.lit(True)),
-        already_stored=F.col("accepted") - F.col("failures_appended"),
+
+def _move_cursors(
+    feed: str, batch: DataFrame, store: Store, options: RunOptions
+) -> dict[str, DataFrame]:
+    """In one write, purge the feed's expired cursors but each server's newest, and add the new."""
+    stored, order = store.cursors.read(), options.cursor_order
+    is_purged = F.col("is_expired") & (F.col("feed") == feed)
+    old = mark_expired(stored, options.now, order=order).select(
+        *CURSORS.names, F.when(is_purged, "purged").otherwise("kept").alias("fate")
     )
-    if not run.options.debug:
-        return RunResult(report, {})
-    samples = {
-        "resume_points": run.points,
-        "oldest_raw_events": previews.oldest_raw_events(run.pending),
-        "recent_failures": previews.recent_failures(store.failures.read()),
+    new = new_cursors(stored, batch, order).withColumn("fate", F.lit("written"))
+    cursors, fate = checkpoint(old.unionByName(new)), F.col("fate")
+    store.cursors.replace(cursors.where(fate != "purged"))
+    return {
+        "cursors_purged": cursors.where(fate == "purged"),
+        "cursors_written": cursors.where(fate == "written"),
     }
-    return RunResult(report, samples)
 
 
-class _Run:
-    """What both jobs do before and after storing their data."""
-
-    def __init__(
-        self, feed: str, raw: DataFrame, catalog: Catalog, store: Store, options: RunOptions
-    ):
-        self.options = options
-        self._in_feed = F.col("feed") == feed
-        self._cursors = store.cursors
-        active = active_trace_files(catalog.sessions, catalog.targets).where(self._in_feed)
-        self.points = resume_points(active, store.cursors.read(), options.cursor_order)
-        self.pending = pending_rows(raw, self.points, options.files)
-
-    def finish(
-        self, batch: DataFrame, reports: Table, *counts: DataFrame, **derived: Column
-    ) -> DataFrame:
-        """Move the cursors past ``batch``, then log and return one report row per server."""
-        parts = [
-            *counts,
-            _counts(batch, events_read=F.lit(True), events_rejected=triage.is_rejected()),
-            self._move_cursors(batch),
-            _counts(self.points, has_feed=F.lit(True)),
-        ]
-        tallies = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-        totals = [F.count_if(name).alias(name) for name in tallies.columns if name != "server_name"]
-        report = (
-            tallies.groupBy("server_name")
-            .agg(*totals)
-            .where(F.col("has_feed") > 0)
-            .withColumns({"run_at": time_literal(self.options.now), **derived})
-        )
-        return reports.read_commit(reports.append(report))
-
-    def _move_cursors(self, batch: DataFrame) -> DataFrame:
-        """Purge this feed's expired cursors and add its new ones, in one write."""
-        now, order = self.options.now, self.options.cursor_order
-        stored = self._cursors.read()
-        purged = F.col("is_expired") & self._in_feed
-        old = mark_expired(stored, now, order=order).select(
-            *CURSORS.names, F.when(purged, "purged").otherwise("kept").alias("fate")
-        )
-        new = new_cursors(stored, batch, order).withColumn("fate", F.lit("written"))
-        cursors = checkpoint(old.unionByName(new))
-        self._cursors.replace(cursors.where(F.col("fate") != "purged"))
-        return _counts(
-            cursors,
-            cursors_purged=F.col("fate") == "purged",
-            cursors_written=F.col("fate") == "written",
-        )
-
-
-def _keep(triaged: DataFrame) -> DataFrame:
-    """Parse the batch once, so that every later step sees the same events."""
-    return checkpoint(distinct_events(triaged))
-
-
-def _counts(rows: DataFrame, **conditions: Column) -> DataFrame:
-    """For each row, its server and which report columns it counts towards."""
-    return rows.select("server_name", *[test.alias(name) for name, test in conditions.items()])
+def _log(counts: DataFrame, reports: Table, options: RunOptions) -> DataFrame:
+    commit = reports.append(counts.withColumn("run_at", time_literal(options.now)))
+    return reports.read_commit(commit)
+
+
+def _in_order(sample: DataFrame, position: str = "row_rank") -> DataFrame:
+    return sample.orderBy("server_name", position)
