@@ -72,7 +72,7 @@ def period_start(time: Column, length: timedelta) -> Column:
 def parse_event_time(text: Column) -> Column:
     """Parse ``YYYY-MM-DDThh:mm:ss[.fraction]Z``, cut to microseconds. Anything else is null."""
     local = F.regexp_extract(
-        text, r"\A(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6}|(?=Z)))\d*Z\z", 1
+        text, r"\A((?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6}|(?=Z)))\d*Z\z", 1
     )
     return local.try_cast("timestamp_ntz")
 

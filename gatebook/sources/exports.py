@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +18,8 @@ _CSV_DIALECT = {
     "header": "true",
     "enforceSchema": "false",
     "escape": '"',
+    # Left unset, this is the NUL character, which the reader then drops from quoted values.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -75,4 +76,5 @@ def _known(file_format: str) -> str:
 
 def _as_pattern(path: str) -> str:
     """A pattern that matches just ``path``. A stream accepts a single file only in that form."""
-    return re.sub(r"([^/]+)/*$", r"{\1}", path, count=1)
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return parent + slash + "{" + name.replace(",", "[,]") + "}"

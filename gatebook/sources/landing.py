@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +10,7 @@ from gatebook.functions.file_names import server_label
 from gatebook.functions.times import day_of
 from gatebook.operators.event_log import stored_keys
 from gatebook.schemas import EVENT_KEY, RAW_EVENTS, TEXT, schema
-from gatebook.sources.table import Layout, Table, days_covered
+from gatebook.sources.table import Days, Layout, Table, days_covered
 
 MAX_ROWS_PER_FILE = 1_000_000
 
@@ -38,7 +35,7 @@ class LandingArea:
             raw = join_lookup(raw, landed, EVENT_KEY, "left_anti")
         self._table.append(raw.withColumn("server", _folder_name(F.col("server_name"))))
 
-    def read(self, server_name: str | None = None, days: Sequence[date] | None = None) -> DataFrame:
+    def read(self, server_name: str | None = None, days: Days | None = None) -> DataFrame:
         """Landed rows. Naming a server or days leaves all other files unopened."""
         if not self._table.exists():
             raise FileNotFoundError(f"nothing has been landed in {self._table.path}")

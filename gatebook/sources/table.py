@@ -12,17 +12,20 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gatebook.distributed.joins import is_small
 from gatebook.functions.times import day_of
 from gatebook.schemas import DAY, INT, schema
 from gatebook.sources import folders
 
+Days = Sequence[date | str]
+
 _WRITE_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -71,7 +74,7 @@ class Table:
         if not self.exists():
             self.append(self.read())
 
-    def read(self, days: Sequence[date] | None = None, *, with_commit: bool = False) -> DataFrame:
+    def read(self, days: Days | None = None, *, with_commit: bool = False) -> DataFrame:
         """The rows as they are now; later writes do not change the returned frame.
 
         ``days`` reads only those folders of a table that is laid out by day. ``with_commit`` adds
@@ -80,7 +83,7 @@ class Table:
         live = _live(self._list())
         rows = self._scan(live)
         if days is not None:
-            rows = rows.where(F.col("event_date").isin(list(days)))
+            rows = rows.where(F.col("event_date").cast("string").isin(list(map(str, days))))
         if self.layout.upsert_key and len(live) > 1:
             rows = _without_outdated(rows, self._scan(live[1:]), self.layout.upsert_key())
         return rows.selectExpr(*self.layout.schema.names, *(["commit"] if with_commit else []))
@@ -144,11 +147,11 @@ class Table:
         return number
 
 
-def days_covered(rows: DataFrame, time: str, margin_days: int = 0) -> list[date]:
+def days_covered(rows: DataFrame, time: str, margin_days: int = 0) -> Days:
     """The days on which ``rows`` have a ``time``, each widened by a margin, for ``Table.read``."""
-    days = [row.event_date for row in rows.select(day_of(time)).distinct().collect()]
-    shifts = [timedelta(days=shift) for shift in range(-margin_days, margin_days + 1)]
-    return sorted({day + shift for day in days for shift in shifts})
+    around = F.sequence(F.col("event_date") - margin_days, F.col("event_date") + margin_days)
+    days = rows.select(day_of(time)).distinct().select(around.cast("array<string>"))
+    return sorted({day for (nearby,) in days.collect() for day in nearby})
 
 
 def _live(commits: list[_Commit]) -> list[_Commit]:
@@ -169,7 +172,11 @@ def _arrange(rows: DataFrame, layout: Layout) -> tuple[DataFrame, list[str]]:
     if layout.by_day_of:
         arranged = arranged.withColumn("event_date", day_of(layout.by_day_of))
         partitions.append("event_date")
-    if partitions:
+    if partitions and is_small(rows):
+        # Opening files is the main cost of a small write, so every core takes some of the folders.
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        arranged = arranged.repartition(cores, *partitions)
+    elif partitions:
         # Unlike a repartition, a rebalance lets Spark split a folder that gets most of the rows.
         arranged = arranged.hint("rebalance", *partitions)
     if layout.sort_by:

@@ -8,8 +8,7 @@ appends only what is new, which also makes a replayed batch harmless.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import timedelta
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -33,7 +32,7 @@ from gatebook.schemas import (
     schema,
 )
 from gatebook.sources.dataset import Dataset
-from gatebook.sources.table import Layout, Table, days_covered
+from gatebook.sources.table import Days, Layout, Table, days_covered
 from gatebook.streaming.runner import Runner
 
 
@@ -141,7 +140,8 @@ class SuccessAfterFailure(Monitor):
 
         nearby = self._history.read(days)
         pairs = self._pair(arrived, nearby).unionByName(self._pair(nearby, arrived)).distinct()
-        _append_new(self._findings, pairs, [*EVENT_KEY, *correlation.FAILURE_KEY], days)
+        pair_key = [*EVENT_KEY, *correlation.FAILURE_KEY]
+        _append_new(self._findings, checkpoint(pairs), pair_key, days)
 
     def _pair(self, successes_from: DataFrame, failures_from: DataFrame) -> DataFrame:
         succeeded = F.col("succeeded")
@@ -162,5 +162,5 @@ def _earliest_per_day(rows: DataFrame, time: str) -> DataFrame:
     return rows.groupBy(*identity(), "event_date").agg(F.min(time).alias("first_login"))
 
 
-def _append_new(table: Table, rows: DataFrame, key: list[str], days: Sequence[date]) -> None:
+def _append_new(table: Table, rows: DataFrame, key: list[str], days: Days) -> None:
     table.append(rows.join(table.read(days), key, "left_anti"))

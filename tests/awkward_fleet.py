@@ -5,7 +5,7 @@ threshold occur all the time. Some documents are corrupted on purpose.
 """
 
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 
@@ -111,6 +111,8 @@ def _raw_events(rng):
         events.append(
             make.raw_row(document(feed, time, *client), *position, feed, time, server, seq)
         )
+    for seq, time in enumerate([datetime(1, 1, 1), datetime(9999, 12, 31, 12)]):
+        events.append(make.raw_row(make.failure_xml(time), 7, 1, "failures", None, "alpha", seq))
     return events + rng.choices(events, k=200) + events[:1] * 300
 
 

@@ -83,9 +83,7 @@ def test_a_missing_column_is_an_error(spark, table):
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_exports_round_trip_any_text(spark, tmp_path, file_format):
     # Text made up for the test from whatever a text format could take for its own syntax.
-    pieces = [
-        '"', '""', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "\\N", "null", "é📈", "\ufeff", "a"
-    ]
+    pieces = [*'",\\\n\r \t#\ufeff\x00a', '""', "\r\n", "\\N", "null", "é📈"]
     rng = random.Random(1)
     documents = [None, "", *pieces, *["".join(rng.choices(pieces, k=5)) for _ in range(1_000)]]
     events = [
