@@ -2,7 +2,7 @@
 
 Reading XML is most of the cost of every job, and ``from_xml`` sets up a parser for each row.
 Servers write nearly all events in one plain layout, though. One pattern matches that layout from
-end to end, which proves the document well-formed and captures its fields at a fraction of the cost.
+end to end, which proves the document well-formed and captures its fields in under half the time.
 Every other document goes through ``from_xml``, and both ways give the same result.
 """
 
@@ -116,7 +116,7 @@ def _plain_child(child: str, fields: Sequence[Field]) -> str:
 
     def captured(n: int, field: Field) -> str:
         # A group that refers to itself matches only once, so a repeat does not replace the first.
-        marker = rf"(?<seen{n}>(?!\k<seen{n}>))(?<marker{n}><)"
+        marker = rf"(?<marker{n}>(?!\k<marker{n}>)<)"
         capture = element(field.element, marker, f"(?<text{n}>{_TEXT})")
         return named(field.name, **{field.element: capture})
 
