@@ -9,6 +9,7 @@ from gatebook.distributed.joins import join_lookup
 from gatebook.distributed.running import running_sum, with_running
 from gatebook.distributed.workspace import checkpoint
 
+CROWD = 50
 SETS_PER_SHARD = 1_000
 
 # Keeps rounding errors from making a filter stricter than its exact bound.
@@ -22,11 +23,11 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     has ``set_a``, ``set_b``, ``n_shared`` and ``jaccard``.
 
     This is prefix filtering (Xiao, Wang, Lin and Yu, 2008). With items ordered rarest first,
-    similar sets must share one of their first few, so an item that is in many sets pairs none of
-    them unless they have little else. Sets stay as rows throughout, however large they are.
+    similar sets must share one of their first few. Where even that item is in a ``CROWD`` of sets,
+    they must share a second early one too. Sets stay as rows throughout, however large they are.
     """
     members = checkpoint(members)
-    pairs = _candidates(_rank_rarest_first(members), threshold)
+    pairs = _candidates(_signatures(_rank_rarest_first(members), threshold), threshold)
     items_a = members.select(F.col("set_id").alias("set_a"), "item")
     items_b = members.select(F.col("set_id").alias("set_b"), "item")
     shared = (
@@ -59,35 +60,63 @@ def one_edit_keys(text: Column) -> Column:
 
 
 def _rank_rarest_first(members: DataFrame) -> DataFrame:
-    frequencies = members.groupBy("item").agg(F.count("*").alias("frequency"))
-    weighted = join_lookup(members, frequencies, ["item"]).withColumn("one", F.lit(1))
+    """The items that occur in several sets, each with its ``reach`` in its set.
+
+    The reach is how many items two sets can share at most, if this is the first that they share.
+    """
+    frequency = F.count("*")
+    # Splitting an item's sets by a second item costs about their sizes, pairing them their number.
+    is_crowded = frequency > F.greatest(F.lit(CROWD), F.avg("size"))
+    items = members.groupBy("item").agg(frequency.alias("frequency"), is_crowded.alias("crowded"))
+    weighted = join_lookup(members, items, ["item"]).withColumn("one", F.lit(1))
     ranked = with_running(weighted, ["set_id"], ["frequency", "item"], rank=running_sum("one"))
-    # How many items two sets can share at most, if this is the first that they share.
-    reach = F.col("size") - F.col("rank") + 1
-    shards = F.ceil(F.col("frequency") / SETS_PER_SHARD)
-    shared = ranked.where(F.col("frequency") > 1)
-    return shared.select("item", shards.alias("shards"), "set_id", "size", reach.alias("reach"))
+    reach = (F.col("size") - F.col("rank") + 1).alias("reach")
+    return ranked.where(F.col("frequency") > 1).select("set_id", "size", "item", "crowded", reach)
+
+
+def _signatures(ranked: DataFrame, threshold: float) -> DataFrame:
+    """Per set: each item, or two, that could be the first that it shares with a similar set."""
+    needed = (threshold - _SLACK) * F.col("size")
+    early = checkpoint(ranked.where(F.col("reach") + 1 >= needed))
+    firsts = early.where(F.col("reach") >= needed)
+    seconds = early.select("set_id", F.col("item").alias("second"), F.col("reach").alias("rest"))
+    singles = firsts.where(~F.col("crowded") | (needed <= 1)).select(
+        F.xxhash64("item"), "set_id", "size", "reach"
+    )
+    doubles = (
+        firsts.where("crowded")
+        .join(seconds, "set_id")
+        .where(F.col("rest") < F.col("reach"))
+        .select(F.xxhash64("item", "second"), "set_id", "size", F.col("rest") + 1)
+    )
+    return checkpoint(singles.union(doubles).toDF("signature", "set_id", "size", "reach"))
 
 
-def _candidates(ranked: DataFrame, threshold: float) -> DataFrame:
+def _candidates(signatures: DataFrame, threshold: float) -> DataFrame:
     """Pairs that can still be similar enough, with the larger set as ``set_a``."""
     overlap_share = threshold / (1 + threshold) - _SLACK
-    prefixes = checkpoint(ranked.where(F.col("reach") >= (threshold - _SLACK) * F.col("size")))
-    short_prefixes = prefixes.where(F.col("reach") >= 2 * overlap_share * F.col("size"))
+    shared = signatures.groupBy("signature").count().where(F.col("count") > 1)
+    keyed = join_lookup(signatures, shared, ["signature"])
 
     def side(rows: DataFrame, suffix: str, shard: Column) -> DataFrame:
-        chosen = rows.select("item", shard, "set_id", "size", "reach")
-        return chosen.toDF("item", "shard", f"set_{suffix}", f"size_{suffix}", f"reach_{suffix}")
-
-    # The sets of a frequent item are salted into shards, and each shard meets all their partners.
-    larger = side(prefixes, "a", F.pmod(F.xxhash64("set_id"), F.col("shards")))
-    smaller = side(short_prefixes, "b", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+        names = [f"{name}_{suffix}" for name in ("set", "size", "reach")]
+        chosen = rows.select("signature", shard, "set_id", "size", "reach")
+        return chosen.toDF("signature", "shard", *names)
+
+    # The sets of a frequent signature are salted into shards, each of which meets all partners.
+    shards = F.ceil(F.col("count") / SETS_PER_SHARD)
+    larger = side(keyed, "a", F.pmod(F.xxhash64("set_id"), shards))
+    smaller = side(
+        keyed.where(F.col("reach") >= 2 * overlap_share * F.col("size")),
+        "b",
+        F.explode(F.sequence(F.lit(0), shards - 1)),
+    )
     is_ordered = (F.col("size_b") < F.col("size_a")) | (
         (F.col("size_b") == F.col("size_a")) & (F.col("set_b") < F.col("set_a"))
     )
     can_reach = F.least("reach_a", "reach_b") >= overlap_share * (F.col("size_a") + F.col("size_b"))
     return (
-        larger.join(smaller.hint("merge"), ["item", "shard"])
+        larger.join(smaller.hint("merge"), ["signature", "shard"])
         .where(is_ordered & can_reach)
         .select("set_a", "size_a", "set_b", "size_b")
         .distinct()

@@ -118,11 +118,12 @@ def test_breadth_first_goes_all_the_way_round_a_cycle(spark):
     assert rows(graphs.breadth_first(spark.range(1), step, ["id"])) == [(n, n) for n in range(25)]
 
 
-@pytest.mark.parametrize("threshold", [0.3, 0.5, 0.8])
-def test_similar_sets_equal_all_pairs(spark, monkeypatch, threshold):
+@pytest.mark.parametrize(("threshold", "crowd"), [(0.3, 0), (0.5, 0), (0.5, 45), (0.8, 1_000)])
+def test_similar_sets_equal_all_pairs(spark, monkeypatch, threshold, crowd):
+    monkeypatch.setattr(similarity, "CROWD", crowd)
     monkeypatch.setattr(similarity, "SETS_PER_SHARD", 20)
     rng = random.Random(1)
-    sets = [{0, *rng.sample(range(1, 14), rng.randint(1, 9))} for _ in range(120)]
+    sets = [{0, *rng.sample(range(1, 14), rng.randint(0, 9))} for _ in range(120)]
     members = [(number, len(items), item) for number, items in enumerate(sets) for item in items]
     found = similarity.similar_sets(
         frame(spark, "set_id int, size int, item int", members), threshold

@@ -1,12 +1,14 @@
 """The batch jobs on a store: reruns, crashes, scheduling, installation and housekeeping."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from gatebook import schemas
+from gatebook.operators.cursors import CursorOrder
 from gatebook.plans import install, loading, maintenance
 from gatebook.plans.incremental import RunOptions, process_failures, process_logins
 from gatebook.plans.scheduled import run_scheduled
@@ -114,6 +116,18 @@ def test_a_failure_run_may_die_at_any_write(raw, catalog, store, table):
     assert store.rejects.read().count() == 2
 
 
+@pytest.mark.parametrize(("order", "reread"), [(CursorOrder.TIME, 1), (CursorOrder.POSITION, 0)])
+def test_only_a_cursor_by_time_rereads_a_late_tail(spark, catalog, store, order, reread):
+    written = [
+        make.raw_row(make.failure_xml(time), offset, feed="failures", time=time)
+        for offset, time in enumerate([at(2), at(1)])
+    ]
+    raw, options = make.raw_events(spark, *written), replace(OPTIONS, cursor_order=order)
+    reports = [process_failures(raw, catalog, store, options).report for _ in range(2)]
+    assert [column(report, "events_read") for report in reports] == [[2], [reread]]
+    assert store.failures.read().count() == 2
+
+
 def test_a_run_leaves_the_other_feeds_cursors_alone(spark, raw, catalog, store):
     old = [(make.SERVER, "failures", at(day), "old.xel", 0) for day in (1, 2)]
     install.adopt(store, cursors=make.frame(spark, schemas.CURSORS, old))
@@ -155,6 +169,16 @@ def test_one_failing_job_does_not_stop_the_other(raw, catalog, store):
     assert column(store.alerts.read(), "job_name") == ["process_logins"]
 
 
+def test_a_damaged_result_table_is_still_logged(raw, catalog, store):
+    store.connections.create()
+    for path in Path(store.connections.path).rglob("*.parquet"):
+        path.write_text("made unreadable for the test")
+    run_scheduled(lambda: raw, catalog, store, OPTIONS)
+    assert rows(store.run_log.read(), "status", "result_rows") == [
+        ("failed", None), ("succeeded", 2)
+    ]
+
+
 def test_upserts_write_only_what_changes_until_a_rewrite_is_due(spark, store, monkeypatch):
     def upsert(*sightings):
         events = [make.event(time, login_name=name) for name, time in sightings]

@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from gatebook import schemas
@@ -12,7 +13,8 @@ from gatebook.operators.inventory import build_inventory
 from gatebook.operators.trace_files import active_trace_files
 from gatebook.queries import lookups
 from gatebook.sources.dataset import Dataset
-from gatebook.sources.exports import spread
+from gatebook.sources.exports import read_events, spread
+from tests import builders as make
 
 
 @pytest.fixture
@@ -73,3 +75,22 @@ def test_lookups_reach_the_parquet_statistics(spark, data, plan_of):
     assert "GreaterThanOrEqual(registered_on," in plan_of(
         lookups.lookup_by_time(spark, data.folder)
     )
+
+
+def test_the_xml_of_finished_trace_files_is_never_decoded(spark, tmp_path):
+    def export(name, file, document, document_type):
+        records = [make.raw_row(document, offset, file) for offset in range(3)]
+        columns = schemas.schema(schemas.RAW_EVENTS[:-1], event_data=document_type)
+        pq.write_table(make.arrow_table(columns, records), tmp_path / name)
+
+    # The finished file's documents get a wrong type for the test, so that reading them would raise.
+    export("finished.parquet", 1, 0, schemas.LONG)
+    export("active.parquet", 2, "<event/>", schemas.TEXT)
+    catalog = make.catalog(spark)
+    cursor = (make.SERVER, "logins", make.at(1), make.trace_file("logins", 1), 2)
+    points = batches.resume_points(
+        active_trace_files(catalog.sessions, catalog.targets),
+        make.frame(spark, schemas.CURSORS, [cursor]),
+    )
+    pending = batches.pending_rows(read_events(spark, str(tmp_path)), points)
+    assert make.column(pending, "event_data") == ["<event/>"] * 3
