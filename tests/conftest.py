@@ -17,6 +17,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.stage.maxConsecutiveAttempts": "100",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
