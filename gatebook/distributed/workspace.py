@@ -37,12 +37,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_through(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as a Parquet table.
+def write_through(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table, in the new folder ``path`` if given.
 
     It costs a little more to write. In return, readers can skip columns, and the optimizer sees
     the true size where a checkpoint inherits an estimate that loops of joins inflate without end.
     """
-    path = scratch_folder(rows.sparkSession, "step")
+    path = path or scratch_folder(rows.sparkSession, "step")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

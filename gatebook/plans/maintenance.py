@@ -20,18 +20,21 @@ from gatebook.sources.store import Store
 
 
 def compact_connections(store: Store) -> DataFrame:
-    """Merge repeated identities in the inventory. Returns the new rows with ``merged_rows``."""
-    compacted = checkpoint(compact_inventory(store.connections.read()))
+    """Merge repeated identities in the inventory.
+
+    Returns the new rows with ``merged_rows``, computed from the previous version only if asked for.
+    """
+    compacted = compact_inventory(store.connections.read())
     store.connections.replace(compacted)
     return compacted
 
 
 def compact_failures(store: Store) -> DataFrame:
-    """Remove copies from the failed-login log. Returns the new rows with ``copies``.
+    """Remove copies from the failed-login log, and gather its files into a few per day.
 
-    This also gathers the small files of many appends into a few per day.
+    Returns the new rows with ``copies``, computed from the previous version only if asked for.
     """
-    compacted = checkpoint(compact_failure_log(store.failures.read()))
+    compacted = compact_failure_log(store.failures.read())
     store.failures.replace(compacted)
     return compacted
 

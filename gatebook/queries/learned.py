@@ -1,4 +1,7 @@
-"""Fit a model, save it, and answer from the saved model."""
+"""Fit a model, save it, and answer from the saved model.
+
+To keep a model for later, name a new folder as ``save_to``. By default it goes to scratch.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatebook.distributed.workspace import checkpoint, scratch_folder
+from gatebook.distributed.workspace import checkpoint, scratch_folder, write_through
 from gatebook.models import attack_classifier, login_forecast, login_habits
 from gatebook.models.access_surprise import AccessModel, new_pairings
 from gatebook.models.message_templates import message_templates
@@ -19,10 +22,13 @@ from gatebook.sources.dataset import Dataset, Source
 
 
 def classify_attack_sources(
-    spark: SparkSession, source: Source, cutoff: date = date(2023, 12, 1)
+    spark: SparkSession,
+    source: Source,
+    cutoff: date = date(2023, 12, 1),
+    save_to: str | None = None,
 ) -> DataFrame:
     """Learn from earlier verdicts which address-days are attacks, and score the later ones."""
-    data, path = Dataset.of(spark, source), scratch_folder(spark, "attack-model")
+    data, path = Dataset.of(spark, source), save_to or scratch_folder(spark, "attack-model")
     described = attack_classifier.describe_cases(distinct_failures(data.failures))
     cases = checkpoint(attack_classifier.label_cases(described, data.verdicts))
     is_earlier = F.col("event_date") < cutoff
@@ -31,26 +37,33 @@ def classify_attack_sources(
     return scored.select(*attack_classifier.CASE, "n_failures", "label", "attack_score")
 
 
-def cluster_login_habits(spark: SparkSession, source: Source) -> DataFrame:
+def cluster_login_habits(
+    spark: SparkSession, source: Source, save_to: str | None = None
+) -> DataFrame:
     """Accounts grouped by the hours at which they log in."""
     profiles = login_habits.hourly_profiles(logins(Dataset.of(spark, source)))
     clustered = login_habits.cluster_profiles(profiles)
-    centres = _saved(login_habits.cluster_centres(clustered), "habit-centres")
+    centres = write_through(login_habits.cluster_centres(clustered), save_to)
     return login_habits.distance_to_centre(clustered, centres)
 
 
 def forecast_login_volume(
-    spark: SparkSession, source: Source, cutoff: date = date(2024, 1, 24)
+    spark: SparkSession,
+    source: Source,
+    cutoff: date = date(2024, 1, 24),
+    save_to: str | None = None,
 ) -> DataFrame:
     """Each server's daily logins forecast a week ahead, beside what really happened."""
     daily = checkpoint(login_forecast.daily_logins(logins(Dataset.of(spark, source))))
-    model = _saved(login_forecast.fit_forecast(daily, cutoff), "forecast-model")
+    model = write_through(login_forecast.fit_forecast(daily, cutoff), save_to)
     return login_forecast.compare_with_actuals(login_forecast.predict_logins(model, cutoff), daily)
 
 
-def unusual_access_scores(spark: SparkSession, source: Source) -> DataFrame:
+def unusual_access_scores(
+    spark: SparkSession, source: Source, save_to: str | None = None
+) -> DataFrame:
     """How surprising each newly seen pairing of account and database is."""
-    data, path = Dataset.of(spark, source), scratch_folder(spark, "access-model")
+    data, path = Dataset.of(spark, source), save_to or scratch_folder(spark, "access-model")
     AccessModel.fit(data.connections).save(path)
     return AccessModel.load(spark, path).score(new_pairings(logins(data), data.connections))
 
@@ -58,9 +71,3 @@ def unusual_access_scores(spark: SparkSession, source: Source) -> DataFrame:
 def failure_message_templates(spark: SparkSession, source: Source) -> DataFrame:
     """The recurring wordings of failure messages, and where the extraction finds nothing."""
     return message_templates(shred_failures(Dataset.of(spark, source).raw_events))
-
-
-def _saved(model: DataFrame, label: str) -> DataFrame:
-    path = scratch_folder(model.sparkSession, label)
-    model.write.parquet(path)
-    return model.sparkSession.read.schema(model.schema).parquet(path)

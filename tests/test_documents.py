@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from gatebook.functions.documents import Field, event_texts, may_be_event, target_file_name
-from tests.builders import at, failure_xml, frame, login_xml
+from gatebook.operators import triage
+from tests.builders import at, column, databases, failure_xml, frame, login_xml, raw_events
 
 FIELDS = [
     Field("action", "client_hostname"),
@@ -110,7 +111,7 @@ def test_other_roots_are_readable_but_no_events(spark):
     assert read(spark, others) == [NO_EVENT] * 2
 
 
-def test_randomly_damaged_documents_read_as_in_python(spark):
+def damaged_copies(originals, count):
     rng = random.Random(1)
     splinters = ["", " ", "\n", "\r", "<", ">", "&", "/", '"', "é", "&lt;", "<value/>", "<!--x-->"]
 
@@ -120,8 +121,12 @@ def test_randomly_damaged_documents_read_as_in_python(spark):
             start + rng.choice([0, 0, 1, 7]) :
         ]
 
+    return [damaged(rng.choice(originals)) for _ in range(count)]
+
+
+def test_randomly_damaged_documents_read_as_in_python(spark):
     originals = [login_xml(at(1), client_hostname="a & b"), failure_xml(at(1))]
-    documents = [damaged(rng.choice(originals)) for _ in range(5_000)]
+    documents = damaged_copies(originals, 5_000)
     expected = [read_with_python(document) for document in documents]
     assert 500 < expected.count(UNREADABLE) < 4_500
     assert [d for d, a, b in zip(documents, read(spark, documents), expected) if a != b] == []
@@ -139,6 +144,15 @@ def test_the_cheap_filter_drops_only_what_is_plainly_another_event(spark):
     assert evaluate(spark, lambda d: may_be_event(d, ["login"]), cases) == list(cases.values())
 
 
+def test_skipping_before_parsing_loses_no_acceptable_event(spark):
+    originals = [login_xml(at(1)), login_xml(at(1), is_cached="true"), failure_xml(at(1))]
+    raw = raw_events(spark, *damaged_copies(originals, 10_000))
+    everything = triage.triage_all(raw, databases(spark))
+    accepted = everything.where(triage.is_accepted(triage.LOGIN, triage.FAILURE))
+    found = triage.login_attempts(raw, databases(spark))
+    assert column(found, "file_offset") == column(accepted, "file_offset") != []
+
+
 def test_target_file_name(spark):
     cases = {
         '<EventFileTarget><File name="a&amp;b"/><File name="c"/></EventFileTarget>': "a&b",

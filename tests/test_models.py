@@ -50,6 +50,16 @@ def test_later_verdicts_never_influence_a_score(spark, data_root, tmp_path):
     assert original == changed
 
 
+def test_a_saved_model_scores_new_cases(spark, data_root, tmp_path):
+    learned.classify_attack_sources(spark, str(data_root / "sf0.01"), save_to=f"{tmp_path}/model")
+    slip = event(at(1, 9), client_address="10.0.0.1")
+    spray = [event(at(1, 3, n), login_name=f"user{n}", server_name=f"s{n % 3}") for n in range(20)]
+    cases = attack_classifier.describe_cases(make.failures(spark, slip, *spray))
+    scored = attack_classifier.score_cases(PipelineModel.load(f"{tmp_path}/model"), cases)
+    (_, of_slip), (_, of_spray) = rows(scored, "n_failures", "attack_score")
+    assert of_slip < 0.5 < of_spray
+
+
 def test_one_kind_of_label_gives_equal_scores(spark, tmp_path):
     failures = make.failures(spark, event(at(1)), event(at(2)), event(at(2, 1)))
     cases = attack_classifier.describe_cases(failures).withColumn("label", F.lit(True))
