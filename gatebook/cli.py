@@ -22,7 +22,7 @@ from gatebook.plans.scheduled import run_scheduled
 from gatebook.queries import Query, all_queries
 from gatebook.schemas import FAILURE_FEED, LOGIN_FEED
 from gatebook.session import build_session
-from gatebook.sources.dataset import Dataset
+from gatebook.sources.dataset import Catalog, Dataset
 from gatebook.sources.exports import FORMATS, read_event_stream, read_events
 from gatebook.sources.landing import MAX_ROWS_PER_FILE, LandingArea
 from gatebook.sources.store import Store
@@ -68,11 +68,7 @@ def _run(args: argparse.Namespace) -> int:
     """Run both incremental jobs once. The exit status is 1 if either fails."""
     files = Files.CURRENT if args.current_file else Files.ROLLOVER
     options = RunOptions(args.now or utc_now(), args.debug, files, program_rules=args.rules)
-    data = _dataset(args)
-    catalog = data.catalog
-    if args.platform:
-        catalog = catalog.of_platform(data.servers, args.platform)
-    outcomes = run_scheduled(lambda: _events(args), catalog, _store(args), options)
+    outcomes = run_scheduled(lambda: (_events(args), _catalog(args)), _store(args), options)
     for outcome in outcomes:
         if outcome.result:
             for title, rows in {"report": outcome.result.report, **outcome.result.samples}.items():
@@ -242,6 +238,11 @@ def _store(args: argparse.Namespace) -> Store:
     return Store.at(build_session(), args.store)
 
 
+def _catalog(args: argparse.Namespace) -> Catalog:
+    data = _dataset(args)
+    return data.catalog.of_platform(data.servers, args.platform) if args.platform else data.catalog
+
+
 def _events(args: argparse.Namespace) -> DataFrame:
     spark, path = build_session(), args.events or _dataset(args).path("raw_events")
     if args.format == LANDED:

@@ -76,8 +76,8 @@ def upsert_logins(
     that dies between the two writes repeats changes but omits none.
     """
     table = store.connections
-    stored = table.read()
-    rewrite = rewrite or len(table.commits()) > UPSERTS_PER_REWRITE or stored.isEmpty()
+    stored, n_upserts = table.read(), len(table.commits()[1:])
+    rewrite = rewrite or n_upserts >= UPSERTS_PER_REWRITE or (not n_upserts and stored.isEmpty())
     merged = merge_logins(stored if rewrite else affected_rows(stored, logins), logins)
     if publish_at:
         merged = checkpoint(merged)

@@ -31,16 +31,15 @@ class Outcome:
 
 
 def run_scheduled(
-    open_events: Callable[[], DataFrame],
-    catalog: Catalog,
+    open_inputs: Callable[[], tuple[DataFrame, Catalog]],
     store: Store,
     options: RunOptions | None = None,
 ) -> list[Outcome]:
     """Run both incremental jobs once, log each outcome, and store an alert for each failure.
 
     A failing job does not stop the other, and nothing is retried: the next run resumes from the
-    same cursors anyway. Each job calls ``open_events`` itself, so a source that cannot be read is a
-    failed run and never an empty batch.
+    same cursors anyway. Each job gets the raw events and the catalog from ``open_inputs`` itself,
+    so an input that cannot be read is a failed run and never an empty batch.
     """
     options = options or RunOptions()
     jobs = [
@@ -50,7 +49,7 @@ def run_scheduled(
     outcomes = []
     for feed, job, results in jobs:
         try:
-            outcome = Outcome(feed, result=job(open_events(), catalog, store, options))
+            outcome = Outcome(feed, result=job(*open_inputs(), store, options))
         except Exception as error:
             logger.error("%s failed: %s", job.__name__, _describe(error))
             outcome = Outcome(feed, error=error)

@@ -83,3 +83,10 @@ def test_a_query_takes_parameters_and_reads_the_store(gatebook, spark, store, tm
 def test_a_monitor_shows_its_findings(gatebook, tmp_path, capsys):
     assert gatebook("monitor", "new-identities", f"{tmp_path}/monitor", "--drain") == 0
     assert "2024-01-" in capsys.readouterr().out
+
+
+@pytest.mark.usefixtures("gatebook")
+def test_a_missing_catalog_raises_alerts(store, folder, tmp_path):
+    places = ["--data", f"{tmp_path}/missing", "--events", f"{folder}/raw_events.parquet"]
+    assert main(["run", *places, "--store", f"{tmp_path}/store"]) == 1
+    assert column(store.alerts.read(), "job_name") == ["process_failures", "process_logins"]

@@ -136,7 +136,7 @@ def test_a_run_leaves_the_other_feeds_cursors_alone(spark, raw, catalog, store):
 
 
 def test_debug_runs_return_samples(raw, catalog, store):
-    outcomes = run_scheduled(lambda: raw, catalog, store, replace(OPTIONS, debug=True))
+    outcomes = run_scheduled(lambda: (raw, catalog), store, replace(OPTIONS, debug=True))
     sizes = [{name: rows.count() for name, rows in o.result.samples.items()} for o in outcomes]
     assert sizes == [
         {
@@ -152,7 +152,7 @@ def test_debug_runs_return_samples(raw, catalog, store):
 
 
 def test_a_missing_source_fails_both_jobs_with_an_alert(spark, catalog, store, tmp_path):
-    run_scheduled(lambda: read_events(spark, f"{tmp_path}/missing"), catalog, store, OPTIONS)
+    run_scheduled(lambda: (read_events(spark, f"{tmp_path}/missing"), catalog), store, OPTIONS)
     assert rows(store.run_log.read(), "status", "attempts", "result_rows") == [("failed", 1, 0)] * 2
     assert rows(store.alerts.read(), "subject", "error_condition") == [
         ("process_failures failed at 2024-01-10 00:00:00 UTC", "PATH_NOT_FOUND"),
@@ -161,7 +161,7 @@ def test_a_missing_source_fails_both_jobs_with_an_alert(spark, catalog, store, t
 
 
 def test_one_failing_job_does_not_stop_the_other(raw, catalog, store):
-    run_scheduled(lambda: raw, catalog, crashing_at(store, "connections"), OPTIONS)
+    run_scheduled(lambda: (raw, catalog), crashing_at(store, "connections"), OPTIONS)
     assert rows(store.run_log.read(), "feed", "status", "result_rows", "error_message") == [
         ("failures", "succeeded", 2, None),
         ("logins", "failed", 0, "Crash: made up for the test"),
@@ -173,7 +173,7 @@ def test_a_damaged_result_table_is_still_logged(raw, catalog, store):
     store.connections.create()
     for path in Path(store.connections.path).rglob("*.parquet"):
         path.write_text("made unreadable for the test")
-    run_scheduled(lambda: raw, catalog, store, OPTIONS)
+    run_scheduled(lambda: (raw, catalog), store, OPTIONS)
     assert rows(store.run_log.read(), "status", "result_rows") == [
         ("failed", None), ("succeeded", 2)
     ]
