@@ -36,6 +36,7 @@ _ASCII = "[" + re.escape("".join(c for c in map(chr, range(32, 127)) if c not in
 _NON_CHARACTERS = r"\ufffe\uffff"
 _NON_ASCII = rf"[^\x00-\x7f{_NON_CHARACTERS}]"
 _TEXT = f"{_ASCII}*(?:(?:{'|'.join([_NON_ASCII, *_ENTITIES])}){_ASCII}*)*+"
+_CDATA_TEXT = rf"[^\]&\x00-\x1f{_NON_CHARACTERS}]*"
 _GAP = r"[ \t\r\n]*"
 _PACKAGE = r'(?: package="\w+")?+'
 _SEPARATOR = "\t"
@@ -99,16 +100,17 @@ def _plain_captures(document: Column, fields: Sequence[Field]) -> Column:
         rf'<event name=(?<name>"\w+)"{_PACKAGE}(?: timestamp=(?<time>"[\w:.-]*)")?+>{_GAP}'
         rf"(?:(?:{children}){_GAP})*+</event>"
     )
-    parts = ["${name}", "${time}", *[f"${{marker{n}}}${{text{n}}}" for n in range(len(fields))]]
-    joined = F.regexp_replace(document, rf"(?s)\A(?:{event}\z|.*)", _SEPARATOR.join(parts))
+    of_fields = [f"${{marker{n}}}${{text{n}}}${{cdata{n}}}" for n in range(len(fields))]
+    captures = _SEPARATOR.join(["${name}", "${time}", *of_fields])
+    joined = F.regexp_replace(document, rf"(?s)\A(?:{event}\z|.*)", captures)
     return F.split(_once(joined, _decode_entities), _SEPARATOR)
 
 
 def _plain_child(child: str, fields: Sequence[Field]) -> str:
-    """A pattern for one child: no CDATA, comments, numeric references or further nesting."""
+    """A pattern for one child: no comments, numeric references or further nesting."""
 
-    def element(tag: str, opening: str = "<", text: str = _TEXT) -> str:
-        return f"{opening}{tag}(?:>{text}</{tag}>|/>){_GAP}"
+    def element(tag: str, opening: str = "<", text: str = _TEXT, cdata: str = _CDATA_TEXT) -> str:
+        return rf"{opening}{tag}(?:>{text}</{tag}>|/>|><!\[CDATA\[{cdata}\]\]></{tag}>){_GAP}"
 
     def named(name: str, **required: str) -> str:
         elements = [required.get(tag, f"(?:{element(tag)})?+") for tag in _ELEMENTS]
@@ -117,8 +119,8 @@ def _plain_child(child: str, fields: Sequence[Field]) -> str:
     def captured(n: int, field: Field) -> str:
         # A group that refers to itself matches only once, so a repeat does not replace the first.
         marker = rf"(?<marker{n}>(?!\k<marker{n}>)<)"
-        capture = element(field.element, marker, f"(?<text{n}>{_TEXT})")
-        return named(field.name, **{field.element: capture})
+        text, cdata = f"(?<text{n}>{_TEXT})", f"(?<cdata{n}>{_CDATA_TEXT})"
+        return named(field.name, **{field.element: element(field.element, marker, text, cdata)})
 
     wanted = [captured(n, field) for n, field in enumerate(fields) if field.child == child]
     any_other = named(r"\w+")

@@ -65,6 +65,11 @@ HOST_CASES = [
     (with_host("<value>&amp;lt; &lt;&gt;&quot;&apos;</value>"), "&lt; <>\"'"),
     (with_host("<value>&#233;&#x1F4C8;</value>"), "é📈"),
     (with_host("<value>a<![CDATA[ <b>&amp; ]]>c</value>"), "a <b>&amp; c"),
+    (with_host("<value><![CDATA[ </value>é ]]></value>"), " </value>é "),
+    (with_host("<value><![CDATA[&amp;]]></value>"), "&amp;"),
+    (with_host("<value><![CDATA[a]]]]></value>"), "a]]"),
+    (with_host("<value><![CDATA[]]></value>", "<value>second</value>"), ""),
+    (with_host("<value>first</value>", "<value><![CDATA[second]]></value>"), "first"),
     (with_host('<type name="text"/><value>a</value>'), "a"),
     (with_host("\n  <value>a</value>\n  <text>b</text>\n"), "a"),
     (with_host("<value>first</value>", "<value>second</value>"), "first"),
@@ -125,7 +130,8 @@ def damaged_copies(originals, count):
 
 
 def test_randomly_damaged_documents_read_as_in_python(spark):
-    originals = [login_xml(at(1), client_hostname="a & b"), failure_xml(at(1))]
+    with_cdata = login_xml(at(1)).replace("host-1", "<![CDATA[host <1>]]>")
+    originals = [login_xml(at(1), client_hostname="a & b"), failure_xml(at(1)), with_cdata]
     documents = damaged_copies(originals, 5_000)
     expected = [read_with_python(document) for document in documents]
     assert 500 < expected.count(UNREADABLE) < 4_500
