@@ -91,6 +91,15 @@ def join_lookup(
     return SkewedRows(rows, keys).join(lookup, how)
 
 
+def join_dimension(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``join_lookup`` that moves no ``rows`` at all if a count proves the narrow lookup small."""
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return join_lookup(rows, lookup, keys, how)
+
+
 def flag_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add the boolean column ``flag``: whether a row's keys occur in ``other``.
 

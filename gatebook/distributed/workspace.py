@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,7 +45,20 @@ def write_through(rows: DataFrame, path: str | None = None) -> DataFrame:
 
     It costs a little more to write. In return, readers can skip columns, and the optimizer sees
     the true size where a checkpoint inherits an estimate that loops of joins inflate without end.
+    The shuffle files of the step are released as soon as it is stored.
     """
     path = path or scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    with _releasing_shuffles(rows.sparkSession):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Otherwise a loop's shuffle files pile up until the application next collects its garbage."""
+    before = spark.conf.get(_RELEASE_SHUFFLES_SETTING)
+    spark.conf.set(_RELEASE_SHUFFLES_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES_SETTING, before)
