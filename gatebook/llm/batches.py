@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 1 << 20
-_ROW_BYTES = 64
+# What a row counts for besides its text, so that many empty ones are bounded too.
+ROW_BYTES = 64
 _TEXT = "_text"
 
 Batches = Iterator[pa.RecordBatch]
@@ -70,7 +71,7 @@ def map_texts(
 def chunks(batches: Iterable[pa.RecordBatch], column: str) -> Batches:
     """Cut batches so that ``column`` holds at most ``CHUNK_BYTES`` and one more value."""
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).to_numpy().astype(np.int64) + _ROW_BYTES
+        sizes = pc.binary_length(batch[column]).to_numpy().astype(np.int64) + ROW_BYTES
         firsts = run_starts(offsets_of(sizes)[:-1] // CHUNK_BYTES)
         for first, end in pairwise([*firsts, len(sizes)]):
             yield batch.slice(first, end - first)
@@ -95,6 +96,11 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def owners(offsets: np.ndarray) -> np.ndarray:
+    """For each element of the spans between ``offsets``, the number of its span."""
+    return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+
+
 def run_starts(*keys: np.ndarray) -> np.ndarray:
     """The positions at which a run of equal ``keys`` begins."""
     changed = np.zeros(len(keys[0]), bool)

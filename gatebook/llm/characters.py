@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from gatebook.llm.batches import offsets_of
+from gatebook.llm.batches import byte_slices, flat_bytes, offsets_of
 
 _UNSEEN = 255
 # An odd 64-bit multiplier: the fractional part of the golden ratio.
@@ -33,9 +34,43 @@ class CharacterTable:
         return self._table.take(points)
 
 
-def code_points(text: str) -> np.ndarray:
-    """The code points of ``text``."""
-    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+@dataclass(frozen=True)
+class Characters:
+    """Some texts end to end: as UTF-8 ``data``, as one ``text`` and as code ``points``.
+
+    ``places`` gives each code point's first byte, and ``offsets`` each text's first code point,
+    which ``is_first`` marks. All three have a last entry for the end.
+    """
+
+    data: np.ndarray
+    text: str
+    points: np.ndarray
+    places: np.ndarray
+    offsets: np.ndarray
+    is_first: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> Characters:
+        """The characters of ``texts``, none of which is null."""
+        data, byte_offsets = flat_bytes(texts)
+        text = str(data, "utf-8")
+        points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        places = np.flatnonzero(np.append((data & 0xC0) != 0x80, True))
+        offsets, is_first = np.searchsorted(places, byte_offsets), np.zeros(len(places), bool)
+        is_first[offsets] = True
+        return cls(data, text, points, places, offsets, is_first)
+
+    def runs(self, is_member: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each run of member code points starts and ends. None spans two texts."""
+        before, here = np.append(False, is_member), np.append(is_member, False)
+        is_cut = (before != here) | self.is_first
+        return np.flatnonzero(is_cut & here), np.flatnonzero(is_cut & before)
+
+    def strings(self, starts: np.ndarray, ends: np.ndarray) -> pa.StringArray:
+        """The text of some spans that follow each other."""
+        bounds = np.append(np.column_stack([starts, ends]), len(self.points))
+        with_gaps = byte_slices(self.data, self.places[bounds]).view(pa.string())
+        return with_gaps.take(np.arange(0, len(with_gaps), 2))
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -18,8 +18,8 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
-from gatebook.llm.batches import byte_slices, flat_bytes
-from gatebook.llm.characters import CharacterTable, code_points
+from gatebook.llm.batches import byte_slices
+from gatebook.llm.characters import Characters, CharacterTable
 
 # What follows the apostrophe in the contractions that are pre-tokens of their own.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -59,17 +59,12 @@ class Pretokens:
 
 def pretokenize(texts: pa.Array, classes: CharacterTable) -> Pretokens:
     """Cut ``texts``, none of them null. ``classes`` gives one of the first four ``Kind`` values."""
-    data, byte_offsets = flat_bytes(texts)
-    places = np.flatnonzero((data & 0xC0) != 0x80)
-    points = code_points(str(data, "utf-8"))
-    is_first = np.zeros(len(points) + 1, bool)
-    is_first[np.searchsorted(places, byte_offsets)] = True
-
-    kinds = _with_lookahead(classes(points), points, is_first)
-    before = _states_before(kinds, np.flatnonzero(is_first[:-1]))
-    starts = places[_automaton().starts.take(kinds * np.uint8(len(_State)) + before)]
-    slices = byte_slices(data, np.append(starts, len(data)))
-    return Pretokens(slices, np.searchsorted(starts, byte_offsets))
+    characters = Characters.of(texts)
+    kinds = _with_lookahead(classes(characters.points), characters.points, characters.is_first)
+    before = _states_before(kinds, np.flatnonzero(characters.is_first[:-1]))
+    starts = np.flatnonzero(_automaton().starts.take(kinds * np.uint8(len(_State)) + before))
+    slices = byte_slices(characters.data, characters.places[np.append(starts, len(kinds))])
+    return Pretokens(slices, np.searchsorted(starts, characters.offsets))
 
 
 def _step(state: _State, kind: Kind) -> tuple[_State, bool]:

@@ -7,12 +7,21 @@ from pyspark.sql import functions as F
 
 from gatebook.distributed.workspace import scratch_folder, write_through
 from gatebook.llm import byte_bpe, packing, quality_rules
+from gatebook.llm.graph_search import nearest
+from gatebook.llm.jaccard_join import near_copy_groups
+from gatebook.llm.labels import is_held_out
+from gatebook.llm.neighbour_graph import build_graph
+from gatebook.llm.quality_classifier import KEEP_SCORE, fit_quality
+from gatebook.llm.style_tree import extract_main_text
 from gatebook.llm.token_counts import count_tokens
 from gatebook.llm.token_ids import tokenizer_file
 from gatebook.llm.token_store import TokenStore
+from gatebook.llm.toxicity import fit_toxicity
 
 PACKING_TOKENIZER, PACKING_END_ID = "byte_bpe_50k.json", 2
 STORE_TOKENIZER, STORE_END_ID = "word_bpe_49k.json", 1
+TOXIC_SCORE = 0.7
+QUERY_EVERY = 50
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,6 +30,37 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality by co-training, with a third of the labels held out."""
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    scored = fit_quality(docs, labels.where(~is_held_out())).score(docs)
+    verdicts = _with_verdicts(scored, KEEP_SCORE)
+    return verdicts.withColumn("kept", F.col("predicted") == 1)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity after undoing disguises, with a third of the labels held out."""
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    scored = fit_toxicity(docs, labels.where(~is_held_out())).score(docs)
+    return _with_verdicts(scored, TOXIC_SCORE)
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies: five-word shingles, 75% alike."""
+    return near_copy_groups(read_table(spark, folder, "documents"))
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings, among all, of every fiftieth one."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest(build_graph(vectors), vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page, without its site's template."""
+    return extract_main_text(read_table(spark, folder, "pages"))
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it exceeds one training sequence."""
     docs = read_table(spark, folder, "documents")
@@ -77,3 +117,9 @@ def rule_ablations(spark: SparkSession, folder: str) -> DataFrame:
     """How many documents and words each quality rule costs under each policy."""
     docs = read_table(spark, folder, "documents")
     return quality_rules.ablations(quality_rules.build_ledger(docs))
+
+
+def _with_verdicts(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    details = scored.drop("doc_id", "score").columns
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted, *details)
