@@ -9,6 +9,7 @@ import numpy as np
 _MAX_STEPS = 50
 _TOLERANCE = 1e-3
 _INTERCEPT_PENALTY = 1e-3
+_CALIBRATION_PENALTY = 0.1
 
 
 @dataclass(frozen=True)
@@ -56,8 +57,8 @@ def fit_logistic(
     return Linear(coefficients)
 
 
-def calibrate(scores: np.ndarray, labels: np.ndarray) -> Linear:
+def calibrate(scores: np.ndarray, labels: np.ndarray, counts: np.ndarray | float = 1.0) -> Linear:
     """Map columns of ``scores`` to honest log-odds, with the softened targets of Platt (1999)."""
-    n_positive, n_negative = labels.sum(), (1 - labels).sum()
+    n_positive, n_negative = np.sum(counts * labels), np.sum(counts * (1 - labels))
     targets = np.where(labels == 1, (n_positive + 1) / (n_positive + 2), 1 / (n_negative + 2))
-    return fit_logistic(scores, targets, penalty=0.1)
+    return fit_logistic(scores, targets, _CALIBRATION_PENALTY, counts)

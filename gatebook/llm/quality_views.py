@@ -62,7 +62,7 @@ def metadata_view(rows: pa.RecordBatch) -> np.ndarray:
     n_lines, n_gaps = (pc.count_substring(rows["text"], mark).to_numpy() + 1.0 for mark in "\n ")
     word_length = np.clip(np.log((n_chars + _EXTRA_CHARS) / (n_gaps + _EXTRA_WORDS) / 6), -1, 1)
     columns = [
-        np.eye(_SOURCE_BUCKETS)[hash_strings(rows["source"]) % _SOURCE_BUCKETS] / 10,
+        np.eye(_SOURCE_BUCKETS)[hash_strings(rows["source"]) % _SOURCE_BUCKETS] / 2,
         np.eye(_LANGUAGE_BUCKETS)[hash_strings(rows["lang"]) % _LANGUAGE_BUCKETS] / 10,
         np.eye(_SIZE_CLASSES)[np.minimum(np.log2(n_chars).astype(int), _SIZE_CLASSES - 1)] / 10,
         np.log(n_lines) / 10,

@@ -2,8 +2,9 @@
 
 Texts are first decoded by :mod:`gatebook.llm.deobfuscation`, in training as in scoring. A term's
 weight is the chance that it belongs to the few abusive ones, times the share of toxic documents
-among those that hold it. A text's score is the noisy-or of its words' weights, so an insult counts
-the same at the end of a book as in a one-line post.
+among those that hold it. The weights of a text's distinct words add up to its evidence, so an
+insult counts the same at the end of a book as in a one-line post. Evidence is calibrated into a
+probability on the labelled texts, each judged as if it had been left out of training.
 
 Words too rare to judge alone are pooled by their first letters. Those stems stand in for the forms
 that training did not see.
@@ -13,8 +14,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cache, cached_property
+from dataclasses import dataclass, replace
+from functools import cache, cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,7 @@ from gatebook.llm.batches import (
 from gatebook.llm.characters import Characters, CharacterTable, hash_strings
 from gatebook.llm.deobfuscation import Restorer, fit_character_model
 from gatebook.llm.labels import with_labels
+from gatebook.llm.logistic import Linear, calibrate, sigmoid
 
 STEM_LETTERS = (4, 5, 6, 7)
 STEM_MARK = "-"
@@ -42,77 +44,118 @@ _RARE_WORD_TEXTS = 3
 # The prior: about so many terms are abusive, and this share of their uses is in toxic texts.
 _ABUSIVE_TERMS, _ABUSIVE_PRECISION = 100, 0.95
 _LEAST_WEIGHT = 0.25
-_SCORE_WITHOUT_TERMS = 0.01
+# Evidence saturates at these sums of weights and of surprisals, and is counted in these steps.
+_MOST_EVIDENCE, _EVIDENCE_STEP = (4.0, 20.0), (0.05, 0.25)
 _SKETCHES = ("texts", "left_words", "right_words")
 _SKETCH_BITS = 64
 
 
+@dataclass(frozen=True)
+class Lexicon:
+    """The weight of each word, and of each stem, which ends in a hyphen."""
+
+    terms: pa.Array
+    weights: np.ndarray
+
+    def evidence(self, restored: pa.Array) -> np.ndarray:
+        """Per text: its distinct words' weights summed, and the surprisal of all being harmless."""
+        words, rows = _words(restored)
+        forms = [words.dictionary]
+        for n in STEM_LETTERS:
+            stems = pc.utf8_slice_codeunits(words.dictionary, 0, n)
+            forms.append(pc.binary_join_element_wise(stems, STEM_MARK, ""))
+        places = pc.index_in(pa.concat_arrays(forms), self.terms).fill_null(-1).to_numpy()
+        weights = np.append(self.weights, 0.0)[places].reshape(len(forms), -1).max(axis=0)
+
+        codes = words.indices.to_numpy()
+        is_term = weights[codes] >= _LEAST_WEIGHT
+        rows, codes = _distinct_pairs(rows[is_term], codes[is_term])
+        summands = weights[codes], -np.log1p(-weights[codes])
+        sums = np.column_stack([np.bincount(rows, each, len(restored)) for each in summands])
+        return np.minimum(sums, _MOST_EVIDENCE)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A character model, and the weight of each word and of each stem, which ends in a hyphen."""
+    """A character model to restore texts, a lexicon, and the log-odds that its evidence gives."""
 
     character_model: np.ndarray
-    weights: dict[str, float]
+    lexicon: Lexicon
+    calibration: Linear
 
     def score(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-        """Per row, ``keep``, a ``score`` from 0 to 1, and the ``n_terms`` that raised it.
+        """Per row, ``keep``, a ``score`` from 0 to 1, and the summed weights as ``evidence``.
 
-        Only ``text`` is read, and all of it. A null or empty text gets the lowest score. Nothing is
-        shuffled, so repeated rows repeat and kept columns may hold nulls.
+        Only ``text`` is read, and all of it. A null or empty text scores as one without any term.
+        Nothing is shuffled, so repeated rows repeat and kept columns may hold nulls.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
-        fields = "score double, n_terms long"
-        return map_texts(docs, lambda texts: shared.value._scores(texts), fields, keep)
+
+        def compute(texts: pa.Array) -> list[np.ndarray]:
+            model = shared.value
+            evidence = model.lexicon.evidence(model.restorer.restore(texts)).round(9)
+            return [sigmoid(model.calibration(_features(evidence))).round(9), evidence[:, 0]]
+
+        return map_texts(docs, compute, "score double, evidence double", keep)
 
     def restore(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """Per row, ``keep`` and ``restored``: its text as the model reads it."""
         shared = docs.sparkSession.sparkContext.broadcast(self)
         fields = "restored string"
-        return map_texts(docs, lambda texts: [shared.value._restorer.restore(texts)], fields, keep)
+        return map_texts(docs, lambda texts: [shared.value.restorer.restore(texts)], fields, keep)
 
     @cached_property
-    def _restorer(self) -> Restorer:
+    def restorer(self) -> Restorer:
+        """The decoder for the character model."""
         return Restorer(self.character_model)
 
-    @cached_property
-    def _lexicon(self) -> tuple[pa.Array, np.ndarray]:
-        return pa.array(list(self.weights), pa.string()), np.array([*self.weights.values(), 0.0])
-
-    def _scores(self, texts: pa.Array) -> list[np.ndarray]:
-        words, rows = _words(self._restorer.restore(texts))
-        forms = [words.dictionary]
-        for n in STEM_LETTERS:
-            stems = pc.utf8_slice_codeunits(words.dictionary, 0, n)
-            forms.append(pc.binary_join_element_wise(stems, STEM_MARK, ""))
-        terms, values = self._lexicon
-        places = pc.index_in(pa.concat_arrays(forms), terms).fill_null(-1).to_numpy()
-        weights = values[places].reshape(len(forms), -1).max(axis=0)
-
-        codes = words.indices.to_numpy()
-        is_term = weights[codes] > 0
-        rows, codes = _distinct_pairs(rows[is_term], codes[is_term])
-        harmless = np.exp(np.bincount(rows, np.log1p(-weights[codes]), len(texts)))
-        scores = np.round(1 - (1 - _SCORE_WITHOUT_TERMS) * harmless, 12)
-        return [scores, np.bincount(rows, minlength=len(texts))]
-
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_terms: int = 50_000) -> ToxicityModel:
-    """Learn the character model from all ``docs``, and the lexicon from all that have a label.
+    """Learn the character model from all ``docs``, and the rest from all that have a label.
 
     ``labels`` has ``doc_id`` and ``toxic``; see ``with_labels``. The model keeps its ``max_terms``
-    heaviest terms. Without examples of both classes it has none, and scores every text alike.
+    heaviest terms. Without words from both classes it has none, and scores every text 0.5.
     """
-    model = ToxicityModel(fit_character_model(docs), {})
+    no_terms = Lexicon(pa.array([], pa.string()), np.zeros(0))
+    model = ToxicityModel(fit_character_model(docs), no_terms, Linear(np.zeros(4)))
     texts = docs.select("doc_id", whole_text().alias("text"))
-    counts = write_through(_count_words(with_labels(texts, labels, "toxic", "inner"), model))
+    labelled = with_labels(texts, labels, "toxic", "inner").select("text", "label")
+    counts = write_through(_count_words(labelled, model))
     n_words, toxic, clean = counts.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
     if not toxic or not clean:
         return model
 
-    weight = _weight(toxic / (toxic + clean), min(_ABUSIVE_TERMS / n_words, 0.005))
-    terms = counts.unionByName(_stems(counts)).select("term", weight.alias("weight"))
-    heaviest = terms.where(F.col("weight") >= _LEAST_WEIGHT).orderBy(F.desc("weight"), "term")
-    return ToxicityModel(model.character_model, dict(heaviest.take(max_terms)))
+    weight = partial(_weight, toxic / (toxic + clean), min(_ABUSIVE_TERMS / n_words, 0.005))
+    variants = {"weight": weight(), "without_clean": weight(0), "without_toxic": weight(1)}
+    terms = counts.unionByName(_stems(counts)).withColumns(variants).select("term", *variants)
+    heaviest = terms.where(F.col("without_clean") >= _LEAST_WEIGHT).orderBy(F.desc("weight"), "term")
+    table = heaviest.limit(max_terms).toArrow()
+    lexicon, *left_out = (
+        Lexicon(table["term"].combine_chunks(), table[name].to_numpy()) for name in variants
+    )
+    return replace(model, lexicon=lexicon, calibration=_calibration(labelled, model, left_out))
+
+
+def _calibration(labelled: DataFrame, model: ToxicityModel, by_label: Sequence[Lexicon]) -> Linear:
+    """Fitted to a histogram of evidence and labels, which has a fixed number of cells."""
+    shared = labelled.sparkSession.sparkContext.broadcast((model, by_label))
+
+    def weigh(batches: Batches) -> Batches:
+        model, by_label = shared.value
+        for chunk in chunks(batches, "text"):
+            for label, lexicon in enumerate(by_label):
+                texts = chunk.filter(pc.equal(chunk["label"], label))
+                evidence = lexicon.evidence(model.restorer.restore(texts["text"]))
+                steps = np.round(evidence / _EVIDENCE_STEP).T
+                yield pa.record_batch([*steps, texts["label"]], ["weight", "surprisal", "label"])
+
+    cells = map_batches(labelled, weigh, "weight double, surprisal double, label int")
+    histogram = np.array(sorted(cells.groupBy(*cells.columns).count().collect()))
+    return calibrate(_features(histogram[:, :2] * _EVIDENCE_STEP), *histogram[:, 2:].T)
+
+
+def _features(evidence: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.log(evidence + _LEAST_WEIGHT / 5), evidence[:, 0]])
 
 
 def _count_words(labelled: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -121,7 +164,7 @@ def _count_words(labelled: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def count(batches: Batches) -> Batches:
         for chunk in chunks(batches, "text"):
-            words, rows = _words(shared.value._restorer.restore(chunk["text"]))
+            words, rows = _words(shared.value.restorer.restore(chunk["text"]))
             is_toxic = chunk["label"].to_numpy() == 1
             codes, size = words.indices.to_numpy(), len(words.dictionary)
             holders, held = _distinct_pairs(rows, codes)
@@ -143,7 +186,7 @@ def _count_words(labelled: DataFrame, model: ToxicityModel) -> DataFrame:
             yield pa.record_batch(columns)
 
     schema = ", ".join(["term string", *(f"{n} long" for n in ("toxic", "clean", *_SKETCHES))])
-    return _by_term(map_batches(labelled.select("text", "label"), count, schema))
+    return _by_term(map_batches(labelled, count, schema))
 
 
 def _stems(words: DataFrame) -> DataFrame:
@@ -160,15 +203,17 @@ def _by_term(counts: DataFrame) -> DataFrame:
     return counts.groupBy("term").agg(*sums, *[F.bit_or(name).alias(name) for name in _SKETCHES])
 
 
-def _weight(toxic_share: float, prior: float) -> Column:
+def _weight(toxic_share: float, prior: float, left_out: int | None = None) -> Column:
     """A term's weight, where an ordinary term has ``toxic_share`` of its uses in toxic texts.
 
     Copies of a toxic text would incriminate all its words. So toxic uses count only as far as their
-    texts and their neighbouring words differ, which the sketches tell by linear counting.
+    texts and their neighbouring words differ, which the sketches tell by linear counting. With
+    ``left_out``, one text with that label does not count.
     """
     set_bits = F.least(*map(F.bit_count, _SKETCHES))
     distinct = -_SKETCH_BITS * F.log(1 - set_bits / _SKETCH_BITS)
-    toxic, clean = F.least("toxic", distinct), F.col("clean")
+    toxic = F.greatest(F.least("toxic", distinct) - int(left_out == 1), F.lit(0))
+    clean = F.greatest(F.col("clean") - int(left_out == 0), F.lit(0))
     precision = max(_ABUSIVE_PRECISION, (1 + toxic_share) / 2)
     log_odds = (
         math.log(prior)

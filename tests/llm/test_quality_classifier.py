@@ -11,6 +11,7 @@ from tests.llm.corpus import AWKWARD_TEXTS, documents, prose, with_clashing
 
 LABELS = "doc_id long, quality int"
 N_DOCUMENTS, N_LABELLED = 900, 120
+PLAN = CoTraining(per_round=40)
 
 
 def shouted(seed):
@@ -23,8 +24,8 @@ def stuttered(seed):
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    """Every third text is junk from one source. Only unlabelled junk stutters."""
-    junk = [shouted(n) if n < N_LABELLED or n % 2 else stuttered(n) for n in range(N_DOCUMENTS)]
+    """Every third text is junk from one source. Labelled junk shouts, and the rest stutters."""
+    junk = [shouted(n) if n < N_LABELLED else stuttered(n) for n in range(N_DOCUMENTS)]
     rows = documents(spark, [prose(n) if n % 3 else junk[n] for n in range(N_DOCUMENTS)])
     return rows.withColumn("source", F.expr("IF(doc_id % 3 = 0, 'mill', 'press')"))
 
@@ -36,7 +37,7 @@ def labels(spark):
 
 @pytest.fixture(scope="module")
 def model(docs, labels):
-    return fit_quality(docs, labels)
+    return fit_quality(docs, labels, PLAN)
 
 
 def test_logistic_regression_finds_known_coefficients():
@@ -61,7 +62,7 @@ def test_unlabelled_documents_are_sorted_rightly(docs, model):
 
 
 def test_the_model_does_not_depend_on_partitioning(docs, labels, model, many_partitions):
-    other = fit_quality(docs.repartition(7), labels)
+    other = fit_quality(docs.repartition(7), labels, PLAN)
     assert other.combination.coefficients == pytest.approx(model.combination.coefficients)
 
 

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from gatebook.llm import queries
 from gatebook.llm.deobfuscation import Restorer, lattice_of
+from gatebook.llm.queries import TOXIC_SCORE
 from gatebook.llm.toxicity import fit_toxicity
 from tests.llm.corpus import AWKWARD_TEXTS, documents, prose, with_clashing
 
@@ -94,18 +95,19 @@ def test_a_text_is_restored_alike_whatever_lies_beside_it(model):
 def test_plain_and_disguised_insults_are_caught_anywhere(spark, model):
     disguised = [f"{prose(500)} {disguise} {prose(501)}" for disguise in DISGUISES]
     toxic = [*disguised, *map(insulting, range(600, 620)), prose(502, 100_000) + " moron"]
-    assert min(scores(model, spark, toxic)) > 0.9
-    assert max(scores(model, spark, [*map(prose, range(600, 640)), *AWKWARD_TEXTS])) < 0.7
+    assert min(scores(model, spark, toxic)) >= TOXIC_SCORE
+    assert max(scores(model, spark, [*map(prose, range(600, 640)), *AWKWARD_TEXTS])) < TOXIC_SCORE
 
 
 def test_copies_of_a_toxic_text_do_not_incriminate_its_words(spark, model):
-    assert scores(model, spark, ["a harmless giraffe", None, ""]) == [0.01] * 3
+    (score,) = set(scores(model, spark, ["a harmless giraffe", None, ""]))
+    assert score < 0.01
 
 
 def test_repeated_rows_nulls_and_clashing_columns(spark, model):
     docs = with_clashing(documents(spark, ["idiot"] * 3, [1, 1, None]), "score", "label")
     rows = model.score(docs, keep=["doc_id", "score"]).orderBy("doc_id").collect()
-    assert [(row.doc_id, row.score > 0.9) for row in rows] == [(None, True), (1, True), (1, True)]
+    assert [row.doc_id for row in rows if row.score >= TOXIC_SCORE] == [None, 1, 1]
 
 
 @pytest.mark.parametrize(
@@ -119,7 +121,7 @@ def test_repeated_rows_nulls_and_clashing_columns(spark, model):
 def test_without_examples_of_both_classes_all_texts_score_alike(spark, texts, labels):
     docs = with_clashing(documents(spark, texts), "label", "toxic")
     model = fit_toxicity(docs, spark.createDataFrame(labels, LABELS))
-    assert scores(model, spark, texts) == [0.01] * len(texts)
+    assert scores(model, spark, texts) == [0.5] * len(texts)
 
 
 def test_held_out_accuracy_on_the_sample(spark, data_root):
@@ -127,5 +129,5 @@ def test_held_out_accuracy_on_the_sample(spark, data_root):
     scored = queries.toxicity_scores(spark, folder).where("held_out")
     rows = scored.join(queries.read_table(spark, folder, "labels"), "doc_id").collect()
     caught = sum(row.toxic and row.predicted for row in rows)
-    assert caught > 0.9 * sum(row.toxic for row in rows)
-    assert caught > 0.9 * sum(row.predicted for row in rows)
+    assert caught > 0.85 * sum(row.toxic for row in rows)
+    assert caught > 0.97 * sum(row.predicted for row in rows)
