@@ -4,6 +4,9 @@ Reading XML is most of the cost of every job, and ``from_xml`` sets up a parser
 Servers write nearly all events in one plain layout, though. One pattern matches that layout from
 end to end, which proves the document well-formed and captures its fields in under half the time.
 Every other document goes through ``from_xml``, and both ways give the same result.
+
+``from_xml`` takes names in any case and gives nested elements as markup. The rare document where
+that could matter is read by XPath instead, once ``from_xml`` has shown it to be well-formed.
 """
 
 from __future__ import annotations
@@ -45,6 +48,20 @@ _SEPARATOR = "\t"
 _MISC = r"(?:[ \t\r\n]|<!--.*?-->|<\?.*?\?>)*+"
 _EMPTY_ROOT = rf"""(?s)\A{_MISC}<(?:[^<>"']++|"[^"]*+"|'[^']*+')++(?<=/)>{_MISC}\z"""
 _ROOT_TAGS = rf"(?s)\A(?:({_MISC}<([^\s/>]++))(.*</\2)(\s*>{_MISC})\z|.*)"
+_QUOTED = r""""[^"]*+"|'[^']*+'"""
+_SUBSET = rf"\[(?:<!--.*?-->|{_QUOTED}|[^\]])*+\]\s*+"
+_PROLOG = rf"(?s)\A\ufeff?({_MISC})(?:<!DOCTYPE\s++\w(?:{_QUOTED}|[^<>\[])*+(?:{_SUBSET})?>)?"
+
+# What ``from_xml`` may misread: capitals or a prefix in a name, or an element inside a value.
+_DOUBTFUL = "|".join(
+    [
+        r"(?s)<[a-z]*+[A-Z:]",
+        r"\s[a-z]*+[A-Z:][\w:]*+\s*+=\s*+[\"']",
+        r"<(?:value|text)\b[^<>]*+(?<!/)>(?:[^<]++|<!\[CDATA\[.*?\]\]>)*+<(?!/)",
+    ]
+)
+# What the XPath parser may refuse although ``from_xml`` took it, and so would fail the whole job.
+_REFUSED = rf"<(?:{_QUOTED}|[\x00-\xff&&[^<>]])*+[^\x00-\xff]|<[\w.:-]{{1000}}"
 
 _CORRUPT = "_corrupt_record"
 _XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": _CORRUPT}
@@ -56,9 +73,10 @@ _TARGET_SCHEMA = "File array<struct<_name: string>>"
 def event_texts(document: Column, fields: Sequence[Field]) -> Column:
     """An array of the event's name, its timestamp and each field; null if the XML is unreadable.
 
-    Entities and CDATA are decoded and nothing is trimmed; an element inside a value stays in its
-    text as markup. A missing node gives null and an empty one the empty string. In a document whose
-    root is no ``event``, every node is missing.
+    Entities and CDATA are decoded and nothing is trimmed; an element inside a value gives its
+    text. A missing node gives null and an empty one the empty string. In a document whose root is
+    no ``event``, every node is missing. A document type is passed over and never fetched, so a
+    document that uses an entity of its own is unreadable.
     """
 
     def unmarked(capture: Column) -> Column:
@@ -68,7 +86,7 @@ def event_texts(document: Column, fields: Sequence[Field]) -> Column:
         is_plain = captures[0] != ""
         return F.when(is_plain, F.transform(captures, unmarked)).otherwise(parsed)
 
-    parsed = _parsed_texts(document, fields)
+    parsed = _once(_without_prolog(document), lambda bare: _parsed_texts(bare, fields))
     return _once(_plain_captures(document, fields), texts)
 
 
@@ -85,6 +103,7 @@ def begins_with(document: Column, event_name: str, field: Field, text: str) -> C
 
 def target_file_name(document: Column) -> Column:
     """The file that a capture target writes; null for other kinds of target or bad XML."""
+    document = _without_prolog(document)
     target = _parse(document, _TARGET_SCHEMA)
     is_file_target = _is_well_formed(target) & _has_root(document, "EventFileTarget")
     return F.when(is_file_target, F.get(F.array_compact(target["File"]["_name"]), 0))
@@ -150,11 +169,28 @@ def _parsed_texts(document: Column, fields: Sequence[Field]) -> Column:
 
     def if_readable(parsed: Column) -> Column:
         event = F.when(_has_root(document, "event"), parsed)
-        return F.when(_is_well_formed(parsed), _once(event, all_texts))
+        by_xpath = document.rlike(_DOUBTFUL) & ~document.rlike(_REFUSED)
+        texts = F.when(by_xpath, _xpath_texts(document, fields)).otherwise(_once(event, all_texts))
+        return F.when(_is_well_formed(parsed), texts)
 
     return _once(_parse(document, _EVENT_SCHEMA), if_readable)
 
 
+def _xpath_texts(document: Column, fields: Sequence[Field]) -> Column:
+    """XPath gives no null, so each node is read as its count, 0 or 1, followed by its text."""
+    of_fields = [f'{field.child}[@name="{field.name}"]/{field.element}' for field in fields]
+    nodes = [f"(/event/{path})[1]" for path in ("@name", "@timestamp", *of_fields)]
+    marked = [F.xpath_string(document, F.lit(f"concat(count({node}), {node})")) for node in nodes]
+    return F.transform(
+        F.array(*marked), lambda text: F.when(text.startswith("1"), F.substr(text, F.lit(2)))
+    )
+
+
+def _without_prolog(document: Column) -> Column:
+    """Drop a byte order mark and a document type declaration."""
+    return F.regexp_replace(document, _PROLOG, "$1")
+
+
 def _parse(document: Column, schema: str) -> Column:
     """``from_xml`` that also refuses non-characters, and anything after the root element.
 

@@ -42,10 +42,7 @@ def read_with_python(document):
 
 
 def content_of(node):
-    if node is None:
-        return None
-    inner = [f"<{each.tag}>{content_of(each)}</{each.tag}>{each.tail or ''}" for each in node]
-    return "".join([node.text or "", *inner])
+    return None if node is None else "".join(node.itertext())
 
 
 def with_host(*contents):
@@ -78,6 +75,12 @@ HOST_CASES = [
     (with_host("<value>first</value><value>second</value>"), "first"),
     (with_host(f"<value>{'a&amp;' * 50_000}</value>"), "a&" * 50_000),
     (with_host(*["<value>many</value>"] * 5_000), "many"),
+    (with_host("<value>a<b>x</b>c</value>"), "axc"),
+    (with_host("<value>a<value>x</value>&lt;c&gt;</value>"), "ax<c>"),
+    (with_host("<Value>fake</Value><value>real</value>"), "real"),
+    (with_host("<value>a</value>", "<value>b</value>").replace("action", "ACTION", 2), "b"),
+    (with_host("<value>a</value>", "<value>b</value>").replace("n name", "n Name", 1), "b"),
+    (with_host("<valuE>a</valuE>"), None),
     (with_host("<text>a</text>"), None),
     (with_host(""), None),
     (with_host(), None),
@@ -87,7 +90,16 @@ HOST_CASES = [
 ]
 
 
-@pytest.mark.parametrize("prolog", ["", '<?xml version="1.0"?><!-- takes the general parser -->'])
+@pytest.mark.parametrize(
+    "prolog",
+    [
+        "",
+        '<?xml version="1.0"?><!-- takes the general parser -->',
+        "\ufeff",
+        "<!DOCTYPE event>",
+        '\ufeff<?xml version="1.0"?> <!DOCTYPE event SYSTEM "missing.dtd" [<!ENTITY a "]>">]> ',
+    ],
+)
 def test_field_values(spark, prolog):
     found = read(spark, [prolog + document for document, _ in HOST_CASES])
     assert [texts[2] for texts in found] == [host for _, host in HOST_CASES]
@@ -102,6 +114,8 @@ def test_malformed_documents_are_unreadable(spark):
         "text",
         good[:-1],
         good + "junk",
+        "<!DOCTYPE event><!DOCTYPE event>" + good,
+        '<!DOCTYPE event [<!ENTITY a SYSTEM "secret.txt">]>' + with_host("<Value>&a;</Value>"),
         good + good,
         good + "<more/>",
         '<event name="login"/><event name="login"/>',
@@ -132,6 +146,7 @@ def damaged_copies(originals, count):
 def test_randomly_damaged_documents_read_as_in_python(spark):
     with_cdata = login_xml(at(1)).replace("host-1", "<![CDATA[host <1>]]>")
     originals = [login_xml(at(1), client_hostname="a & b"), failure_xml(at(1)), with_cdata]
+    originals.append(with_cdata.replace(">ana<", ">a<B>n&#233;</B>a<"))
     documents = damaged_copies(originals, 5_000)
     expected = [read_with_python(document) for document in documents]
     assert 500 < expected.count(UNREADABLE) < 4_500
