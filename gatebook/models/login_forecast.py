@@ -2,19 +2,21 @@
 
 Both parts lean on steadier evidence where counts are small. A quiet server borrows its weekly shape
 from the fleet, and its level follows the last week only as far as that differs from the long run by
-more than chance. Medians keep a short outage from bending either.
+more than chance. Medians keep a short outage from bending either. Every earlier day counts, the
+older the less.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatebook.distributed.workspace import checkpoint
 
-HISTORY_DAYS = 56
+# A day of this age weighs half as much as yesterday, and weights then fall with the age squared.
+HALF_WEIGHT_DAYS = 28
 # A server's own weekly shape weighs as much as the fleet's at this many logins a day.
 FLEET_SHAPE_WEIGHT = 60.0
 # The variance of a median of seven Poisson counts, as a multiple of their mean.
@@ -22,6 +24,9 @@ _WEEK_MEDIAN_VARIANCE = 0.21
 # A change of level is believed from this many standard deviations on.
 _CHANGE_DEVIATIONS = 1.5
 
+# Percentiles take whole-number weights.
+_FULL_WEIGHT = 1_000_000
+
 _DAY = ["server_name", "event_date"]
 
 
@@ -40,7 +45,7 @@ def fit_forecast(daily: DataFrame, cutoff: date) -> DataFrame:
         history.join(factors, ["server_name", "weekday"])
         .groupBy("server_name")
         .agg(
-            F.try_divide(F.sum("logins"), F.sum("factor")).alias("usual"),
+            F.try_divide(_weighted_sum("logins"), _weighted_sum("factor")).alias("usual"),
             F.median(F.when(last_week, adjusted)).alias("recent"),
         )
     )
@@ -75,20 +80,27 @@ def compare_with_actuals(predictions: DataFrame, daily: DataFrame) -> DataFrame:
 
 
 def _history(daily: DataFrame, cutoff: date) -> DataFrame:
-    """Each server's recent days since its first login, at least a week, quiet days included."""
-    oldest, week_ago = (F.lit(cutoff - timedelta(days=days)) for days in (HISTORY_DAYS, 7))
-    start = F.least(F.greatest(F.min("event_date"), oldest), week_ago)
+    """Each server's days since its first login, at least a week, quiet days included."""
+    start = F.least(F.min("event_date"), F.lit(cutoff - timedelta(days=7)))
     days = daily.groupBy("server_name").agg(
         F.explode(F.sequence(start, F.lit(cutoff - timedelta(days=1)))).alias("event_date")
     )
     filled = days.join(daily, _DAY, "left").fillna(0, ["logins"])
-    return checkpoint(filled.withColumn("weekday", F.weekday("event_date")))
+    age = F.datediff(F.lit(cutoff), "event_date") / HALF_WEIGHT_DAYS
+    weight = F.ceil(_FULL_WEIGHT / (1 + age * age))
+    return checkpoint(filled.withColumns({"weekday": F.weekday("event_date"), "weight": weight}))
+
+
+def _weighted_sum(column: str) -> Column:
+    return F.sum(F.col("weight").cast("double") * F.col(column))
 
 
 def _weekday_factors(history: DataFrame) -> DataFrame:
-    fleet = history.groupBy("weekday").agg(F.avg("logins").alias("fleet_mean"))
+    mean = _weighted_sum("logins") / F.sum("weight")
+    fleet = history.groupBy("weekday").agg(mean.alias("fleet_mean"))
     fleet_factor = F.try_divide("fleet_mean", fleet.agg(F.avg("fleet_mean")).scalar())
-    own = history.groupBy("server_name", "weekday").agg(F.median("logins").alias("typical"))
+    median = F.percentile("logins", 0.5, F.col("weight"))
+    own = history.groupBy("server_name", "weekday").agg(median.alias("typical"))
     own_mean = F.avg("typical").over(Window.partitionBy("server_name"))
     borrowed = FLEET_SHAPE_WEIGHT * F.coalesce(fleet_factor, F.lit(1.0))
     factor = (F.col("typical") + borrowed) / (own_mean + FLEET_SHAPE_WEIGHT)
