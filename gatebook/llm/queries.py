@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def statement(name: str) -> str:
+    """The SQL for DuckDB in ``<name>.sql``, which states a result once more as a check."""
+    return files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality by co-training, with a third of the labels held out."""
     docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))

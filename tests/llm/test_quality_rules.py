@@ -1,7 +1,5 @@
 """The rule ledger, its policies and its ablations."""
 
-from importlib import resources
-
 import duckdb
 import pytest
 
@@ -20,7 +18,6 @@ from gatebook.llm.quality_rules import (
 )
 from tests.llm.corpus import AWKWARD_TEXTS, documents, prose, with_clashing
 
-MEASUREMENTS_SQL = (resources.files("gatebook.llm") / "rule_measurements.sql").read_text()
 WORDS = prose(5).split()
 # Made-up junk, each of which fails just the rule that it is named after.
 JUNK = {
@@ -41,7 +38,7 @@ JUNK = {
 def assert_equals_sql(result, docs):
     database = duckdb.connect()
     database.register("documents", docs.toArrow())
-    expected = database.sql(MEASUREMENTS_SQL)
+    expected = database.sql(queries.statement("rule_measurements"))
     found = result.select(*expected.columns).collect()
     assert sorted(map(tuple, found)) == sorted(expected.fetchall())
 
