@@ -7,14 +7,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatebook.distributed.joins import broadcast_if_small
+from gatebook.distributed.joins import join_dimension
 from gatebook.distributed.running import running_max, with_running
 from gatebook.distributed.workspace import checkpoint
 from gatebook.functions.file_names import is_rollover_file
 from gatebook.functions.times import interval, period_number, to_seconds
 from gatebook.operators.batches import pending_events
 from gatebook.operators.cursors import is_past_cursor, latest_cursors
-from gatebook.operators.event_log import not_yet_stored
 from gatebook.operators.shred import distinct_events
 from gatebook.operators.triage import failed_logins, is_rejected
 from gatebook.schemas import EVENT_KEY, FAILURE_FEED, FEED_KEY, FILE_KEY, LOGIN_FEED
@@ -73,11 +72,11 @@ def lost_failures(
 ) -> DataFrame:
     """Valid failures that the cursor has passed but the log lacks; no run returns to them."""
     reached = latest_cursors(cursors.where(F.col("feed") == FAILURE_FEED))
-    passed = raw.join(broadcast_if_small(reached), "server_name").where(~is_past_cursor())
+    passed = join_dimension(raw, reached, ["server_name"]).where(~is_past_cursor())
     expected = failed_logins(passed.select(*raw.columns), databases).select(
         *EVENT_KEY, "event_ts", "login_name", "client_address"
     )
-    return not_yet_stored(checkpoint(expected), stored_failures)
+    return expected.join(stored_failures.select(*EVENT_KEY).distinct(), EVENT_KEY, "left_anti")
 
 
 def unread_trace_files(attempts: DataFrame, active: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatebook.distributed.joins import join_lookup
+from gatebook.distributed.joins import join_lookup, join_many
 from gatebook.distributed.running import Over, running_max, running_min, running_sum, with_running
 from gatebook.distributed.workspace import checkpoint
 from gatebook.functions.text import fold, folded
@@ -113,7 +113,8 @@ def pair_with_recent_failures(
     """Each success with each failure of the same client that is at most ``within`` earlier.
 
     Both inputs come from ``by_client``. A failure can only pair with its own period of that length
-    and the next, so the join compares few rows beyond the pairs that it returns.
+    and the next, so the join compares few rows beyond the pairs that it returns. The pairs of a
+    burst are spread over all tasks.
     """
     period = period_number(F.col("event_ts"), within)
     later = successes.select(
@@ -127,7 +128,7 @@ def pair_with_recent_failures(
     )
     delay = F.col("success_ts") - F.col("failure_ts")
     return (
-        later.join(earlier, [*CLIENT, "period"])
+        join_many(later, earlier, [*CLIENT, "period"])
         .where((delay > interval(timedelta(0))) & (delay <= interval(within)))
         .select(*PAIRS.names)
     )

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatebook.distributed.joins import join_lookup
+from gatebook.distributed.joins import join_lookup, join_many
 from gatebook.distributed.ranking import top_per_group
 from gatebook.distributed.similarity import similar_sets
 from gatebook.distributed.workspace import checkpoint
@@ -64,7 +64,8 @@ def similar_attack_sources(
     """Every pair of addresses whose tried accounts have a Jaccard similarity of ``threshold``.
 
     Addresses with the same list are compared as one, so a large campaign adds rows to the result
-    but no work to the search. Copies of a failure change nothing.
+    but no work to the search, and all tasks share in making them. Copies of a failure change
+    nothing.
     """
     tried = checkpoint(
         failures.select("client_address", fold("login_name").alias("item")).distinct()
@@ -85,12 +86,10 @@ def similar_attack_sources(
         F.lit(1.0).alias("jaccard"),
     )
     users = addresses.select("set_id", "client_address")
-    pairs = (
-        similar_sets(members, threshold)
-        .unionByName(equal)
-        .join(users.toDF("set_a", "a"), "set_a")
-        .join(users.toDF("set_b", "b"), "set_b")
-        .where((F.col("set_a") != F.col("set_b")) | (F.col("a") < F.col("b")))
+    alike = checkpoint(similar_sets(members, threshold).unionByName(equal))
+    halves = checkpoint(join_many(alike, users.toDF("set_a", "a"), ["set_a"]))
+    pairs = join_many(halves, users.toDF("set_b", "b"), ["set_b"]).where(
+        (F.col("set_a") != F.col("set_b")) | (F.col("a") < F.col("b"))
     )
     return pairs.select(
         F.least("a", "b").alias("address_a"),

@@ -10,14 +10,22 @@ from pyspark.sql import functions as F
 from gatebook.distributed.workspace import checkpoint
 
 MAX_BROADCAST_ROWS = 200_000
-MAX_PUSHED_VALUES = 5_000
+MAX_BROADCAST_BYTES = 32_000_000
 HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 10_000
+ROWS_PER_CELL = 500
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether there are few enough ``rows`` to broadcast. Counting stops at that limit."""
-    return rows.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
+    """Whether ``rows`` are few enough, and their strings short enough, to broadcast.
+
+    Measuring takes one task, which stops at the limit of rows.
+    """
+    texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
+    size = sum((F.zeroifnull(F.octet_length(name)) for name in texts), F.lit(8 * len(rows.columns)))
+    sizes = rows.select(size.alias("size")).coalesce(1).limit(MAX_BROADCAST_ROWS + 1)
+    ((n_rows, n_bytes),) = sizes.agg(F.count("*"), F.zeroifnull(F.sum("size"))).collect()
+    return n_rows <= MAX_BROADCAST_ROWS and n_bytes <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -28,18 +36,6 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
-def narrow_scan(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
-    """Before a join, let the scan of ``rows`` skip the values of ``column`` that ``wanted`` lacks.
-
-    Parquet skips a row group whose dictionary has none of a literal list of values, which no join
-    can make it do. If the values are too many to list, ``rows`` are returned as they are.
-    """
-    values = wanted.select(column).distinct().take(MAX_PUSHED_VALUES + 1)
-    if len(values) > MAX_PUSHED_VALUES:
-        return rows
-    return rows.where(F.col(column).isin([value for (value,) in values]))
-
-
 class SkewedRows:
     """Rows prepared for joins with lookups that have at most one row per key.
 
@@ -100,6 +96,34 @@ def join_dimension(
     return join_lookup(rows, lookup, keys, how)
 
 
+def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides.
+
+    Such a key's pairs are cut into a grid of cells with about ``ROWS_PER_CELL`` rows from either
+    side, and the cells are dealt to all tasks. Adaptive execution could not do that, as it sees
+    only the small input. Both sides are read several times, so pass tables or checkpoints.
+    """
+
+    def bands(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_CELL).alias(name))
+
+    grids = bands(left, "_across").join(bands(right, "_down"), list(keys))
+    grids = checkpoint(grids.where(F.col("_across") * F.col("_down") > 1))
+    if grids.isEmpty():
+        return left.join(right, list(keys))
+    cell = [*keys, "_across", "_down"]
+    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
+        sized = join_dimension(rows, grids, keys, "left").fillna(1, [own, other])
+        placed = sized.withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
+        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return copied.repartition(n_tasks, *cell)
+
+    paired = in_cells(left, "_across", "_down").join(in_cells(right, "_down", "_across"), cell)
+    return paired.drop("_across", "_down")
+
+
 def flag_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add the boolean column ``flag``: whether a row's keys occur in ``other``.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatebook.distributed.joins import join_lookup
+from gatebook.distributed.joins import join_lookup, join_many
 from gatebook.distributed.running import running_sum, with_running
 from gatebook.distributed.workspace import checkpoint
 
@@ -27,11 +27,12 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     they must share a second early one too. Sets stay as rows throughout, however large they are.
     """
     members = checkpoint(members)
-    pairs = _candidates(_signatures(_rank_rarest_first(members), threshold), threshold)
+    signatures = _signatures(_rank_rarest_first(members), threshold)
+    pairs = checkpoint(_candidates(signatures, threshold))
     items_a = members.select(F.col("set_id").alias("set_a"), "item")
     items_b = members.select(F.col("set_id").alias("set_b"), "item")
     shared = (
-        pairs.join(items_b, "set_b")
+        join_many(pairs, items_b, ["set_b"])
         .join(items_a, ["set_a", "item"], "left_semi")
         .groupBy(*pairs.columns)
         .agg(F.count("*").alias("n_shared"))
@@ -84,8 +85,7 @@ def _signatures(ranked: DataFrame, threshold: float) -> DataFrame:
         F.xxhash64("item"), "set_id", "size", "reach"
     )
     doubles = (
-        firsts.where("crowded")
-        .join(seconds, "set_id")
+        join_many(firsts.where("crowded"), seconds, ["set_id"])
         .where(F.col("rest") < F.col("reach"))
         .select(F.xxhash64("item", "second"), "set_id", "size", F.col("rest") + 1)
     )

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from enum import Enum, auto
+from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatebook.distributed.joins import broadcast_if_small, flag_matches, narrow_scan
+from gatebook.distributed.joins import join_dimension
 from gatebook.distributed.workspace import checkpoint
 from gatebook.functions.file_names import is_rollover_file
 from gatebook.functions.times import to_seconds
@@ -18,18 +21,44 @@ from gatebook.operators.cursors import (
     is_past_cursor,
     latest_cursors,
 )
-from gatebook.schemas import EVENT_KEY, FEED_KEY, RAW_EVENTS
+from gatebook.schemas import EVENT_KEY, FEED_KEY, FILE_KEY, RAW_EVENTS
 
 
 class Files(Enum):
     """Which of a feed's trace files a run looks at.
 
     ``CURRENT`` suits managed servers, which expose only their active file. It misses whatever was
-    still unread in a file when that rolled over.
+    still unread in a file when that rolled over. ``BY_PLATFORM`` applies it to just those feeds
+    that are marked ``is_managed``.
     """
 
     ROLLOVER = auto()
     CURRENT = auto()
+    BY_PLATFORM = auto()
+
+
+class EventSource(Protocol):
+    """Raw events that lie in *holders*, such as files or deliveries, which can be read alone."""
+
+    def blocks(self) -> DataFrame:
+        """The server, file name and offset of every block, and its ``holder``. Rows may repeat."""
+
+    def read_holders(self, holders: Sequence) -> DataFrame:
+        """The raw rows in some holders."""
+
+
+Events = DataFrame | EventSource
+
+
+@dataclass(frozen=True)
+class _OneHolder:
+    raw: DataFrame
+
+    def blocks(self) -> DataFrame:
+        return self.raw.select(*FILE_KEY, "file_offset", F.lit(0).alias("holder"))
+
+    def read_holders(self, holders: Sequence) -> DataFrame:
+        return self.raw if holders else self.raw.limit(0)
 
 
 def resume_points(
@@ -41,48 +70,53 @@ def resume_points(
 
 def feed_events(raw: DataFrame, feeds: DataFrame, files: Files = Files.ROLLOVER) -> DataFrame:
     """Each raw row beside every row of ``feeds`` whose trace files hold it."""
-    name = F.col("file_name")
-    if files is Files.CURRENT:
-        in_feed = name == F.col("active_file")
-    else:
-        in_feed = is_rollover_file(name, F.col("file_root"))
-    return raw.join(broadcast_if_small(feeds), "server_name").where(in_feed)
+    is_current = F.col("file_name") == F.col("active_file")
+    is_rollover = is_rollover_file(F.col("file_name"), F.col("file_root"))
+    in_feed = {
+        Files.ROLLOVER: is_rollover,
+        Files.CURRENT: is_current,
+        Files.BY_PLATFORM: F.when(F.col("is_managed"), is_current).otherwise(is_rollover),
+    }
+    return join_dimension(raw, feeds, ["server_name"]).where(in_feed[files])
 
 
-def pending_rows(raw: DataFrame, points: DataFrame, files: Files = Files.ROLLOVER) -> DataFrame:
+def pending_rows(raw: Events, points: DataFrame, files: Files = Files.ROLLOVER) -> DataFrame:
     """The raw rows still to be read, with their ``feed`` and ``read_mode``. Copies stay.
 
     A feed is ``resumed`` after the block that its cursor names. If that block is gone, nothing
     says what was read, so the feed is read again as a ``fallback``. Without a cursor it is read in
     ``full``.
 
-    A first pass reads only positions. The pass that reads XML then skips the finished trace files.
+    The choice is made from positions alone, and only the holders of pending blocks are then read.
+    Those are at most as many as the files that Spark lists for any scan of the source.
     """
-    trace_files = checkpoint(
-        feed_events(raw, points, files)
-        .groupBy(*FEED_KEY, "file_name")
+    source, resumes = _OneHolder(raw) if isinstance(raw, DataFrame) else raw, F.col("resumes")
+    unfinished = checkpoint(
+        feed_events(source.blocks(), points, files)
+        .groupBy(*points.columns, "holder")
         .agg(
             F.bool_or(is_at_cursor()).alias("holds_cursor"),
             F.bool_or(is_past_cursor()).alias("has_later_blocks"),
         )
+        .withColumn("resumes", F.bool_or("holds_cursor").over(Window.partitionBy(*FEED_KEY)))
+        .where(~resumes | F.col("has_later_blocks"))
     )
-    feeds = checkpoint(flag_matches(points, trace_files.where("holds_cursor"), FEED_KEY, "resumes"))
-    resumes = F.col("resumes")
-    unfinished = trace_files.join(feeds, FEED_KEY).where(~resumes | F.col("has_later_blocks"))
+    (holders,) = unfinished.agg(F.collect_set("holder")).first()
+    feeds = unfinished.select(*points.columns, "resumes").distinct()
     mode = F.when(resumes, "resumed").when(F.isnull("cursor_file"), "full").otherwise("fallback")
     return (
-        feed_events(narrow_scan(raw, "file_name", unfinished), feeds, files)
+        feed_events(source.read_holders(sorted(holders)), feeds, files)
         .where(~resumes | is_past_cursor())
         .select("feed", *RAW_EVENTS.names, mode.alias("read_mode"))
     )
 
 
-def pending_events(raw: DataFrame, points: DataFrame, files: Files = Files.ROLLOVER) -> DataFrame:
+def pending_events(raw: Events, points: DataFrame, files: Files = Files.ROLLOVER) -> DataFrame:
     """``pending_rows`` with one row per feed and event."""
     return pending_rows(raw, points, files).dropDuplicates(["feed", *EVENT_KEY])
 
 
-def cursor_backlog(raw: DataFrame, points: DataFrame) -> DataFrame:
+def cursor_backlog(raw: Events, points: DataFrame) -> DataFrame:
     """Per server and feed: how much is waiting, and how far the newest event is past the cursor."""
     waiting = (
         pending_events(raw, points)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatebook.functions.times import as_utc, time_literal
@@ -25,14 +25,17 @@ class CursorOrder(Enum):
     TIME = ("timestamp_utc",)
     POSITION = ("file_name", "file_offset")
 
+    def key(self) -> Column:
+        """A row's time and position as one value that compares in this order."""
+        return F.struct(*dict.fromkeys([*self.value, "timestamp_utc", "file_name", "file_offset"]))
+
 
 def latest_positions(rows: DataFrame, order: CursorOrder = CursorOrder.TIME) -> DataFrame:
     """The last row of each server and feed, as a cursor.
 
     On the cursor log this is where to resume; on a batch of events it is the high-water mark.
     """
-    columns = dict.fromkeys([*order.value, "timestamp_utc", "file_name", "file_offset"])
-    latest = rows.groupBy(*FEED_KEY).agg(F.max(F.struct(*columns)).alias("latest"))
+    latest = rows.groupBy(*FEED_KEY).agg(F.max(order.key()).alias("latest"))
     return latest.select(*FEED_KEY, "latest.*").select(*CURSORS.names)
 
 
@@ -78,13 +81,36 @@ def mark_expired(
     Without ``keep_latest``, a server that was quiet for a day loses its only cursor, and its next
     run reads all its files again.
     """
-    cutoff = as_utc(now).replace(minute=0, second=0, microsecond=0) - retention
-    is_old = F.col("timestamp_utc") < time_literal(cutoff)
+    is_old = _is_old(now, retention)
     if not keep_latest:
         return cursors.withColumn("is_expired", is_old)
     marked = mark_latest(cursors, order)
     return marked.withColumn("is_expired", is_old & ~F.col("is_latest")).drop("is_latest")
 
 
+def cursor_fates(
+    cursors: DataFrame, marks: DataFrame, feed: str, now: datetime, order: CursorOrder
+) -> DataFrame:
+    """The cursor log and a run's high-water ``marks``, each row with its ``fate``, in one shuffle.
+
+    A new mark is ``written``. The expired cursors of ``feed`` are ``purged``, but for each
+    server's latest, and all others are ``kept``. A feed has about a day of runs in the log.
+    """
+    is_stored = F.col("is_stored")
+    rows = cursors.withColumn("is_stored", F.lit(True)).unionByName(
+        marks.select(*CURSORS.names, F.lit(False).alias("is_stored"))
+    )
+    latest = F.max(F.when(is_stored, order.key())).over(Window.partitionBy(*FEED_KEY))
+    is_known = F.bool_or(is_stored).over(Window.partitionBy(*FEED_KEY, *order.value))
+    is_purged = (F.col("feed") == feed) & _is_old(now, RETENTION) & (order.key() < latest)
+    fate = F.when(is_stored & is_purged, "purged").when(is_stored, "kept").when(~is_known, "written")
+    return rows.select(*CURSORS.names, fate.alias("fate")).where(F.col("fate").isNotNull())
+
+
+def _is_old(now: datetime, retention: timedelta) -> Column:
+    cutoff = as_utc(now).replace(minute=0, second=0, microsecond=0) - retention
+    return F.col("timestamp_utc") < time_literal(cutoff)
+
+
 def _position(file_name: str, offset: str) -> Column:
     return F.struct(F.col(file_name).alias("file"), F.col(offset).alias("offset"))

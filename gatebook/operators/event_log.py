@@ -5,20 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatebook.distributed.joins import narrow_scan
 from gatebook.schemas import EVENT_KEY
 
 
-def stored_keys(events: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored event keys that ``events`` could repeat: those of the same trace files."""
-    return narrow_scan(stored, "file_name", events).select(*EVENT_KEY).distinct()
-
-
-def not_yet_stored(events: DataFrame, stored: DataFrame) -> DataFrame:
-    """The ``events``, one row each, whose key does not occur in ``stored``."""
-    return events.join(stored_keys(events, stored), EVENT_KEY, "left_anti")
-
-
 def compact_failure_log(failures: DataFrame) -> DataFrame:
     """One row per event key, with the number of ``copies`` that it stands for.
 

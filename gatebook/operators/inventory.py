@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatebook.distributed.joins import broadcast_if_small
+from gatebook.distributed.joins import broadcast_if_small, join_dimension
 from gatebook.functions.identity import fingerprint, first_of_latest_day, identity, identity_key
+from gatebook.functions.text import fold
+from gatebook.operators.triage import NAME_WIDTH
 from gatebook.schemas import CONNECTIONS, IDENTITY, NAMES
 
 
@@ -27,6 +29,33 @@ def compact_inventory(connections: DataFrame) -> DataFrame:
     return _reduce(_stored_sightings(connections), merged_rows=F.expr("count(*) div 2"))
 
 
+def database_renames(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Per server, each folded ``old_name`` whose id has a storable ``new_name`` in ``later``.
+
+    A name that several ids share goes with the smallest. A mere respelling is no rename.
+    """
+    by_name = earlier.groupBy("server_name", fold("database_name").alias("old_name"))
+    owners, new_name = by_name.agg(F.min("database_id").alias("database_id")), F.col("database_name")
+    return (
+        owners.join(later, ["server_name", "database_id"])
+        .where((fold(new_name) != F.col("old_name")) & (F.length(new_name) <= NAME_WIDTH))
+        .select("server_name", "old_name", new_name.alias("new_name"))
+    )
+
+
+def rename_databases(connections: DataFrame, renames: DataFrame) -> DataFrame:
+    """Apply all ``renames`` at once and merge as ``compact_inventory``, counting ``renamed_rows``."""
+    keyed = connections.withColumn("old_name", fold("database_name"))
+    renamed = join_dimension(keyed, renames, ["server_name", "old_name"], "left").withColumn(
+        "database_name", F.coalesce("new_name", "database_name")
+    )
+    return _reduce(
+        _stored_sightings(renamed, "new_name"),
+        merged_rows=F.expr("count(*) div 2"),
+        renamed_rows=F.expr("count(new_name) div 2"),
+    )
+
+
 def merge_logins(connections: DataFrame, logins: DataFrame) -> DataFrame:
     """The inventory after clean ``logins``, beside each identity's times before them.
 
@@ -89,9 +118,9 @@ def _login_sightings(logins: DataFrame) -> DataFrame:
     return logins.select(*IDENTITY, seen_at, F.lit(False).alias("is_stored"))
 
 
-def _stored_sightings(connections: DataFrame) -> DataFrame:
+def _stored_sightings(connections: DataFrame, *extras: str) -> DataFrame:
     seen_at = F.explode(F.array("first_seen", "last_seen")).alias("seen_at")
-    return connections.select(*IDENTITY, seen_at, F.lit(True).alias("is_stored"))
+    return connections.select(*IDENTITY, seen_at, F.lit(True).alias("is_stored"), *extras)
 
 
 def _time_and_spelling() -> Column:

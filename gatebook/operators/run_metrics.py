@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def run_metrics(servers: DataFrame, **steps: DataFrame) -> DataFrame:
-    """A row for each of ``servers`` and a column for each step, with the step's number of rows."""
+def run_metrics(servers: DataFrame, counted: DataFrame, **steps: DataFrame) -> DataFrame:
+    """A row for each of ``servers`` and a column for each step, with the step's number of rows.
+
+    ``counted`` has further steps whose numbers per server are known already.
+    """
     tagged = [
-        rows.select("server_name", F.lit(step).alias("step"))
+        rows.select("server_name", F.lit(1).alias(step))
         for step, rows in {"listed": servers, **steps}.items()
     ]
-    counts = [F.count_if(F.col("step") == step).alias(step) for step in ("listed", *steps)]
-    totals = reduce(DataFrame.union, tagged).groupBy("server_name").agg(*counts)
-    return totals.where(F.col("listed") > 0).drop("listed")
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged, counted)
+    sums = [F.zeroifnull(F.sum(step)).alias(step) for step in rows.drop("server_name").columns]
+    return rows.groupBy("server_name").agg(*sums).where(F.col("listed") > 0).drop("listed")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatebook.distributed.joins import broadcast_if_small
+from gatebook.distributed.joins import flag_matches, join_dimension
 
 ON_PREMISES = "on_premises"
 MANAGED = "managed"
@@ -13,13 +13,18 @@ MANAGED = "managed"
 
 def on_platform(rows: DataFrame, servers: DataFrame, platform: str) -> DataFrame:
     """The rows of the servers that are registered with ``platform``."""
-    return rows.join(_names(servers, platform), "server_name", "left_semi")
+    return join_dimension(rows, _names(servers, platform), ["server_name"], "left_semi")
 
 
 def off_platform(rows: DataFrame, servers: DataFrame, platform: str) -> DataFrame:
     """All other rows, including those of servers that are not registered."""
-    return rows.join(_names(servers, platform), "server_name", "left_anti")
+    return join_dimension(rows, _names(servers, platform), ["server_name"], "left_anti")
+
+
+def flag_platform(rows: DataFrame, servers: DataFrame, platform: str, flag: str) -> DataFrame:
+    """Add ``flag`` to a few rows per server: whether it is registered with ``platform``."""
+    return flag_matches(rows, _names(servers, platform), ["server_name"], flag)
 
 
 def _names(servers: DataFrame, platform: str) -> DataFrame:
-    return broadcast_if_small(servers.where(F.col("platform") == platform).select("server_name"))
+    return servers.where(F.col("platform") == platform).select("server_name")

@@ -69,13 +69,6 @@ def skip_pooled_logins(raw: DataFrame) -> DataFrame:
     return raw.where(~begins_with(F.col("event_data"), LOGIN_EVENT, POOLED_FIELD, "true"))
 
 
-def leave_to_other_job(raw: DataFrame, event_name: str) -> DataFrame:
-    """Drop documents that begin and end as the named event. Cut-off ones stay to be rejected."""
-    document = F.col("event_data")
-    is_whole = document.startswith(f'<event name="{event_name}"') & document.endswith("</event>")
-    return raw.where(document.isNull() | ~is_whole)
-
-
 def is_login() -> Column:
     """Whether a parsed event is a successful login."""
     return F.col("event_name") == LOGIN_EVENT

@@ -22,6 +22,8 @@ _REPORTED_TEXT = [
     "is_dac",
     "is_cached",
 ]
+# The columns of triaged logins that staging and condensing read.
+STAGING_COLUMNS = list(dict.fromkeys([*NAMES, *_REPORTED_TEXT, "database_id", "event_ts"]))
 
 
 def first_login_per_day(triaged: DataFrame) -> DataFrame:

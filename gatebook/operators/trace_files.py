@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatebook.distributed.joins import broadcast_if_small
+from gatebook.distributed.joins import join_dimension
 from gatebook.distributed.running import Over, running_sum, with_running
 from gatebook.functions.documents import target_file_name
 from gatebook.functions.file_names import is_rollover_file, trace_file_root
@@ -16,23 +16,32 @@ from gatebook.schemas import FAILURE_FEED, FEED_KEY, FILE_KEY, LOGIN_FEED
 
 # How many rollover files a capture session keeps.
 ROLLOVER_LIMITS = {LOGIN_FEED: 3, FAILURE_FEED: 5}
+# Which feed a capture session of each name writes, unless a fleet names its sessions otherwise.
+SESSION_FEEDS = {LOGIN_FEED: LOGIN_FEED, FAILURE_FEED: FAILURE_FEED}
 
 
-def session_targets(sessions: DataFrame, targets: DataFrame) -> DataFrame:
-    """The XML description of every target of a login or failure capture session."""
-    feeds = sessions.select("server_name", "address", fold("name").alias("feed"))
+def session_targets(
+    sessions: DataFrame, targets: DataFrame, session_feeds: Mapping[str, str] = SESSION_FEEDS
+) -> DataFrame:
+    """The XML description of every target of the sessions that ``session_feeds`` names, folded."""
+    if not session_feeds or not {*session_feeds.values()} <= {LOGIN_FEED, FAILURE_FEED}:
+        raise ValueError(f"map session names to {LOGIN_FEED!r} or {FAILURE_FEED!r}")
+    cases = [F.when(fold("name") == fold(F.lit(name)), of) for name, of in session_feeds.items()]
+    feeds = sessions.select("server_name", "address", F.coalesce(*cases).alias("feed"))
     addressed = targets.withColumnRenamed("event_session_address", "address")
     return (
-        feeds.where(F.col("feed").isin(LOGIN_FEED, FAILURE_FEED))
+        feeds.where(F.col("feed").isNotNull())
         .join(addressed, ["server_name", "address"])
         .select(*FEED_KEY, "target_data")
     )
 
 
-def active_trace_files(sessions: DataFrame, targets: DataFrame) -> DataFrame:
+def active_trace_files(
+    sessions: DataFrame, targets: DataFrame, session_feeds: Mapping[str, str] = SESSION_FEEDS
+) -> DataFrame:
     """Per server and feed: the ``active_file``, and the ``file_root`` of its rollover files."""
     return (
-        session_targets(sessions, targets)
+        session_targets(sessions, targets, session_feeds)
         .groupBy(*FEED_KEY)
         .agg(F.min(target_file_name(F.col("target_data"))).alias("active_file"))
         .where(F.col("active_file").isNotNull())
@@ -40,28 +49,45 @@ def active_trace_files(sessions: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
+def count_events(raw: DataFrame) -> DataFrame:
+    """Each trace file and its ``n_events``, copies counted once."""
+    return raw.groupBy(*FILE_KEY).agg(
+        F.count_distinct("file_offset", "event_seq").alias("n_events")
+    )
+
+
 def rank_rollover_files(
-    raw: DataFrame, active: DataFrame, limits: Mapping[str, int] = ROLLOVER_LIMITS
+    files: DataFrame, active: DataFrame, limits: Mapping[str, int] = ROLLOVER_LIMITS
 ) -> DataFrame:
-    """Each feed's files, ranked newest first; those within the feed's limit are ``kept``.
+    """Each feed's ``files``, ranked newest first; those within the feed's limit are ``kept``.
 
     File names sort in creation order, so event times play no part.
     """
-    files = raw.groupBy(*FILE_KEY).agg(
-        F.count_distinct("file_offset", "event_seq").alias("n_events"), F.lit(1).alias("one")
-    )
-    in_feeds = files.join(active, "server_name").where(
-        is_rollover_file(F.col("file_name"), F.col("file_root"))
+    in_feeds = (
+        files.join(active, "server_name")
+        .where(is_rollover_file(F.col("file_name"), F.col("file_root")))
+        .withColumn("one", F.lit(1))
     )
     counted = with_running(in_feeds, FEED_KEY, ["file_name"], newer=running_sum("one", Over.LATER))
     rank = (F.col("newer") + 1).cast("int")
     limit = F.coalesce(*[F.when(F.col("feed") == feed, n) for feed, n in limits.items()], rank)
+    details = files.drop(*FILE_KEY).columns
     return counted.select(
-        *FEED_KEY, "file_name", rank.alias("file_rank"), (rank <= limit).alias("kept"), "n_events"
+        *FEED_KEY, "file_name", rank.alias("file_rank"), (rank <= limit).alias("kept"), *details
     )
 
 
+def retention_outcomes(files: DataFrame, ranked_files: DataFrame, points: DataFrame) -> DataFrame:
+    """Add each file's ``outcome``: ``expired``, ``kept``, or ``untracked`` if no feed has it.
+
+    A file expires once every feed that has it is past its limit and has a cursor in a later file.
+    """
+    is_done = ~F.col("kept") & (F.col("file_name") < F.col("cursor_file"))
+    outcome = F.when(F.count_if(is_done) == F.count("*"), "expired").otherwise("kept")
+    judged = ranked_files.join(points, FEED_KEY).groupBy(*FILE_KEY).agg(outcome.alias("outcome"))
+    return files.join(judged, FILE_KEY, "left").fillna({"outcome": "untracked"})
+
+
 def events_of_kept_files(raw: DataFrame, ranked_files: DataFrame) -> DataFrame:
     """The raw rows that survive rollover retention."""
-    kept = broadcast_if_small(ranked_files.where("kept").select(*FILE_KEY))
-    return raw.join(kept, FILE_KEY, "left_semi")
+    return join_dimension(raw, ranked_files.where("kept").select(*FILE_KEY), FILE_KEY, "left_semi")

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatebook.distributed.columns import computed_once
-from gatebook.distributed.joins import broadcast_if_small
+from gatebook.distributed.joins import is_small, join_lookup
+from gatebook.distributed.workspace import checkpoint
 from gatebook.functions.messages import message_client_address, message_login_name
 from gatebook.functions.text import has_prefix, is_true
 from gatebook.functions.times import day_of
@@ -55,7 +56,10 @@ class _Kind:
 
 def resolve_database(events: DataFrame, databases: DataFrame) -> DataFrame:
     """Add ``database_name`` from the catalog of the event's server; null if the id is unknown."""
-    return events.join(broadcast_if_small(databases), ["server_name", "database_id"], "left")
+    keys = ["server_name", "database_id"]
+    if is_small(databases):
+        return events.join(F.broadcast(databases), keys, "left")
+    return join_lookup(checkpoint(events), databases, keys, "left")
 
 
 def triage_logins(

@@ -6,25 +6,32 @@ events again, and storing them again changes nothing. So no event is lost or dou
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatebook.distributed.workspace import checkpoint
+from gatebook.distributed.workspace import checkpoint, write_through
 from gatebook.functions.times import time_literal, utc_now
 from gatebook.operators import previews, triage
-from gatebook.operators.batches import Files, pending_rows, resume_points
-from gatebook.operators.cursors import CursorOrder, mark_expired, new_cursors
+from gatebook.operators.batches import Events, Files, pending_rows, resume_points
+from gatebook.operators.cursors import CursorOrder, cursor_fates
 from gatebook.operators.inventory_steps import fingerprint_mismatches
 from gatebook.operators.program_rules import DEFAULT_RULES, ProgramRules
 from gatebook.operators.run_metrics import run_metrics
+from gatebook.operators.servers import MANAGED, flag_platform
 from gatebook.operators.shred import distinct_events
-from gatebook.operators.staging import first_login_per_day, number_staged_logins
-from gatebook.operators.trace_files import active_trace_files
-from gatebook.plans.loading import append_new_events, quarantine, upsert_logins
-from gatebook.schemas import CURSORS, FAILURE_FEED, LOGIN_FEED
+from gatebook.operators.staging import (
+    STAGING_COLUMNS,
+    condense_logins,
+    first_login_per_day,
+    number_staged_logins,
+)
+from gatebook.operators.trace_files import SESSION_FEEDS, active_trace_files
+from gatebook.plans.loading import append_failures, quarantine, upsert_logins
+from gatebook.schemas import EVENT_KEY, FAILURE_FEED, FEED_KEY, LOGIN_FEED, NAMES
 from gatebook.sources.dataset import Catalog
 from gatebook.sources.store import Store
 from gatebook.sources.table import Table
@@ -32,13 +39,17 @@ from gatebook.sources.table import Table
 
 @dataclass(frozen=True)
 class RunOptions:
-    """How to run. ``now`` dates the report and decides which cursors have expired."""
+    """How to run. ``now`` dates the report and decides which cursors have expired.
+
+    ``session_feeds`` says which feed the capture sessions of each name write.
+    """
 
     now: datetime = field(default_factory=utc_now)
     debug: bool = False
     files: Files = Files.ROLLOVER
     cursor_order: CursorOrder = CursorOrder.TIME
     program_rules: ProgramRules = DEFAULT_RULES
+    session_feeds: Mapping[str, str] = field(default_factory=SESSION_FEEDS.copy)
 
 
 @dataclass(frozen=True)
@@ -50,28 +61,29 @@ class RunResult:
 
 
 def process_logins(
-    raw: DataFrame, catalog: Catalog, store: Store, options: RunOptions | None = None
+    raw: Events, catalog: Catalog, store: Store, options: RunOptions | None = None
 ) -> RunResult:
     """Merge the logins after each server's cursor into the inventory, and publish the changes."""
     options = options or RunOptions()
     points = _resume_points(LOGIN_FEED, catalog, store, options)
     pending = pending_rows(raw, points, options.files)
     triaged = triage.triage_logins(pending, catalog.databases, options.program_rules)
-    batch = checkpoint(distinct_events(triaged))
+    batch = _stored_batch(triaged, STAGING_COLUMNS)
+    condensed = checkpoint(condense_logins(batch))
     before = store.connections.read()
     # An adopted inventory can repeat identities, so a store's first run merges all of it.
     is_first_run = not store.login_reports.exists()
 
-    quarantine(batch, store)
-    logins = triage.accepted_logins(batch)
-    changes = upsert_logins(logins, store, rewrite=is_first_run, publish_at=options.now)
-    cursor_steps = _move_cursors(LOGIN_FEED, batch, store, options)
+    quarantine(condensed, store)
+    logins = triage.accepted_logins(condensed)
+    changes = upsert_logins(logins, store, rewrite=is_first_run, now=options.now)
+    summary = _summarise(batch, options)
+    cursor_steps = _move_cursors(LOGIN_FEED, summary, store, options)
 
     staged = first_login_per_day(batch)
     counts = run_metrics(
         points,
-        events_read=batch,
-        events_rejected=batch.where(triage.is_rejected()),
+        summary.select("server_name", "events_read", "events_rejected"),
         logins_staged=staged,
         identities_updated=changes.where(F.col("change_type") == "updated"),
         identities_inserted=changes.where(F.col("change_type") == "inserted"),
@@ -91,26 +103,24 @@ def process_logins(
 
 
 def process_failures(
-    raw: DataFrame, catalog: Catalog, store: Store, options: RunOptions | None = None
+    raw: Events, catalog: Catalog, store: Store, options: RunOptions | None = None
 ) -> RunResult:
     """Append the failed logins after each server's cursor to the log."""
     options = options or RunOptions()
     points = _resume_points(FAILURE_FEED, catalog, store, options)
     pending = pending_rows(raw, points, options.files)
-    batch = checkpoint(distinct_events(triage.triage_failures(pending, catalog.databases)))
+    triaged = triage.triage_failures(pending, catalog.databases)
+    batch = _stored_batch(triaged, [*NAMES, "client_address", "event_ts"])
 
     quarantine(batch, store)
-    failures = triage.accepted_failures(batch)
-    commit = append_new_events(store.failures, failures)
-    cursor_steps = _move_cursors(FAILURE_FEED, batch, store, options)
+    appended = append_failures(distinct_events(triage.accepted_failures(batch)), store)
+    summary = _summarise(batch, options)
+    cursor_steps = _move_cursors(FAILURE_FEED, summary, store, options)
 
     counts = run_metrics(
         points,
-        events_read=batch,
-        events_rejected=batch.where(triage.is_rejected()),
-        events_filtered=batch.where(triage.is_filtered()),
-        accepted=failures,
-        failures_appended=store.failures.read_commit(commit),
+        summary.drop("feed", "mark"),
+        failures_appended=appended,
         **cursor_steps,
     ).withColumn("already_stored", F.col("accepted") - F.col("failures_appended"))
     report = _log(counts, store.failure_reports, options)
@@ -125,22 +135,54 @@ def process_failures(
 
 
 def _resume_points(feed: str, catalog: Catalog, store: Store, options: RunOptions) -> DataFrame:
-    active = active_trace_files(catalog.sessions, catalog.targets).where(F.col("feed") == feed)
-    return resume_points(active, store.cursors.read(), options.cursor_order)
+    active = active_trace_files(catalog.sessions, catalog.targets, options.session_feeds)
+    if options.files is Files.BY_PLATFORM:
+        if catalog.servers is None:
+            raise ValueError("reading by platform needs a catalog with the list of servers")
+        active = flag_platform(active, catalog.servers, MANAGED, "is_managed")
+    own = active.where(F.col("feed") == feed)
+    return resume_points(own, store.cursors.read(), options.cursor_order)
+
+
+def _stored_batch(triaged: DataFrame, details: Sequence[str]) -> DataFrame:
+    """Store a triaged batch without a shuffle. Of a filtered event, only the position is kept."""
+    if_needed = [F.when(~triage.is_filtered(), F.col(name)).alias(name) for name in details]
+    always = ["feed", *EVENT_KEY, "timestamp_utc", *triage.VERDICT, "event_data"]
+    return write_through(triaged.select(*always, *if_needed))
+
+
+def _summarise(batch: DataFrame, options: RunOptions) -> DataFrame:
+    """Per server, the batch's high-water ``mark`` and how many events met each fate."""
+    events = batch.select(
+        "feed",
+        *EVENT_KEY,
+        "timestamp_utc",
+        triage.is_rejected().alias("is_rejected"),
+        triage.is_filtered().alias("is_filtered"),
+    )
+    return checkpoint(
+        events.distinct()
+        .groupBy(*FEED_KEY)
+        .agg(
+            F.max(options.cursor_order.key()).alias("mark"),
+            F.count("*").alias("events_read"),
+            F.count_if("is_rejected").alias("events_rejected"),
+            F.count_if("is_filtered").alias("events_filtered"),
+            F.count_if(~F.col("is_rejected") & ~F.col("is_filtered")).alias("accepted"),
+        )
+    )
 
 
 def _move_cursors(
-    feed: str, batch: DataFrame, store: Store, options: RunOptions
+    feed: str, summary: DataFrame, store: Store, options: RunOptions
 ) -> dict[str, DataFrame]:
     """In one write, purge the feed's expired cursors but each server's newest, and add the new."""
-    stored, order = store.cursors.read(), options.cursor_order
-    is_purged = F.col("is_expired") & (F.col("feed") == feed)
-    old = mark_expired(stored, options.now, order=order).select(
-        *CURSORS.names, F.when(is_purged, "purged").otherwise("kept").alias("fate")
+    marks, fate = summary.select(*FEED_KEY, "mark.*"), F.col("fate")
+    cursors = checkpoint(
+        cursor_fates(store.cursors.read(), marks, feed, options.now, options.cursor_order)
     )
-    new = new_cursors(stored, batch, order).withColumn("fate", F.lit("written"))
-    cursors, fate = checkpoint(old.unionByName(new)), F.col("fate")
-    store.cursors.replace(cursors.where(fate != "purged"))
+    if not cursors.where(fate != "kept").isEmpty():
+        store.cursors.replace(cursors.where(fate != "purged"))
     return {
         "cursors_purged": cursors.where(fate == "purged"),
         "cursors_written": cursors.where(fate == "written"),

@@ -30,6 +30,7 @@ def adopt(store: Store, **tables: DataFrame) -> None:
         raise ValueError(f"cannot adopt rows into tables that already hold some: {in_use}")
     for name, rows in tables.items():
         targets[name].replace(rows)
+    store.lookups.refresh()
 
 
 def reinstall(store: Store, servers: DataFrame, archive_suffix: str) -> None:
@@ -45,6 +46,7 @@ def reinstall(store: Store, servers: DataFrame, archive_suffix: str) -> None:
         moving = on_platform(rows, servers, ON_PREMISES)
         archive.append(moving.exceptAll(archive.read()) if archive.exists() else moving)
         table.replace(off_platform(rows, servers, ON_PREMISES))
+    store.lookups.refresh()
 
 
 def archive_of(table: Table, suffix: str) -> Table:

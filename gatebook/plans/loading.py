@@ -1,6 +1,7 @@
 """Storing raw events, whatever chose them: a backfill, an incremental run or a stream.
 
-Every step here can be repeated with the same events without changing the stored result.
+Every step here can be repeated with the same events without changing the stored result, and a step
+that has nothing to store adds no commit.
 """
 
 from __future__ import annotations
@@ -9,14 +10,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from gatebook.distributed.workspace import checkpoint
-from gatebook.functions.times import time_literal
+from gatebook.distributed.workspace import checkpoint, write_through
+from gatebook.functions.times import time_literal, utc_now
 from gatebook.operators import shred, triage
-from gatebook.operators.event_log import not_yet_stored
 from gatebook.operators.inventory import affected_rows, inventory_changes, merge_logins
 from gatebook.operators.program_rules import DEFAULT_RULES, ProgramRules
 from gatebook.operators.staging import condense_logins
 from gatebook.schemas import EVENT_KEY, FAILURES
+from gatebook.sources.event_index import not_yet_stored
 from gatebook.sources.store import Store
 from gatebook.sources.table import Table
 
@@ -26,75 +27,91 @@ UPSERTS_PER_REWRITE = 96
 
 def load_events(
     raw: DataFrame, databases: DataFrame, store: Store, rules: ProgramRules = DEFAULT_RULES
-) -> DataFrame:
-    """Fill the inventory, the failed-login log and the quarantine from one pass over ``raw``.
-
-    Returns the rejected events.
-    """
-    judged = triage.triage_all(raw, databases, rules).where(~triage.is_filtered())
-    triaged = checkpoint(judged.select(*FAILURES.names, "is_dac", *triage.VERDICT))
+) -> None:
+    """Fill the inventory, the failed-login log and the quarantine from one pass over ``raw``."""
+    triaged = _triaged(raw, databases, rules)
     quarantine(triaged, store)
-    upsert_logins(triage.accepted_logins(triaged), store)
-    append_new_events(store.failures, shred.distinct_events(triage.accepted_failures(triaged)))
-    return triage.rejects(triaged)
+    _store_accepted(triaged, store)
 
 
 def load_logins(
     raw: DataFrame, databases: DataFrame, store: Store, rules: ProgramRules = DEFAULT_RULES
 ) -> None:
     """Merge all logins of ``raw`` into the inventory, and quarantine what cannot be stored."""
-    own_events = shred.leave_to_other_job(raw, shred.ERROR_EVENT)
-    triaged = checkpoint(condense_logins(triage.triage_logins(own_events, databases, rules)))
+    triaged = checkpoint(condense_logins(triage.triage_logins(raw, databases, rules)))
     quarantine(triaged, store)
     upsert_logins(triage.accepted_logins(triaged), store)
 
 
 def load_failures(raw: DataFrame, databases: DataFrame, store: Store) -> None:
     """Append all new failures of ``raw`` to the log, and quarantine what cannot be stored."""
-    judged = triage.triage_failures(shred.leave_to_other_job(raw, shred.LOGIN_EVENT), databases)
-    needed = judged.where(~triage.is_filtered()).select(*FAILURES.names, *triage.VERDICT)
-    triaged = checkpoint(shred.distinct_events(needed))
+    judged = triage.triage_failures(raw, databases).where(~triage.is_filtered())
+    triaged = checkpoint(shred.distinct_events(judged.select(*FAILURES.names, *triage.VERDICT)))
     quarantine(triaged, store)
-    append_new_events(store.failures, triage.accepted_failures(triaged))
+    append_failures(triage.accepted_failures(triaged), store)
 
 
 def retry_rejects(databases: DataFrame, store: Store, rules: ProgramRules = DEFAULT_RULES) -> None:
-    """Store and release the quarantined events that a corrected catalog or rule now accepts."""
-    held = store.rejects.read().select(*EVENT_KEY, "event_data")
-    store.rejects.replace(load_events(held, databases, store, rules))
+    """Store, and then release, the quarantined events that a corrected catalog or rule accepts."""
+    triaged = _triaged(store.rejects.read().select(*EVENT_KEY, "event_data"), databases, rules)
+    _store_accepted(triaged, store)
+    store.rejects.replace(triage.rejects(triaged))
 
 
 def upsert_logins(
-    logins: DataFrame, store: Store, *, rewrite: bool = False, publish_at: datetime | None = None
+    logins: DataFrame, store: Store, *, rewrite: bool = False, now: datetime | None = None
 ) -> DataFrame:
     """Merge clean logins into the stored inventory, and return the changes.
 
     Usually just the identities in ``logins`` are merged, and just those that change are written.
     After many such upserts, or with ``rewrite``, the whole inventory is merged and written anew.
 
-    With ``publish_at`` the changes go to the change feed as well. They go there first, so a job
-    that dies between the two writes repeats changes but omits none.
+    The changes go to the change feed first, dated ``now``, so a job that dies between the two
+    writes repeats changes but omits none.
     """
     table = store.connections
-    stored, n_upserts = table.read(), len(table.commits()[1:])
+    stored, commits = table.read(), table.commits()
+    n_upserts = commits[-1] - commits[0] if commits else 0
     rewrite = rewrite or n_upserts >= UPSERTS_PER_REWRITE or (not n_upserts and stored.isEmpty())
-    merged = merge_logins(stored if rewrite else affected_rows(stored, logins), logins)
-    if publish_at:
-        merged = checkpoint(merged)
-        changes = inventory_changes(merged).withColumn("run_at", time_literal(publish_at))
-        store.inventory_changes.append(changes)
+    merged = checkpoint(merge_logins(stored if rewrite else affected_rows(stored, logins), logins))
+    changes = inventory_changes(merged)
+    dated = changes.withColumn("run_at", time_literal(now or utc_now()))
+    store.inventory_changes.append_if_any(dated)
     if rewrite:
         table.replace(merged)
     else:
-        table.append(merged.where("differs"))
-    return inventory_changes(merged)
+        table.append_if_any(merged.where("differs"))
+    store.lookups.refresh()
+    return changes
+
+
+def append_failures(failures: DataFrame, store: Store) -> DataFrame:
+    """Append the distinct ``failures`` that the log does not hold yet, and return them."""
+    appended = _append_new_events(store.failures, failures)
+    store.lookups.refresh()
+    return appended
 
 
 def quarantine(triaged: DataFrame, store: Store) -> None:
-    """Add the rejected events of a triaged frame to the reject table."""
-    append_new_events(store.rejects, triage.rejects(triaged))
+    """Add the rejected events of a stored, triaged frame to the reject table."""
+    if not triaged.where(triage.is_rejected()).isEmpty():
+        _append_new_events(store.rejects, triage.rejects(triaged))
+
+
+def _append_new_events(table: Table, events: DataFrame) -> DataFrame:
+    if not table.exists():
+        return table.read_commit(table.append(events))
+    new = checkpoint(not_yet_stored(events, table))
+    table.append_if_any(new)
+    return new
+
+
+def _triaged(raw: DataFrame, databases: DataFrame, rules: ProgramRules) -> DataFrame:
+    judged = triage.triage_all(raw, databases, rules).where(~triage.is_filtered())
+    return write_through(judged.select(*FAILURES.names, "is_dac", *triage.VERDICT))
 
 
-def append_new_events(table: Table, events: DataFrame) -> int:
-    """Append the events that ``table`` does not hold yet, and return the number of the commit."""
-    return table.append(not_yet_stored(events, table.read()) if table.exists() else events)
+def _store_accepted(triaged: DataFrame, store: Store) -> None:
+    logins = condense_logins(triaged.where(triage.is_accepted(triage.LOGIN)))
+    upsert_logins(triage.accepted_logins(checkpoint(logins)), store)
+    append_failures(shred.distinct_events(triage.accepted_failures(triaged)), store)

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatebook.distributed.workspace import checkpoint
-from gatebook.operators import trace_files
+from gatebook.operators import inventory, trace_files
 from gatebook.operators.cursors import mark_expired
 from gatebook.operators.event_log import compact_failure_log
-from gatebook.operators.inventory import compact_inventory
 from gatebook.operators.staging import number_staged_logins
 from gatebook.schemas import EVENT_KEY
 from gatebook.sources.exports import write_events
+from gatebook.sources.landing import LandingArea
 from gatebook.sources.store import Store
 
 
@@ -24,8 +24,9 @@ def compact_connections(store: Store) -> DataFrame:
 
     Returns the new rows with ``merged_rows``, computed from the previous version only if asked for.
     """
-    compacted = compact_inventory(store.connections.read())
+    compacted = inventory.compact_inventory(store.connections.read())
     store.connections.replace(compacted)
+    store.lookups.refresh()
     return compacted
 
 
@@ -36,6 +37,7 @@ def compact_failures(store: Store) -> DataFrame:
     """
     compacted = compact_failure_log(store.failures.read())
     store.failures.replace(compacted)
+    store.lookups.refresh()
     return compacted
 
 
@@ -47,6 +49,35 @@ def compact_store(store: Store) -> None:
         table.compact()
 
 
+def apply_database_renames(store: Store, earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Carry the inventory over from one snapshot of the databases to a later one.
+
+    Call it once per pair of snapshots, since a second call would swap swapped names back. Returns
+    the new rows with ``merged_rows`` and ``renamed_rows``.
+    """
+    renames = checkpoint(inventory.database_renames(earlier, later))
+    renamed = checkpoint(inventory.rename_databases(store.connections.read(), renames))
+    store.connections.replace(renamed)
+    store.lookups.refresh()
+    return renamed
+
+
+def expire_landed_files(
+    landing: LandingArea,
+    points: DataFrame,
+    limits: Mapping[str, int] = trace_files.ROLLOVER_LIMITS,
+) -> DataFrame:
+    """Remove the trace files beyond each feed's limit that its resume point has passed.
+
+    Returns every trace file that was landed, with its ``n_rows`` and its ``outcome``.
+    """
+    files = landing.trace_files()
+    ranked = trace_files.rank_rollover_files(files, points, limits)
+    outcomes = checkpoint(trace_files.retention_outcomes(files, ranked, points))
+    landing.remove(outcomes.where(F.col("outcome") == "expired"))
+    return outcomes
+
+
 def purge_cursors(store: Store, now: datetime, *, keep_latest: bool = True) -> None:
     """Delete the expired cursors of both feeds."""
     marked = mark_expired(store.cursors.read(), now, keep_latest=keep_latest)
@@ -60,7 +91,8 @@ def retain_rollover_files(
     limits: Mapping[str, int] = trace_files.ROLLOVER_LIMITS,
 ) -> DataFrame:
     """Export the events of each feed's newest files, and return the ranking of all its files."""
-    ranked = checkpoint(trace_files.rank_rollover_files(raw, active, limits))
+    files = trace_files.count_events(raw)
+    ranked = checkpoint(trace_files.rank_rollover_files(files, active, limits))
     write_events(trace_files.events_of_kept_files(raw, ranked), target_path)
     return ranked
 

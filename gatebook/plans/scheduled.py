@@ -6,12 +6,14 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gatebook.functions.times import as_utc, time_literal
+from gatebook.operators.batches import Events
 from gatebook.plans.incremental import RunOptions, RunResult, process_failures, process_logins
 from gatebook.schemas import FAILURE_FEED, LOGIN_FEED
 from gatebook.sources.dataset import Catalog
@@ -31,7 +33,7 @@ class Outcome:
 
 
 def run_scheduled(
-    open_inputs: Callable[[], tuple[DataFrame, Catalog]],
+    open_inputs: Callable[[], tuple[Events, Catalog]],
     store: Store,
     options: RunOptions | None = None,
 ) -> list[Outcome]:
@@ -39,23 +41,32 @@ def run_scheduled(
 
     A failing job does not stop the other, and nothing is retried: the next run resumes from the
     same cursors anyway. Each job gets the raw events and the catalog from ``open_inputs`` itself,
-    so an input that cannot be read is a failed run and never an empty batch.
+    so an input that cannot be read is a failed run and never an empty batch. If the log
+    or an alert cannot be written, the rest is still done, and that error is raised at the end.
     """
     options = options or RunOptions()
     jobs = [
         (LOGIN_FEED, process_logins, store.connections),
         (FAILURE_FEED, process_failures, store.failures),
     ]
-    outcomes = []
+    outcomes, unrecorded = [], []
     for feed, job, results in jobs:
+        records = []
         try:
             outcome = Outcome(feed, result=job(*open_inputs(), store, options))
         except Exception as error:
             logger.error("%s failed: %s", job.__name__, _describe(error))
             outcome = Outcome(feed, error=error)
-            _raise_alert(store, job.__name__, error, options.now)
-        _log_outcome(store, outcome, results, options.now)
+            records.append(partial(_raise_alert, store, job.__name__, error))
+        for record in (*records, partial(_log_outcome, store, outcome, results)):
+            try:
+                record(options.now)
+            except Exception as error:
+                logger.error("cannot record the end of %s: %s", job.__name__, _describe(error))
+                unrecorded.append(error)
         outcomes.append(outcome)
+    if unrecorded:
+        raise unrecorded[0]
     return outcomes
 
 

@@ -10,19 +10,40 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from gatebook.queries import access, capture, events, failures, learned, live, lookups, runs, upkeep
+from gatebook.queries import (
+    access,
+    capture,
+    events,
+    examples,
+    failures,
+    learned,
+    live,
+    lookups,
+    runs,
+    upkeep,
+)
 
 Query = Callable[..., DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
     """Every query, by name."""
+    return _functions_of(runs, capture, events, upkeep, lookups, access, failures, live, learned)
+
+
+def example_queries() -> dict[str, Query]:
+    """Every query in a form that needs no parameter: its worked example, where it has one."""
+    return all_queries() | _functions_of(examples)
+
+
+def _functions_of(*modules: ModuleType) -> dict[str, Query]:
     return {
         name: function
-        for module in (runs, capture, events, upkeep, lookups, access, failures, live, learned)
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatebook.analytics import access, access_graph, sketches, usage
 from gatebook.distributed.workspace import scratch_folder
+from gatebook.functions.times import utc_now
 from gatebook.operators.shred import shred_logins
 from gatebook.queries.inputs import attempts, logins, sightings
 from gatebook.sources.dataset import Dataset, Source
 from gatebook.sources.table import Layout, Table
 
-REPORT_DATE = date(2024, 1, 31)
-
 
 def database_dependents(spark: SparkSession, source: Source) -> DataFrame:
     """Who depends on each database, before it is moved, upgraded or retired."""
@@ -23,18 +22,18 @@ def database_dependents(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def unused_databases(
-    spark: SparkSession, source: Source, report_date: date = REPORT_DATE
+    spark: SparkSession, source: Source, report_date: date | None = None
 ) -> DataFrame:
-    """User databases that nobody has logged in to for 90 days."""
-    data = Dataset.of(spark, source)
+    """User databases that nobody has logged in to for 90 days, by default as of today."""
+    data, report_date = Dataset.of(spark, source), report_date or utc_now().date()
     return access.unused_databases(data.databases, data.connections, sightings(data), report_date)
 
 
 def dormant_logins(
-    spark: SparkSession, source: Source, report_date: date = REPORT_DATE
+    spark: SparkSession, source: Source, report_date: date | None = None
 ) -> DataFrame:
-    """Accounts that have not logged in anywhere for 90 days."""
-    data = Dataset.of(spark, source)
+    """Accounts that have not logged in anywhere for 90 days, by default as of today."""
+    data, report_date = Dataset.of(spark, source), report_date or utc_now().date()
     return access.dormant_logins(data.connections, sightings(data), report_date)
 
 

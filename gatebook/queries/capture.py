@@ -9,27 +9,45 @@ from pyspark.sql import functions as F
 
 from gatebook.analytics import capture_health
 from gatebook.distributed.workspace import scratch_folder
+from gatebook.functions.times import utc_now
 from gatebook.operators import batches, cursors, previews
 from gatebook.operators.servers import MANAGED, on_platform
 from gatebook.operators.triage import triage_all
 from gatebook.plans import maintenance
 from gatebook.queries.inputs import active_files, attempts, scratch_store
-from gatebook.schemas import FAILURE_FEED
+from gatebook.schemas import FAILURE_FEED, FILE_KEY
 from gatebook.sources.dataset import Dataset, Source
-from gatebook.sources.landing import MAX_ROWS_PER_FILE, LandingArea
-
-PURGE_AT = datetime(2024, 1, 3, 6, 34, 56)
+from gatebook.sources.landing import FileLimits, LandingArea
 
 
 def land_raw_events(
-    spark: SparkSession, source: Source, max_rows_per_file: int = MAX_ROWS_PER_FILE
+    spark: SparkSession, source: Source, max_file_bytes: int = FileLimits.managed
 ) -> DataFrame:
     """Land the events by server and day, and return the manifest of what was written."""
-    landing = LandingArea(spark, scratch_folder(spark, "landing"), max_rows_per_file)
+    landing = LandingArea(spark, scratch_folder(spark, "landing"), FileLimits(other=max_file_bytes))
     landing.land(Dataset.of(spark, source).raw_events)
     return landing.manifest()
 
 
+def landing_retention(spark: SparkSession, source: Source) -> DataFrame:
+    """Land the events, advance the cursors, expire old trace files, and list what became of each."""
+    data = Dataset.of(spark, source)
+    landing = LandingArea(spark, scratch_folder(spark, "landing"), servers=data.servers)
+    landing.land(data.raw_events)
+    log = scratch_store(spark, cursors=data.cursors).cursors
+    log.append(cursors.new_cursors(log.read(), batches.pending_rows(landing, _resume_points(data))))
+
+    points = batches.resume_points(active_files(data), log.read())
+    outcomes = maintenance.expire_landed_files(landing, points)
+    remaining = landing.trace_files().withColumnRenamed("n_rows", "remaining_rows")
+    return outcomes.join(remaining, FILE_KEY, "left").select(
+        *FILE_KEY,
+        "outcome",
+        F.col("n_rows").alias("landed_rows"),
+        F.zeroifnull("remaining_rows").alias("remaining_rows"),
+    )
+
+
 def active_trace_files(spark: SparkSession, source: Source) -> DataFrame:
     """Each server's active trace files, and the name root of their rollover files."""
     return active_files(Dataset.of(spark, source))
@@ -45,36 +63,36 @@ def retain_rollover_files(spark: SparkSession, source: Source) -> DataFrame:
 def scan_from_cursor(spark: SparkSession, source: Source) -> DataFrame:
     """The events that the next run has to read from all rollover files."""
     data = Dataset.of(spark, source)
-    return batches.pending_events(data.raw_events, _resume_points(data))
+    return batches.pending_events(data.export, _resume_points(data))
 
 
 def scan_current_file(spark: SparkSession, source: Source) -> DataFrame:
     """The events that the next run has to read from the managed servers' active files."""
     data = Dataset.of(spark, source)
     points = _managed_resume_points(data)
-    return batches.pending_events(data.raw_events, points, batches.Files.CURRENT)
+    return batches.pending_events(data.export, points, batches.Files.CURRENT)
 
 
 def cursor_advance(spark: SparkSession, source: Source) -> DataFrame:
     """The cursor log after each pending batch's high-water mark is appended."""
     data = Dataset.of(spark, source)
     log = scratch_store(spark, cursors=data.cursors).cursors
-    pending = batches.pending_rows(data.raw_events, _resume_points(data))
+    pending = batches.pending_rows(data.export, _resume_points(data))
     is_new = F.col("commit") == log.append(cursors.new_cursors(log.read(), pending))
     return log.read(with_commit=True).withColumn("is_new", is_new).drop("commit")
 
 
-def cursor_purge(spark: SparkSession, source: Source, now: datetime = PURGE_AT) -> DataFrame:
+def cursor_purge(spark: SparkSession, source: Source, now: datetime | None = None) -> DataFrame:
     """The cursor log after every row older than a day is deleted, with the latest marked."""
     store = scratch_store(spark, cursors=Dataset.of(spark, source).cursors)
-    maintenance.purge_cursors(store, now, keep_latest=False)
+    maintenance.purge_cursors(store, now or utc_now(), keep_latest=False)
     return cursors.mark_latest(store.cursors.read())
 
 
 def cursor_backlog(spark: SparkSession, source: Source) -> DataFrame:
     """How far each server's processing lags behind its trace files."""
     data = Dataset.of(spark, source)
-    return batches.cursor_backlog(data.raw_events, _resume_points(data))
+    return batches.cursor_backlog(data.export, _resume_points(data))
 
 
 def newest_raw_events(spark: SparkSession, source: Source) -> DataFrame:
@@ -86,7 +104,7 @@ def oldest_raw_events(spark: SparkSession, source: Source) -> DataFrame:
     """The 10 oldest events waiting in each server's failure batch."""
     data = Dataset.of(spark, source)
     points = _resume_points(data).where(F.col("feed") == FAILURE_FEED)
-    return previews.oldest_raw_events(batches.pending_rows(data.raw_events, points))
+    return previews.oldest_raw_events(batches.pending_rows(data.export, points))
 
 
 def capture_gaps(spark: SparkSession, source: Source) -> DataFrame:

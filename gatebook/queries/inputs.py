@@ -1,8 +1,11 @@
-"""Inputs that many queries share."""
+"""Inputs and forms of results that many queries share."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gatebook.distributed.workspace import scratch_folder
 from gatebook.operators import triage
@@ -10,6 +13,7 @@ from gatebook.operators.shred import LOGIN_EVENT
 from gatebook.operators.staging import first_login_per_day
 from gatebook.operators.trace_files import active_trace_files
 from gatebook.plans.install import adopt
+from gatebook.schemas import EVENT_KEY
 from gatebook.sources.dataset import Dataset
 from gatebook.sources.store import Store
 
@@ -21,6 +25,14 @@ def scratch_store(spark: SparkSession, **tables: DataFrame) -> Store:
     return store
 
 
+def stacked(**tables: DataFrame) -> DataFrame:
+    """The rows of several tables, told apart by ``source``, with null where one lacks a column."""
+    named = [rows.withColumn("source", F.lit(name)) for name, rows in tables.items()]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
+    others = sorted(rows.drop("source", *EVENT_KEY).columns, key=lambda name: name == "is_new")
+    return rows.select("source", *EVENT_KEY, *others)
+
+
 def active_files(data: Dataset) -> DataFrame:
     """The active trace file of each server and feed."""
     catalog = data.catalog

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatebook.distributed.workspace import checkpoint, scratch_folder, write_through
+from gatebook.functions.times import utc_now
 from gatebook.models import attack_classifier, login_forecast, login_habits
 from gatebook.models.access_surprise import AccessModel, new_pairings
 from gatebook.models.message_templates import message_templates
@@ -24,7 +25,7 @@ from gatebook.sources.dataset import Dataset, Source
 def classify_attack_sources(
     spark: SparkSession,
     source: Source,
-    cutoff: date = date(2023, 12, 1),
+    cutoff: date,
     save_to: str | None = None,
 ) -> DataFrame:
     """Learn from earlier verdicts which address-days are attacks, and score the later ones."""
@@ -50,10 +51,11 @@ def cluster_login_habits(
 def forecast_login_volume(
     spark: SparkSession,
     source: Source,
-    cutoff: date = date(2024, 1, 24),
+    cutoff: date | None = None,
     save_to: str | None = None,
 ) -> DataFrame:
-    """Each server's daily logins forecast a week ahead, beside what really happened."""
+    """Each server's daily logins forecast for the week from a day, by default today."""
+    cutoff = cutoff or utc_now().date()
     daily = checkpoint(login_forecast.daily_logins(logins(Dataset.of(spark, source))))
     model = write_through(login_forecast.fit_forecast(daily, cutoff), save_to)
     return login_forecast.compare_with_actuals(login_forecast.predict_logins(model, cutoff), daily)

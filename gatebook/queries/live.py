@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import timedelta
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gatebook.distributed.workspace import scratch_folder
-from gatebook.operators.triage import login_sightings
-from gatebook.schemas import FIRST_LOGINS
 from gatebook.sources.dataset import Dataset, Source
 from gatebook.sources.exports import read_event_stream
 from gatebook.streaming import monitors, settled
@@ -34,17 +36,14 @@ def stream_success_after_failure(spark: SparkSession, source: Source) -> DataFra
 
 
 def stream_settled_first_logins(
-    spark: SparkSession, source: Source, max_lateness: str = "3 days"
+    spark: SparkSession, source: Source, max_late_days: int = settled.MAX_LATENESS.days
 ) -> DataFrame:
-    """The first logins of the days that are three days past, each emitted once and for good."""
-    data, folder = Dataset.of(spark, source), scratch_folder(spark, "settled-logins")
-    logins = login_sightings(read_event_stream(spark, data.path("raw_events")), data.databases)
-    path, runner = f"{folder}/first_logins", Runner(f"{folder}/progress", drain=True)
-    settled.stream_settled_first_logins(logins, path, runner, max_lateness).awaitTermination()
-    return spark.read.schema(FIRST_LOGINS).parquet(path)
+    """The first logins of each server's days that are well past, each emitted once and for good."""
+    kind = partial(settled.SettledFirstLogins, max_lateness=timedelta(days=max_late_days))
+    return _drain(kind, Dataset.of(spark, source))
 
 
-def _drain(kind: type[monitors.Monitor], data: Dataset) -> DataFrame:
+def _drain(kind: Callable[[Dataset, str], monitors.Monitor], data: Dataset) -> DataFrame:
     folder = scratch_folder(data.spark, "monitor")
     monitor, events = kind(data, folder), read_event_stream(data.spark, data.path("raw_events"))
     monitor.start(events, Runner(f"{folder}/progress", drain=True)).awaitTermination()

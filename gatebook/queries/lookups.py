@@ -5,37 +5,43 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gatebook.distributed.workspace import scratch_folder
 from gatebook.operators import previews
+from gatebook.plans.incremental import process_failures, process_logins
+from gatebook.queries.inputs import scratch_store
 from gatebook.sources.dataset import Dataset, Source
-from gatebook.sources.lookups import LoginLookup, TimeLookup
+from gatebook.sources.lookups import BY_LOGIN, BY_TIME
+from gatebook.sources.store import Store
 
 
 def lookup_by_login(
-    spark: SparkSession,
-    source: Source,
-    login: str = "svc_portal",
-    program: str | None = "Portal API",
+    spark: SparkSession, source: Source, login: str, program: str | None = None
 ) -> DataFrame:
-    """Everything stored about one login and program, from the inventory and the failure log."""
+    """Everything stored about a login, or one of its programs, in the inventory and the log."""
     data = Dataset.of(spark, source)
-    lookup = LoginLookup(spark, scratch_folder(spark, "by-login"))
-    lookup.rebuild(data.connections, data.failures)
-    return lookup.find(login, program)
+    return (data.store or _arranged_copy(data)).lookups.find(login, program)
 
 
 def lookup_by_time(
-    spark: SparkSession,
-    source: Source,
-    start: datetime = datetime(2023, 12, 4, 6),
-    end: datetime = datetime(2023, 12, 18, 18),
+    spark: SparkSession, source: Source, start: datetime, end: datetime
 ) -> DataFrame:
     """The identities first seen, and the failures logged, in a time range."""
     data = Dataset.of(spark, source)
-    lookup = TimeLookup(spark, scratch_folder(spark, "by-time"))
-    lookup.rebuild(data.connections, data.failures)
-    return lookup.between(start, end)
+    return (data.store or _arranged_copy(data)).lookups.between(start, end)
+
+
+def lookup_upkeep(spark: SparkSession, source: Source) -> DataFrame:
+    """Everything that each lookup reaches after both incremental jobs have run once."""
+    data = Dataset.of(spark, source)
+    store = _arranged_copy(data, cursors=data.cursors)
+    for job in (process_logins, process_failures):
+        job(data.export, data.catalog, store)
+    by_login, by_time = (
+        store.lookups.rows(kind).select(F.lit(kind).alias("lookup_kind"), "*")
+        for kind in (BY_LOGIN, BY_TIME)
+    )
+    return by_login.unionByName(by_time)
 
 
 def recent_connections(spark: SparkSession, source: Source) -> DataFrame:
@@ -46,3 +52,10 @@ def recent_connections(spark: SparkSession, source: Source) -> DataFrame:
 def recent_failures(spark: SparkSession, source: Source) -> DataFrame:
     """Each server's 100 newest failed logins."""
     return previews.recent_failures(Dataset.of(spark, source).failures)
+
+
+def _arranged_copy(data: Dataset, **others: DataFrame) -> Store:
+    tables = {"connections": data.connections, "failures": data.failures, **others}
+    store = scratch_store(data.spark, **tables)
+    store.lookups.build()
+    return store

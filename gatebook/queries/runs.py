@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatebook.distributed.joins import flag_matches
+from gatebook.functions.identity import identity_key
+from gatebook.functions.times import utc_now
 from gatebook.operators.batches import Files
 from gatebook.operators.servers import MANAGED, on_platform
 from gatebook.plans import incremental, install, loading
 from gatebook.plans.incremental import RunOptions
-from gatebook.queries.inputs import scratch_store
+from gatebook.plans.scheduled import run_scheduled
+from gatebook.queries.inputs import scratch_store, stacked
 from gatebook.sources.dataset import Dataset, Source
 from gatebook.sources.store import Store
 
-RUN_AT = datetime(2024, 1, 31, 0, 1)
-
 
 def connection_inventory(spark: SparkSession, source: Source) -> DataFrame:
     """Backfill the inventory: who connects to each database, and when first and last."""
@@ -32,57 +35,83 @@ def failed_login_log(spark: SparkSession, source: Source) -> DataFrame:
     return store.failures.read()
 
 
-def process_logins(spark: SparkSession, source: Source, now: datetime = RUN_AT) -> DataFrame:
+def process_logins(spark: SparkSession, source: Source) -> DataFrame:
     """The inventory after one incremental run from the stored cursors."""
-    return _after_login_run(Dataset.of(spark, source), now).connections.read()
+    return _after_login_run(Dataset.of(spark, source)).connections.read()
 
 
-def inventory_changes(spark: SparkSession, source: Source, now: datetime = RUN_AT) -> DataFrame:
+def inventory_changes(spark: SparkSession, source: Source) -> DataFrame:
     """The change feed of one incremental run: identities inserted, or with moved times."""
-    return _after_login_run(Dataset.of(spark, source), now).inventory_changes.read().drop("run_at")
+    return _after_login_run(Dataset.of(spark, source)).inventory_changes.read().drop("run_at")
 
 
-def login_run_report(spark: SparkSession, source: Source, now: datetime = RUN_AT) -> DataFrame:
+def login_run_report(spark: SparkSession, source: Source, now: datetime | None = None) -> DataFrame:
     """How many rows each step of one inventory run affected, per server."""
     return _after_login_run(Dataset.of(spark, source), now).login_reports.read().drop("run_at")
 
 
-def process_failures(spark: SparkSession, source: Source, now: datetime = RUN_AT) -> DataFrame:
+def process_failures(spark: SparkSession, source: Source) -> DataFrame:
     """The failed-login log after one incremental run, with the appended rows marked."""
-    return _log_with_new_rows(_after_failure_run(Dataset.of(spark, source), now))
+    return _log_with_new_rows(_after_failure_run(Dataset.of(spark, source)))
 
 
-def failure_run_report(spark: SparkSession, source: Source, now: datetime = RUN_AT) -> DataFrame:
+def failure_run_report(
+    spark: SparkSession, source: Source, now: datetime | None = None
+) -> DataFrame:
     """What one failed-login run did with every event that it read, per server."""
     return _after_failure_run(Dataset.of(spark, source), now).failure_reports.read().drop("run_at")
 
 
-def process_logins_current_file(
-    spark: SparkSession, source: Source, now: datetime = RUN_AT
-) -> DataFrame:
+def process_logins_current_file(spark: SparkSession, source: Source) -> DataFrame:
     """The managed servers' inventory after a run that reads only their active files."""
     data = Dataset.of(spark, source)
     stored = on_platform(data.connections, data.servers, MANAGED)
     store = scratch_store(spark, connections=stored, cursors=data.cursors)
     catalog = data.catalog.of_platform(data.servers, MANAGED)
-    options = RunOptions(now, files=Files.CURRENT)
-    incremental.process_logins(data.raw_events, catalog, store, options)
+    options = RunOptions(files=Files.CURRENT)
+    incremental.process_logins(data.export, catalog, store, options)
     return store.connections.read()
 
 
-def process_failures_current_file(
-    spark: SparkSession, source: Source, now: datetime = RUN_AT
-) -> DataFrame:
+def process_failures_current_file(spark: SparkSession, source: Source) -> DataFrame:
     """The managed servers' failed-login log after a run that reads only their active files."""
     data = Dataset.of(spark, source)
     stored = on_platform(data.failures, data.servers, MANAGED)
     store = scratch_store(spark, failures=stored, cursors=data.cursors)
     catalog = data.catalog.of_platform(data.servers, MANAGED)
-    options = RunOptions(now, files=Files.CURRENT)
-    incremental.process_failures(data.raw_events, catalog, store, options)
+    options = RunOptions(files=Files.CURRENT)
+    incremental.process_failures(data.export, catalog, store, options)
     return _log_with_new_rows(store)
 
 
+def process_mixed_fleet(spark: SparkSession, source: Source) -> DataFrame:
+    """Both tables after one run of both jobs that reads each server as its platform requires."""
+    data = Dataset.of(spark, source)
+    store = scratch_store(
+        spark, connections=data.connections, failures=data.failures, cursors=data.cursors
+    )
+    before, catalog = store.connections.read(), replace(data.catalog, servers=data.servers)
+    options = RunOptions(files=Files.BY_PLATFORM)
+    for outcome in run_scheduled(lambda: (data.export, catalog), store, options):
+        if outcome.error:
+            raise outcome.error
+    inventory = _inventory_with_new_rows(store, before)
+    return stacked(connections=inventory, failures=_log_with_new_rows(store))
+
+
+def retry_rejects(spark: SparkSession, source: Source) -> DataFrame:
+    """The three tables of a backfill, after its quarantine is judged with the later catalog."""
+    data, store = Dataset.of(spark, source), scratch_store(spark)
+    loading.load_events(data.raw_events, data.databases, store)
+    before = store.connections.read()
+    loading.retry_rejects(data.later_databases, store)
+    return stacked(
+        connections=_inventory_with_new_rows(store, before),
+        failures=_log_with_new_rows(store),
+        rejects=store.rejects.read().withColumn("is_new", F.lit(False)),
+    )
+
+
 def install_tracking_tables(
     spark: SparkSession, source: Source, archive_suffix: str = "archived"
 ) -> DataFrame:
@@ -100,18 +129,24 @@ def install_tracking_tables(
     return install.count_live_and_archived(tables, archive_suffix)
 
 
-def _after_login_run(data: Dataset, now: datetime) -> Store:
+def _after_login_run(data: Dataset, now: datetime | None = None) -> Store:
     store = scratch_store(data.spark, connections=data.connections, cursors=data.cursors)
-    incremental.process_logins(data.raw_events, data.catalog, store, RunOptions(now))
+    incremental.process_logins(data.export, data.catalog, store, RunOptions(now or utc_now()))
     return store
 
 
-def _after_failure_run(data: Dataset, now: datetime) -> Store:
+def _after_failure_run(data: Dataset, now: datetime | None = None) -> Store:
     store = scratch_store(data.spark, failures=data.failures, cursors=data.cursors)
-    incremental.process_failures(data.raw_events, data.catalog, store, RunOptions(now))
+    incremental.process_failures(data.export, data.catalog, store, RunOptions(now or utc_now()))
     return store
 
 
+def _inventory_with_new_rows(store: Store, before: DataFrame) -> DataFrame:
+    now, then = (rows.withColumn("id", identity_key()) for rows in (store.connections.read(), before))
+    flagged = flag_matches(now, then, ["id"], "was_stored")
+    return flagged.withColumn("is_new", ~F.col("was_stored")).drop("id", "was_stored")
+
+
 def _log_with_new_rows(store: Store) -> DataFrame:
-    is_new = F.col("commit") == store.failures.commits()[-1]
+    is_new = F.col("commit") > store.failures.commits()[0]
     return store.failures.read(with_commit=True).withColumn("is_new", is_new).drop("commit")

@@ -1,2 +1,6 @@
-FROM stream_first_login_per_day
-WHERE event_date + INTERVAL 1 DAY <= (SELECT max(event_ts) FROM clean_logins) - INTERVAL 3 DAY
+FROM stream_first_login_per_day f
+WHERE event_date < (
+    SELECT (max(event_ts) - INTERVAL 3 DAY)::DATE
+    FROM clean_logins l
+    WHERE l.server_name = f.server_name AND epoch(event_ts) <= epoch(now())
+)

@@ -34,6 +34,13 @@ def inventory_compact(spark: SparkSession, source: Source) -> DataFrame:
     return maintenance.compact_connections(store)
 
 
+def apply_database_renames(spark: SparkSession, source: Source) -> DataFrame:
+    """The inventory with its history carried over to the databases' later names."""
+    data = Dataset.of(spark, source)
+    store = scratch_store(spark, connections=data.connections)
+    return maintenance.apply_database_renames(store, data.databases, data.later_databases)
+
+
 def failure_log_compact(spark: SparkSession, source: Source) -> DataFrame:
     """Remove the copies that rereads appended to the failed-login log."""
     store = scratch_store(spark, failures=Dataset.of(spark, source).failures)

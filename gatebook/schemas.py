@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     BooleanType,
     DataType,
@@ -19,6 +20,7 @@ from pyspark.sql.types import (
 TEXT = StringType()
 INT = IntegerType()
 LONG = LongType()
+LONGS = ArrayType(LONG)
 REAL = DoubleType()
 FLAG = BooleanType()
 BYTES = BinaryType()
@@ -56,6 +58,7 @@ RAW_EVENTS = schema(EVENT_KEY_FIELDS, timestamp_utc=TIME, event_data=TEXT)
 CAPTURE_SESSIONS = schema(server_name=TEXT, address=TEXT, name=TEXT)
 CAPTURE_TARGETS = schema(server_name=TEXT, event_session_address=TEXT, target_data=TEXT)
 DATABASES = schema(server_name=TEXT, database_id=INT, database_name=TEXT)
+LATER_DATABASES = schema(server_name=TEXT, database_id=LONG, database_name=TEXT)
 SERVERS = schema(server_name=TEXT, platform=TEXT, machine_name=TEXT)
 SOURCE_REVIEWS = schema(review_id=LONG, client_address=TEXT, event_date=DAY, is_attack=FLAG)
 

@@ -9,17 +9,21 @@ from pyspark.sql.types import StructType
 
 from gatebook import schemas
 from gatebook.operators.servers import on_platform
-from gatebook.sources.exports import read_events
+from gatebook.sources.exports import Export, read_events
 from gatebook.sources.store import Store
 
 
 @dataclass(frozen=True)
 class Catalog:
-    """Snapshots of the servers' own catalogs: what is captured, where to, and database names."""
+    """Snapshots of the servers' own catalogs: what is captured, where to, and database names.
+
+    The list of ``servers`` is needed only to read each as its platform requires.
+    """
 
     sessions: DataFrame
     targets: DataFrame
     databases: DataFrame
+    servers: DataFrame | None = None
 
     def of_platform(self, servers: DataFrame, platform: str) -> Catalog:
         """A catalog with which a run reads only the servers of one platform."""
@@ -51,6 +55,11 @@ class Dataset:
         """Exported rows of the servers' trace files."""
         return read_events(self.spark, self.path("raw_events"))
 
+    @property
+    def export(self) -> Export:
+        """The raw events as the source of an incremental run."""
+        return Export(self.spark, self.path("raw_events"))
+
     @property
     def connections(self) -> DataFrame:
         """An existing connection inventory, in which identities may repeat."""
@@ -77,6 +86,11 @@ class Dataset:
         """The ids and names of each server's databases."""
         return self._read("db_catalog", schemas.DATABASES)
 
+    @property
+    def later_databases(self) -> DataFrame:
+        """A later, whole snapshot of each server's databases."""
+        return self._read("db_catalog_later", schemas.LATER_DATABASES)
+
     @property
     def catalog(self) -> Catalog:
         """The three catalog snapshots that an incremental run needs."""

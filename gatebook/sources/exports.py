@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gatebook.schemas import EVENT_KEY, RAW_EVENTS
+from gatebook.schemas import EVENT_KEY, FILE_KEY, RAW_EVENTS
 
 FORMATS = ("parquet", "json", "csv")
 
 # A CSV file with line breaks in its values cannot be split, so files must stay moderate.
 MAX_ROWS_PER_FILE = 250_000
 
+_FILE_PATH = "_metadata.file_path"
 _TIME_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _CSV_DIALECT = {
     "header": "true",
@@ -26,6 +29,24 @@ _CSV_DIALECT = {
 _WRITE_OPTIONS = {"parquet": {}, "json": _TIME_FORMAT, "csv": {**_TIME_FORMAT, **_CSV_DIALECT}}
 
 
+class Export:
+    """An export as the source of incremental runs, which read the XML of unfinished files only.
+
+    An export has no index, so a run still scans the positions in all of it. A landing area has one.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+        self._rows = _load(spark, path, file_format)
+
+    def blocks(self) -> DataFrame:
+        """The position of each row, and as its ``holder`` the exported file."""
+        return self._rows.select(*FILE_KEY, "file_offset", F.col(_FILE_PATH).alias("holder"))
+
+    def read_holders(self, holders: Sequence[str]) -> DataFrame:
+        """The rows of some exported files. No other is opened."""
+        return spread(self._rows.where(F.col(_FILE_PATH).isin(list(holders))))
+
+
 def write_events(raw: DataFrame, path: str, file_format: str = "parquet") -> None:
     """Add ``raw`` to an export folder, such that ``read_events`` gives back the same rows."""
     writer = raw.select(*RAW_EVENTS.names).write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
@@ -34,7 +55,7 @@ def write_events(raw: DataFrame, path: str, file_format: str = "parquet") -> Non
 
 def read_events(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """The rows of an export. A missing path or a broken record raises; it is never no rows."""
-    return spread(spark.read.load(path, file_format, RAW_EVENTS, **_read_options(file_format)))
+    return spread(_load(spark, path, file_format))
 
 
 def read_event_stream(
@@ -60,6 +81,10 @@ def spread(raw: DataFrame) -> DataFrame:
     return raw.repartition(cores, *EVENT_KEY) if 2 * raw.rdd.getNumPartitions() <= cores else raw
 
 
+def _load(spark: SparkSession, path: str, file_format: str) -> DataFrame:
+    return spark.read.load(path, file_format, RAW_EVENTS, **_read_options(file_format))
+
+
 def _read_options(file_format: str) -> dict[str, str]:
     strict = {"mode": "FAILFAST"}
     # By default Spark reads a quoted empty value as null. With a null marker that occurs nowhere,

@@ -7,23 +7,28 @@ import re
 from pyspark.sql import SparkSession
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at ``path``."""
-    file_system, hadoop_path = _resolve(spark, path)
-    return file_system.exists(hadoop_path)
-
-
-def numbered(spark: SparkSession, folder: str, prefix: str) -> list[tuple[int, str]]:
-    """The number and the path of each entry of ``folder`` that is named ``<prefix><number>``."""
-    file_system, hadoop_path = _resolve(spark, folder)
-    if not file_system.exists(hadoop_path):
-        return []
-    names = [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
-    matches = [re.fullmatch(rf"{re.escape(prefix)}(\d+)", name) for name in names]
-    return [(int(match[1]), f"{folder}/{match[0]}") for match in matches if match]
-
-
-def _resolve(spark: SparkSession, path: str):
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    settings = spark._jsparkSession.sessionState().newHadoopConf()
-    return hadoop_path.getFileSystem(settings), hadoop_path
+class Folder:
+    """The folder at ``path``, which need not exist. Other paths are relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._jvm, self._path = spark._jvm, path
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._file_system = self._hadoop_path(path).getFileSystem(settings)
+
+    def has(self, path: str = "") -> bool:
+        """Whether there is a file or folder at ``path``."""
+        return self._file_system.exists(self._below(path))
+
+    def matching(self, pattern: str, path: str = "") -> list[re.Match]:
+        """The names in ``path`` that match ``pattern``. However many, they take one listing."""
+        if not self.has(path):
+            return []
+        statuses = self._file_system.listStatus(self._below(path))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        names = [entry.rpartition("/")[2] for entry in listing.strip("{}").split(",")]
+        return [match for name in names if (match := re.fullmatch(pattern, name))]
+
+    def _below(self, path: str):
+        return self._hadoop_path(f"{self._path}/{path}")

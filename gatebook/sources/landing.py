@@ -1,48 +1,111 @@
-"""The landing area: raw events kept in size-limited files, a folder per server and day."""
+"""The landing area: raw events in files of limited size, by delivery, server and day.
+
+A small table, the *ledger*, lists which blocks of which trace files each delivery holds. A delivery
+counts once it is in the ledger. Runs choose their deliveries from it, so they never open one that
+they have finished.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gatebook.distributed.joins import join_lookup
+from gatebook.distributed.joins import join_dimension, join_lookup
+from gatebook.distributed.workspace import checkpoint
 from gatebook.functions.file_names import server_label
 from gatebook.functions.times import day_of
-from gatebook.operators.event_log import stored_keys
-from gatebook.schemas import EVENT_KEY, RAW_EVENTS, TEXT, schema
-from gatebook.sources.table import Days, Layout, Table, days_covered
+from gatebook.operators.servers import MANAGED, flag_platform
+from gatebook.schemas import DAY, EVENT_KEY, FILE_KEY, INT, LONG, LONGS, RAW_EVENTS, TEXT, schema
+from gatebook.sources.folders import Folder
+from gatebook.sources.table import Days, Layout, Table, on_days
+
+_LEDGER = schema(server_name=TEXT, file_name=TEXT, delivery=INT, n_rows=LONG, offsets=LONGS)
+_LANDED = schema(RAW_EVENTS, delivery=INT, server=TEXT, event_date=DAY, part=TEXT)
+_DAY_FOLDER = ["server_name", "event_date"]
+# What a row's numbers and times take, and how much of a server's day one task writes.
+_FIXED_ROW_BYTES = 32
+_TASK_BYTES = 128_000_000
+
 
-MAX_ROWS_PER_FILE = 1_000_000
+@dataclass(frozen=True)
+class FileLimits:
+    """The most bytes of rows, before compression, in a file of a managed or of any other server.
+
+    Only a row that takes more than half the limit can make its file exceed it.
+    """
+
+    managed: int = 25_000_000
+    other: int = 2_000_000
 
 
 class LandingArea:
-    """Keeps deliveries unchanged, repeats and unreadable documents included."""
-
-    def __init__(self, spark: SparkSession, path: str, max_rows_per_file: int = MAX_ROWS_PER_FILE):
-        layout = Layout(
-            schema(RAW_EVENTS, server=TEXT),
-            by_day_of="timestamp_utc",
-            folders=("server",),
-            sort_by=tuple(EVENT_KEY),
-            max_rows_per_file=max_rows_per_file,
-        )
-        self._table = Table(spark, path, layout)
+    """Keeps deliveries unchanged, repeats and unreadable documents included.
+
+    Without the list of ``servers``, none counts as managed.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        limits: FileLimits = FileLimits(),
+        servers: DataFrame | None = None,
+    ):
+        self._spark, self._limits, self._servers = spark, limits, servers
+        self._events = f"{path}/events"
+        self._ledger = Table(spark, f"{path}/ledger", Layout(_LEDGER))
 
     def land(self, raw: DataFrame) -> None:
         """Store a delivery, except for the events that an earlier delivery brought."""
-        if self._table.exists():
-            landed = stored_keys(raw, self.read(days=days_covered(raw, "timestamp_utc")))
-            raw = join_lookup(raw, landed, EVENT_KEY, "left_anti")
-        self._table.append(raw.withColumn("server", _folder_name(F.col("server_name"))))
+        if self._ledger.exists():
+            earlier = self.read_holders(self._deliveries_of(raw.select(*FILE_KEY).distinct()))
+            raw = join_lookup(raw, earlier.select(*EVENT_KEY).distinct(), EVENT_KEY, "left_anti")
+            self._ledger.append_if_any(self._write_delivery(raw))
+        else:
+            self._ledger.append(self._write_delivery(raw))
+
+    def remove(self, trace_files: DataFrame) -> None:
+        """Take all events of ``trace_files`` out of the area.
+
+        What else their deliveries hold is written anew, and those become ``superseded_folders``.
+        """
+        affected = self._deliveries_of(trace_files)
+        if affected:
+            events, files = self.read_holders(affected), trace_files.select(*FILE_KEY)
+            rest = self._write_delivery(join_dimension(events, files, FILE_KEY, "left_anti"))
+            untouched = self._entries().where(~F.col("delivery").isin(affected))
+            self._ledger.replace(untouched.unionByName(rest))
 
     def read(self, server_name: str | None = None, days: Days | None = None) -> DataFrame:
         """Landed rows. Naming a server or days leaves all other files unopened."""
-        if not self._table.exists():
-            raise FileNotFoundError(f"nothing has been landed in {self._table.path}")
-        rows = self._table.read(days)
+        rows = self._scan(_deliveries_in(self._entries()))
+        if days is not None:
+            rows = rows.where(on_days(days))
         if server_name is not None:
             rows = rows.where(F.col("server").eqNullSafe(_folder_name(F.lit(server_name))))
-        return rows.drop("server")
+        return rows.select(*RAW_EVENTS.names)
+
+    def read_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
+        """Landed rows as a stream. Those that a later removal writes anew arrive once more."""
+        options = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
+        rows = self._spark.readStream.load(self._events, "parquet", _LANDED, **options)
+        return rows.where(~F.col("delivery").isin(self._superseded())).select(*RAW_EVENTS.names)
+
+    def blocks(self) -> DataFrame:
+        """The position of each landed block and its delivery, the ``holder``, from the ledger."""
+        offset = F.explode("offsets").alias("file_offset")
+        return self._entries().select(*FILE_KEY, offset, F.col("delivery").alias("holder"))
+
+    def read_holders(self, holders: Sequence[int]) -> DataFrame:
+        """The rows of some deliveries. No other is listed or opened."""
+        return self._scan(holders).select(*RAW_EVENTS.names)
+
+    def trace_files(self) -> DataFrame:
+        """Each landed trace file and its ``n_rows``, from the ledger."""
+        return self._entries().groupBy(*FILE_KEY).agg(F.sum("n_rows").alias("n_rows"))
 
     def manifest(self) -> DataFrame:
         """What the area holds, per server and day."""
@@ -59,6 +122,75 @@ class LandingArea:
             )
         )
 
+    def superseded_folders(self) -> list[str]:
+        """Folders that no new reader needs, for a retention policy to remove in its own time."""
+        return [f"{self._events}/delivery={number}" for number in self._superseded()]
+
+    def _entries(self) -> DataFrame:
+        if not self._ledger.exists():
+            raise FileNotFoundError(f"nothing has been landed in {self._events}")
+        return self._ledger.read()
+
+    def _written(self) -> list[int]:
+        names = Folder(self._spark, self._events).matching(r"delivery=(\d+)")
+        return sorted(int(name[1]) for name in names)
+
+    def _superseded(self) -> list[int]:
+        return sorted({*self._written()} - {*_deliveries_in(self._entries())})
+
+    def _deliveries_of(self, trace_files: DataFrame) -> list[int]:
+        return _deliveries_in(self._entries().join(trace_files, FILE_KEY, "left_semi"))
+
+    def _scan(self, deliveries: Sequence[int]) -> DataFrame:
+        if not deliveries:
+            return self._spark.range(0).to(_LANDED).limit(0)
+        reader = self._spark.read.schema(_LANDED).option("basePath", self._events)
+        return reader.parquet(*[f"{self._events}/delivery={number}" for number in deliveries])
+
+    def _write_delivery(self, raw: DataFrame) -> DataFrame:
+        """Write ``raw`` to a new folder, and return its ledger entries: one per part and file."""
+        number = max([*self._written(), *self._ledger.commits()], default=0) + 1
+        parts = self._in_parts(raw).withColumn("server", _folder_name(F.col("server_name")))
+        parts.select(*RAW_EVENTS.names, "server", "event_date", "part").write.parquet(
+            f"{self._events}/delivery={number}", partitionBy=["server", "event_date", "part"]
+        )
+        entries = (
+            self._scan([number])
+            .groupBy(*FILE_KEY, "delivery", "event_date", "part")
+            .agg(F.count("*").alias("n_rows"), F.collect_set("file_offset").alias("offsets"))
+        )
+        return checkpoint(entries.select(*_LEDGER.names))
+
+    def _in_parts(self, raw: DataFrame) -> DataFrame:
+        """Add ``event_date`` and ``part``, a row's file. A large day is sliced among tasks first."""
+        texts = [F.zeroifnull(F.octet_length(name)) for name in (*FILE_KEY, "event_data")]
+        size = sum(texts, F.lit(_FIXED_ROW_BYTES)).alias("size")
+        rows = raw.select(*RAW_EVENTS.names, day_of("timestamp_utc"), size)
+
+        days = rows.groupBy(*_DAY_FOLDER).agg(
+            F.ceil(F.sum("size") / _TASK_BYTES).alias("n_slices"), F.max("size").alias("largest")
+        )
+        limit = F.lit(self._limits.other)
+        if self._servers is not None:
+            days = flag_platform(days, self._servers, MANAGED, "is_managed")
+            limit = F.when(F.col("is_managed"), self._limits.managed).otherwise(limit)
+        # A file is closed while the day's largest row would still fit.
+        days = days.withColumn("room", F.greatest(limit - F.col("largest"), limit / 2))
+
+        sliced = join_dimension(rows, checkpoint(days), _DAY_FOLDER).withColumn(
+            "slice", F.pmod(F.xxhash64("file_name", "file_offset"), "n_slices")
+        )
+        # Opening files is the main cost of a small delivery, so it too is spread over all tasks.
+        n_tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        in_order = Window.partitionBy(*_DAY_FOLDER, "slice").orderBy(*EVENT_KEY)
+        before = F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        part = F.concat_ws("-", "slice", F.floor(F.zeroifnull(before) / F.col("room")))
+        return sliced.repartition(n_tasks, *_DAY_FOLDER, "slice").withColumn("part", part)
+
+
+def _deliveries_in(entries: DataFrame) -> list[int]:
+    return sorted(number for (number,) in entries.select("delivery").distinct().collect())
+
 
 def _folder_name(server_name: Column) -> Column:
     # ASCII only, since not every file system takes more. Spark reads an empty name back as null.

@@ -1,86 +1,112 @@
-"""Copies of the inventory and the failed-login log, arranged so that lookups read few files.
+"""Fetching rows of the inventory and the failed-login log by login or by time, from few files.
 
-Each copy is range-partitioned and sorted on its lookup columns, so the Parquet statistics of all
-other files rule them out. A value that holds many rows is split by the task that read them.
+The lookups are narrow mirrors of the two tables, range-partitioned and sorted on their lookup
+columns, so that the Parquet statistics of all other files rule them out. The log needs no copy for
+the lookup by time, since it lies in a folder per day.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatebook.functions.text import fold
 from gatebook.functions.times import as_utc, time_literal
-from gatebook.schemas import CONNECTIONS, DAY, FAILURES, TEXT, TIME, schema
-from gatebook.sources.table import Layout, Table
+from gatebook.schemas import IDENTITY
+from gatebook.sources.mirror import Mirror
+from gatebook.sources.table import Table
 
-# Per source: its columns, and the one that says when a row was registered.
-_SOURCES = {"connections": (CONNECTIONS, "first_seen"), "failures": (FAILURES, "event_ts")}
-_KEYS = schema(login_key=TEXT, program_key=TEXT, registered_on=DAY, registered_at=TIME)
+BY_LOGIN, BY_TIME = "login", "time"
+_ORDERS = {BY_LOGIN: ("login_key", "program_key", "registered_at"), BY_TIME: ("registered_at",)}
 _SHOWN = ["server_name", "host_name", "program_name", "database_name", "login_name"]
 
 
-class _SortedCopies:
-    _order: tuple[str, ...]
+@dataclass(frozen=True)
+class Lookups:
+    """The lookups of a store. Once they are built, every job that stores rows refreshes them."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._tables = {
-            source: Table(
-                spark, f"{path}/{source}", Layout(schema(columns, _KEYS), sort_by=self._order)
-            )
-            for source, (columns, _) in _SOURCES.items()
-        }
+    connections: Table
+    failures: Table
+
+    @property
+    def mirrors(self) -> list[Mirror]:
+        """The stored copies."""
+        return list(self._mirrors.values())
 
-    def rebuild(self, connections: DataFrame, failures: DataFrame) -> None:
-        """Replace both copies."""
-        for source, rows in {"connections": connections, "failures": failures}.items():
-            registered = F.col(_SOURCES[source][1])
-            keyed = rows.withColumns(
-                {
-                    "login_key": fold("login_name"),
-                    "program_key": fold("program_name"),
-                    "registered_on": registered.cast("date"),
-                    "registered_at": registered,
-                }
-            )
-            ranged = keyed.repartitionByRange(*self._order, F.spark_partition_id())
-            self._tables[source].replace(ranged)
-
-    def _where(self, condition: Column) -> DataFrame:
-        connections, failures = (
-            table.read()
-            .where(condition)
-            .select(F.lit(source).alias("source"), *_SHOWN, "registered_at")
-            for source, table in self._tables.items()
-        )
-        return connections.unionByName(failures)
-
-
-class LoginLookup(_SortedCopies):
-    """Both tables arranged by folded login and program."""
-
-    _order = ("login_key", "program_key", "registered_at")
+    def build(self) -> None:
+        """Arrange both tables for both lookups."""
+        for mirror in self.mirrors:
+            mirror.table.create()
+            mirror.refresh()
+
+    def refresh(self) -> None:
+        """Add the tables' new commits to the lookups that have been built."""
+        for mirror in filter(Mirror.exists, self.mirrors):
+            mirror.refresh()
 
     def find(self, login: str, program: str | None = None) -> DataFrame:
         """Every stored row of a login, and of one program if given. Names compare folded."""
         matches = F.col("login_key") == fold(F.lit(login))
         if program is not None:
             matches &= F.col("program_key") == fold(F.lit(program))
-        return self._where(matches)
-
-
-class TimeLookup(_SortedCopies):
-    """Both tables arranged by when an identity was first seen or a failure happened."""
-
-    _order = ("registered_at",)
+        return self.rows(BY_LOGIN, matches).select("source", *_SHOWN, "registered_at")
 
     def between(self, start: datetime, end: datetime) -> DataFrame:
         """Every row registered from ``start``, inclusive, to ``end``, exclusive."""
         # Spark skips Parquet row groups by date, but not by zoneless timestamp.
         on_those_days = F.col("registered_on").between(as_utc(start).date(), as_utc(end).date())
-        registered = F.col("registered_at")
-        return self._where(
-            on_those_days & (registered >= time_literal(start)) & (registered < time_literal(end))
-        )
+        time = F.col("registered_at")
+        matches = on_those_days & (time >= time_literal(start)) & (time < time_literal(end))
+        return self.rows(BY_TIME, matches).select("source", *_SHOWN, "registered_at")
+
+    def rows(self, kind: str, condition: Column | str = "true") -> DataFrame:
+        """The current rows of both tables that one lookup reaches and that meet ``condition``."""
+        found = []
+        for source, table in (("connections", self.connections), ("failures", self.failures)):
+            live, mirror = table.live(), self._mirrors.get((source, kind))
+            keyed = mirror.read(live) if mirror else _keyed_failures(table.scan(live))
+            current = table.without_outdated(keyed.where(condition), live)
+            shown = ["login_key", "program_key", *_SHOWN, "registered_at", "last_seen"]
+            found.append(current.select(F.lit(source).alias("source"), *shown))
+        return found[0].unionByName(found[1])
+
+    @cached_property
+    def _mirrors(self) -> dict[tuple[str, str], Mirror]:
+        def mirror(table: Table, kind: str) -> Mirror:
+            derive = _keyed_connections if table is self.connections else _keyed_failures
+            return Mirror(table, f"by_{kind}", derive, lambda rows: _sorted(rows, _ORDERS[kind]))
+
+        return {
+            ("connections", BY_LOGIN): mirror(self.connections, BY_LOGIN),
+            ("connections", BY_TIME): mirror(self.connections, BY_TIME),
+            ("failures", BY_LOGIN): mirror(self.failures, BY_LOGIN),
+        }
+
+
+def _keyed_connections(rows: DataFrame) -> DataFrame:
+    first_day = F.col("first_seen").cast("date")
+    return rows.select(*IDENTITY, "last_seen", *_keys("first_seen", first_day))
+
+
+def _keyed_failures(rows: DataFrame) -> DataFrame:
+    never_again = F.lit(None).cast("timestamp_ntz").alias("last_seen")
+    return rows.select(*_SHOWN, never_again, *_keys("event_ts", F.col("event_date")))
+
+
+def _keys(time: str, day: Column) -> list[Column]:
+    return [
+        fold("login_name").alias("login_key"),
+        fold("program_name").alias("program_key"),
+        day.alias("registered_on"),
+        F.col(time).alias("registered_at"),
+        F.col("commit"),
+    ]
+
+
+def _sorted(rows: DataFrame, order: tuple[str, ...]) -> DataFrame:
+    """A value that holds many rows is split by the task that read them."""
+    return rows.repartitionByRange(*order, F.spark_partition_id()).sortWithinPartitions(*order)

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, fields
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
 from gatebook import schemas
 from gatebook.functions.identity import identity_key
+from gatebook.sources.event_index import trace_file_index
+from gatebook.sources.lookups import Lookups
 from gatebook.sources.table import Layout, Table
 
 
@@ -43,6 +46,17 @@ class Store:
         }
         return cls(**{name: Table(spark, f"{folder}/{name}", of) for name, of in layouts.items()})
 
+    @cached_property
+    def lookups(self) -> Lookups:
+        """The inventory and the failed-login log, arranged for lookups."""
+        return Lookups(self.connections, self.failures)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of all tables and their mirrors that no new reader needs."""
+        indexes = map(trace_file_index, (self.failures, self.rejects))
+        parts = [*self.tables().values(), *indexes, *self.lookups.mirrors]
+        return [folder for part in parts for folder in part.superseded_folders()]
+
     def tables(self) -> dict[str, Table]:
         """Every table, by name."""
         return {field.name: getattr(self, field.name) for field in fields(self)}

@@ -5,52 +5,66 @@ Every write goes to a new folder, ``version=<v>/commit=<c>``, and counts once Sp
 the next version. Nothing is overwritten or deleted, so a job can replace the table that it is
 reading, and a write that dies halfway leaves only a folder that readers ignore.
 
+Recent appends are merged as they pile up, into ``commit=<c>-<first commit merged>``. So the number
+of commits to check and to read grows with the logarithm of the number of writes.
+
 A table expects one writer at a time.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gatebook.distributed.joins import is_small
-from gatebook.functions.times import day_of
-from gatebook.schemas import DAY, INT, schema
-from gatebook.sources import folders
+from gatebook.functions.times import day_of, interval
+from gatebook.schemas import DAY, INT, TEXT, schema
+from gatebook.sources.folders import Folder
 
 Days = Sequence[date | str]
 
-_WRITE_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+COMMITS_PER_MERGE = 8
+WRITE_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 @dataclass(frozen=True)
 class Layout:
     """A table's columns and the arrangement of its files.
 
-    With ``by_day_of``, each day of that column gets its own ``event_date`` folder, below a folder
-    for each of ``folders``. ``max_rows_per_file`` of 0 means no limit. With ``upsert_key``,
-    appended rows take the place of all earlier rows with the same key.
+    With ``by_day_of``, each day of that column gets its own ``event_date`` folder. With
+    ``upsert_key``, appended rows take the place of all earlier rows with the same key.
     """
 
     schema: StructType
     by_day_of: str | None = None
-    folders: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
-    max_rows_per_file: int = 0
     upsert_key: Callable[[], Column] | None = None
 
 
-class _Commit(NamedTuple):
-    version: int
+class Commit(NamedTuple):
+    """A write, which holds the rows of all commits from the number ``since`` on."""
+
     number: int
-    path: str
-    is_complete: bool
+    since: int
+    version: int
+
+    @property
+    def folder(self) -> str:
+        """Where its files lie within the table."""
+        merged = f"-{self.since}" if self.since < self.number else ""
+        return f"version={self.version}/commit={self.number}{merged}"
+
+    @property
+    def tier(self) -> int:
+        """About how often its rows have been merged."""
+        return int(math.log(self.number - self.since + 1, COMMITS_PER_MERGE))
 
 
 @dataclass(frozen=True)
@@ -61,124 +75,159 @@ class Table:
     path: str
     layout: Layout
 
+    def live(self) -> list[Commit]:
+        """The completed writes that make up the table now, oldest first."""
+        return self._list()[0]
+
     def commits(self) -> list[int]:
-        """The numbers of the completed writes that make up the table now, oldest first."""
-        return [commit.number for commit in _live(self._list())]
+        """The numbers of the ``live`` commits."""
+        return [commit.number for commit in self.live()]
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self.commits())
+        return bool(self.live())
 
     def create(self) -> None:
         """Create the table empty, unless it exists."""
         if not self.exists():
             self.append(self.read())
 
-    def read(self, days: Days | None = None, *, with_commit: bool = False) -> DataFrame:
+    def read(
+        self, days: Days | None = None, *, only: Column | None = None, with_commit: bool = False
+    ) -> DataFrame:
         """The rows as they are now; later writes do not change the returned frame.
 
-        ``days`` reads only those folders of a table that is laid out by day. ``with_commit`` adds
-        the column ``commit``, the number of the write that stored the row.
+        ``days`` reads only those folders of a table that is laid out by day, and ``only`` is any
+        other condition on ``event_date`` or ``commit``. ``with_commit`` adds the latter column, the
+        number of the write that stored the row.
         """
-        live = _live(self._list())
-        rows = self._scan(live)
+        live = self.live()
+        rows = self.scan(live)
         if days is not None:
-            rows = rows.where(F.col("event_date").cast("string").isin(list(map(str, days))))
-        if self.layout.upsert_key and len(live) > 1:
-            rows = _without_outdated(rows, self._scan(live[1:]), self.layout.upsert_key())
-        return rows.selectExpr(*self.layout.schema.names, *(["commit"] if with_commit else []))
+            rows = rows.where(on_days(days))
+        if only is not None:
+            rows = rows.where(only)
+        current = self.without_outdated(rows, live)
+        return current.selectExpr(*self.layout.schema.names, *(["commit"] if with_commit else []))
 
     def read_commit(self, number: int) -> DataFrame:
-        """The rows that one write to the current version stored."""
-        written = [c for c in self._list() if c.number == number and c.is_complete]
-        return self._scan(written).selectExpr(*self.layout.schema.names)
+        """The rows that one of the ``live`` commits stored."""
+        written = [commit for commit in self.live() if commit.number == number]
+        return self.scan(written).selectExpr(*self.layout.schema.names)
+
+    def scan(self, commits: Sequence[Commit]) -> DataFrame:
+        """All rows that ``commits`` stored, with the columns that their folders stand for."""
+        columns = self.layout.schema
+        if self.layout.by_day_of and "event_date" not in columns.names:
+            columns = schema(columns, event_date=DAY)
+        return scan_commits(self.spark, self.path, columns, [each.folder for each in commits])
+
+    def without_outdated(self, rows: DataFrame, commits: Sequence[Commit]) -> DataFrame:
+        """Those of some ``rows`` of ``commits`` that no later one of them has upserted."""
+        if not self.layout.upsert_key or len(commits) < 2:
+            return rows
+        key = self.layout.upsert_key()
+        later = self.scan(commits[1:]).groupBy(key.alias("_key"))
+        judged = rows.withColumn("_key", key).join(
+            later.agg(F.max("commit").alias("_latest")), "_key", "left"
+        )
+        return judged.where(F.isnull("_latest") | (F.col("commit") == F.col("_latest")))
 
     def append(self, rows: DataFrame) -> int:
         """Add ``rows`` and return the number of the commit. Surplus columns are left out."""
-        return self._write(rows, start_version=False)
+        live, number = self._list()
+        while len(recent := live[1:][-COMMITS_PER_MERGE:]) == COMMITS_PER_MERGE:
+            if recent[0].tier > recent[-1].tier:
+                break
+            merged = Commit(number, recent[0].since, live[0].version)
+            self._write(self.without_outdated(self.scan(recent), recent).hint("rebalance"), merged)
+            live, number = [*live[:-COMMITS_PER_MERGE], merged], number + 1
+        return self._write(rows, Commit(number, number, live[0].version if live else number))
+
+    def append_if_any(self, rows: DataFrame) -> None:
+        """``append`` that adds no commit for no rows. Pass rows that are cheap to look at twice."""
+        if not rows.isEmpty():
+            self.append(rows)
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole content and return the number of the commit."""
-        return self._write(rows, start_version=True)
+        number = self._list()[1]
+        return self._write(rows, Commit(number, number, number))
 
     def compact(self) -> None:
-        """Gather many appends into one commit, so that reading has less to list and to open."""
-        if len(self.commits()) > 1:
+        """Gather all appends into one commit."""
+        if len(self.live()) > 1:
             self.replace(self.read())
 
+    def superseded(self) -> list[Commit]:
+        """The commits that no new reader needs."""
+        live = self.live()
+        written = sorted(each for version in self._versions() for each in self._commits(version))
+        return [commit for commit in written if live and commit < live[-1] and commit not in live]
+
     def superseded_folders(self) -> list[str]:
-        """Folders that no new reader needs, for a retention policy to remove in its own time."""
-        commits = self._list(with_history=True)
-        live = _live(commits)
-        return [c.path for c in commits if live and c.number < live[-1].number and c not in live]
-
-    def _list(self, with_history: bool = False) -> list[_Commit]:
-        """The commit folders back to the current version, or all of them."""
-        found: list[_Commit] = []
-        for version, parent in sorted(folders.numbered(self.spark, self.path, "version="))[::-1]:
-            found += [
-                _Commit(version, number, path, folders.exists(self.spark, f"{path}/_SUCCESS"))
-                for number, path in folders.numbered(self.spark, parent, "commit=")
-            ]
-            if not with_history and any(commit.is_complete for commit in found):
+        """Their folders, for a retention policy to remove in its own time."""
+        return [f"{self.path}/{commit.folder}" for commit in self.superseded()]
+
+    @cached_property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.path)
+
+    def _versions(self) -> list[int]:
+        return sorted(int(name[1]) for name in self._folder.matching(r"version=(\d+)"))
+
+    def _commits(self, version: int) -> list[Commit]:
+        names = self._folder.matching(r"commit=(\d+)(?:-(\d+))?", f"version={version}")
+        return sorted(Commit(int(name[1]), int(name[2] or name[1]), version) for name in names)
+
+    def _list(self) -> tuple[list[Commit], int]:
+        """The live commits and the next free number. Merged commits are passed over unchecked."""
+        live, highest = [], 0
+        for version in reversed(self._versions()):
+            for commit in reversed(self._commits(version)):
+                highest = max(highest, commit.number)
+                is_merged = live and commit.number >= live[0].since
+                if not is_merged and self._folder.has(f"{commit.folder}/_SUCCESS"):
+                    live.insert(0, commit)
+            if live:
                 break
-        return sorted(found)
-
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        on_disk = schema(self.layout.schema, version=INT, commit=INT)
-        if self.layout.by_day_of and "event_date" not in on_disk.names:
-            on_disk = schema(on_disk, event_date=DAY)
-        if not commits:
-            return self.spark.range(0).to(on_disk).limit(0)
-        reader = self.spark.read.schema(on_disk).option("basePath", self.path)
-        return reader.parquet(*[commit.path for commit in commits])
-
-    def _write(self, rows: DataFrame, start_version: bool) -> int:
-        commits = self._list()
-        number = max((commit.number for commit in commits), default=0) + 1
-        live = _live(commits)
-        version = number if start_version or not live else live[0].version
-
-        arranged, partitions = _arrange(rows, self.layout)
-        writer = arranged.write.options(
-            maxRecordsPerFile=self.layout.max_rows_per_file, **_WRITE_SUCCESS_MARKER
-        )
-        writer.parquet(f"{self.path}/version={version}/commit={number}", partitionBy=partitions)
-        return number
-
-
-def days_covered(rows: DataFrame, time: str, margin_days: int = 0) -> Days:
-    """The days on which ``rows`` have a ``time``, each widened by a margin, for ``Table.read``."""
-    around = F.sequence(F.col("event_date") - margin_days, F.col("event_date") + margin_days)
-    days = rows.select(day_of(time)).distinct().select(around.cast("array<string>"))
-    return sorted({day for (nearby,) in days.collect() for day in nearby})
-
-
-def _live(commits: list[_Commit]) -> list[_Commit]:
-    complete = [commit for commit in commits if commit.is_complete]
-    return [commit for commit in complete if commit.version == complete[-1].version]
-
-
-def _without_outdated(rows: DataFrame, appended: DataFrame, key: Column) -> DataFrame:
-    latest = appended.groupBy(key.alias("_key")).agg(F.max("commit").alias("_latest"))
-    judged = rows.withColumn("_key", key).join(latest, "_key", "left")
-    return judged.where(F.isnull("_latest") | (F.col("commit") == F.col("_latest")))
-
-
-def _arrange(rows: DataFrame, layout: Layout) -> tuple[DataFrame, list[str]]:
-    """The rows ready to be written, and the columns that name their folders."""
-    arranged = rows.selectExpr(*layout.schema.names).to(layout.schema)
-    partitions = list(layout.folders)
-    if layout.by_day_of:
-        arranged = arranged.withColumn("event_date", day_of(layout.by_day_of))
-        partitions.append("event_date")
-    if partitions and is_small(rows):
-        # Opening files is the main cost of a small write, so every core takes some of the folders.
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        arranged = arranged.repartition(cores, *partitions)
-    elif partitions:
-        # Unlike a repartition, a rebalance lets Spark split a folder that gets most of the rows.
-        arranged = arranged.hint("rebalance", *partitions)
-    if layout.sort_by:
-        arranged = arranged.sortWithinPartitions(*partitions, *layout.sort_by)
-    return arranged, partitions
+        return live, highest + 1
+
+    def _write(self, rows: DataFrame, commit: Commit) -> int:
+        layout, partitions = self.layout, []
+        rows = rows.selectExpr(*layout.schema.names).to(layout.schema)
+        if layout.by_day_of:
+            partitions = ["event_date"]
+            # Unlike a repartition, a rebalance lets Spark split a day that has most of the rows.
+            rows = rows.withColumn("event_date", day_of(layout.by_day_of))
+            rows = rows.hint("rebalance", *partitions)
+        if layout.sort_by:
+            rows = rows.sortWithinPartitions(*partitions, *layout.sort_by)
+        writer = rows.write.options(**WRITE_SUCCESS_MARKER)
+        writer.parquet(f"{self.path}/{commit.folder}", partitionBy=partitions)
+        return commit.number
+
+
+def scan_commits(
+    spark: SparkSession, path: str, columns: StructType, folders: Sequence[str]
+) -> DataFrame:
+    """The rows in some commit ``folders`` below ``path``, each with its ``commit`` number."""
+    on_disk = schema(columns, version=INT, commit=TEXT)
+    if folders:
+        reader = spark.read.schema(on_disk).option("basePath", path)
+        rows = reader.parquet(*[f"{path}/{folder}" for folder in folders])
+    else:
+        rows = spark.range(0).to(on_disk).limit(0)
+    return rows.selectExpr(*columns.names, "int(substring_index(commit, '-', 1)) AS commit")
+
+
+def on_days(days: Days) -> Column:
+    """Whether a row lies in the ``event_date`` folder of one of ``days``."""
+    return F.col("event_date").cast("string").isin(list(map(str, days)))
+
+
+def days_covered(rows: DataFrame, time: str, margin: timedelta = timedelta(0)) -> Days:
+    """The days that lie within ``margin`` of the ``time`` of some row, for ``Table.read``."""
+    first, last = ((F.col(time) + interval(shift)).cast("date") for shift in (-margin, margin))
+    days = rows.select(F.explode(F.sequence(first, last).cast("array<string>"))).distinct()
+    return sorted(day for (day,) in days.collect())

@@ -1,8 +1,9 @@
 """Live monitors whose results equal the batch computation, however late an event arrives.
 
 A watermark would drop late events, and Spark's own state without one grows forever. So each monitor
-keeps its history in tables below its folder. A batch reads back only the days that it touches and
-appends only what is new, which also makes a replayed batch harmless.
+keeps its history in tables below its folder. A batch reads back only the days that it touches,
+shuffles only the keys and periods that it touches, and appends only what is new, which also makes a
+replayed batch harmless.
 """
 
 from __future__ import annotations
@@ -11,13 +12,15 @@ from abc import ABC, abstractmethod
 from datetime import timedelta
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gatebook.analytics import correlation, failure_bursts
+from gatebook.distributed.joins import join_dimension
 from gatebook.distributed.workspace import checkpoint
 from gatebook.functions.identity import identity
+from gatebook.functions.times import period_number
 from gatebook.operators.inventory import affected_rows
 from gatebook.operators.program_rules import DEFAULT_RULES, ProgramRules
 from gatebook.operators.triage import failed_logins, login_attempts, login_sightings
@@ -32,7 +35,7 @@ from gatebook.schemas import (
     schema,
 )
 from gatebook.sources.dataset import Dataset
-from gatebook.sources.table import Days, Layout, Table, days_covered
+from gatebook.sources.table import Layout, Table, days_covered, on_days
 from gatebook.streaming.runner import Runner
 
 
@@ -77,30 +80,51 @@ class FirstLogins(Monitor):
     findings_layout = Layout(FIRST_LOGINS, by_day_of="first_login")
 
     def add_batch(self, raw: DataFrame) -> None:
+        self._record(raw)
+
+    def result(self) -> DataFrame:
+        return self._earliest()
+
+    def _record(self, raw: DataFrame) -> DataFrame:
+        """Store what is news, and return each identity's first and last login per day in ``raw``."""
         logins = login_sightings(raw, self._data.databases, self._rules)
-        firsts = checkpoint(_earliest_per_day(logins, "event_ts"))
-        stored = self._findings.read(days_covered(firsts, "first_login"))
-        known = _earliest_per_day(stored, "first_login").withColumnRenamed("first_login", "known")
-        compared = firsts.join(known, [*IDENTITY, "event_date"], "left")
+        seen = checkpoint(
+            logins.groupBy(*identity(), "event_date").agg(
+                F.min("event_ts").alias("first_login"), F.max("event_ts").alias("last_login")
+            )
+        )
+        known = self._earliest(on_days(days_covered(seen, "first_login")))
+        known = known.withColumnRenamed("first_login", "known")
+        compared = seen.join(known, [*IDENTITY, "event_date"], "left")
         is_news = F.isnull("known") | (F.col("first_login") < F.col("known"))
         self._findings.append(compared.where(is_news))
+        return seen
 
-    def result(self) -> DataFrame:
-        return _earliest_per_day(self._findings.read(), "first_login")
+    def _earliest(self, only: Column | None = None) -> DataFrame:
+        by_day = self._findings.read(only=only).groupBy(*IDENTITY, "event_date")
+        return by_day.agg(F.min("first_login").alias("first_login"))
 
 
 class NewIdentityAlerts(Monitor):
-    """One alert for each identity that logs in and is not in the dataset's inventory."""
+    """One alert for each identity that logs in and was not in the inventory at the first start.
+
+    The history is that baseline. The live inventory would not do, since a run may store an identity
+    before the monitor sees its login.
+    """
 
     findings_layout = Layout(schema(IDENTITY_FIELDS, seen_at=TIME))
+    history_layout = Layout(IDENTITY_FIELDS)
+
+    def __init__(self, data: Dataset, folder: str, rules: ProgramRules = DEFAULT_RULES):
+        super().__init__(data, folder, rules)
+        if not self._history.exists():
+            self._history.append(data.connections.select(*identity()).distinct())
 
     def add_batch(self, raw: DataFrame) -> None:
         logins = login_sightings(raw, self._data.databases, self._rules)
         seen = checkpoint(logins.groupBy(*identity()).agg(F.min("event_ts").alias("seen_at")))
-        alerted = self._findings.read().select(*IDENTITY)
-        familiar = self._data.connections.select(*identity()).unionByName(alerted)
-        returning = affected_rows(familiar, seen).distinct()
-        self._findings.append(seen.join(returning, IDENTITY, "left_anti"))
+        familiar = self._history.read().unionByName(self._findings.read().select(*IDENTITY))
+        self._findings.append(seen.join(affected_rows(familiar, seen), IDENTITY, "left_anti"))
 
 
 class FailureRates(Monitor):
@@ -112,16 +136,16 @@ class FailureRates(Monitor):
     history_layout = Layout(
         schema(EVENT_KEY_FIELDS, client_address=TEXT, event_ts=TIME), by_day_of="event_ts"
     )
+    window = timedelta(minutes=15)
 
     def add_batch(self, raw: DataFrame) -> None:
         failures = failed_logins(raw, self._data.databases)
         arrived = checkpoint(failures.select(*self.history_layout.schema.names))
-        days = days_covered(arrived, "event_ts", margin_days=1)
-        _append_new(self._history, arrived, EVENT_KEY, days)
+        earlier = _remember(self._history, arrived, failure_bursts.SOURCE, self.window)
 
         key = failure_bursts.WINDOW_KEY
         touched = failure_bursts.in_sliding_windows(arrived).select(*key).distinct()
-        nearby = failure_bursts.in_sliding_windows(self._history.read(days))
+        nearby = failure_bursts.in_sliding_windows(earlier.unionByName(arrived))
         self._findings.append(failure_bursts.busy_windows(nearby).join(touched, key, "left_semi"))
 
 
@@ -135,13 +159,13 @@ class SuccessAfterFailure(Monitor):
     def add_batch(self, raw: DataFrame) -> None:
         attempts = login_attempts(raw, self._data.databases, self._rules)
         arrived = checkpoint(correlation.by_client(attempts))
-        days = days_covered(arrived, "event_ts", margin_days=1)
-        _append_new(self._history, arrived, EVENT_KEY, days)
+        earlier = _remember(self._history, arrived, correlation.CLIENT, self.within)
 
-        nearby = self._history.read(days)
-        pairs = self._pair(arrived, nearby).unionByName(self._pair(nearby, arrived)).distinct()
+        with_new_success = self._pair(arrived, earlier.unionByName(arrived))
+        pairs = with_new_success.unionByName(self._pair(earlier, arrived))
+        stored = _near(self._findings, "success_ts", arrived, correlation.CLIENT, self.within)
         pair_key = [*EVENT_KEY, *correlation.FAILURE_KEY]
-        _append_new(self._findings, checkpoint(pairs), pair_key, days)
+        self._findings.append(pairs.join(stored, pair_key, "left_anti"))
 
     def _pair(self, successes_from: DataFrame, failures_from: DataFrame) -> DataFrame:
         succeeded = F.col("succeeded")
@@ -158,9 +182,22 @@ MONITORS = {
 }
 
 
-def _earliest_per_day(rows: DataFrame, time: str) -> DataFrame:
-    return rows.groupBy(*identity(), "event_date").agg(F.min(time).alias("first_login"))
-
-
-def _append_new(table: Table, rows: DataFrame, key: list[str], days: Days) -> None:
-    table.append(rows.join(table.read(days), key, "left_anti"))
+def _remember(history: Table, arrived: DataFrame, keys: list[str], reach: timedelta) -> DataFrame:
+    """Add the ``arrived`` events to ``history``, and return the others that lie near them."""
+    nearby = checkpoint(_near(history, "event_ts", arrived, keys, reach))
+    history.append(arrived.join(nearby, EVENT_KEY, "left_anti"))
+    return checkpoint(nearby.join(arrived, EVENT_KEY, "left_anti"))
+
+
+def _near(
+    table: Table, time: str, arrived: DataFrame, keys: list[str], reach: timedelta
+) -> DataFrame:
+    """The rows with the ``keys`` of an arrived event, in its period of ``reach`` or beside it."""
+    if not table.exists():
+        return table.read()
+    period = period_number(F.col("event_ts"), reach)
+    touched = arrived.select(*keys, F.explode(F.sequence(period - 1, period + 1)).alias("period"))
+    rows = table.read(days_covered(arrived, "event_ts", reach))
+    timed = rows.withColumn("period", period_number(F.col(time), reach))
+    near = join_dimension(timed, checkpoint(touched.distinct()), [*keys, "period"], "left_semi")
+    return near.select(*rows.columns)

@@ -2,29 +2,82 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from gatebook.functions.identity import identity
-from gatebook.functions.times import day_of, to_instant
-from gatebook.schemas import IDENTITY
-from gatebook.streaming.runner import Runner
+from gatebook.distributed.joins import join_dimension
+from gatebook.distributed.workspace import checkpoint
+from gatebook.functions.times import interval, time_literal, utc_now
+from gatebook.operators.program_rules import DEFAULT_RULES, ProgramRules
+from gatebook.schemas import DAY, FIRST_LOGINS, IDENTITY, TEXT, schema
+from gatebook.sources.dataset import Dataset
+from gatebook.sources.table import Layout, Table
+from gatebook.streaming.monitors import FirstLogins
+
+MAX_LATENESS = timedelta(days=3)
 
 
-def stream_settled_first_logins(
-    logins: DataFrame, path: str, runner: Runner, max_lateness: str
-) -> StreamingQuery:
-    """Write each identity's first login of a day once, when that day is ``max_lateness`` past.
+class SettledFirstLogins(FirstLogins):
+    """Each identity's first login of a day, written once when that day is ``max_lateness`` past.
 
-    Only the open days are held as state. The price is that a login which arrives later still is
-    ignored; ``monitors.FirstLogins`` reports at once and takes any lateness.
+    Every server has its own horizon. Its newest login moves it, unless that login is dated after
+    the ``clock``, so one wrong timestamp settles nothing early. A login that arrives for a settled
+    day changes no settled row, but is kept and shown by ``late_logins``.
     """
-    firsts = (
-        logins.withColumn("instant", to_instant(F.col("event_ts")))
-        .withWatermark("instant", max_lateness)
-        .groupBy(*identity(), F.window("instant", "1 day"))
-        .agg(F.min("event_ts").alias("first_login"))
-        .select(*IDENTITY, day_of("first_login"), "first_login")
-    )
-    return runner.start(firsts.writeStream.format("parquet").option("path", path))
+
+    def __init__(
+        self,
+        data: Dataset,
+        folder: str,
+        rules: ProgramRules = DEFAULT_RULES,
+        max_lateness: timedelta = MAX_LATENESS,
+        clock: Callable[[], datetime] = utc_now,
+    ):
+        super().__init__(data, folder, rules)
+        self._max_lateness, self._clock = max_lateness, clock
+        self._settled = Table(data.spark, f"{folder}/settled", self.findings_layout)
+        horizons = Layout(schema(server_name=TEXT, first_open_day=DAY))
+        self._horizons = Table(data.spark, f"{folder}/horizons", horizons)
+
+    def add_batch(self, raw: DataFrame) -> None:
+        horizons = checkpoint(self._moved_horizons(self._record(raw)))
+        moved = horizons.where(F.col("first_open_day") > F.col("was_open"))
+        (earliest,) = moved.agg(F.unix_date(F.min("was_open"))).first()
+        if earliest is not None:
+            day = F.col("event_date")
+            is_recent = F.unix_date(day) >= earliest
+            recent = join_dimension(self._earliest(is_recent), moved, ["server_name"])
+            due = recent.where((day >= F.col("was_open")) & (day < F.col("first_open_day")))
+            settled = self._settled.read(only=is_recent)
+            self._settled.append(due.join(settled, [*IDENTITY, "event_date"], "left_anti"))
+        self._horizons.replace(horizons)
+
+    def result(self) -> DataFrame:
+        return self._settled.read()
+
+    def late_logins(self) -> DataFrame:
+        """The true first logins of settled days that came too late to be the settled ones."""
+        known = join_dimension(self._earliest(), self._horizons.read(), ["server_name"])
+        closed = known.where(F.col("event_date") < F.col("first_open_day"))
+        return closed.select(*FIRST_LOGINS.names).subtract(self.result())
+
+    def compact(self) -> None:
+        super().compact()
+        self._settled.compact()
+
+    def _moved_horizons(self, seen: DataFrame) -> DataFrame:
+        """Each server's ``first_open_day`` after the days ``seen``, and what ``was_open`` before."""
+        is_past = F.col("first_login") <= time_literal(self._clock())
+        newest = F.max(F.when(is_past, F.least("last_login", time_literal(self._clock()))))
+        reached = seen.groupBy("server_name").agg(
+            F.min("event_date").alias("oldest"),
+            (newest - interval(self._max_lateness)).cast("date").alias("reached"),
+        )
+        return reached.join(self._horizons.read(), "server_name", "full").select(
+            "server_name",
+            F.coalesce("first_open_day", "oldest").alias("was_open"),
+            F.greatest("first_open_day", "reached").alias("first_open_day"),
+        )

@@ -2,10 +2,14 @@
 
 The state of these streams is the stored table itself. They have no watermark, so no event is ever
 too late, and a replayed batch finds its work already done.
+
+Each batch calls ``databases`` for the catalog, so a refreshed one takes effect without a restart.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,36 +35,36 @@ FORWARD_INVENTORY = Layout(
 
 def stream_events(
     events: DataFrame,
-    databases: DataFrame,
+    databases: Callable[[], DataFrame],
     store: Store,
     runner: Runner,
     rules: ProgramRules = DEFAULT_RULES,
 ) -> StreamingQuery:
     """The work of ``stream_inventory`` and ``stream_failures``, reading each event once."""
-    return runner.for_each_batch(events, lambda raw: load_events(raw, databases, store, rules))
+    return runner.for_each_batch(events, lambda raw: load_events(raw, databases(), store, rules))
 
 
 def stream_inventory(
     events: DataFrame,
-    databases: DataFrame,
+    databases: Callable[[], DataFrame],
     store: Store,
     runner: Runner,
     rules: ProgramRules = DEFAULT_RULES,
 ) -> StreamingQuery:
     """Merge each batch into the inventory. A late login corrects the times that it precedes."""
-    return runner.for_each_batch(events, lambda raw: load_logins(raw, databases, store, rules))
+    return runner.for_each_batch(events, lambda raw: load_logins(raw, databases(), store, rules))
 
 
 def stream_failures(
-    events: DataFrame, databases: DataFrame, store: Store, runner: Runner
+    events: DataFrame, databases: Callable[[], DataFrame], store: Store, runner: Runner
 ) -> StreamingQuery:
     """Append each failed login to the log exactly once, however often it is delivered."""
-    return runner.for_each_batch(events, lambda raw: load_failures(raw, databases, store))
+    return runner.for_each_batch(events, lambda raw: load_failures(raw, databases(), store))
 
 
 def stream_forward_inventory(
     events: DataFrame,
-    databases: DataFrame,
+    databases: Callable[[], DataFrame],
     table: Table,
     runner: Runner,
     rules: ProgramRules = DEFAULT_RULES,
@@ -72,7 +76,7 @@ def stream_forward_inventory(
     """
 
     def update_then_insert(raw: DataFrame, batch_id: int) -> None:
-        seen = build_inventory(login_sightings(spread(raw), databases, rules))
+        seen = build_inventory(login_sightings(spread(raw), databases(), rules))
         seen = checkpoint(seen.select(*identity(), "first_seen", "last_seen"))
         stored = checkpoint(affected_rows(table.read(), seen))
         updated = touch_inventory(stored, seen.withColumnRenamed("last_seen", "event_ts"))
