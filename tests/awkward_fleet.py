@@ -20,6 +20,7 @@ TABLES = {
     "capture_sessions": schemas.CAPTURE_SESSIONS,
     "capture_targets": schemas.CAPTURE_TARGETS,
     "db_catalog": schemas.DATABASES,
+    "db_catalog_later": schemas.LATER_DATABASES,
     "server_list": schemas.SERVERS,
     "source_reviews": schemas.SOURCE_REVIEWS,
 }
@@ -35,6 +36,7 @@ ADDRESSES = [
     "10.0.0.1", "10.0.0.255", "10.0.0.256", "10.0.00.1", "<local machine>", "::1", "a:b", ""
 ]
 DATABASES = {1: "system", 5: "Sales", 6: "sales ", 7: "Old", 8: "idle"}
+LATER_DATABASES = {1: "SYSTEM ", 5: "Old", 7: "Sales", 8: "x" * 129, 99: "New", 2**40: "far"}
 FEEDS = [schemas.LOGIN_FEED, schemas.FAILURE_FEED]
 
 
@@ -59,6 +61,11 @@ def awkward_tables(seed=7):
             for server in SERVERS[:4]
             for number, name in DATABASES.items()
         ],
+        "db_catalog_later": [
+            (server, number, name)
+            for server in (SERVERS[0], *SERVERS[2:])
+            for number, name in LATER_DATABASES.items()
+        ],
         "server_list": [
             ("alpha", "on_premises", "ALPHA"),
             ("beta\\ONE", "On_Premises", "beta"),

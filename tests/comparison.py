@@ -21,11 +21,17 @@ def data_folders(data_root, tmp_path_factory):
     return {"sample": data_root / "sf0.01", "awkward": awkward, "empty": empty}
 
 
-def run_sql(statement, folder):
-    """The column names and the rows of a statement."""
+def run_sql(statement, folder, **replaced):
+    """The column names and the rows of a statement.
+
+    A table can be ``replaced`` by a statement, which finds the folder's tables in ``given``.
+    """
     with duckdb.connect() as database:
+        database.execute("CREATE SCHEMA given")
+        for table in TABLES:
+            database.execute(f"CREATE VIEW given.{table} AS FROM '{folder / table}.parquet'")
         for table in TABLES:
-            database.read_parquet(str(folder / f"{table}.parquet")).create_view(table)
+            database.execute(f"CREATE VIEW {table} AS {replaced.get(table, f'FROM given.{table}')}")
         cursor = database.execute(statement)
         return [description[0] for description in cursor.description], bag(cursor.fetchall())
 
@@ -62,5 +68,5 @@ def as_if_huge(spark):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "4")
-    with patch.multiple(joins, MAX_BROADCAST_ROWS=1, MAX_PUSHED_VALUES=1, HOT_KEY_ROWS=3):
+    with patch.multiple(joins, MAX_BROADCAST_ROWS=1, ROWS_PER_CELL=3, HOT_KEY_ROWS=3):
         yield session

@@ -42,6 +42,8 @@ def test_adopt_land_run_and_compact(gatebook, store, folder, tmp_path, capsys):
     assert "connections/version=1/commit=1" in capsys.readouterr().out
     assert holds(store.connections, "process_logins", folder)
     assert column(store.run_log.read(), "status") == ["failed"] * 2 + ["succeeded"] * 2
+    assert gatebook("expire", f"{tmp_path}/landing", "--keep-logins", "1") == 0
+    assert capsys.readouterr().out == f"{tmp_path}/landing/events/delivery=1\n"
 
 
 @pytest.mark.parametrize(
@@ -78,6 +80,10 @@ def test_a_query_takes_parameters_and_reads_the_store(gatebook, spark, store, tm
     assert column(spark.read.parquet(f"{tmp_path}/out"), "registered_at") == [at(2)]
     with pytest.raises(SystemExit, match="no parameter 'login'"):
         gatebook("query", "lookup_by_time", "--set", "login=ana")
+    with pytest.raises(SystemExit, match="needs --set login=VALUE"):
+        gatebook("query", "lookup_by_login")
+    gatebook("query", "lookup_by_login", "--set", "login=ana", "--out", f"{tmp_path}/of_login")
+    assert spark.read.parquet(f"{tmp_path}/of_login").count() == 2
 
 
 def test_a_monitor_shows_its_findings(gatebook, tmp_path, capsys):

@@ -85,14 +85,19 @@ def test_only_proven_small_frames_are_broadcast(skewed, monkeypatch):
     assert joins.broadcast_if_small(skewed) is not skewed
 
 
-def test_a_scan_is_narrowed_only_by_a_short_list(spark):
-    many = spark.range(joins.MAX_PUSHED_VALUES + 1).select(F.col("id").cast("string").alias("name"))
-    awkward = ["7", "it's", "a\\b", "${x}", "é📈"]
-    few = frame(spark, "name string", [(name,) for name in awkward])
-    narrowed = joins.narrow_scan(many.union(few), "name", few)
-    assert column(narrowed, "name") == sorted(["7", *awkward])
-    assert joins.narrow_scan(many, "name", few.limit(0)).isEmpty()
-    assert joins.narrow_scan(few, "name", many) is few
+def test_a_few_long_strings_are_not_small(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    assert joins.is_small(frame(spark, "name string", [("x" * 900,), (None,)]))
+    assert not joins.is_small(frame(spark, "name string", [("x" * 1100,)]))
+
+
+def test_a_many_to_many_join_equals_the_plain_join_and_spreads_its_pairs(skewed, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_CELL", 40)
+    left, right = skewed.select("key", "step"), skewed.select("key", "value")
+    spread = joins.join_many(left, right, ["key"])
+    assert rows(spread) == rows(left.join(right, "key"))
+    per_task = column(spread.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(per_task) < sum(per_task) / 4
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):

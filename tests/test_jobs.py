@@ -1,5 +1,6 @@
 """The batch jobs on a store: reruns, crashes, scheduling, installation and housekeeping."""
 
+import re
 from dataclasses import replace
 from pathlib import Path
 
@@ -8,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from gatebook import schemas
+from gatebook.operators.batches import Files
 from gatebook.operators.cursors import CursorOrder
 from gatebook.plans import install, loading, maintenance
 from gatebook.plans.incremental import RunOptions, process_failures, process_logins
 from gatebook.plans.scheduled import run_scheduled
+from gatebook.sources.event_index import not_yet_stored
 from gatebook.sources.exports import read_events
 from gatebook.sources.table import Table
 from tests import builders as make
@@ -169,6 +172,60 @@ def test_one_failing_job_does_not_stop_the_other(raw, catalog, store):
     assert column(store.alerts.read(), "job_name") == ["process_logins"]
 
 
+@pytest.mark.parametrize("log", ["alerts", "run_log"])
+def test_a_failed_log_write_does_not_stop_the_second_job(raw, catalog, store, log):
+    broken = crashing_at(crashing_at(store, "connections"), log)
+    with pytest.raises(Crash):
+        run_scheduled(lambda: (raw, catalog), broken, OPTIONS)
+    assert column(store.failures.read(), "login_name") == ["x", "y"]
+
+
+def test_a_run_without_news_writes_only_its_report(raw, catalog, store):
+    def commits_after_run():
+        run_scheduled(lambda: (raw, catalog), store, OPTIONS)
+        return {name: table.commits() for name, table in store.tables().items()}
+
+    before, after = commits_after_run(), commits_after_run()
+    written = {name for name in after if after[name] != before[name]}
+    assert written == {"login_reports", "failure_reports", "run_log"}
+
+
+def test_session_names_and_platforms_are_configuration(spark, raw, catalog, store):
+    renamed = catalog.sessions.withColumn("name", F.concat(F.lit("Audit "), F.upper("name")))
+    servers = make.frame(spark, schemas.SERVERS, [(make.SERVER, "managed")])
+    options = replace(OPTIONS, files=Files.BY_PLATFORM, session_feeds={"audit Failures": "failures"})
+    process_failures(raw, replace(catalog, sessions=renamed, servers=servers), store, options)
+    assert column(store.failures.read(), "login_name") == ["y"]
+
+
+@pytest.mark.parametrize("load", [loading.load_logins, loading.load_failures])
+def test_each_job_alone_quarantines_torn_writes_of_either_kind(spark, store, load):
+    # Made up for the test: a cut-off event, followed by a whole one of the other kind.
+    login, failure = make.login_xml(at(1)), make.failure_xml(at(1))
+    torn = make.raw_events(spark, login[:90] + failure, failure[:90] + login)
+    load(torn, make.databases(spark), store)
+    assert column(store.rejects.read(), "reject_reason") == ["bad_xml"] * 2
+
+
+@pytest.mark.parametrize("name", ["failures", "rejects"])
+def test_the_check_for_repeats_opens_only_the_folders_of_the_same_trace_files(
+    spark, store, name, capsys
+):
+    def events(file, *days):
+        records = [make.event(at(day), file_name=file) for day in days]
+        return make.frame(spark, table.layout.schema, make.positioned(records))
+
+    table = store.tables()[name]
+    table.append(events("old.xel", 1))
+    table.append(events("new.xel", 2))
+    new = not_yet_stored(events("new.xel", 3, 3), table)
+    for path in Path(table.path).glob("*/commit=1/**/*.parquet"):
+        path.write_text("made unreadable for the test")
+    assert column(new, "file_offset") == [1]
+    new.explain("formatted")
+    assert re.search(r"PartitionFilters: .*commit", capsys.readouterr().out)
+
+
 def test_a_damaged_result_table_is_still_logged(raw, catalog, store):
     store.connections.create()
     for path in Path(store.connections.path).rglob("*.parquet"):
@@ -202,6 +259,7 @@ def test_rejects_are_released_once_the_catalog_knows_their_database(spark, raw,
     loading.retry_rejects(make.frame(spark, schemas.DATABASES, [(make.SERVER, 6, "new")]), store)
     assert column(store.rejects.read(), "reject_reason") == ["bad_xml"]
     assert column(store.connections.read(), "login_name") == ["ana", "bo", "cy"]
+    assert column(store.inventory_changes.read(), "login_name") == ["ana", "bo", "cy"]
     assert column(store.failures.read(), "login_name") == ["x", "y", "z"]
 
 

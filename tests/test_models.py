@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gatebook.models import attack_classifier, login_forecast, login_habits
 from gatebook.models.access_surprise import PAIRING, AccessModel, new_pairings
 from gatebook.models.message_templates import message_templates
-from gatebook.queries import inputs, learned
+from gatebook.queries import examples, inputs, learned
 from gatebook.queries.events import shred_failures
 from gatebook.sources.dataset import Dataset
 from tests import builders as make
@@ -27,7 +27,7 @@ def area_under_curve(positive_scores, negative_scores):
 
 
 def test_attack_scores_rank_later_attacks_first(spark, data_root):
-    scored = learned.classify_attack_sources(spark, str(data_root / "sf0.1")).collect()
+    scored = examples.classify_attack_sources(spark, str(data_root / "sf0.1")).collect()
     attacks, harmless = (
         [row.attack_score for row in scored if row.label is v] for v in (True, False)
     )
@@ -44,14 +44,15 @@ def test_later_verdicts_never_influence_a_score(spark, data_root, tmp_path):
     )
     data.failures.repartition(3).write.parquet(f"{tmp_path}/stored_failures.parquet")
     original, changed = (
-        rows(learned.classify_attack_sources(spark, folder).drop("label"))
+        rows(examples.classify_attack_sources(spark, folder).drop("label"))
         for folder in (data.folder, str(tmp_path))
     )
     assert original == changed
 
 
 def test_a_saved_model_scores_new_cases(spark, data_root, tmp_path):
-    learned.classify_attack_sources(spark, str(data_root / "sf0.01"), save_to=f"{tmp_path}/model")
+    folder = str(data_root / "sf0.01")
+    learned.classify_attack_sources(spark, folder, date(2023, 12, 1), f"{tmp_path}/model")
     slip = event(at(1, 9), client_address="10.0.0.1")
     spray = [event(at(1, 3, n), login_name=f"user{n}", server_name=f"s{n % 3}") for n in range(20)]
     cases = attack_classifier.describe_cases(make.failures(spark, slip, *spray))
@@ -128,7 +129,7 @@ def test_habit_clusters_explain_the_sample(spark, data_root):
 
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_the_forecast_beats_repeating_last_week(spark, data_root, size):
-    days = learned.forecast_login_volume(spark, str(data_root / size)).collect()
+    days = examples.forecast_login_volume(spark, str(data_root / size)).collect()
     error = sum(abs(day.predicted_logins - day.actual_logins) for day in days)
     assert error < sum(abs(day.last_week_logins - day.actual_logins) for day in days)
 
@@ -151,6 +152,15 @@ def test_the_forecast_follows_weekends_and_silence_but_not_outages_or_the_future
         assert logins == pytest.approx(usual(day.day) if server == "steady" else 0, rel=0.02, abs=5)
 
 
+def test_every_earlier_day_counts_for_the_forecast_the_older_the_less(spark):
+    def predicted(busy_age):
+        days = [("s", at(1 - age).date(), 1000 + 500 * (age == busy_age)) for age in range(1, 366)]
+        table = make.frame(spark, "server_name string, event_date date, logins long", days)
+        return login_forecast.fit_forecast(table, at(1).date()).first().level
+
+    assert predicted(20) > predicted(300) > predicted(None) + 0.01
+
+
 def test_held_out_pairings_surprise_less_than_random_ones(spark, data_root, tmp_path):
     connections = Dataset(spark, str(data_root / "sf0.1")).connections
     is_held_out = F.pmod(F.xxhash64(*[F.lower(F.rtrim(name)) for name in PAIRING]), F.lit(10)) == 0

@@ -1,19 +1,22 @@
 """Properties of the plans that decide how the jobs behave on large data."""
 
 import re
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from gatebook import schemas
-from gatebook.analytics.failure_sources import top_failing_sources
+from gatebook.analytics import correlation
+from gatebook.analytics.failure_sources import similar_attack_sources, top_failing_sources
 from gatebook.operators import batches, triage
 from gatebook.operators.event_log import distinct_failures
 from gatebook.operators.inventory import build_inventory
 from gatebook.operators.trace_files import active_trace_files
-from gatebook.queries import lookups
+from gatebook.queries import examples
 from gatebook.sources.dataset import Dataset
-from gatebook.sources.exports import read_events, spread
+from gatebook.sources.exports import Export, spread
 from tests import builders as make
 
 
@@ -63,18 +66,40 @@ def test_failure_reports_skip_the_xml_and_cut_rankings_early(data, plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan)
 
 
-def test_an_incremental_scan_names_its_unfinished_files(data, raw, plan_of):
+def test_an_incremental_scan_shuffles_no_events(data, raw, plan_of):
     active = active_trace_files(data.catalog.sessions, data.catalog.targets)
     plan = plan_of(batches.pending_rows(raw, batches.resume_points(active, data.cursors)))
-    assert re.search(r"PushedFilters: .*In\(file_name", plan)
-    assert not shuffled_columns(plan)
+    assert not any("event_seq" in columns for columns in shuffled_columns(plan))
 
 
 def test_lookups_reach_the_parquet_statistics(spark, data, plan_of):
-    assert "EqualTo(login_key,svc_portal)" in plan_of(lookups.lookup_by_login(spark, data.folder))
-    assert "GreaterThanOrEqual(registered_on," in plan_of(
-        lookups.lookup_by_time(spark, data.folder)
+    assert "EqualTo(login_key,svc_portal)" in plan_of(examples.lookup_by_login(spark, data.folder))
+    by_time = plan_of(examples.lookup_by_time(spark, data.folder))
+    assert "GreaterThanOrEqual(registered_on," in by_time
+    assert re.search(r"PartitionFilters: .*event_date#\d+ >= 2023-12-04", by_time)
+
+
+def pairs_per_task(pairs):
+    return make.column(pairs.groupBy(F.spark_partition_id()).count(), "count")
+
+
+def test_all_tasks_share_the_pairs_of_one_campaign(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    tries = spark.range(15_000).selectExpr(
+        "string(id div 5) AS client_address", "string(id % 5) AS login_name"
+    )
+    per_task = pairs_per_task(similar_attack_sources(tries))
+    assert sum(per_task) == 3000 * 2999 // 2 > 4 * max(per_task)
+
+
+def test_all_tasks_share_the_pairs_of_one_clients_burst(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    failures, successes = (
+        make.logins(spark, *[make.event(make.at(1, second=n))] * 2500) for n in (0, 1)
     )
+    pairs = correlation.pair_with_recent_failures(successes, failures, timedelta(minutes=2))
+    per_task = pairs_per_task(pairs)
+    assert sum(per_task) == 2500**2 > 4 * max(per_task)
 
 
 def test_the_xml_of_finished_trace_files_is_never_decoded(spark, tmp_path):
@@ -92,5 +117,5 @@ def test_the_xml_of_finished_trace_files_is_never_decoded(spark, tmp_path):
         active_trace_files(catalog.sessions, catalog.targets),
         make.frame(spark, schemas.CURSORS, [cursor]),
     )
-    pending = batches.pending_rows(read_events(spark, str(tmp_path)), points)
+    pending = batches.pending_rows(Export(spark, str(tmp_path)), points)
     assert make.column(pending, "event_data") == ["<event/>"] * 3

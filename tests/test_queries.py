@@ -2,11 +2,11 @@
 
 import pytest
 
-from gatebook.queries import all_queries, sql
+from gatebook.queries import example_queries, sql
 from tests.comparison import DATA_SETS, data_folders, run_selected, run_sql
 
-EXACT = [name for name in all_queries() if sql.has_statement(name)]
-INEXACT = [name for name in all_queries() if name not in EXACT]
+EXACT = [name for name in example_queries() if sql.has_statement(name)]
+INEXACT = [name for name in example_queries() if name not in EXACT]
 WITHOUT_FINDINGS = {("fingerprint_collisions", "awkward")}
 
 
@@ -17,7 +17,7 @@ def folders(data_root, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
-    return run_selected(request, spark, all_queries(), folders)
+    return run_selected(request, spark, example_queries(), folders)
 
 
 @pytest.mark.parametrize("data_set", DATA_SETS)

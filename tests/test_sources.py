@@ -1,31 +1,17 @@
 """Tables, exports, the landing area and the lookup copies."""
 
 import random
-from datetime import date
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from gatebook import schemas
 from gatebook.sources.exports import FORMATS, read_events, write_events
-from gatebook.sources.landing import LandingArea
-from gatebook.sources.lookups import LoginLookup, TimeLookup
+from gatebook.sources.folders import Folder
 from gatebook.sources.table import Layout, Table
-from tests.builders import (
-    at,
-    column,
-    connection,
-    connections,
-    event,
-    failures,
-    frame,
-    raw_events,
-    raw_row,
-    rows,
-)
+from tests.builders import at, column, frame, raw_events, raw_row, rows
 
 READINGS = schemas.schema(number=schemas.LONG, taken_at=schemas.TIME)
 
@@ -67,6 +53,31 @@ def test_a_half_written_commit_is_never_read(spark, table, write):
     assert column(table.read(), "number") == [1, 3]
 
 
+def test_appends_are_merged_as_they_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("gatebook.sources.table.COMMITS_PER_MERGE", 3)
+    table = Table(spark, str(tmp_path), Layout(READINGS, upsert_key=lambda: F.col("number") % 5))
+    for number in range(1, 15):
+        last = table.append(readings(spark, number))
+    assert column(table.read(), "number") == [10, 11, 12, 13, 14]
+    assert column(table.read_commit(last), "number") == [14]
+    assert [commit.tier for commit in table.live()] == [0, 2, 1, 0]
+
+
+def test_listing_does_not_grow_with_the_number_of_writes(spark, tmp_path, monkeypatch):
+    def mark_as_written(_, rows, commit):
+        (tmp_path / commit.folder).mkdir(parents=True)
+        (tmp_path / commit.folder / "_SUCCESS").touch()
+
+    rows, has, asked = readings(spark), Folder.has, []
+    monkeypatch.setattr(Table, "_write", mark_as_written)
+    monkeypatch.setattr(Table, "scan", lambda *_: rows)
+    table = Table(spark, str(tmp_path), Layout(READINGS))
+    for _ in range(300):
+        table.append(rows)
+    monkeypatch.setattr(Folder, "has", lambda *path: asked.append(path) or has(*path))
+    assert len(table.live()) + 2 == len(asked) < 20
+
+
 def test_creating_again_changes_nothing(spark, table):
     table.create()
     assert table.exists() and table.read().isEmpty()
@@ -107,56 +118,3 @@ def test_a_broken_export_raises(spark, tmp_path, file_format, content):
     (tmp_path / "export").write_text(content)
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         read_events(spark, str(tmp_path), file_format).collect()
-
-
-def test_landing_keeps_every_row_once_per_delivery(spark, tmp_path):
-    servers = ["db\\one", "DB.example", "007", "müller", ""]
-    first = [
-        raw_row("x", offset, file, server=s)
-        for s in servers
-        for file in (1, 2)
-        for offset in (0, 0, 1)
-    ]
-    landing = LandingArea(spark, str(tmp_path), max_rows_per_file=2)
-    landing.land(raw_events(spark, *first))
-    everything = raw_events(spark, *first, raw_row(None, 2, server="007"))
-    landing.land(everything)
-    landing.land(everything)
-
-    assert rows(landing.read()) == rows(everything)
-    assert max(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")) == 2
-    for server in servers:
-        assert column(landing.read(server, [date(2024, 1, 2)]), "server_name") == [server] * 3
-
-
-def test_one_server_and_day_is_read_without_the_rest(spark, tmp_path):
-    landing = LandingArea(spark, str(tmp_path))
-    landing.land(
-        raw_events(spark, *[raw_row("x", 0, day, server=s) for s in "ab" for day in (1, 2)])
-    )
-    for path in tmp_path.rglob("*.parquet"):
-        if not path.match("server=a/event_date=2024-01-02/*"):
-            path.write_text("made unreadable for the test")
-    assert len(landing.read("a", [date(2024, 1, 2)]).collect()) == 1
-
-
-def test_a_missing_landing_area_is_not_an_empty_one(spark, tmp_path):
-    with pytest.raises(FileNotFoundError):
-        LandingArea(spark, str(tmp_path)).read()
-
-
-def test_lookups_take_their_parameters(spark, tmp_path):
-    stored = connections(
-        spark, connection(at(1), at(5), login_name="A_b "), connection(at(2), login_name="axb")
-    )
-    failed = failures(spark, event(at(3), login_name="a_b", program_name="Other"))
-    by_login, by_time = LoginLookup(
-        spark, f"{tmp_path}/login"
-    ), TimeLookup(spark, f"{tmp_path}/time")
-    by_login.rebuild(stored, failed)
-    by_time.rebuild(stored, failed)
-    assert column(by_login.find("a_B"), "source") == ["connections", "failures"]
-    assert column(by_login.find("a_b", "OTHER "), "source") == ["failures"]
-    assert column(
-        by_time.between(at(1), at(3)).select(F.day("registered_at").alias("day")), "day"
-    ) == [1, 2]

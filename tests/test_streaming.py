@@ -1,12 +1,14 @@
 """Streams equal their batch computation across shuffled deliveries, restarts and replays."""
 
 import random
+from datetime import datetime, timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
 from gatebook import schemas
-from gatebook.operators.triage import login_sightings
+from gatebook.plans import loading
 from gatebook.queries import sql
 from gatebook.sources.dataset import Dataset
 from gatebook.sources.exports import read_event_stream, write_events
@@ -60,6 +62,11 @@ def data(spark, folder):
     return Dataset(spark, str(folder))
 
 
+@pytest.fixture
+def catalog(data):
+    return lambda: data.databases
+
+
 @pytest.fixture
 def feed_roughly(inbox):
     """Stream the fleet's events in overlapping deliveries of random order, replaying one."""
@@ -80,19 +87,15 @@ def expected(name, folder):
     return run_sql(sql.statement(name), folder)[1]
 
 
-def test_inventory_stream(data, folder, store, feed_roughly):
-    feed_roughly(
-        lambda events, runner: tracking.stream_inventory(events, data.databases, store, runner)
-    )
+def test_inventory_stream(catalog, folder, store, feed_roughly):
+    feed_roughly(lambda events, runner: tracking.stream_inventory(events, catalog, store, runner))
     assert bag(store.connections.read().collect()) == expected("connection_inventory", folder)
     rejects = [row for row in expected("rejected_events", folder) if "failure" not in row]
     assert bag(store.rejects.read().collect()) == bag(rejects)
 
 
-def test_failure_stream(data, folder, store, feed_roughly):
-    feed_roughly(
-        lambda events, runner: tracking.stream_failures(events, data.databases, store, runner)
-    )
+def test_failure_stream(catalog, folder, store, feed_roughly):
+    feed_roughly(lambda events, runner: tracking.stream_failures(events, catalog, store, runner))
     assert bag(store.failures.read().collect()) == expected("failed_login_log", folder)
 
 
@@ -127,7 +130,8 @@ def test_the_forward_inventory_never_rewrites_history(spark, inbox, tmp_path):
     table = Table(spark, f"{tmp_path}/inventory", tracking.FORWARD_INVENTORY)
 
     def start(events, runner):
-        return tracking.stream_forward_inventory(events, make.databases(spark), table, runner)
+        databases = partial(make.databases, spark)
+        return tracking.stream_forward_inventory(events, databases, table, runner)
 
     for batch in (
         [("ana", at(5, 9)), ("bo", at(5, 9))],
@@ -144,15 +148,59 @@ def test_the_forward_inventory_never_rewrites_history(spark, inbox, tmp_path):
     ]
 
 
-def test_a_day_is_settled_once_it_is_past_the_allowed_lateness(spark, inbox, tmp_path):
-    def start(events, runner):
-        logins = login_sightings(events, make.databases(spark))
-        return settled.stream_settled_first_logins(logins, f"{tmp_path}/out", runner, "1 day")
+def logins_at(*times, server="alpha"):
+    return [make.raw_row(make.login_xml(time), server=server) for time in times]
+
 
+def test_a_day_is_settled_once_it_is_past_the_allowed_lateness(data, inbox, tmp_path):
+    monitor = settled.SettledFirstLogins(data, str(tmp_path), max_lateness=timedelta(days=1))
     for times in ([at(1, 9), at(2, 9)], [at(1, 8), at(3)], [at(1, 7), at(2, 7), at(4)]):
-        inbox.deliver([make.raw_row(make.login_xml(time)) for time in times])
-        inbox.drain(start)
-    assert make.column(spark.read.parquet(f"{tmp_path}/out"), "first_login") == [at(1, 8), at(2, 7)]
+        inbox.deliver(logins_at(*times))
+        inbox.drain(monitor.start)
+    inbox.forget_last_commit()
+    inbox.drain(monitor.start)
+    assert make.column(monitor.result(), "first_login") == [at(1, 8), at(2, 7)]
+    assert make.column(monitor.late_logins(), "first_login") == [at(1, 7)]
+
+
+def test_neither_a_future_login_nor_another_server_settles_a_day_early(spark, data, tmp_path):
+    monitor = settled.SettledFirstLogins(data, str(tmp_path), clock=lambda: at(30))
+    first = [*logins_at(at(1, 9), datetime(2099, 1, 1)), *logins_at(at(20), server="müller")]
+    for batch in (first, logins_at(at(1, 8), at(2), at(6))):
+        monitor.add_batch(make.raw_events(spark, *batch))
+    assert make.column(monitor.result(), "first_login") == [at(1, 8), at(2)]
+
+
+def test_an_alert_is_raised_even_if_a_run_stores_the_identity_first(spark, folder, store, tmp_path):
+    data, raw = Dataset(spark, str(folder), store), make.raw_events(spark, *logins_at(at(1)))
+    monitors.NewIdentityAlerts(data, str(tmp_path))
+    loading.load_logins(raw, data.databases, store)
+    restarted = monitors.NewIdentityAlerts(data, str(tmp_path))
+    restarted.add_batch(raw)
+    assert make.column(restarted.result(), "seen_at") == [at(1)]
+
+
+def test_a_running_stream_sees_a_refreshed_catalog(spark, store, tmp_path):
+    def databases():
+        return spark.read.parquet(f"{tmp_path}/catalog")
+
+    def arrive(database_id, name):
+        known = make.frame(spark, schemas.DATABASES, [(make.SERVER, database_id, name)])
+        known.write.parquet(f"{tmp_path}/catalog", mode="append")
+        login = make.raw_events(spark, make.login_xml(at(1), database_id=database_id))
+        write_events(login.coalesce(1), f"{tmp_path}/in")
+
+    arrive(5, "sales")
+    events = read_event_stream(spark, f"{tmp_path}/in")
+    runner = Runner(f"{tmp_path}/progress", interval="0 seconds")
+    query = tracking.stream_inventory(events, databases, store, runner)
+    try:
+        query.processAllAvailable()
+        arrive(6, "new")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert make.column(store.connections.read(), "database_name") == ["new", "sales"]
 
 
 @pytest.mark.parametrize("file_format", ["json", "csv"])
