@@ -191,7 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--platform", choices=(ON_PREMISES, MANAGED), help="read only these servers")
     for flag, files, purpose in (
         ("--current-file", Files.CURRENT, "read only each server's active trace file"),
-        ("--by-platform", Files.BY_PLATFORM, "do so for managed servers, and read the others whole"),
+        ("--by-platform", Files.BY_PLATFORM, "do so for managed servers only"),
     ):
         add(flag, dest="files", action="store_const", const=files, help=purpose)
     add("--debug", action="store_true", help="also show samples of what each step saw")

@@ -103,7 +103,8 @@ def cursor_fates(
     latest = F.max(F.when(is_stored, order.key())).over(Window.partitionBy(*FEED_KEY))
     is_known = F.bool_or(is_stored).over(Window.partitionBy(*FEED_KEY, *order.value))
     is_purged = (F.col("feed") == feed) & _is_old(now, RETENTION) & (order.key() < latest)
-    fate = F.when(is_stored & is_purged, "purged").when(is_stored, "kept").when(~is_known, "written")
+    if_stored = F.when(is_purged, "purged").otherwise("kept")
+    fate = F.when(is_stored, if_stored).when(~is_known, "written")
     return rows.select(*CURSORS.names, fate.alias("fate")).where(F.col("fate").isNotNull())
 
 

@@ -35,16 +35,17 @@ def database_renames(earlier: DataFrame, later: DataFrame) -> DataFrame:
     A name that several ids share goes with the smallest. A mere respelling is no rename.
     """
     by_name = earlier.groupBy("server_name", fold("database_name").alias("old_name"))
-    owners, new_name = by_name.agg(F.min("database_id").alias("database_id")), F.col("database_name")
+    new_name = F.col("database_name")
     return (
-        owners.join(later, ["server_name", "database_id"])
+        by_name.agg(F.min("database_id").alias("database_id"))
+        .join(later, ["server_name", "database_id"])
         .where((fold(new_name) != F.col("old_name")) & (F.length(new_name) <= NAME_WIDTH))
         .select("server_name", "old_name", new_name.alias("new_name"))
     )
 
 
 def rename_databases(connections: DataFrame, renames: DataFrame) -> DataFrame:
-    """Apply all ``renames`` at once and merge as ``compact_inventory``, counting ``renamed_rows``."""
+    """``compact_inventory`` after all ``renames`` at once, with a count of ``renamed_rows``."""
     keyed = connections.withColumn("old_name", fold("database_name"))
     renamed = join_dimension(keyed, renames, ["server_name", "old_name"], "left").withColumn(
         "database_name", F.coalesce("new_name", "database_name")

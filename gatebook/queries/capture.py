@@ -30,7 +30,7 @@ def land_raw_events(
 
 
 def landing_retention(spark: SparkSession, source: Source) -> DataFrame:
-    """Land the events, advance the cursors, expire old trace files, and list what became of each."""
+    """Land the events, advance the cursors, expire old trace files, and list each outcome."""
     data = Dataset.of(spark, source)
     landing = LandingArea(spark, scratch_folder(spark, "landing"), servers=data.servers)
     landing.land(data.raw_events)

@@ -142,8 +142,8 @@ def _after_failure_run(data: Dataset, now: datetime | None = None) -> Store:
 
 
 def _inventory_with_new_rows(store: Store, before: DataFrame) -> DataFrame:
-    now, then = (rows.withColumn("id", identity_key()) for rows in (store.connections.read(), before))
-    flagged = flag_matches(now, then, ["id"], "was_stored")
+    after = store.connections.read().withColumn("id", identity_key())
+    flagged = flag_matches(after, before.withColumn("id", identity_key()), ["id"], "was_stored")
     return flagged.withColumn("is_new", ~F.col("was_stored")).drop("id", "was_stored")
 
 

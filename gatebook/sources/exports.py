@@ -71,14 +71,14 @@ def read_event_stream(
     return spark.readStream.load(_as_pattern(path), file_format, RAW_EVENTS, **options)
 
 
-def spread(raw: DataFrame) -> DataFrame:
-    """Share a small scan among all cores before its XML is parsed.
+def spread(rows: DataFrame, keys: Sequence[str] = EVENT_KEY) -> DataFrame:
+    """Share a small scan among all cores, by ``keys``, before its XML is parsed.
 
     Exports compress so well that a few splits can hold minutes of parsing. A scan with enough
     splits is left alone, so large inputs never shuffle their XML.
     """
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    return raw.repartition(cores, *EVENT_KEY) if 2 * raw.rdd.getNumPartitions() <= cores else raw
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
 def _load(spark: SparkSession, path: str, file_format: str) -> DataFrame:

@@ -162,7 +162,7 @@ class LandingArea:
         return checkpoint(entries.select(*_LEDGER.names))
 
     def _in_parts(self, raw: DataFrame) -> DataFrame:
-        """Add ``event_date`` and ``part``, a row's file. A large day is sliced among tasks first."""
+        """Add ``event_date`` and ``part``, a row's file. A large day is sliced among tasks."""
         texts = [F.zeroifnull(F.octet_length(name)) for name in (*FILE_KEY, "event_data")]
         size = sum(texts, F.lit(_FIXED_ROW_BYTES)).alias("size")
         rows = raw.select(*RAW_EVENTS.names, day_of("timestamp_utc"), size)

@@ -86,7 +86,7 @@ class FirstLogins(Monitor):
         return self._earliest()
 
     def _record(self, raw: DataFrame) -> DataFrame:
-        """Store what is news, and return each identity's first and last login per day in ``raw``."""
+        """Store what is news, and return the first and last login of each identity and day."""
         logins = login_sightings(raw, self._data.databases, self._rules)
         seen = checkpoint(
             logins.groupBy(*identity(), "event_date").agg(

@@ -69,7 +69,7 @@ class SettledFirstLogins(FirstLogins):
         self._settled.compact()
 
     def _moved_horizons(self, seen: DataFrame) -> DataFrame:
-        """Each server's ``first_open_day`` after the days ``seen``, and what ``was_open`` before."""
+        """Each server's ``first_open_day`` after the days ``seen``, and which ``was_open``."""
         is_past = F.col("first_login") <= time_literal(self._clock())
         newest = F.max(F.when(is_past, F.least("last_login", time_literal(self._clock()))))
         reached = seen.groupBy("server_name").agg(

@@ -193,7 +193,8 @@ def test_a_run_without_news_writes_only_its_report(raw, catalog, store):
 def test_session_names_and_platforms_are_configuration(spark, raw, catalog, store):
     renamed = catalog.sessions.withColumn("name", F.concat(F.lit("Audit "), F.upper("name")))
     servers = make.frame(spark, schemas.SERVERS, [(make.SERVER, "managed")])
-    options = replace(OPTIONS, files=Files.BY_PLATFORM, session_feeds={"audit Failures": "failures"})
+    feeds = {"audit Failures": "failures"}
+    options = replace(OPTIONS, files=Files.BY_PLATFORM, session_feeds=feeds)
     process_failures(raw, replace(catalog, sessions=renamed, servers=servers), store, options)
     assert column(store.failures.read(), "login_name") == ["y"]
 

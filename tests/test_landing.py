@@ -16,8 +16,8 @@ from tests.builders import SERVER, at, catalog, column, frame, raw_events, raw_r
 
 
 def points_at(spark, file, offset):
-    snapshot = catalog(spark)
-    log = frame(spark, schemas.CURSORS, [(SERVER, "logins", at(1), trace_file("logins", file), offset)])
+    snapshot, name = catalog(spark), trace_file("logins", file)
+    log = frame(spark, schemas.CURSORS, [(SERVER, "logins", at(1), name, offset)])
     return resume_points(active_trace_files(snapshot.sessions, snapshot.targets), log)
 
 

@@ -35,8 +35,8 @@ def test_lookups_take_their_parameters_and_write_nothing(filled, tmp_path, built
 def test_jobs_add_only_their_own_rows_to_the_lookups(spark, filled):
     filled.lookups.build()
     before = [files_in(mirror.path) for mirror in filled.lookups.mirrors]
-    news = make.raw_events(spark, make.login_xml(at(1), username="a_B"), make.failure_xml(at(2), "a_b"))
-    loading.load_events(news, make.databases(spark), filled)
+    news = make.login_xml(at(1), username="a_B"), make.failure_xml(at(2), "a_b")
+    loading.load_events(make.raw_events(spark, *news), make.databases(spark), filled)
 
     for mirror, earlier in zip(filled.lookups.mirrors, before):
         assert spark.read.parquet(*map(str, files_in(mirror.path) - earlier)).count() == 1
