@@ -10,7 +10,6 @@ a host may hold any share of them.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -24,6 +23,7 @@ from gatebook.llm.page_outline import Outline, read_outline, signed_hash
 from gatebook.llm.page_pruning import TreeNode, article_text
 
 NOISE_THRESHOLD = 0.75
+_FEATURE_COLUMNS = ["path", "is_style", "feature", "page"]
 _HOST = r"^\s*(?:(?:[A-Za-z][\w+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 
 
@@ -32,18 +32,17 @@ def build_style_tree(pages: DataFrame) -> DataFrame:
 
     Entropies take the node's number of occurrences as their base. ``presentation`` is the entropy
     of its styles, and ``content`` is 1 less the mean entropy of its texts' spread over the pages.
-    Each distinct text has one vote in that mean, so copies of one article do not make it noise.
+    Pages with the same titles and longest block count once, so copies make no article noise.
     """
 
-    def count(batches: Batches) -> Batches:
+    def describe(batches: Batches) -> Batches:
         for chunk in chunks(batches, "html"):
-            counts = Counter(found for outline in _outlines(chunk) for found in _features(outline))
-            columns = [*map(pa.array, zip(*counts)), pa.array(counts.values())]
-            yield pa.record_batch(columns, ["path", "is_style", "feature", "n"])
+            found = set().union(*map(_features, _outlines(chunk)))
+            yield pa.record_batch(list(map(pa.array, zip(*found))), _FEATURE_COLUMNS)
 
-    schema = "path long, is_style boolean, feature long, n long"
-    partial = map_batches(_prepared(pages).select("site", "html"), count, schema)
-    features = partial.groupBy("path", "is_style", "feature").agg(F.sum("n").alias("n"))
+    schema = "path long, is_style boolean, feature long, page long"
+    sightings = map_batches(_prepared(pages).select("site", "html"), describe, schema).distinct()
+    features = sightings.groupBy("path", "is_style", "feature").agg(F.count("*").alias("n"))
     is_style, n = F.col("is_style"), F.col("n")
     occurrences = F.sum(F.when(is_style, n))
     nodes = features.groupBy("path").agg(
@@ -100,9 +99,12 @@ def _outlines(chunk: pa.RecordBatch) -> Iterator[Outline]:
     return map(read_outline, chunk["html"].to_pylist(), chunk["site"].to_pylist())
 
 
-def _features(outline: Outline) -> set[tuple[int, bool, int]]:
-    styles = {(element.path, True, signed_hash(element.style)) for element in outline.elements}
-    return styles | {(element.path, False, signed_hash(text)) for element, text in outline.blocks}
+def _features(outline: Outline) -> set[tuple[int, bool, int, int]]:
+    titles = [text for element, text in outline.blocks if element.tag in ("h1", "h2")]
+    longest = max((text for _, text in outline.blocks), key=len, default="")
+    page = signed_hash("\n".join([*titles, longest]))
+    styles = {(each.path, True, signed_hash(each.style), page) for each in outline.elements}
+    return styles | {(each.path, False, signed_hash(text), page) for each, text in outline.blocks}
 
 
 def _by_path(nodes: Iterable[dict]) -> dict[int, TreeNode]:

@@ -51,9 +51,18 @@ def test_entropy_finds_a_template_without_any_hint(spark, monkeypatch, may_broad
     assert NOTICE in found[-1].text
 
 
+def test_a_list_that_only_copies_of_one_article_have_is_no_template(spark):
+    pages = [unmarked_page(n) for n in range(6)]
+    pages += [unmarked_page(9).replace("</h1>", "</h1><ul><li>one point</ul>")] * 3
+    rows = spark.createDataFrame([(n, "//a", page) for n, page in enumerate(pages)], PAGES)
+    (text,) = {row.text for row in extract_main_text(rows).where("page_id > 5").collect()}
+    assert "one point" in text and NOTICE not in text
+
+
 def test_the_tree_has_the_entropies_of_its_nodes(spark):
     rows = [(n, "//x/", f"<h2>same</h2><p>text {n}</p>" + "<ul></ul>" * (n % 2)) for n in range(4)]
-    tree = {row.path: row[1:] for row in build_style_tree(spark.createDataFrame(rows, PAGES)).collect()}
+    nodes = build_style_tree(spark.createDataFrame(rows, PAGES)).collect()
+    tree = {row.path: row[1:] for row in nodes}
     root, heading, paragraph = (e.path for e in read_outline(rows[0][2], "x").elements)
     assert (tree[root], tree[heading], tree[paragraph]) == ((2, 0.5, 1), (1, 0, 0), (1, 0, 1))
 
@@ -62,11 +71,13 @@ def test_the_tree_has_the_entropies_of_its_nodes(spark):
     "layout",
     [
         "<header><h1>Site</h1></header><nav>{x}</nav><main><article><header>{t}</header>{b}"
-        "<aside>{x}</aside><section id='comments'><article>{x}</article></section></article></main>",
+        "<aside>{x}</aside><section id='comments'><article>{x}</article></section>"
+        "</article></main>",
         "<form><div class='has-sidebar'><div class='post'>{t}{b}<form>{x}</form></div>"
         "<div class='sideBar widget'>{x}</div></div></form><div class='cookie-note'>{x}</div>",
         "<table><tr><td><a href=/>Home</a> <a href=/a>About</a><td>{t}{b}<td>{x}</table>{x}",
-        "<div><div>{t}<div>{b}</div></div><div><div><p>{x}</p></div><div><p>{x}</p></div></div></div>",
+        "<div><div>{t}<div>{b}</div></div>"
+        "<div><div><p>{x}</p></div><div><p>{x}</p></div></div></div>",
         "<div role=main>{t}<p hidden>{x}</p>{b}<span class=ad>{x}</span><button>{x}</button>"
         "<ul><li><a href=/1>{x}</a><li><a href=/2>{x}</a></ul></div><p>{x}</p>",
     ],
@@ -74,13 +85,14 @@ def test_the_tree_has_the_entropies_of_its_nodes(spark):
 def test_markup_finds_the_article_on_a_site_of_one_page(layout):
     title, *paragraphs = article(1)
     body = "".join(f"<p>{text}</p>" for text in paragraphs)
-    assert alone(layout.format(t=f"<h1>{title}</h1>", b=body, x=line(7, 20))).split("\n") == article(1)
+    page = layout.format(t=f"<h1>{title}</h1>", b=body, x=line(7, 20))
+    assert alone(page).split("\n") == article(1)
 
 
 def test_text_is_decoded_and_broken_markup_is_mended():
     page = (
-        "<title>t</title><script>x='</p><p>no'</script><article><h1> A &amp;\n B&#33; </h1><!-- c -->"
-        "<p><b>one<br>two<p>th<i>re</i>e &lt;b&gt; <a href=x>link</a></b></div><![odd[ x ]]>"
+        "<title>t</title><script>x='</p><p>no'</script><article><h1> A &amp;\n B&#33; </h1>"
+        "<!-- c --><p><b>one<br>two<p>th<i>re</i>e &lt;b&gt; <a href=x>link</a></b></div><![odd[ x ]]>"
         "<ul><li>a<li>b</ul><style>p{}</style>tail"
     )
     assert alone(page) == "A & B!\none two\nthree <b> link\na\nb\ntail"
