@@ -155,7 +155,10 @@ def _improve(graph: DataFrame | None, members: DataFrame, degree: int) -> DataFr
 
 
 def _by_group(
-    rows: DataFrame, order: list[str], apply: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+    rows: DataFrame,
+    order: list[str],
+    apply: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
 ) -> DataFrame:
     """Pass many whole groups of ``order[0]`` at a time, as a call per group would cost more."""
     arranged = rows.repartition(order[0]).sortWithinPartitions(*order)
@@ -208,7 +211,8 @@ def _keep_best(offers: pa.RecordBatch, degree: int) -> pa.RecordBatch:
 
 def _both_ways(graph: DataFrame, codes: DataFrame, degree: int) -> DataFrame:
     """Each node's ``links``: itself, its neighbours, and the nearest whose neighbour it is."""
-    edges = graph.select("node", F.inline(F.arrays_zip("neighbours", "scores")).alias("to", "score"))
+    scored = F.inline(F.arrays_zip("neighbours", "scores")).alias("to", "score")
+    edges = graph.select("node", scored)
     place = F.row_number().over(Window.partitionBy("to").orderBy(F.desc("score"), "node"))
     backwards = edges.withColumn("place", place).where(F.col("place") <= degree)
     pairs = edges.select("node", "to").union(backwards.select("to", "node"))

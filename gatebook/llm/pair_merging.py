@@ -81,7 +81,7 @@ class PairMerger:
         return self._ranks[self._pairs.get_indexer(_pair(left, right))]
 
     def _in_lockstep(self, slices: pa.BinaryArray) -> pa.BinaryArray:
-        """Each slice is a row of linked cells between two empty ones, and all rows merge at once."""
+        """Each slice is a row of linked cells between two empty ones; all rows merge at once."""
         data, offsets = flat_bytes(slices)
         lengths = np.diff(offsets)
         width, rows = lengths.max() + 2, np.arange(len(lengths))
@@ -191,7 +191,7 @@ def _windows_at(values: np.ndarray, starts: np.ndarray, width: int) -> np.ndarra
 
 
 def _cache_keys(slices: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per slice: its first bytes and its length as a key, its slot, and whether the key is whole."""
+    """Per slice: a key of its first bytes and length, its slot, and whether the key is whole."""
     data, offsets = flat_bytes(slices)
     lengths = np.minimum(np.diff(offsets), _KEY_BYTES)
     keys = _windows_at(data, offsets[:-1], _KEY_BYTES).view(np.uint64)

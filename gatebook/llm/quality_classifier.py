@@ -93,7 +93,9 @@ class QualityModel:
         return scored.where(F.col("score") >= least_score).select("whole.*")
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, plan: CoTraining = CoTraining()) -> QualityModel:
+def fit_quality(
+    docs: DataFrame, labels: DataFrame, plan: CoTraining = CoTraining()
+) -> QualityModel:
     """Co-train on ``docs``, with ``labels`` of ``doc_id`` and ``quality``; see ``with_labels``.
 
     Without labels of both classes nothing can be learned: every score is 0.5, which keeps all.

@@ -19,6 +19,7 @@ from gatebook.llm.token_counts import count_tokens
 from gatebook.llm.token_ids import tokenizer_file
 from gatebook.llm.token_store import TokenStore
 from gatebook.llm.toxicity import fit_toxicity
+from gatebook.sources.exports import spread
 
 PACKING_TOKENIZER, PACKING_END_ID = "byte_bpe_50k.json", 2
 STORE_TOKENIZER, STORE_END_ID = "word_bpe_49k.json", 1
@@ -27,9 +28,14 @@ QUERY_EVERY = 50
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``name`` of ``folder``, in a session that is set up for rows as long as documents."""
+    """The table ``name`` of ``folder``, in a session that is set up for rows as long as texts.
+
+    Texts that lie in too few splits to occupy the cores are spread over them by their ids.
+    """
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    rows = spark.read.parquet(f"{folder}/{name}.parquet")
+    is_costly = {"text", "html"} & {*rows.columns}
+    return spread(rows, rows.columns[:1]) if is_costly else rows
 
 
 def statement(name: str) -> str:

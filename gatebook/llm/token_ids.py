@@ -1,19 +1,17 @@
-"""The ids that a ``tokenizers`` file gives for whole texts, with each distinct word encoded once."""
+"""The ids that a ``tokenizers`` file gives for whole texts, with recurring words encoded once."""
 
 from __future__ import annotations
 
 import json
 import os
-from collections.abc import Sequence
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from gatebook.llm.batches import byte_slices, flat_bytes, map_texts
+from gatebook.llm.batches import byte_slices, flat_bytes
 from gatebook.llm.pair_merging import PairMerger, SliceCache, encode_by_case, packed_lists
 
 # Byte-level vocabularies spell these bytes as themselves, and the others from U+0100 upwards.
@@ -58,15 +56,6 @@ def pair_merger_of(tokenizer: Tokenizer) -> PairMerger | None:
     )
 
 
-def tokenize(
-    docs: DataFrame, tokenizer_path: str, end_id: int, keep: Sequence[str] = ("doc_id",)
-) -> DataFrame:
-    """Per row, ``keep`` and the packed ``ids`` of its text (null: empty) followed by ``end_id``."""
-    return map_texts(
-        docs, lambda texts: [encode_texts(texts, tokenizer_path, end_id)], "ids binary", keep
-    )
-
-
 def encode_texts(texts: pa.Array, tokenizer_path: str, end_id: int) -> pa.BinaryArray:
     """The packed ids of each text, followed by ``end_id``."""
     ids = _word_encoder(tokenizer_path).encode(texts)

@@ -128,8 +128,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_terms: int = 50_000) ->
     weight = partial(_weight, toxic / (toxic + clean), min(_ABUSIVE_TERMS / n_words, 0.005))
     variants = {"weight": weight(), "without_clean": weight(0), "without_toxic": weight(1)}
     terms = counts.unionByName(_stems(counts)).withColumns(variants).select("term", *variants)
-    heaviest = terms.where(F.col("without_clean") >= _LEAST_WEIGHT).orderBy(F.desc("weight"), "term")
-    table = heaviest.limit(max_terms).toArrow()
+    heavy = terms.where(F.col("without_clean") >= _LEAST_WEIGHT)
+    table = heavy.orderBy(F.desc("weight"), "term").limit(max_terms).toArrow()
     lexicon, *left_out = (
         Lexicon(table["term"].combine_chunks(), table[name].to_numpy()) for name in variants
     )

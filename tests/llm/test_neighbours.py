@@ -34,7 +34,8 @@ def test_recall_on_the_sample(spark, data_root):
     folder = str(data_root / "sf0.1")
     rows = queries.read_table(spark, folder, "embeddings").orderBy("vec_id").collect()
     vectors = np.array([row.embedding for row in rows])
-    assert recall(queries.nearest_neighbours(spark, folder), vectors, range(0, len(rows), 50)) > 0.95
+    found = queries.nearest_neighbours(spark, folder)
+    assert recall(found, vectors, range(0, len(rows), 50)) > 0.95
 
 
 def test_recall_with_clusters_a_hub_and_many_copies(spark):

@@ -92,7 +92,7 @@ def test_sequences_hold_every_document_whole(spark, many_partitions):
 
 
 def test_one_length_with_most_rows_is_seated_across_partitions(spark, many_partitions):
-    pieces = spark.range(6000).selectExpr("id AS doc_id", "0 AS piece", "IF(id % 3 = 0, 4, 3) length")
+    pieces = spark.range(6000).selectExpr("id doc_id", "0 piece", "IF(id % 3 = 0, 4, 3) length")
     assert len(sequences_of(pack(pieces, 10).collect(), 10)) == 2000
 
 

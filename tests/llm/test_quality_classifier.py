@@ -44,7 +44,8 @@ def test_logistic_regression_finds_known_coefficients():
     chance = np.random.default_rng(0)
     features = chance.normal(size=(20_000, 2))
     targets = chance.random(20_000) < sigmoid(features @ [2, -1] + 0.5)
-    assert fit_logistic(features, targets, 0.01).coefficients == pytest.approx([2, -1, 0.5], abs=0.1)
+    fitted = fit_logistic(features, targets, 0.01)
+    assert fitted.coefficients == pytest.approx([2, -1, 0.5], abs=0.1)
 
 
 def test_metadata_teaches_the_text_view_junk_that_no_label_shows(spark, docs, labels, model):
@@ -53,7 +54,8 @@ def test_metadata_teaches_the_text_view_junk_that_no_label_shows(spark, docs, la
         return trained.score(unseen).agg(F.avg("content_score")).first()[0]
 
     assert all(view.n_pseudo_labels > 0 for view in model.views.values())
-    assert content_score(model) < 0.5 < content_score(fit_quality(docs, labels, CoTraining(rounds=0)))
+    untaught = fit_quality(docs, labels, CoTraining(rounds=0))
+    assert content_score(model) < 0.5 < content_score(untaught)
 
 
 def test_unlabelled_documents_are_sorted_rightly(docs, model):
@@ -69,7 +71,7 @@ def test_the_model_does_not_depend_on_partitioning(docs, labels, model, many_par
 def test_odd_rows_get_a_score(spark, model):
     texts = [*AWKWARD_TEXTS, prose(1, 200_000), prose(2), prose(2)]
     rows = documents(spark, texts, [None] * len(texts))
-    rows = rows.withColumns({name: F.lit(None).cast("long") for name in ("lang", "source", "n_chars")})
+    rows = rows.withColumns(dict.fromkeys(("lang", "source", "n_chars"), F.lit(None).cast("long")))
     rows = with_clashing(rows, "score", "row", "whole")
     scores = [row.score for row in model.score(rows, keep=rows.columns).collect()]
     assert len(scores) == len(texts) and all(0 <= score <= 1 for score in scores)
@@ -78,7 +80,8 @@ def test_odd_rows_get_a_score(spark, model):
 
 
 @pytest.mark.parametrize(
-    "texts, given", [([], []), (["a", None], [(0, 1), (0, 1), (1, 0), (1, 1), (None, 0), (0, None)])]
+    "texts, given",
+    [([], []), (["a", None], [(0, 1), (0, 1), (1, 0), (1, 1), (None, 0), (0, None)])],
 )
 def test_without_examples_of_both_classes_everything_is_kept(spark, texts, given):
     rows = with_clashing(documents(spark, texts), "label", "key", "content")

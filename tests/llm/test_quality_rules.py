@@ -108,7 +108,7 @@ def test_no_documents_give_no_rows(spark):
 
 
 def test_texts_are_measured_once_without_python_or_a_shuffle(spark, data_root):
-    docs = queries.read_table(spark, str(data_root / "sf0.001"), "documents")
+    docs = spark.read.parquet(str(data_root / "sf0.001" / "documents.parquet"))
     plan = keep_passing(docs)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("array_distinct") == 1
     assert not any(node in plan for node in ("Python", "Arrow", "Exchange"))

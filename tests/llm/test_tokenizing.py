@@ -15,13 +15,7 @@ from gatebook.llm import byte_bpe, pair_merging, queries
 from gatebook.llm.characters import CharacterTable
 from gatebook.llm.pretokens import Kind, pretokenize
 from gatebook.llm.token_counts import count_tokens, prove_whole_tokens
-from gatebook.llm.token_ids import (
-    BYTE_SPELLINGS,
-    encode_texts,
-    load_tokenizer,
-    tokenize,
-    tokenizer_file,
-)
+from gatebook.llm.token_ids import BYTE_SPELLINGS, encode_texts, load_tokenizer, tokenizer_file
 from tests.llm.corpus import AWKWARD_TEXTS, documents, mixed_texts, prose, unpack, with_clashing
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -70,11 +64,11 @@ def test_encoding_by_word_equals_the_library(name):
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_tokenize_handles_awkward_and_long_texts(spark, name):
+def test_encoding_handles_awkward_and_long_texts(name):
     path = tokenizer_file(name)
     texts = [*TEXTS, " ".join(f"a{chr(point)}b {chr(point)}" for point in range(0x20, 0x250))]
-    rows = tokenize(documents(spark, texts), path, 1).orderBy("doc_id").collect()
-    assert [unpack(row.ids) for row in rows] == [ids + [1] for ids in library_ids(path, texts)]
+    found = encode_texts(pa.array(texts).fill_null(""), path, 1).to_pylist()
+    assert list(map(unpack, found)) == [ids + [1] for ids in library_ids(path, texts)]
 
 
 def test_a_tokenizer_that_cannot_be_cut_into_words_gets_whole_texts(tmp_path):
