@@ -1,22 +1,24 @@
 """Groups of near copies, by an exact Jaccard self-join on adaptive multi-match prefixes.
 
 If two sets have ``overlap`` shingles in common, the first ``m`` of those lie among the first
-``size - overlap + m`` of each. So only pairs whose prefixes meet ``m`` times are verified, where
-each set has chosen its ``m`` by cost and a pair goes by the smaller one.
+``size - overlap + m`` of each. Sets are joined on the shingles that can be the first they share.
+A pair is then verified only if its lengthened prefixes match ``m`` times, where each set has chosen
+its ``m`` by cost and the pair goes by the smaller one.
 
 A large group of copies must not cost its square, so the join takes three steps:
 
 1. Equal sets become one node.
 2. Each node is verified against one *pivot*, the most typical node that its prefix meets. That
    gathers nearly all of a group into a star at linear cost.
-3. All remaining pairs are joined, except those inside a star, which are connected already.
+3. All remaining pairs are joined, except those inside a star, which are connected already. A
+   node that is too far gone to reach any set of some size never meets the sets of that size.
 
 The result equals that of comparing all pairs, given that 64-bit hashes tell shingles apart.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatebook.distributed.graphs import connected_components
@@ -26,7 +28,8 @@ from gatebook.llm.shingles import Similarity, ordered_sets
 
 # The nodes that have one shingle in their prefix are joined in slices of about this many.
 SLICE_NODES = 256
-_POSTING = ("commonness", "node", "n_shingles", "matches", "remaining")
+_SIZE_BAND_RATIO = 1.03
+_POSTING = ("commonness", "node", "n_shingles", "remaining")
 
 
 def near_copy_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -70,17 +73,18 @@ def _distinct_sets(sets: DataFrame) -> DataFrame:
 
 def _links(nodes: DataFrame, percent: int) -> DataFrame:
     """Enough similar pairs, ``src`` and ``dst``, to connect all that any similar pairs connect."""
-    to_pivots = _candidates(_beside_pivots(nodes), percent)
+    to_pivots = _candidates(_beside_pivots(nodes), nodes, percent)
     best = to_pivots.groupBy("src").agg(F.max(F.struct("commonness", "dst"))["dst"].alias("dst"))
     stars = write_through(_verified(best, nodes, percent))
-    others = _candidates(_across_stars(nodes, stars), percent)
+    others = _candidates(_across_stars(nodes, stars, percent), nodes, percent)
     return stars.unionByName(_verified(others, nodes, percent))
 
 
 def _postings(nodes: DataFrame, *extras: str) -> DataFrame:
-    """A row per ``shingle`` of each prefix; ``remaining`` counts it and those after it."""
-    prefix = F.posexplode(F.slice("shared", 1, "prefix")).alias("place", "shingle")
-    entries = nodes.select("*", F.size("shared").alias("n_shared")).select("*", prefix)
+    """A row per ``shingle`` that can be a first match; ``remaining`` counts it and all after it."""
+    openers = F.slice("shared", 1, F.col("prefix") - F.col("matches") + 1)
+    entries = nodes.withColumn("n_shared", F.size("shared"))
+    entries = entries.select("*", F.posexplode(openers).alias("place", "shingle"))
     entries = entries.withColumn("remaining", F.col("n_shared") - F.col("place"))
     return entries.select("shingle", F.struct(*_POSTING, *extras).alias("a"))
 
@@ -93,57 +97,87 @@ def _beside_pivots(nodes: DataFrame) -> DataFrame:
     return paired.where(F.col("a.node") != F.col("b.node"))
 
 
-def _across_stars(nodes: DataFrame, stars: DataFrame) -> DataFrame:
+def _across_stars(nodes: DataFrame, stars: DataFrame, percent: int) -> DataFrame:
     """Postings ``a`` and ``b`` of one shingle and of different stars, each pair once.
 
-    A shingle's largest star stands on one side of the join only, so its members never meet.
+    A shingle's largest star stands on one side of the join only, so its members never meet. Its
+    postings are banded by size, and a node visits only the bands whose best case it can reach.
     """
-    labelled = nodes.join(stars.toDF("node", "star"), "node", "left")
-    postings = _postings(labelled.withColumn("star", F.coalesce("star", "node")), "star")
-    by_star = postings.groupBy("shingle", "a.star").count()
-    disputed = by_star.groupBy("shingle").agg(
-        F.count("*").alias("n_stars"),
-        F.max(F.struct("count", "star"))["star"].alias("largest"),
-        F.ceil(F.sum("count") / SLICE_NODES).alias("n_slices"),
+    disputed = write_through(_disputed_postings(nodes, stars))
+    bands = write_through(
+        disputed.groupBy("shingle", "band").agg(
+            F.min("a.n_shingles").alias("smallest"),
+            F.max("a.remaining").alias("farthest"),
+            F.ceil(F.count("*") / SLICE_NODES).alias("n_slices"),
+        )
     )
-    entries = write_through(join_lookup(postings, disputed.where("n_stars > 1"), ["shingle"]))
-
+    outsiders = disputed.where(F.col("a.star") != F.col("largest")).drop("band")
     every_slice = F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)).alias("slice")
+    visitors = (
+        join_lookup(outsiders, bands, ["shingle"])
+        .where(F.least("a.remaining", "farthest") >= _overlap("a.n_shingles", "smallest", percent))
+        .select("shingle", "band", every_slice, "a")
+    )
     own_slice = F.pmod(F.xxhash64("a.node"), "n_slices").alias("slice")
-    few = entries.where(F.col("a.star") != F.col("largest")).select("shingle", every_slice, "a")
-    many = entries.select("shingle", own_slice, "largest", F.col("a").alias("b"))
+    hosts = join_lookup(disputed, bands, ["shingle", "band"]).select(
+        "shingle", "band", own_slice, "largest", F.col("a").alias("b")
+    )
     once = (F.col("b.star") == F.col("largest")) | (F.col("a.star") < F.col("b.star"))
-    return few.join(many, ["shingle", "slice"]).where(once)
+    return visitors.join(hosts, ["shingle", "band", "slice"]).where(once)
 
 
-def _candidates(meetings: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose prefixes meet often enough; ``dst`` is the more typical of the two."""
-    sizes = F.col("a.n_shingles"), F.col("b.n_shingles")
-    rounded_up = percent * (sizes[0] + sizes[1]) + (99 + percent)
-    overlap = F.call_function("div", rounded_up, F.lit(100 + percent))
-    matches = F.least("a.matches", "b.matches")
-    early_enough = F.least("a.remaining", "b.remaining") > overlap - matches
-    return (
-        meetings.where(early_enough & (F.least(*sizes) >= overlap))
-        .groupBy(
-            F.least("a", "b")["node"].alias("src"),
-            F.greatest("a", "b")["node"].alias("dst"),
-            F.greatest("a.commonness", "b.commonness").alias("commonness"),
-            matches.alias("matches"),
-        )
-        .count()
-        .where(F.col("count") >= F.col("matches"))
+def _disputed_postings(nodes: DataFrame, stars: DataFrame) -> DataFrame:
+    """The postings of the shingles that several stars have, each with the ``largest`` of those."""
+    labelled = nodes.join(stars.toDF("node", "star"), "node", "left")
+    postings = _postings(labelled.withColumn("star", F.coalesce("star", "node")), "star")
+    by_star = postings.groupBy("shingle", "a.star").count()
+    shingles = by_star.groupBy("shingle").agg(
+        F.count("*").alias("n_stars"), F.max(F.struct("count", "star"))["star"].alias("largest")
+    )
+    disputed = join_lookup(postings, shingles.where(F.col("n_stars") > 1), ["shingle"])
+    return disputed.withColumn("band", F.floor(F.log(_SIZE_BAND_RATIO, "a.n_shingles")))
+
+
+def _candidates(meetings: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs that meet early and match often enough; ``dst`` is the more typical of the two."""
+    overlap = _overlap("a.n_shingles", "b.n_shingles", percent)
+    pairs = meetings.where(F.least("a.remaining", "b.remaining") >= overlap).select(
+        F.least("a", "b")["node"].alias("src"),
+        F.greatest("a", "b")["node"].alias("dst"),
+        F.greatest("a.commonness", "b.commonness").alias("commonness"),
+        overlap.cast("int").alias("overlap"),
     )
+    prefix, n_shared = F.slice("shared", 1, "prefix"), F.size("shared")
+    described = F.struct(prefix.alias("prefix"), n_shared.alias("n_shared"), "matches")
+    matches = F.least("a.matches", "b.matches")
+
+    def early(end: str) -> Column:
+        spare = F.greatest(F.col(f"{end}.n_shared") - F.col("overlap"), F.lit(0))
+        return F.slice(f"{end}.prefix", 1, spare + matches)
+
+    both = _with_ends(pairs.distinct(), nodes, described)
+    return both.where(F.size(F.array_intersect(early("a"), early("b"))) >= matches).drop("a", "b")
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The pairs that are similar. Adaptive execution splits the partition of a busy node."""
-    for end in ("src", "dst"):
-        whole_set = F.struct("n_shingles", "shared").alias(f"{end}_set")
-        pairs = pairs.join(nodes.select(F.col("node").alias(end), whole_set), end)
-    common = F.size(F.array_intersect("src_set.shared", "dst_set.shared")).cast("long")
-    total = F.col("src_set.n_shingles") + F.col("dst_set.n_shingles")
-    return pairs.where((100 + percent) * common >= percent * total).select("src", "dst")
+    """The pairs whose whole sets are similar."""
+    both = _with_ends(pairs, nodes, F.struct("n_shingles", "shared"))
+    common = F.size(F.array_intersect("a.shared", "b.shared"))
+    is_similar = common >= _overlap("a.n_shingles", "b.n_shingles", percent)
+    return both.where(is_similar).select("src", "dst")
+
+
+def _with_ends(pairs: DataFrame, nodes: DataFrame, described: Column) -> DataFrame:
+    """Add ``a`` and ``b`` for the two ends. Adaptive execution splits a busy node's partition."""
+    for end, name in (("src", "a"), ("dst", "b")):
+        pairs = pairs.join(nodes.select(F.col("node").alias(end), described.alias(name)), end)
+    return pairs
+
+
+def _overlap(size: str, other_size: str, percent: int) -> Column:
+    """How many shingles two sets of these sizes must share to be similar."""
+    rounded_up = percent * (F.col(size) + F.col(other_size)) + (99 + percent)
+    return F.call_function("div", rounded_up, F.lit(100 + percent))
 
 
 def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:

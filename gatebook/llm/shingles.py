@@ -37,8 +37,6 @@ from gatebook.llm.characters import hash_strings, hash_windows, split_words
 BLOCK_BYTES = 4 << 20
 BUCKET_BYTES = 8 << 20
 MAX_MATCHES = 16
-# Verifying a pair costs about as much as one join row for every so many shingles.
-_SHINGLES_PER_JOIN_ROW = 8
 _LEVELS_PER_DOUBLING = 4
 _SETS = (
     "doc_id long, n_shingles long, fingerprint binary, shared array<long>, "
@@ -90,12 +88,14 @@ def choose_matches(frequencies: np.ndarray, spare: int) -> int:
     """How many shared shingles to demand of a partner (Wang, Li and Feng, 2012).
 
     ``frequencies`` are those of a set's shingles, rising, and a partner may lack ``spare`` of them.
-    Demanding ``m`` matches takes a prefix of ``spare + m``. That makes more join rows, but at most
-    one in ``m`` of them can end as a candidate to verify. The cheapest ``m`` wins.
+    Demanding ``m`` matches takes a prefix of ``spare + m``, which every candidate is compared with.
+    In return, only those that hold ``m`` of its shingles are verified, which are at most an
+    ``m``-th of those shingles' other occurrences. The cheapest ``m`` wins.
     """
-    join_rows = np.cumsum(frequencies[: spare + MAX_MATCHES] - 1)[spare:]
-    candidates = join_rows / np.arange(1, len(join_rows) + 1)
-    return int(np.argmin(join_rows + candidates * len(frequencies) / _SHINGLES_PER_JOIN_ROW)) + 1
+    occurrences = np.cumsum(frequencies[: spare + MAX_MATCHES] - 1)[spare:]
+    matches, candidates = np.arange(1, len(occurrences) + 1), occurrences[0]
+    verified = np.minimum(occurrences / matches, candidates)
+    return int(matches[np.argmin(candidates * (spare + matches) + verified * len(frequencies))])
 
 
 def _shingles(block: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -2,7 +2,6 @@
 
 import random
 import re
-from importlib import resources
 from itertools import combinations
 
 import duckdb
@@ -64,16 +63,23 @@ def test_groups_equal_brute_force(spark, many_partitions, monkeypatch, similarit
 
 def test_a_large_group_of_near_copies_costs_no_square(spark, monkeypatch):
     chance, base, verified = random.Random(1), prose(1, 200), []
-    verify = jaccard_join._verified
+    verify, choose, meetings = jaccard_join._verified, jaccard_join._candidates, []
 
-    def counting(pairs, *arguments):
-        verified.append(pairs.count())
-        return verify(pairs, *arguments)
+    def counting(function, counts):
+        return lambda rows, *others: counts.append(rows.count()) or function(rows, *others)
 
-    monkeypatch.setattr(jaccard_join, "_verified", counting)
+    monkeypatch.setattr(jaccard_join, "_verified", counting(verify, verified))
+    monkeypatch.setattr(jaccard_join, "_candidates", counting(choose, meetings))
     texts = [edited(base, chance, 2) for _ in range(1500)] + [base] * 500
+    # These fall just short of the threshold, although each shares one edit with some others.
+    for number in range(500):
+        words = base.split()
+        for place in range(10 + number % 20, 200, 32)[:6]:
+            words[place] += f"-{number * (place > 30)}"
+        texts += [" ".join(words)] * (1 + number % 2)
     assert near_copy_groups(documents(spark, texts)).where("component_id = 0").count() == 2000
     assert sum(verified) < 2 * len(texts)
+    assert sum(meetings) < 100 * len(texts)
 
 
 def test_a_prefix_grows_only_while_that_is_cheap():
@@ -85,7 +91,8 @@ def test_a_prefix_grows_only_while_that_is_cheap():
 def test_one_row_of_each_group_stays(spark):
     # Seven words make three of the four shingles of eight words, which is exactly 75%.
     texts = ["a b c d e f g h", "A B C D E F G", "same", "same", "same", None, "", "no id"]
-    docs = with_clashing(documents(spark, texts, [9, 4, 2, 2, 3, 5, 6, None]), "row", "block", "node")
+    docs = documents(spark, texts, [9, 4, 2, 2, 3, 5, 6, None])
+    docs = with_clashing(docs, "row", "block", "node")
     kept = keep_one_of_each_group(docs)
     assert kept.columns == docs.columns
     assert sorted(row.doc_id for row in kept.collect()) == [2, 4, 5, 6]
@@ -100,6 +107,6 @@ def test_tables_without_words(spark, texts):
 def test_the_query_equals_sql_on_the_sample(spark, data_root):
     folder, database = str(data_root / "sf0.01"), duckdb.connect()
     database.register("documents", queries.read_table(spark, folder, "documents").toArrow())
-    expected = database.sql((resources.files("gatebook.llm") / "near_copy_groups.sql").read_text())
+    expected = database.sql(queries.statement("near_copy_groups"))
     found = queries.near_copies(spark, folder).collect()
     assert sorted(map(tuple, found)) == sorted(expected.fetchall())
