@@ -136,7 +136,9 @@ class LandingArea:
         return sorted(int(name[1]) for name in names)
 
     def _superseded(self) -> list[int]:
-        return sorted({*self._written()} - {*_deliveries_in(self._entries())})
+        """A delivery beyond the ledger's newest may still be landing, and so is left out."""
+        live = {*_deliveries_in(self._entries())}
+        return [n for n in self._written() if n not in live and n < max(live, default=0)]
 
     def _deliveries_of(self, trace_files: DataFrame) -> list[int]:
         return _deliveries_in(self._entries().join(trace_files, FILE_KEY, "left_semi"))
@@ -149,7 +151,7 @@ class LandingArea:
 
     def _write_delivery(self, raw: DataFrame) -> DataFrame:
         """Write ``raw`` to a new folder, and return its ledger entries: one per part and file."""
-        number = max([*self._written(), *self._ledger.commits()], default=0) + 1
+        number = max(self._written(), default=0) + 1
         parts = self._in_parts(raw).withColumn("server", _folder_name(F.col("server_name")))
         parts.select(*RAW_EVENTS.names, "server", "event_date", "part").write.parquet(
             f"{self._events}/delivery={number}", partitionBy=["server", "event_date", "part"]

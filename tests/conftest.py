@@ -1,6 +1,7 @@
 """Fixtures shared by all tests."""
 
 import os
+import threading
 from pathlib import Path
 
 import pytest
@@ -55,3 +56,22 @@ def many_partitions(configure):
     """Keep Spark from merging small partitions or broadcasting, as it could not on a cluster."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture
+def vanishing_outputs(spark):
+    """Keep discarding all shuffle outputs, at growing intervals so that every job can finish."""
+    environment = getattr(spark._jvm, "org.apache.spark.SparkEnv").get()
+    done = threading.Event()
+
+    def discard():
+        pause = 0.1
+        while not done.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            pause *= 1.2
+
+    thread = threading.Thread(target=discard)
+    thread.start()
+    yield
+    done.set()
+    thread.join()
