@@ -6,11 +6,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gatebook.sources.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_steps_to_remove: ContextVar[list[str] | None] = ContextVar("steps_to_remove", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,6 +38,30 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/gatebook-{label}-{uuid.uuid4().hex}"
 
 
+def step_folder(spark: SparkSession) -> str:
+    """A new scratch folder, which an enclosing ``temporary_steps`` removes in the end."""
+    path = scratch_folder(spark, "step")
+    if (steps := _steps_to_remove.get()) is not None:
+        steps.append(path)
+    return path
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove the step folders that the block itself makes, and no others, when it ends.
+
+    So write what must outlast the block to a path of its own, such as a ``scratch_folder``.
+    """
+    steps: list[str] = []
+    token = _steps_to_remove.set(steps)
+    try:
+        yield
+    finally:
+        _steps_to_remove.reset(token)
+        for path in steps:
+            Folder(spark, path).remove()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and cut their lineage."""
     shared_folder(rows.sparkSession)
@@ -47,7 +75,7 @@ def write_through(rows: DataFrame, path: str | None = None) -> DataFrame:
     the true size where a checkpoint inherits an estimate that loops of joins inflate without end.
     The shuffle files of the step are released as soon as it is stored.
     """
-    path = path or scratch_folder(rows.sparkSession, "step")
+    path = path or step_folder(rows.sparkSession)
     with _releasing_shuffles(rows.sparkSession):
         rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

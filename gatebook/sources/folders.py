@@ -30,5 +30,9 @@ class Folder:
         names = [entry.rpartition("/")[2] for entry in listing.strip("{}").split(",")]
         return [match for name in names if (match := re.fullmatch(pattern, name))]
 
+    def remove(self) -> None:
+        """Delete the folder. Only for scratch folders that the same run has made."""
+        self._file_system.delete(self._below(""), True)
+
     def _below(self, path: str):
         return self._hadoop_path(f"{self._path}/{path}")

@@ -2,7 +2,9 @@
 
 import random
 from itertools import combinations, product
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import Window
@@ -100,6 +102,17 @@ def test_a_many_to_many_join_equals_the_plain_join_and_spreads_its_pairs(skewed,
     assert max(per_task) < sum(per_task) / 4
 
 
+def test_temporary_steps_take_only_their_own_folders_with_them(spark, tmp_path):
+    def is_stored(table):
+        return Path(urlparse(table.inputFiles()[0]).path).exists()
+
+    earlier = workspace.write_through(spark.range(1))
+    with workspace.temporary_steps(spark):
+        step = workspace.write_through(earlier)
+        result = workspace.write_through(step, f"{tmp_path}/result")
+    assert [is_stored(table) for table in (earlier, step, result)] == [True, False, True]
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     rng = random.Random(1)
     chain = rng.sample(range(1_000), 1_000)
