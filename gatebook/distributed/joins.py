@@ -100,7 +100,7 @@ def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     """An inner join in which a key may have many rows on both sides.
 
     Such a key's pairs are cut into a grid of cells with about ``ROWS_PER_CELL`` rows from either
-    side, and the cells are dealt to all tasks. Adaptive execution could not do that, as it sees
+    side, and the cells go to all tasks in turn. Adaptive execution could not do that, as it sees
     only the small input. Both sides are read several times, so pass tables or checkpoints.
     """
 
@@ -111,17 +111,23 @@ def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     grids = checkpoint(grids.where(F.col("_across") * F.col("_down") > 1))
     if grids.isEmpty():
         return left.join(right, list(keys))
-    cell = [*keys, "_across", "_down"]
     n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_turn = F.pmod(F.hash(*keys) + F.col("_column") * F.col("_down") + F.col("_row"), n_tasks)
+    bands_of = {"_column": F.col("_across"), "_row": F.col("_down")}
 
     def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
-        sized = join_dimension(rows, grids, keys, "left").fillna(1, [own, other])
-        placed = sized.withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
-        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        return copied.repartition(n_tasks, *cell)
-
-    paired = in_cells(left, "_across", "_down").join(in_cells(right, "_down", "_across"), cell)
-    return paired.drop("_across", "_down")
+        return (
+            join_dimension(rows, grids, keys, "left")
+            .fillna(1, ["_across", "_down"])
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), bands_of[own]))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), bands_of[other] - 1)))
+            .select(*rows.columns, *bands_of, in_turn.cast("int").alias("_task"))
+            .repartitionById(n_tasks, "_task")
+        )
+
+    cell = [*bands_of, "_task"]
+    left, right = in_cells(left, "_column", "_row"), in_cells(right, "_row", "_column")
+    return left.join(right, [*keys, *cell]).drop(*cell)
 
 
 def flag_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
