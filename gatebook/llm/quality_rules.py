@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _WINDOW_WORDS = 3
+_START_BITS = 31
 
 # When each rule fails. A rule's place is its bit in stored ledgers, so add new rules at the end.
 RULES = {
@@ -173,18 +174,21 @@ def _ends_in_ellipsis(line: Column) -> Column:
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """How many words lie in a window that occurs twice. Sorting brings equal windows together."""
+    """How many words lie in a window that occurs twice.
 
-    def window(start: Column) -> Column:
-        joined = F.concat_ws(" ", *[F.get(words, start + n) for n in range(_WINDOW_WORDS)])
-        return F.struct(joined.alias("words"), start.alias("start"))
+    Sorting brings equal windows together. Numbers sort far faster than strings, so all windows are
+    sorted by a hash, and only those that share theirs by their words.
+    """
 
-    def repeated_starts(windows: Column) -> Column:
-        def has_twin(own: Column, place: Column) -> Column:
-            before, after = F.get(windows, place - 1), F.get(windows, place + 1)
-            return (own["words"] == before["words"]) | (own["words"] == after["words"])
+    def words_from(start: Column) -> list[Column]:
+        return [F.get(words, start + n) for n in range(_WINDOW_WORDS)]
+
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*words_from(start)), _START_BITS).bitwiseOR(start)
 
-        return F.sort_array(F.filter(windows, has_twin)["start"])
+    def spelled(key: Column) -> Column:
+        start = key.bitwiseAND((1 << _START_BITS) - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *words_from(start)).alias("words"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         def added(start: Column, place: Column) -> Column:
@@ -193,10 +197,25 @@ def _words_in_repeated_windows(words: Column) -> Column:
         return F.aggregate(F.transform(starts, added), F.lit(0), lambda total, n: total + n)
 
     starts = F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS)
-    count = _let(_let(F.sort_array(F.transform(starts, window)), repeated_starts), covered)
+    suspects = _with_twins(F.transform(starts, hashed), lambda key: F.shiftright(key, _START_BITS))
+    repeated = _with_twins(F.transform(suspects, spelled), lambda window: window["words"])
+    count = _let(F.sort_array(repeated["start"]), covered)
     return F.when(F.size(words) > _WINDOW_WORDS, count).otherwise(0)
 
 
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The ``values`` whose ``key``, the part that they sort by first, another one has too."""
+
+    def in_order(ordered: Column) -> Column:
+        def has_twin(own: Column, place: Column) -> Column:
+            before, after = (key(F.get(ordered, place + step)) for step in (-1, 1))
+            return (key(own) == before) | (key(own) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return _let(F.sort_array(values), in_order)
+
+
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once, however often and wherever it is mentioned."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
