@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatebook.distributed.workspace import write_through
+from gatebook.distributed.workspace import scratch_folder, temporary_steps, write_through
 from gatebook.llm.batches import lists
 from gatebook.llm.neighbour_graph import (
     NeighbourGraph,
@@ -38,25 +38,30 @@ def nearest(
     visiting more nodes per ``step`` takes fewer Spark jobs.
     """
     queries = usable_vectors(queries).where(F.size("embedding") == graph.dimensions)
-    queries = write_through(queries.withColumnRenamed("vec_id", "query_id"))
-    beams = write_through(_first_beams(graph, queries))
-    while not beams.where(F.size("frontier") > 0).isEmpty():
-        beams = write_through(_advance(graph, beams, max(beam, k + 1), step))
+    with temporary_steps(queries.sparkSession):
+        queries = write_through(queries.withColumnRenamed("vec_id", "query_id"))
+        beams = write_through(_first_beams(graph, queries))
+        while not beams.where(F.size("frontier") > 0).isEmpty():
+            beams = write_through(_advance(graph, beams, max(beam, k + 1), step))
+        found = _rescored(graph, queries, beams, k)
+        return write_through(found, scratch_folder(queries.sparkSession, "nearest"))
 
+
+def _rescored(graph: NeighbourGraph, queries: DataFrame, beams: DataFrame, k: int) -> DataFrame:
     best = F.explode(F.slice("nodes", 1, _RESCORED_PER_RESULT * k)).alias("node")
     found = (
         beams.join(queries, "query_id")
         .select("query_id", F.col("embedding").alias("query"), best)
         .join(write_through(_first_rows(graph.rows, k + 1)), "node")
         .where(F.col("vec_id") != F.col("query_id"))
-        .select("query_id", "vec_id", cosine("query", "embedding").alias("score"))
+        .select("query_id", "vec_id", _cosine("query", "embedding").alias("score"))
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k)
 
 
-def cosine(left: str, right: str) -> Column:
+def _cosine(left: str, right: str) -> Column:
     """The cosine of two columns of doubles; null if a length underflows to zero."""
 
     def dot(a: str, b: str) -> Column:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from gatebook.distributed.graphs import connected_components
 from gatebook.distributed.joins import join_lookup
-from gatebook.distributed.workspace import write_through
+from gatebook.distributed.workspace import scratch_folder, temporary_steps, write_through
 from gatebook.llm.shingles import Similarity, ordered_sets
 
 # The nodes that have one shingle in their prefix are joined in slices of about this many.
@@ -40,14 +40,16 @@ def near_copy_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     count whole. Rows that share a ``doc_id`` are compared each by its own text, rows with a null
     ``doc_id`` are left out, and other columns are ignored.
     """
-    sets = write_through(ordered_sets(docs.where(F.col("doc_id").isNotNull()), similarity))
-    may_link = F.col("fingerprint").isNotNull()
-    nodes = write_through(_distinct_sets(sets.where(may_link)))
-    components = _components(nodes, _links(nodes, similarity.percent))
-    members = sets.select("doc_id", "n_shingles", "fingerprint")
-    linked = join_lookup(members.where(may_link), components, ["fingerprint"])
-    alone = members.where(~may_link).withColumn("component_id", F.col("doc_id"))
-    return alone.unionByName(linked).drop("fingerprint")
+    spark, may_link = docs.sparkSession, F.col("fingerprint").isNotNull()
+    with temporary_steps(spark):
+        sets = write_through(ordered_sets(docs.where(F.col("doc_id").isNotNull()), similarity))
+        nodes = write_through(_distinct_sets(sets.where(may_link)))
+        components = _components(nodes, _links(nodes, similarity.percent))
+        members = sets.select("doc_id", "n_shingles", "fingerprint")
+        linked = join_lookup(members.where(may_link), components, ["fingerprint"])
+        alone = members.where(~may_link).withColumn("component_id", F.col("doc_id"))
+        groups = alone.unionByName(linked).drop("fingerprint")
+        return write_through(groups, scratch_folder(spark, "near-copies"))
 
 
 def keep_one_of_each_group(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

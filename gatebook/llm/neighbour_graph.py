@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatebook.distributed.workspace import write_through
+from gatebook.distributed.workspace import scratch_folder, temporary_steps, write_through
 from gatebook.llm.batches import (
     Batches,
     byte_slices,
@@ -64,14 +64,10 @@ def build_graph(vectors: DataFrame, degree: int = 24, max_rounds: int = 6) -> Ne
     dimensions = rows.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0] or 0
     rows = rows.where(F.size("embedding") == dimensions)
     codes = write_through(with_codes(nodes_of(rows)))
-
-    graph = _improve(None, _random_groups(codes), degree)
-    for _ in range(max_rounds):
-        graph = _improve(graph, _neighbourhoods(graph, codes), degree)
-        n_fresh = F.size(F.filter("fresh", lambda fresh: fresh))
-        if (graph.agg(F.avg(n_fresh)).first()[0] or 0) < _SETTLED_SHARE * degree:
-            break
-    return NeighbourGraph(rows, codes, write_through(_both_ways(graph, codes, degree)), dimensions)
+    with temporary_steps(vectors.sparkSession):
+        links = _both_ways(_descend(codes, degree, max_rounds), codes, degree)
+        links = write_through(links, scratch_folder(vectors.sparkSession, "links"))
+    return NeighbourGraph(rows, codes, links, dimensions)
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -117,6 +113,16 @@ def best_distinct(nodes: np.ndarray, scores: np.ndarray, count: int) -> np.ndarr
     return firsts[np.argsort(-scores[firsts], kind="stable")[:count]]
 
 
+def _descend(codes: DataFrame, degree: int, max_rounds: int) -> DataFrame:
+    graph = _improve(None, _random_groups(codes), degree)
+    for _ in range(max_rounds):
+        graph = _improve(graph, _neighbourhoods(graph, codes), degree)
+        n_fresh = F.size(F.filter("fresh", lambda fresh: fresh))
+        if (graph.agg(F.avg(n_fresh)).first()[0] or 0) < _SETTLED_SHARE * degree:
+            break
+    return graph
+
+
 def _random_groups(codes: DataFrame) -> DataFrame:
     n_groups = max(math.ceil(codes.count() / _FIRST_GROUP_SIZE), 1)
     groups = [

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatebook.distributed.workspace import write_through
+from gatebook.distributed.workspace import temporary_steps, write_through
 from gatebook.llm.batches import Batches, chunks, map_batches, whole_text
 from gatebook.llm.labels import with_labels
 from gatebook.llm.logistic import Linear, calibrate, fit_logistic, sigmoid
@@ -100,7 +100,12 @@ def fit_quality(
 
     Without labels of both classes nothing can be learned: every score is 0.5, which keeps all.
     """
-    described = write_through(with_labels(_describe(docs), labels, "quality", "left"))
+    with temporary_steps(docs.sparkSession):
+        described = with_labels(_describe(docs), labels, "quality", "left")
+        return _co_train(write_through(described), plan)
+
+
+def _co_train(described: DataFrame, plan: CoTraining) -> QualityModel:
     is_labelled = F.col("label").isNotNull()
     sample = described.where(is_labelled).orderBy("key", "label").limit(plan.max_labelled)
     labelled, unlabelled = write_through(sample).toArrow(), described.where(~is_labelled)

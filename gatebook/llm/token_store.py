@@ -20,7 +20,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatebook.distributed.workspace import scratch_folder
+from gatebook.distributed.workspace import step_folder, temporary_steps
 from gatebook.llm.batches import (
     Batches,
     byte_slices,
@@ -60,19 +60,8 @@ class TokenStore:
         Every row is stored: null ids come first, and rows with equal ids in order of their text's
         hash. No rows make an empty store. Other columns are ignored.
         """
-        plain = self._plain_blocks(docs, tokenizer_path, end_id, block_ids)
-        frequencies = FrequencyTable.from_counts(_count_ids(plain)).frequencies.astype(np.int64)
-        entries = pa.table({"id": np.arange(len(frequencies)), "frequency": frequencies})
-        self.spark.createDataFrame(entries).coalesce(1).write.parquet(f"{self.path}/frequencies")
-        table = self._frequency_table()
-
-        def compress(batches: Batches) -> Batches:
-            for block in _single_rows(batches):
-                payload = encode_block(_plain_ids(block), table.value)
-                yield block.drop_columns("ids").append_column("payload", pa.array([payload]))
-
-        blocks = map_batches(_placed_in_stream(plain), compress, _BLOCKS)
-        blocks.write.options(**_SMALL_ROW_GROUPS).parquet(f"{self.path}/blocks", compression="none")
+        with temporary_steps(self.spark):
+            self._compress(self._plain_blocks(docs, tokenizer_path, end_id, block_ids))
 
     def documents(self) -> DataFrame:
         """Per document: ``doc_id``, ``start`` in the stream, ``n_tokens`` and packed ``ids``.
@@ -119,6 +108,20 @@ class TokenStore:
         """The blocks as stored."""
         return self.spark.read.schema(_BLOCKS).parquet(f"{self.path}/blocks")
 
+    def _compress(self, plain: DataFrame) -> None:
+        frequencies = FrequencyTable.from_counts(_count_ids(plain)).frequencies.astype(np.int64)
+        entries = pa.table({"id": np.arange(len(frequencies)), "frequency": frequencies})
+        self.spark.createDataFrame(entries).coalesce(1).write.parquet(f"{self.path}/frequencies")
+        table = self._frequency_table()
+
+        def compress(batches: Batches) -> Batches:
+            for block in _single_rows(batches):
+                payload = encode_block(_plain_ids(block), table.value)
+                yield block.drop_columns("ids").append_column("payload", pa.array([payload]))
+
+        blocks = map_batches(_placed_in_stream(plain), compress, _BLOCKS)
+        blocks.write.options(**_SMALL_ROW_GROUPS).parquet(f"{self.path}/blocks", compression="none")
+
     def _frequency_table(self) -> Broadcast[FrequencyTable]:
         entries = self.spark.read.schema(_FREQUENCIES).parquet(f"{self.path}/frequencies")
         return self.spark.sparkContext.broadcast(FrequencyTable(_by_id(entries)))
@@ -153,7 +156,7 @@ class TokenStore:
         texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
         texts = texts.withColumn("tie", F.xxhash64("text"))
         in_order = texts.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
-        path = scratch_folder(self.spark, "plain-blocks")
+        path = step_folder(self.spark)
         plain = map_batches(in_order.drop("tie"), gather, _PLAIN_BLOCKS)
         plain.write.options(**_SMALL_ROW_GROUPS).parquet(path, compression="zstd")
         return self.spark.read.schema(_PLAIN_BLOCKS).parquet(path)
