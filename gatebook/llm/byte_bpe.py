@@ -33,6 +33,7 @@ from gatebook.llm.characters import CharacterTable
 from gatebook.llm.pair_merging import ID_TYPE, PairMerger, SliceCache, encode_by_case, packed
 from gatebook.llm.pretokens import Kind, pretokenize
 
+_ENCODED = "ids array<int>, offsets array<int>"
 _KIND_OF_CATEGORY = {"L": Kind.LETTER, "N": Kind.NUMBER, "Z": Kind.BLANK}
 # The control characters that Unicode counts as white space.
 _BLANK_CONTROLS = "\t\n\v\f\r\x85"
@@ -40,16 +41,17 @@ _BLANK_CONTROLS = "\t\n\v\f\r\x85"
 
 def encode(docs: DataFrame, ranks_path: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Per row, ``keep``, the ``ids`` of its ``text``, and the byte ``offsets`` where they start."""
+    return map_texts(docs, lambda texts: _encode(texts, ranks_path), _ENCODED, keep)
+
+
+def round_trip(docs: DataFrame, ranks_path: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """``decode(encode(docs))`` in one Python worker per task, where the two steps take two."""
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        pretokens = pretokenize(texts, _classes())
-        packed, ends = flat_bytes(_merges(ranks_path).ids(pretokens.slices, pretokens.offsets))
-        ids, ends = packed.view(ID_TYPE), ends // ID_TYPE.itemsize
-        places = offsets_of(pc.binary_length(_vocabulary(ranks_path)).to_numpy().take(ids))
-        offsets = places[:-1] - np.repeat(places[ends[:-1]], np.diff(ends))
-        return [lists(ids.astype(np.int32), ends), lists(offsets.astype(np.int32), ends)]
+        ids, offsets = _encode(texts, ranks_path)
+        return [ids, offsets, _decode(ids, ranks_path)]
 
-    return map_texts(docs, compute, "ids array<int>, offsets array<int>", keep)
+    return map_texts(docs, compute, f"{_ENCODED}, decoded binary", keep)
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -60,13 +62,8 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     encoded = encoded.drop("decoded").withColumn("ids", F.col("ids").cast("array<int>"))
 
     def apply(batches: Batches) -> Batches:
-        vocabulary = _vocabulary(ranks_path)
-        unknown = len(vocabulary) - 1
         for batch in batches:
-            ids = batch["ids"].flatten().fill_null(unknown).to_numpy().view(np.uint32)
-            data, places = flat_bytes(vocabulary.take(np.minimum(ids, unknown)))
-            ends = offsets_of(batch["ids"].value_lengths().fill_null(0).to_numpy())
-            yield batch.append_column("decoded", byte_slices(data, places[ends]))
+            yield batch.append_column("decoded", _decode(batch["ids"], ranks_path))
 
     schema = StructType([*encoded.schema, StructField("decoded", BinaryType())])
     return map_batches(encoded, apply, schema)
@@ -89,6 +86,23 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in entries}
 
 
+def _encode(texts: pa.Array, path: str) -> tuple[pa.ListArray, pa.ListArray]:
+    pretokens = pretokenize(texts, _classes())
+    data, ends = flat_bytes(_merges(path).ids(pretokens.slices, pretokens.offsets))
+    ids, ends = data.view(ID_TYPE), ends // ID_TYPE.itemsize
+    places = offsets_of(pc.binary_length(_vocabulary(path)).to_numpy().take(ids))
+    offsets = places[:-1] - np.repeat(places[ends[:-1]], np.diff(ends))
+    return lists(ids.astype(np.int32), ends), lists(offsets.astype(np.int32), ends)
+
+
+def _decode(ids: pa.ListArray, path: str) -> pa.BinaryArray:
+    vocabulary = _vocabulary(path)
+    unknown = len(vocabulary) - 1
+    flat = ids.flatten().fill_null(unknown).to_numpy().view(np.uint32)
+    data, places = flat_bytes(vocabulary.take(np.minimum(flat, unknown)))
+    return byte_slices(data, places[offsets_of(ids.value_lengths().fill_null(0).to_numpy())])
+
+
 @lru_cache(maxsize=1)
 def _merges(path: str) -> SliceCache:
     """Any two tokens that spell a third merge into it, and a pre-token with a rank is one token."""

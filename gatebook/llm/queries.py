@@ -85,8 +85,7 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's byte-level BPE ids, and of the bytes that they decode to."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    encoded = byte_bpe.encode(read_table(spark, folder, "documents"), ranks)
-    return byte_bpe.decode(encoded.select("doc_id", "ids"), ranks).select(
+    return byte_bpe.round_trip(read_table(spark, folder, "documents"), ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
