@@ -66,7 +66,7 @@ def test_encoding_by_word_equals_the_library(name):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_handles_awkward_and_long_texts(name):
     path = tokenizer_file(name)
-    texts = [*TEXTS, " ".join(f"a{chr(point)}b {chr(point)}" for point in range(0x20, 0x250))]
+    texts = [*TEXTS, " ".join(f"a{c}b {c}.\n{c}" for c in map(chr, range(0x20, 0x250)))]
     found = encode_texts(pa.array(texts).fill_null(""), path, 1).to_pylist()
     assert list(map(unpack, found)) == [ids + [1] for ids in library_ids(path, texts)]
 
