@@ -1,11 +1,11 @@
-"""Groups of near copies, by an exact Jaccard self-join on adaptive multi-match prefixes.
+"""Pairs and groups of near copies, by an exact Jaccard self-join on adaptive multi-match prefixes.
 
 If two sets have ``overlap`` shingles in common, the first ``m`` of those lie among the first
 ``size - overlap + m`` of each. Sets are joined on the shingles that can be the first they share.
 A pair is then verified only if its lengthened prefixes match ``m`` times, where each set has chosen
 its ``m`` by cost and the pair goes by the smaller one.
 
-A large group of copies must not cost its square, so the join takes three steps:
+A large group of copies must not cost its square, so finding the groups takes three steps:
 
 1. Equal sets become one node.
 2. Each node is verified against one *pivot*, the most typical node that its prefix meets. That
@@ -13,11 +13,14 @@ A large group of copies must not cost its square, so the join takes three steps:
 3. All remaining pairs are joined, except those inside a star, which are connected already. A
    node that is too far gone to reach any set of some size never meets the sets of that size.
 
-The result equals that of comparing all pairs, given that 64-bit hashes tell shingles apart.
+Listing the pairs leaves out the second step, and so keeps the links inside a star too. Both results
+equal those of comparing all pairs, given that 64-bit hashes tell shingles apart.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +35,47 @@ _SIZE_BAND_RATIO = 1.03
 _POSTING = ("commonness", "node", "n_shingles", "remaining")
 
 
+@dataclass(frozen=True)
+class SimilarPairs:
+    """Two stored tables. Documents with equal sets are represented by the least of their ids.
+
+    ``pairs`` has each link between different sets once: the representatives ``left_id`` and
+    ``right_id``, the smaller first, with ``n_common``, ``n_union`` and their ratio ``jaccard``.
+    ``members`` has, per row, ``doc_id``, ``n_shingles``, ``representative_id``, and ``n_links``:
+    how many other rows it is similar to, copies included.
+    """
+
+    pairs: DataFrame
+    members: DataFrame
+
+
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> SimilarPairs:
+    """Every link between different texts. Odd rows are treated as by ``near_copy_groups``.
+
+    Exact copies add no pair, but many slightly different ones have as many links as their square.
+    Where the groups are all that matters, ``near_copy_groups`` avoids that cost.
+    """
+    spark, percent = docs.sparkSession, similarity.percent
+    with temporary_steps(spark):
+        sets, nodes = _sets_and_nodes(docs, similarity)
+        meetings = _across_stars(nodes.withColumn("star", F.col("node")), percent)
+        links = write_through(_measured(_candidates(meetings, nodes, percent), nodes, percent))
+        n_union = F.col("a.n_shingles") + F.col("b.n_shingles") - F.col("n_common")
+        pairs = links.select(
+            F.least("a.doc_id", "b.doc_id").alias("left_id"),
+            F.greatest("a.doc_id", "b.doc_id").alias("right_id"),
+            "n_common",
+            n_union.alias("n_union"),
+            (F.col("n_common") / n_union).alias("jaccard"),
+        )
+        if_alone = {"representative_id": F.col("doc_id"), "n_links": F.lit(0)}
+        members = _per_row(sets, _link_counts(nodes, links), if_alone)
+        return SimilarPairs(
+            write_through(pairs, scratch_folder(spark, "similar-pairs")),
+            write_through(members, scratch_folder(spark, "pair-members")),
+        )
+
+
 def near_copy_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, and ``component_id``, the least id that links reach.
 
@@ -40,15 +84,11 @@ def near_copy_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     count whole. Rows that share a ``doc_id`` are compared each by its own text, rows with a null
     ``doc_id`` are left out, and other columns are ignored.
     """
-    spark, may_link = docs.sparkSession, F.col("fingerprint").isNotNull()
+    spark = docs.sparkSession
     with temporary_steps(spark):
-        sets = write_through(ordered_sets(docs.where(F.col("doc_id").isNotNull()), similarity))
-        nodes = write_through(_distinct_sets(sets.where(may_link)))
+        sets, nodes = _sets_and_nodes(docs, similarity)
         components = _components(nodes, _links(nodes, similarity.percent))
-        members = sets.select("doc_id", "n_shingles", "fingerprint")
-        linked = join_lookup(members.where(may_link), components, ["fingerprint"])
-        alone = members.where(~may_link).withColumn("component_id", F.col("doc_id"))
-        groups = alone.unionByName(linked).drop("fingerprint")
+        groups = _per_row(sets, components, {"component_id": F.col("doc_id")})
         return write_through(groups, scratch_folder(spark, "near-copies"))
 
 
@@ -65,12 +105,36 @@ def keep_one_of_each_group(docs: DataFrame, similarity: Similarity = Similarity(
     return once_each.join(firsts, "doc_id", "left_semi").select("row.*")
 
 
-def _distinct_sets(sets: DataFrame) -> DataFrame:
+def _sets_and_nodes(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Stored tables of each row's set, and of the distinct sets that may have a partner."""
+    sets = write_through(ordered_sets(docs.where(F.col("doc_id").isNotNull()), similarity))
     same = [name for name in sets.columns if name not in ("doc_id", "fingerprint")]
-    distinct = sets.groupBy("fingerprint").agg(
-        F.min("doc_id").alias("doc_id"), *[F.any_value(name).alias(name) for name in same]
+    equal_sets = sets.where(F.col("fingerprint").isNotNull()).groupBy("fingerprint")
+    distinct = equal_sets.agg(
+        F.min("doc_id").alias("doc_id"),
+        F.count("*").alias("n_rows"),
+        *[F.any_value(name).alias(name) for name in same],
     )
-    return distinct.withColumn("node", F.monotonically_increasing_id())
+    return sets, write_through(distinct.withColumn("node", F.monotonically_increasing_id()))
+
+
+def _per_row(sets: DataFrame, by_fingerprint: DataFrame, if_alone: dict[str, Column]) -> DataFrame:
+    """Each row with the columns of its set, or with ``if_alone`` where it can have no partner."""
+    rows, may_link = sets.select("doc_id", "n_shingles", "fingerprint"), F.isnotnull("fingerprint")
+    linked = join_lookup(rows.where(may_link), by_fingerprint, ["fingerprint"])
+    return rows.where(~may_link).withColumns(if_alone).unionByName(linked).drop("fingerprint")
+
+
+def _link_counts(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``representative_id`` of each ``fingerprint``, and the ``n_links`` of its rows."""
+    ends = [
+        F.struct(F.col(end).alias("node"), F.col(f"{other}.n_rows").alias("n_partners"))
+        for end, other in (("src", "b"), ("dst", "a"))
+    ]
+    by_node = links.select(F.inline(F.array(*ends))).groupBy("node")
+    counted = nodes.join(by_node.agg(F.sum("n_partners").alias("n_partners")), "node", "left")
+    n_links = (F.col("n_rows") - 1 + F.zeroifnull("n_partners")).alias("n_links")
+    return counted.select("fingerprint", F.col("doc_id").alias("representative_id"), n_links)
 
 
 def _links(nodes: DataFrame, percent: int) -> DataFrame:
@@ -78,7 +142,9 @@ def _links(nodes: DataFrame, percent: int) -> DataFrame:
     to_pivots = _candidates(_beside_pivots(nodes), nodes, percent)
     best = to_pivots.groupBy("src").agg(F.max(F.struct("commonness", "dst"))["dst"].alias("dst"))
     stars = write_through(_verified(best, nodes, percent))
-    others = _candidates(_across_stars(nodes, stars, percent), nodes, percent)
+    labelled = nodes.join(stars.toDF("node", "star"), "node", "left")
+    meetings = _across_stars(labelled.withColumn("star", F.coalesce("star", "node")), percent)
+    others = _candidates(meetings, nodes, percent)
     return stars.unionByName(_verified(others, nodes, percent))
 
 
@@ -99,13 +165,13 @@ def _beside_pivots(nodes: DataFrame) -> DataFrame:
     return paired.where(F.col("a.node") != F.col("b.node"))
 
 
-def _across_stars(nodes: DataFrame, stars: DataFrame, percent: int) -> DataFrame:
-    """Postings ``a`` and ``b`` of one shingle and of different stars, each pair once.
+def _across_stars(nodes: DataFrame, percent: int) -> DataFrame:
+    """Postings ``a`` and ``b`` of one shingle whose nodes differ in ``star``, each pair once.
 
     A shingle's largest star stands on one side of the join only, so its members never meet. Its
     postings are banded by size, and a node visits only the bands whose best case it can reach.
     """
-    disputed = write_through(_disputed_postings(nodes, stars))
+    disputed = write_through(_disputed_postings(nodes))
     bands = write_through(
         disputed.groupBy("shingle", "band").agg(
             F.min("a.n_shingles").alias("smallest"),
@@ -128,10 +194,9 @@ def _across_stars(nodes: DataFrame, stars: DataFrame, percent: int) -> DataFrame
     return visitors.join(hosts, ["shingle", "band", "slice"]).where(once)
 
 
-def _disputed_postings(nodes: DataFrame, stars: DataFrame) -> DataFrame:
+def _disputed_postings(nodes: DataFrame) -> DataFrame:
     """The postings of the shingles that several stars have, each with the ``largest`` of those."""
-    labelled = nodes.join(stars.toDF("node", "star"), "node", "left")
-    postings = _postings(labelled.withColumn("star", F.coalesce("star", "node")), "star")
+    postings = _postings(nodes, "star")
     by_star = postings.groupBy("shingle", "a.star").count()
     shingles = by_star.groupBy("shingle").agg(
         F.count("*").alias("n_stars"), F.max(F.struct("count", "star"))["star"].alias("largest")
@@ -163,10 +228,16 @@ def _candidates(meetings: DataFrame, nodes: DataFrame, percent: int) -> DataFram
 
 def _verified(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """The pairs whose whole sets are similar."""
-    both = _with_ends(pairs, nodes, F.struct("n_shingles", "shared"))
-    common = F.size(F.array_intersect("a.shared", "b.shared"))
-    is_similar = common >= _overlap("a.n_shingles", "b.n_shingles", percent)
-    return both.where(is_similar).select("src", "dst")
+    return _measured(pairs, nodes, percent).select("src", "dst")
+
+
+def _measured(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The similar pairs with their ``n_common`` shingles, and their nodes as ``a`` and ``b``."""
+    both = _with_ends(pairs, nodes, F.struct("doc_id", "n_rows", "n_shingles", "shared"))
+    n_common = F.size(F.array_intersect("a.shared", "b.shared")).cast("long")
+    similar = both.where(n_common >= _overlap("a.n_shingles", "b.n_shingles", percent))
+    ends = [F.col(end).dropFields("shared").alias(end) for end in ("a", "b")]
+    return similar.select("src", "dst", *ends, n_common.alias("n_common"))
 
 
 def _with_ends(pairs: DataFrame, nodes: DataFrame, described: Column) -> DataFrame:

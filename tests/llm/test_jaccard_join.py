@@ -9,22 +9,32 @@ import numpy as np
 import pytest
 
 from gatebook.llm import jaccard_join, queries, shingles
-from gatebook.llm.jaccard_join import keep_one_of_each_group, near_copy_groups
+from gatebook.llm.jaccard_join import keep_one_of_each_group, near_copy_groups, similar_pairs
 from gatebook.llm.shingles import MAX_MATCHES, Similarity, choose_matches
 from tests.llm.corpus import AWKWARD_TEXTS, documents, prose, with_clashing
 
 
-def brute_force(texts, similarity):
-    sets, width = [], similarity.width
+def shingle_sets(texts, width):
+    sets = []
     for text in texts:
         words = re.findall(rb"[^\x20\x09-\x0d]+", (text or "").encode().lower())
         starts = range(max(len(words) - width + 1, 1) if words else 0)
         sets.append({tuple(words[start : start + width]) for start in starts})
-    component = list(range(len(sets)))
+    return sets
+
+
+def all_links(sets, percent):
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
-        if a and 100 * len(a & b) >= similarity.percent * len(a | b):
-            low, high = sorted((component[i], component[j]))
-            component = [low if name == high else name for name in component]
+        if a and 100 * len(a & b) >= percent * len(a | b):
+            yield i, j, len(a & b), len(a | b), len(a & b) / len(a | b)
+
+
+def brute_force(texts, similarity):
+    sets = shingle_sets(texts, similarity.width)
+    component = list(range(len(sets)))
+    for i, j, *_ in all_links(sets, similarity.percent):
+        low, high = sorted((component[i], component[j]))
+        component = [low if name == high else name for name in component]
     return [(doc_id, len(found), component[doc_id]) for doc_id, found in enumerate(sets)]
 
 
@@ -61,6 +71,35 @@ def test_groups_equal_brute_force(spark, many_partitions, monkeypatch, similarit
     assert sorted(map(tuple, found)) == brute_force(texts, similarity)
 
 
+def test_pairs_and_link_counts_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "SLICE_NODES", 3)
+    texts = tangled_corpus()
+    sets = shingle_sets(texts, 5)
+    links = list(all_links(sets, 75))
+    first = [sets.index(found) if found else doc_id for doc_id, found in enumerate(sets)]
+    found = similar_pairs(documents(spark, texts))
+    assert sorted(map(tuple, found.pairs.collect())) == [
+        (i, j, *measures) for i, j, *measures in links if (first[i], first[j]) == (i, j)
+    ]
+    assert sorted(map(tuple, found.members.collect())) == [
+        (n, len(sets[n]), first[n], sum(n in link[:2] for link in links)) for n in range(len(sets))
+    ]
+
+
+def test_copies_add_links_but_no_pairs(spark):
+    texts = ["a b c d e f g h"] * 300 + ["A B C D E F G"] * 3 + [None]
+    docs = documents(spark, texts, [*range(300), 300, 300, None, 301])
+    found = similar_pairs(with_clashing(docs, "star", "n_rows", "n_links"))
+    assert [*map(tuple, found.pairs.collect())] == [(0, 300, 3, 4, 0.75)]
+    classes = found.members.groupBy("representative_id", "n_links").count().collect()
+    assert sorted(map(tuple, classes)) == [(0, 301, 300), (300, 301, 2), (301, 0, 1)]
+
+
+def test_an_empty_table_has_no_pairs(spark):
+    found = similar_pairs(documents(spark, []))
+    assert found.pairs.isEmpty() and found.members.isEmpty()
+
+
 def test_a_large_group_of_near_copies_costs_no_square(spark, monkeypatch):
     chance, base, verified = random.Random(1), prose(1, 200), []
     verify, choose, meetings = jaccard_join._verified, jaccard_join._candidates, []
