@@ -2,9 +2,11 @@
 
 Texts are first decoded by :mod:`gatebook.llm.deobfuscation`, in training as in scoring. A term's
 weight is the chance that it belongs to the few abusive ones, times the share of toxic documents
-among those that hold it. The weights of a text's distinct words add up to its evidence, so an
-insult counts the same at the end of a book as in a one-line post. Evidence is calibrated into a
-probability on the labelled texts, each judged as if it had been left out of training.
+among those that hold it. A text's evidence is the surprisal of all its distinct words being
+harmless, so one sure insult outweighs two doubtful words. Evidence is calibrated into a probability
+on the labelled texts, each judged as if it had been left out of training. It may count for more in
+a short post, where a word is less likely to turn up by chance, but is never diluted further: an
+insult counts the same at the end of a book as on a single page.
 
 Words too rare to judge alone are pooled by their first letters. Those stems stand in for the forms
 that training did not see.
@@ -41,11 +43,14 @@ from gatebook.llm.logistic import Linear, calibrate, sigmoid
 STEM_LETTERS = (4, 5, 6, 7)
 STEM_MARK = "-"
 _RARE_WORD_TEXTS = 3
+_FORMS_PER_TEXT = 3
 # The prior: about so many terms are abusive, and this share of their uses is in toxic texts.
 _ABUSIVE_TERMS, _ABUSIVE_PRECISION = 100, 0.95
 _LEAST_WEIGHT = 0.25
-# Evidence saturates at these sums of weights and of surprisals, and is counted in these steps.
-_MOST_EVIDENCE, _EVIDENCE_STEP = (4.0, 20.0), (0.05, 0.25)
+# Evidence saturates at this surprisal, and length matters between these numbers of words.
+_MOST_EVIDENCE, _LINE_AND_PAGE = 20.0, (10, 500)
+# Calibration counts both, the length as a logarithm, in these steps.
+_STEP = 0.05
 _SKETCHES = ("texts", "left_words", "right_words")
 _SKETCH_BITS = 64
 
@@ -57,8 +62,8 @@ class Lexicon:
     terms: pa.Array
     weights: np.ndarray
 
-    def evidence(self, restored: pa.Array) -> np.ndarray:
-        """Per text: its distinct words' weights summed, and the surprisal of all being harmless."""
+    def weigh(self, restored: pa.Array) -> np.ndarray:
+        """Two rows: each text's evidence, and the logarithm of its length against a usual one."""
         words, rows = _words(restored)
         forms = [words.dictionary]
         for n in STEM_LETTERS:
@@ -69,10 +74,11 @@ class Lexicon:
 
         codes = words.indices.to_numpy()
         is_term = weights[codes] >= _LEAST_WEIGHT
-        rows, codes = _distinct_pairs(rows[is_term], codes[is_term])
-        summands = weights[codes], -np.log1p(-weights[codes])
-        sums = np.column_stack([np.bincount(rows, each, len(restored)) for each in summands])
-        return np.minimum(sums, _MOST_EVIDENCE)
+        holders, held = _distinct_pairs(rows[is_term], codes[is_term])
+        surprisal = np.bincount(holders, -np.log1p(-weights[held]), len(restored))
+        n_words = np.bincount(rows, minlength=len(restored)).clip(*_LINE_AND_PAGE)
+        length = np.log(n_words) - np.log(_LINE_AND_PAGE).mean()
+        return np.array([np.minimum(surprisal, _MOST_EVIDENCE), length])
 
 
 @dataclass(frozen=True)
@@ -84,17 +90,20 @@ class ToxicityModel:
     calibration: Linear
 
     def score(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-        """Per row, ``keep``, a ``score`` from 0 to 1, and the summed weights as ``evidence``.
+        """Per row, ``keep``, a ``score`` from 0 to 1, and the ``evidence`` behind it.
 
-        Only ``text`` is read, and all of it. A null or empty text scores as one without any term.
-        Nothing is shuffled, so repeated rows repeat and kept columns may hold nulls.
+        Only ``text`` is read, and all of it. A null or empty text scores as one without any term,
+        and no text scores less. Nothing is shuffled, so repeated rows repeat and kept columns may
+        hold nulls.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
 
         def compute(texts: pa.Array) -> list[np.ndarray]:
             model = shared.value
-            evidence = model.lexicon.evidence(model.restorer.restore(texts)).round(9)
-            return [sigmoid(model.calibration(_features(evidence))).round(9), evidence[:, 0]]
+            evidence, length = model.lexicon.weigh(model.restorer.restore(texts)).round(9)
+            log_odds = model.calibration(_features(evidence, length))
+            floor = model.calibration(_features(*np.zeros((2, 1))))
+            return [sigmoid(np.maximum(log_odds, floor)).round(9), evidence]
 
         return map_texts(docs, compute, "score double, evidence double", keep)
 
@@ -145,17 +154,18 @@ def _calibration(labelled: DataFrame, model: ToxicityModel, by_label: Sequence[L
         for chunk in chunks(batches, "text"):
             for label, lexicon in enumerate(by_label):
                 texts = chunk.filter(pc.equal(chunk["label"], label))
-                evidence = lexicon.evidence(model.restorer.restore(texts["text"]))
-                steps = np.round(evidence / _EVIDENCE_STEP).T
-                yield pa.record_batch([*steps, texts["label"]], ["weight", "surprisal", "label"])
+                steps = np.round(lexicon.weigh(model.restorer.restore(texts["text"])) / _STEP)
+                yield pa.record_batch([*steps, texts["label"]], ["evidence", "length", "label"])
 
-    cells = map_batches(labelled, weigh, "weight double, surprisal double, label int")
-    histogram = np.array(sorted(cells.groupBy(*cells.columns).count().collect()))
-    return calibrate(_features(histogram[:, :2] * _EVIDENCE_STEP), *histogram[:, 2:].T)
+    cells = map_batches(labelled, weigh, "evidence double, length double, label int")
+    histogram = np.array(sorted(cells.groupBy(*cells.columns).count().collect())).T
+    return calibrate(_features(*histogram[:2] * _STEP), *histogram[2:])
 
 
-def _features(evidence: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.log(evidence + _LEAST_WEIGHT / 5), evidence[:, 0]])
+def _features(evidence: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Texts without a term get their own rate, so toxic ones among them do not bend the curve."""
+    has_term = evidence > 0
+    return np.column_stack([has_term, np.log(evidence + _STEP), has_term * length])
 
 
 def _count_words(labelled: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -207,12 +217,15 @@ def _weight(toxic_share: float, prior: float, left_out: int | None = None) -> Co
     """A term's weight, where an ordinary term has ``toxic_share`` of its uses in toxic texts.
 
     Copies of a toxic text would incriminate all its words. So toxic uses count only as far as their
-    texts and their neighbouring words differ, which the sketches tell by linear counting. With
-    ``left_out``, one text with that label does not count.
+    texts and their neighbouring words differ. One text alone counts once for a stem, and each
+    further one for a few of its forms. With ``left_out``, one text with that label does not count.
     """
-    set_bits = F.least(*map(F.bit_count, _SKETCHES))
-    distinct = -_SKETCH_BITS * F.log(1 - set_bits / _SKETCH_BITS)
-    toxic = F.greatest(F.least("toxic", distinct) - int(left_out == 1), F.lit(0))
+    n_texts, *n_neighbours = (F.least("toxic", _distinct(sketch)) for sketch in _SKETCHES)
+    uses = F.least(*n_neighbours, _FORMS_PER_TEXT * (n_texts - 1) + 1)
+    if left_out == 1:
+        of_one_text = F.greatest(F.try_divide(uses, n_texts), F.lit(1))
+        uses = F.least(uses - of_one_text, _FORMS_PER_TEXT * (n_texts - 2) + 1)
+    toxic = F.greatest(uses, F.lit(0))
     clean = F.greatest(F.col("clean") - int(left_out == 0), F.lit(0))
     precision = max(_ABUSIVE_PRECISION, (1 + toxic_share) / 2)
     log_odds = (
@@ -223,6 +236,11 @@ def _weight(toxic_share: float, prior: float, left_out: int | None = None) -> Co
     return (toxic + 0.5) / (toxic + clean + 1) / (1 + F.exp(-log_odds))
 
 
+def _distinct(sketch: str) -> Column:
+    """How many different things a sketch has seen, by linear counting; null once it is full."""
+    return -_SKETCH_BITS * F.log(1 - F.bit_count(sketch) / _SKETCH_BITS)
+
+
 def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The runs of letters in ``texts``, and the row of each."""
     characters = Characters.of(texts)

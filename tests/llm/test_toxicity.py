@@ -95,7 +95,7 @@ def test_a_text_is_restored_alike_whatever_lies_beside_it(model):
 def test_plain_and_disguised_insults_are_caught_anywhere(spark, model):
     disguised = [f"{prose(500)} {disguise} {prose(501)}" for disguise in DISGUISES]
     toxic = [*disguised, *map(insulting, range(600, 620)), prose(502, 100_000) + " moron"]
-    assert min(scores(model, spark, toxic)) >= TOXIC_SCORE
+    assert min(scores(model, spark, toxic)) > 0.9
     assert max(scores(model, spark, [*map(prose, range(600, 640)), *AWKWARD_TEXTS])) < TOXIC_SCORE
 
 
@@ -104,10 +104,25 @@ def test_copies_of_a_toxic_text_do_not_incriminate_its_words(spark, model):
     assert score < 0.01
 
 
+def test_an_insult_counts_the_same_in_a_book_as_on_a_page(spark, model):
+    page, book = scores(model, spark, [f"{prose(700, 600)} " * n + "moron" for n in (1, 100)])
+    assert page == book
+
+
+def test_a_few_texts_with_several_forms_teach_their_stem(spark):
+    forms = iter(f"zorgl{first}{second}" for first in "aeiou" for second in "bdkmt")
+    texts = [prose(n) for n in range(30)]
+    texts += [" ".join(f"{prose(n + k, 30)} {next(forms)}" for k in range(4)) for n in (40, 50, 60)]
+    labels = spark.createDataFrame([(n, int(n >= 30)) for n in range(33)], LABELS)
+    model = fit_toxicity(documents(spark, texts), labels)
+    unseen, harmless = scores(model, spark, [f"{prose(70)} zorglys zorglyx zorglyz", prose(70)])
+    assert harmless < TOXIC_SCORE <= unseen
+
+
 def test_repeated_rows_nulls_and_clashing_columns(spark, model):
     docs = with_clashing(documents(spark, ["idiot"] * 3, [1, 1, None]), "score", "label")
     rows = model.score(docs, keep=["doc_id", "score"]).orderBy("doc_id").collect()
-    assert [row.doc_id for row in rows if row.score >= TOXIC_SCORE] == [None, 1, 1]
+    assert [row.doc_id for row in rows if row.score > 0.9] == [None, 1, 1]
 
 
 @pytest.mark.parametrize(
@@ -129,5 +144,5 @@ def test_held_out_accuracy_on_the_sample(spark, data_root):
     scored = queries.toxicity_scores(spark, folder).where("held_out")
     rows = scored.join(queries.read_table(spark, folder, "labels"), "doc_id").collect()
     caught = sum(row.toxic and row.predicted for row in rows)
-    assert caught > 0.85 * sum(row.toxic for row in rows)
+    assert caught > 0.9 * sum(row.toxic for row in rows)
     assert caught > 0.97 * sum(row.predicted for row in rows)
