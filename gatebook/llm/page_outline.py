@@ -89,7 +89,7 @@ class _Reader(HTMLParser):
         self._element = root
         self._open: list[tuple[str, bool]] = []
         self._n_open: Counter[str] = Counter()
-        self._n_silent = 0
+        self._n_silent: Counter[str] = Counter()
         self._n_siblings: Counter[tuple[Element, str]] = Counter()
         self._text: list[str] = []
 
@@ -111,14 +111,17 @@ class _Reader(HTMLParser):
             is_silent = is_silent or is_furniture or tag in _SILENT
         self._open.append((tag, is_silent))
         self._n_open[tag] += 1
-        self._n_silent += is_silent
+        if is_silent:
+            self._n_silent[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        """An end tag closes all that was opened since its start, but an inline one no block."""
-        while self._n_open[tag] and (tag in _BLOCKS or self._open[-1][0] not in _BLOCKS):
+        """An end tag closes all that was opened since its start, but mere formatting no block."""
+        closes_blocks = tag in _BLOCKS or tag in self._n_silent
+        while self._n_open[tag] and (closes_blocks or self._open[-1][0] not in _BLOCKS):
             closed, was_silent = self._open.pop()
             self._n_open[closed] -= 1
-            self._n_silent -= was_silent
+            if was_silent:
+                self._n_silent -= Counter([closed])
             if closed in _BLOCKS:
                 self._end_block()
                 self._element = self._element.parent

@@ -103,11 +103,18 @@ def _without_furniture(elements: list[Element]) -> list[Element]:
 
 
 def _main_branch(elements: list[Element], mass: Counter) -> Element:
-    """The declared article, or else the smallest branch with a title and a body to go with it."""
+    """The declared article, or else the smallest branch with a title and a body to go with it.
+
+    Untitled articles are only teasers if the paragraphs beside the page's title outweigh them.
+    """
     titles = _branch_totals(elements, lambda element: element.tag == "h1")
     articles = [element for element in elements if element.tag == "article"]
     if articles:
-        return max(articles, key=lambda article: (titles[article] > 0, mass[article]))
+        declared = max(articles, key=lambda article: (titles[article] > 0, mass[article]))
+        titled = {element.parent for element in elements if element.tag == "h1"}
+        beside_title = sum(mass[e] for e in elements if e.tag == "p" and e.parent in titled)
+        if titles[declared] or mass[declared] >= beside_title:
+            return declared
 
     main = next((element for element in elements if element.is_marked_main), elements[0])
     body = _branch_totals(elements, lambda e: 0 if e.tag in HEADINGS else e.own_chars > 0)

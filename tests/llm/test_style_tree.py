@@ -80,6 +80,9 @@ def test_the_tree_has_the_entropies_of_its_nodes(spark):
         "<div><div><p>{x}</p></div><div><p>{x}</p></div></div></div>",
         "<div role=main>{t}<p hidden>{x}</p>{b}<span class=ad>{x}</span><button>{x}</button>"
         "<ul><li><a href=/1>{x}</a><li><a href=/2>{x}</a></ul></div><p>{x}</p>",
+        "<noscript><p>{x}</noscript><template><li>{x}</template><article>{t}{b}</article>",
+        "<article>{t}<ins class=advert><p>{x}</ins>{b}</article>",
+        "<div>{t}{b}</div><div><article><h3>{x}</h3></article><article>{x}</article></div>",
     ],
 )
 def test_markup_finds_the_article_on_a_site_of_one_page(layout):
