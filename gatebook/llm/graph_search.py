@@ -3,10 +3,15 @@
 Each query keeps a *beam* of the best nodes that it has seen. In each step it visits the best ones
 that it has not visited yet and scores what they link to. It is done when its whole beam is visited.
 A step is two joins with the stored graph, so no task ever holds the graph.
+
+How wide a beam must be depends on the vectors and their number. So some queries, the *probes*, are
+also compared with every node, and all beams are widened until the probes show the recall asked for.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +19,7 @@ from pyspark.sql import functions as F
 
 from gatebook.distributed.workspace import scratch_folder, temporary_steps, write_through
 from gatebook.llm.batches import lists
+from gatebook.llm.exact_search import nearest_nodes
 from gatebook.llm.neighbour_graph import (
     NeighbourGraph,
     best_distinct,
@@ -25,34 +31,87 @@ from gatebook.llm.neighbour_graph import (
 
 _ENTRY_NODES = 16
 _RESCORED_PER_RESULT = 8
+_PROBES = 500
+_STANDARD_ERRORS = 3
 
 
 def nearest(
-    graph: NeighbourGraph, queries: DataFrame, k: int = 5, beam: int = 256, step: int = 96
+    graph: NeighbourGraph,
+    queries: DataFrame,
+    k: int = 5,
+    beam: int = 256,
+    step: int = 96,
+    recall: float = 0.9,
 ) -> DataFrame:
     """For each usable row of ``queries``, the ``k`` nearest rows found with another ``vec_id``.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id``, and ``score``: the cosine of the original
     vectors in double precision. Ties go to the smaller ``vec_id``. A query gets fewer rows if there
-    are fewer others, and none if its length is not the graph's. A wider ``beam`` finds more, and
-    visiting more nodes per ``step`` takes fewer Spark jobs.
+    are fewer others, and none if its length is not the graph's.
+
+    ``beam`` is the first width, which doubles until the share ``recall`` of the true nearest is
+    found. If that takes a beam with as many links as the graph has nodes, all queries are compared
+    with every node instead. Visiting more nodes per ``step`` takes fewer Spark jobs.
     """
     queries = usable_vectors(queries).where(F.size("embedding") == graph.dimensions)
     with temporary_steps(queries.sparkSession):
         queries = write_through(queries.withColumnRenamed("vec_id", "query_id"))
-        beams = write_through(_first_beams(graph, queries))
-        while not beams.where(F.size("frontier") > 0).isEmpty():
-            beams = write_through(_advance(graph, beams, max(beam, k + 1), step))
-        found = _rescored(graph, queries, beams, k)
+        rows = write_through(_first_rows(graph.rows, k + 1))
+        probes = queries.orderBy(F.hash("query_id"), "query_id").limit(_PROBES)
+        truth = _neighbour_sets(_exact(rows, write_through(probes), k))
+        n_queries, n_nodes = queries.count(), graph.codes.count()
+        beams, width = write_through(_first_beams(graph, queries)), max(beam, k + 1)
+        while True:
+            while not beams.where(F.size("frontier") > 0).isEmpty():
+                beams = write_through(_advance(graph, beams, width, step))
+            found = write_through(_results(rows, queries, beams, k))
+            if _least_recall(found, truth, n_queries) >= recall:
+                break
+            beams, width = _reopened(beams, step), 2 * width
+            if width * graph.degree >= n_nodes:
+                found = _exact(rows, queries, k)
+                break
         return write_through(found, scratch_folder(queries.sparkSession, "nearest"))
 
 
-def _rescored(graph: NeighbourGraph, queries: DataFrame, beams: DataFrame, k: int) -> DataFrame:
+def _least_recall(found: DataFrame, truth: dict[int, set[int]], n_queries: int) -> float:
+    """The recall of the probes, less the error of judging all queries by them."""
+    if not truth:
+        return 1.0
+    probed = _neighbour_sets(found.where(F.col("query_id").isin(list(truth))))
+    shares = [len(true & probed.get(probe, set())) / len(true) for probe, true in truth.items()]
+    error = np.std(shares) * math.sqrt(1 / len(shares) - 1 / n_queries)
+    return np.mean(shares) - _STANDARD_ERRORS * error
+
+
+def _neighbour_sets(found: DataFrame) -> dict[int, set[int]]:
+    sets: dict[int, set[int]] = {}
+    for query_id, vec_id in sorted(found.select("query_id", "vec_id").collect()):
+        sets.setdefault(query_id, set()).add(vec_id)
+    return sets
+
+
+def _reopened(beams: DataFrame, step: int) -> DataFrame:
+    """Have all nodes visited again, since a wider beam has room for links that were turned away."""
+    visited = F.transform("nodes", lambda _, place: place < step)
+    return beams.withColumns({"frontier": F.slice("nodes", 1, step), "visited": visited})
+
+
+def _results(rows: DataFrame, queries: DataFrame, beams: DataFrame, k: int) -> DataFrame:
     best = F.explode(F.slice("nodes", 1, _RESCORED_PER_RESULT * k)).alias("node")
+    return _rescored(rows, queries, beams.select("query_id", best), k)
+
+
+def _exact(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    nodes = rows.where(F.col("vec_id") == F.col("node"))
+    return _rescored(rows, queries, nearest_nodes(nodes, queries, k + 1), k)
+
+
+def _rescored(rows: DataFrame, queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     found = (
-        beams.join(queries, "query_id")
-        .select("query_id", F.col("embedding").alias("query"), best)
-        .join(write_through(_first_rows(graph.rows, k + 1)), "node")
+        candidates.join(queries, "query_id")
+        .select("query_id", F.col("embedding").alias("query"), "node")
+        .join(rows, "node")
         .where(F.col("vec_id") != F.col("query_id"))
         .select("query_id", "vec_id", _cosine("query", "embedding").alias("score"))
     )

@@ -2,7 +2,7 @@
 
 Nodes start with the best of some random company. In each round, all that a node points to or is
 pointed to by are brought together and compared, since a neighbour's neighbour is likely to be near.
-The work is linear in the number of vectors: equal vectors are one node, and the company of a node
+Each pass is linear in the number of vectors: equal vectors are one node, and the company of a node
 that many point to is split into parts.
 
 Vectors travel as *codes*, their directions in half precision. Codes only steer; results are scored
@@ -52,9 +52,10 @@ class NeighbourGraph:
     codes: DataFrame
     links: DataFrame
     dimensions: int
+    degree: int
 
 
-def build_graph(vectors: DataFrame, degree: int = 24, max_rounds: int = 6) -> NeighbourGraph:
+def build_graph(vectors: DataFrame, degree: int = 24) -> NeighbourGraph:
     """Index every usable row of ``vectors``, which have a ``vec_id`` and an ``embedding``.
 
     A node links to the ``degree`` nearest that it found, and to as many of those that found it.
@@ -65,9 +66,9 @@ def build_graph(vectors: DataFrame, degree: int = 24, max_rounds: int = 6) -> Ne
     rows = rows.where(F.size("embedding") == dimensions)
     codes = write_through(with_codes(nodes_of(rows)))
     with temporary_steps(vectors.sparkSession):
-        links = _both_ways(_descend(codes, degree, max_rounds), codes, degree)
+        links = _both_ways(_descend(codes, degree), codes, degree)
         links = write_through(links, scratch_folder(vectors.sparkSession, "links"))
-    return NeighbourGraph(rows, codes, links, dimensions)
+    return NeighbourGraph(rows, codes, links, dimensions, degree)
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -113,14 +114,14 @@ def best_distinct(nodes: np.ndarray, scores: np.ndarray, count: int) -> np.ndarr
     return firsts[np.argsort(-scores[firsts], kind="stable")[:count]]
 
 
-def _descend(codes: DataFrame, degree: int, max_rounds: int) -> DataFrame:
+def _descend(codes: DataFrame, degree: int) -> DataFrame:
+    """Improve the graph until it settles, which it must, as a newcomer has to beat the bar."""
     graph = _improve(None, _random_groups(codes), degree)
-    for _ in range(max_rounds):
+    while True:
         graph = _improve(graph, _neighbourhoods(graph, codes), degree)
         n_fresh = F.size(F.filter("fresh", lambda fresh: fresh))
         if (graph.agg(F.avg(n_fresh)).first()[0] or 0) < _SETTLED_SHARE * degree:
-            break
-    return graph
+            return graph
 
 
 def _random_groups(codes: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """The neighbour graph and its search against brute force."""
 
 import math
+from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
-from gatebook.llm import queries
+from gatebook.llm import exact_search, graph_search, neighbour_graph, queries
 from gatebook.llm.graph_search import nearest
 from gatebook.llm.neighbour_graph import build_graph
 from tests.llm.corpus import with_clashing
@@ -52,6 +54,34 @@ def test_recall_with_clusters_a_hub_and_many_copies(spark):
     assert recall(found, vectors, range(0, len(vectors), 20)) > 0.95
 
 
+def test_a_beam_too_narrow_for_the_table_is_widened(spark, monkeypatch):
+    exact = Mock(wraps=exact_search.nearest_nodes)
+    monkeypatch.setattr(graph_search, "nearest_nodes", exact)
+    vectors = np.random.default_rng(1).normal(size=(3000, 32))
+    rows = table(spark, enumerate(vectors.tolist()))
+    found = nearest(build_graph(rows, degree=10), rows.where("vec_id % 5 = 0"), beam=12)
+    assert recall(found, vectors, range(0, len(vectors), 5)) >= 0.9
+    assert exact.call_count == 1
+
+
+def test_queries_are_answered_exactly_where_no_beam_suffices(spark, monkeypatch):
+    monkeypatch.setattr(exact_search, "_QUERIES_PER_BLOCK", 2)
+    monkeypatch.setattr(exact_search, "_NODES_PER_BLOCK", 40)
+    vectors = np.random.default_rng(2).normal(size=(150, 8))
+    rows = table(spark, enumerate(vectors.tolist()))
+    graph = build_graph(rows)
+    unlinked = replace(graph, links=graph.links.selectExpr("node", "array(node) AS links"))
+    assert recall(nearest(unlinked, rows.where("vec_id < 20")), vectors, range(20)) == 1
+
+
+def test_descent_goes_on_until_the_graph_settles(spark, monkeypatch):
+    monkeypatch.setattr(neighbour_graph, "_FIRST_GROUP_SIZE", 3)
+    rows = table(spark, enumerate(np.random.default_rng(3).normal(size=(4000, 8)).tolist()))
+    codes = neighbour_graph.with_codes(neighbour_graph.nodes_of(rows)).localCheckpoint()
+    graph = neighbour_graph._descend(codes, 5)
+    assert np.mean([fresh for row in graph.collect() for fresh in row.fresh]) < 0.02
+
+
 def test_unusable_repeated_and_tied_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0] * 3]
     usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (2, [0.0, 3.0]), (1, [0.0, 1.0]), (3, [-2.0, 0.0])]
