@@ -60,6 +60,10 @@ class Element:
         """How the element is laid out: the labels of its children in order."""
         return " ".join([child.label for child in self.children])
 
+    def leaf(self, text: str) -> int:
+        """The path of a block of ``text`` that stands directly in the element."""
+        return signed_hash(f" {text}", self.path)
+
 
 @dataclass(frozen=True)
 class Outline:

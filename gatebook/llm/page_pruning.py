@@ -30,6 +30,8 @@ def article_text(outline: Outline, tree: Mapping[int, TreeNode], threshold: floa
 
     A branch is noise if nothing in it reaches ``threshold`` times the importance of the main
     branch's text. Nodes that ``tree`` lacks occur on this page only, so they are fully important.
+    A block that is a leaf of ``tree`` is the site's and goes too, even amid running text. A body
+    that holds nothing else stays, as it is an article that the site shows under many titles.
     """
     elements = _without_furniture(outline.elements)
     own = {element: _content_importance(element, tree) for element in elements}
@@ -44,7 +46,10 @@ def article_text(outline: Outline, tree: Mapping[int, TreeNode], threshold: floa
         is_flow = element.label in _FLOW_TAGS or element.tag == "h1"
         if element.parent in kept and (is_flow or peaks[element] >= bar):
             kept.add(element)
-    return "\n".join([text for element, text in outline.blocks if element in kept])
+    blocks = [(element, text) for element, text in outline.blocks if element in kept]
+    unshared = [(element, text) for element, text in blocks if element.leaf(text) not in tree]
+    has_body = any(element.tag not in HEADINGS for element, _ in unshared)
+    return "\n".join([text for _, text in (unshared if has_body else blocks)])
 
 
 def _content_importance(element: Element, tree: Mapping[int, TreeNode]) -> float:

@@ -23,7 +23,9 @@ from gatebook.llm.page_outline import Outline, read_outline, signed_hash
 from gatebook.llm.page_pruning import TreeNode, article_text
 
 NOISE_THRESHOLD = 0.75
-_FEATURE_COLUMNS = ["path", "is_style", "feature", "page"]
+# Two pages that share a text may just be two versions of one article.
+_LEAST_TEMPLATE_PAGES = 3
+_FEATURE_COLUMNS = ["root", "path", "is_style", "feature", "page"]
 _HOST = r"^\s*(?:(?:[A-Za-z][\w+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 
 
@@ -33,6 +35,7 @@ def build_style_tree(pages: DataFrame) -> DataFrame:
     Entropies take the node's number of occurrences as their base. ``presentation`` is the entropy
     of its styles, and ``content`` is 1 less the mean entropy of its texts' spread over the pages.
     Pages with the same titles and longest block count once, so copies make no article noise.
+    A text that stands at the same path on most of a host's pages is a leaf of no importance.
     """
 
     def describe(batches: Batches) -> Batches:
@@ -40,9 +43,10 @@ def build_style_tree(pages: DataFrame) -> DataFrame:
             found = set().union(*map(_features, _outlines(chunk)))
             yield pa.record_batch(list(map(pa.array, zip(*found))), _FEATURE_COLUMNS)
 
-    schema = "path long, is_style boolean, feature long, page long"
+    schema = "root long, path long, is_style boolean, feature long, page long"
     sightings = map_batches(_prepared(pages).select("site", "html"), describe, schema).distinct()
-    features = sightings.groupBy("path", "is_style", "feature").agg(F.count("*").alias("n"))
+    by_feature = sightings.groupBy("root", "path", "is_style", "feature")
+    features = write_through(by_feature.agg(F.count("*").alias("n")))
     is_style, n = F.col("is_style"), F.col("n")
     occurrences = F.sum(F.when(is_style, n))
     nodes = features.groupBy("path").agg(
@@ -51,12 +55,13 @@ def build_style_tree(pages: DataFrame) -> DataFrame:
         (F.sum(F.when(is_style, n * F.log(n))) / occurrences).alias("style_repeats"),
         F.zeroifnull(F.avg(F.when(~is_style, F.log(n)))).alias("text_repeats"),
     )
-    return nodes.where(F.col("base") > 0).select(
+    branches = nodes.where(F.col("base") > 0).select(
         "path",
         "n_styles",
         F.round(1 - F.col("style_repeats") / F.col("base"), 6).alias("presentation"),
         F.round(1 - F.col("text_repeats") / F.col("base"), 6).alias("content"),
     )
+    return branches.unionByName(_template_leaves(features))
 
 
 def extract_main_text(
@@ -90,6 +95,14 @@ def extract_main_text(
     return map_batches(rows, prune, schema).withColumn("n_chars", F.length("text").cast("long"))
 
 
+def _template_leaves(features: DataFrame) -> DataFrame:
+    recurring = features.where(F.col("n") >= _LEAST_TEMPLATE_PAGES)
+    sites = recurring.where(F.isnull("is_style")).select("root", F.col("n").alias("n_pages"))
+    texts = join_lookup(recurring.where(~F.col("is_style")), sites, ["root"])
+    leaves = texts.where(2 * F.col("n") > F.col("n_pages")).select(F.col("feature").alias("path"))
+    return leaves.withColumns(dict(zip(TreeNode._fields, map(F.lit, TreeNode(0, 0.0, 0.0)))))
+
+
 def _prepared(pages: DataFrame) -> DataFrame:
     site = F.lower(F.regexp_extract(whole_text("url"), _HOST, 1))
     return pages.select("page_id", "url", site.alias("site"), whole_text("html").alias("html"))
@@ -99,12 +112,20 @@ def _outlines(chunk: pa.RecordBatch) -> Iterator[Outline]:
     return map(read_outline, chunk["html"].to_pylist(), chunk["site"].to_pylist())
 
 
-def _features(outline: Outline) -> set[tuple[int, bool, int, int]]:
+def _features(outline: Outline) -> set[tuple[int, int, bool | None, int, int]]:
+    """A row per style and per text, and one for the page itself, whose ``is_style`` is null."""
     titles = [text for element, text in outline.blocks if element.tag in ("h1", "h2")]
     longest = max((text for _, text in outline.blocks), key=len, default="")
     page = signed_hash("\n".join([*titles, longest]))
-    styles = {(each.path, True, signed_hash(each.style), page) for each in outline.elements}
-    return styles | {(each.path, False, signed_hash(text), page) for each, text in outline.blocks}
+    root = outline.elements[0].path
+    styles = {(root, each.path, True, signed_hash(each.style), page) for each in outline.elements}
+    texts = {(root, each.path, False, each.leaf(text), page) for each, text in outline.blocks}
+    return {(root, root, None, 0, page), *styles, *texts}
+
+
+def _paths(outline: Outline) -> list[int]:
+    leaves = {element.leaf(text) for element, text in outline.blocks}
+    return list({element.path for element in outline.elements} | leaves)
 
 
 def _by_path(nodes: Iterable[dict]) -> dict[int, TreeNode]:
@@ -112,11 +133,11 @@ def _by_path(nodes: Iterable[dict]) -> dict[int, TreeNode]:
 
 
 def _with_own_nodes(rows: DataFrame, tree: DataFrame) -> DataFrame:
-    """Add ``nodes``: the rows of ``tree`` for the page's own elements."""
+    """Add ``nodes``: the rows of ``tree`` for the page's own elements and texts."""
 
     def list_paths(batches: Batches) -> Batches:
         for chunk in chunks(batches, "html"):
-            paths = [list({e.path for e in outline.elements}) for outline in _outlines(chunk)]
+            paths = list(map(_paths, _outlines(chunk)))
             yield pa.record_batch({"digest": chunk["digest"], "paths": paths})
 
     rows = rows.withColumn("digest", F.unhex(F.sha1(F.concat_ws(" ", "site", "html"))))

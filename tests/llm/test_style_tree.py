@@ -51,6 +51,27 @@ def test_entropy_finds_a_template_without_any_hint(spark, monkeypatch, may_broad
     assert NOTICE in found[-1].text
 
 
+@pytest.mark.parametrize("may_broadcast", [True, False])
+def test_a_paragraph_on_most_pages_of_a_host_is_cut(spark, monkeypatch, may_broadcast):
+    if not may_broadcast:
+        monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    sites = {
+        "most": [article(n) + [NOTICE] * (n < 4) for n in range(6)],
+        "half": [article(n) + [NOTICE] * (n < 3) for n in [*range(6), 0, 0, 0]],
+        "retitled": [[line(n, 5), *article(9)[1:]] for n in range(4)],
+        "revised": [[*article(9), line(n, 50)] for n in range(2)],
+    }
+    pages = [(site, blocks) for site, articles in sites.items() for blocks in articles]
+    rows = [
+        (n, f"//{site}", f"<article><h1>{'<p>'.join(blocks)}</article>")
+        for n, (site, blocks) in enumerate(pages)
+    ]
+    found = extract_main_text(spark.createDataFrame(rows, PAGES)).orderBy("page_id").collect()
+    assert [row.text.split("\n") for row in found] == [
+        [block for block in blocks if (site, block) != ("most", NOTICE)] for site, blocks in pages
+    ]
+
+
 def test_a_list_that_only_copies_of_one_article_have_is_no_template(spark):
     pages = [unmarked_page(n) for n in range(6)]
     pages += [unmarked_page(9).replace("</h1>", "</h1><ul><li>one point</ul>")] * 3
