@@ -1,13 +1,16 @@
 """Undoing leetspeak, spacing and repetition with a noisy-channel model.
 
 A writer meant some text, and a channel may have swapped letters for look-alikes (``1d10t``), spaced
-them out (``i d i o t``) or stretched them (``idiooot``). Each suspicious stretch becomes a lattice
-of readings, and Viterbi decoding finds the one that is likeliest under the channel and a character
-model of the whole corpus. All other text has one reading, itself, and needs no decoding.
+them out (``i d i o t``, ``id iot``) or stretched them (``idioot``). Each suspicious stretch becomes
+a lattice of readings, and Viterbi decoding finds the one that is likeliest under the channel and a
+character model of the whole corpus. All other text has one reading, itself, and needs no decoding.
+
+Doubled letters and gaps are everywhere, so they are suspicious only where they surprise the model.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from functools import cache, lru_cache
 from itertools import groupby
@@ -18,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatebook.llm.batches import Batches, chunks, map_batches, offsets_of, whole_text
+from gatebook.llm.batches import Batches, chunks, map_batches, offsets_of, span_sums, whole_text
 from gatebook.llm.characters import Characters, CharacterTable
 
 # The letters that each character can stand for.
@@ -52,6 +55,8 @@ _SWAP, _STRETCH, _EACH_REPEAT, _SPACE_OUT = -1.5, -2.0, -0.5, -0.7
 _BOUNDARY, _FIRST_OTHER_LETTER, _DIGIT, _SYMBOLS = 0, 27, 31, 32
 _ORDER = 4
 _HISTORIES = _SYMBOLS ** (_ORDER - 1)
+# The log-probability of a symbol that is drawn blindly. What falls below it is unlikely.
+_CHANCE = -math.log(_SYMBOLS)
 
 _PLAIN, _SPACER, _WEAK_SIGN, _SIGN, _NUMERAL, _LETTER = range(6)
 
@@ -67,7 +72,7 @@ def fit_character_model(docs: DataFrame) -> np.ndarray:
     def count(batches: Batches) -> Batches:
         totals = np.zeros(_HISTORIES * _SYMBOLS, np.int64)
         for chunk in chunks(batches, "text"):
-            totals += np.bincount(_grams(chunk["text"]), minlength=len(totals))
+            totals += np.bincount(_grams(chunk["text"], _symbols()), minlength=len(totals))
         yield pa.record_batch({"gram": np.flatnonzero(totals), "n": totals[totals > 0]})
 
     partial = map_batches(docs.select(whole_text().alias("text")), count, "gram long, n long")
@@ -89,13 +94,14 @@ class Restorer:
     """Decodes texts under one character model."""
 
     def __init__(self, character_model: np.ndarray):
+        self._model = character_model
         self._log_probability = memoryview(character_model)
         self._decode = lru_cache(maxsize=1 << 16)(lambda span: self.viterbi(lattice_of(span)))
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """The likeliest reading of each text, in lower case."""
         characters = Characters.of(pc.utf8_lower(texts))
-        starts, ends = _suspicious_spans(characters)
+        starts, ends = _suspicious_spans(characters, self._model)
         firsts = np.searchsorted(starts, characters.offsets).tolist()
         spans, text, restored = list(zip(starts.tolist(), ends.tolist())), characters.text, []
         for row in range(len(texts)):
@@ -150,8 +156,37 @@ def lattice_of(span: str) -> Lattice:
         ]
 
 
-def _suspicious_spans(characters: Characters) -> tuple[np.ndarray, np.ndarray]:
-    """Where words with look-alikes or a tripled letter, and rows of lone letters, start and end."""
+class _Spellings:
+    """What a character model makes of some consecutive words, each distinct one judged once."""
+
+    def __init__(self, words: pa.Array, model: np.ndarray):
+        coded = words.dictionary_encode()
+        self._model, self._codes = model, coded.indices.to_numpy()
+        self._grams = _grams(coded.dictionary, _letter_symbols())
+        self._offsets = offsets_of(pc.utf8_length(coded.dictionary).to_numpy() + 1)
+
+    def are_unlikely(self) -> np.ndarray:
+        """Whether each word has an unlikely letter after its first, or an unlikely end."""
+        is_rare = (self._model[self._grams] < _CHANCE) & (self._grams >= _SYMBOLS)
+        return (span_sums(is_rare, self._offsets) > 0)[self._codes]
+
+    def run_on(self, lefts: np.ndarray) -> np.ndarray:
+        """Whether the words ``lefts`` and the next are likely as one, and unlikely beside that."""
+        ends, rights = self._grams[self._offsets[self._codes[lefts] + 1] - 1], self._codes[lefts + 1]
+        firsts, lasts = self._offsets[rights], self._offsets[rights + 1] - 1
+        history, apart, together = ends // _SYMBOLS, self._model[ends], np.zeros(len(lefts))
+        n_letters = np.minimum(lasts - firsts, _ORDER - 1)
+        for place in range(_ORDER - 1):
+            own = self._grams[np.minimum(firsts + place, lasts)]
+            joined = history * _SYMBOLS + own % _SYMBOLS
+            apart += self._model[own] * (place < n_letters)
+            together += self._model[joined] * (place < n_letters)
+            history = joined % _HISTORIES
+        return (together > n_letters * _CHANCE) & (apart < together + _SPACE_OUT + _CHANCE)
+
+
+def _suspicious_spans(characters: Characters, model: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words with look-alikes or stretched letters, and rows of fragments, start and end."""
     roles, points = _roles()(characters.points), characters.points
     continues = ~characters.is_first[1:-1]
     doubled = (points[1:] == points[:-1]) & continues
@@ -161,6 +196,10 @@ def _suspicious_spans(characters: Characters) -> tuple[np.ndarray, np.ndarray]:
     roles[:-1][(roles[:-1] == _WEAK_SIGN) & (roles[1:] >= _NUMERAL) & continues] = _SIGN
 
     starts, ends = characters.runs(roles >= _SIGN)
+    if not len(starts):
+        return starts, ends
+    spellings = _Spellings(characters.strings(starts, ends), model)
+    is_unlikely = spellings.are_unlikely()
 
     def count_in_words(places: np.ndarray) -> np.ndarray:
         return np.bincount(np.searchsorted(starts, places, "right") - 1, minlength=len(starts))
@@ -168,23 +207,51 @@ def _suspicious_spans(characters: Characters) -> tuple[np.ndarray, np.ndarray]:
     n_signs = count_in_words(np.flatnonzero((roles == _SIGN) | (roles == _NUMERAL)))
     has_letter = n_signs < ends - starts
     is_odd = has_letter & (n_signs + count_in_words(stretched) > 0)
-
-    is_lone, gaps = ends - starts == 1, ends[:-1]
-    chained = is_lone[:-1] & is_lone[1:] & (starts[1:] == gaps + 1) & (roles[gaps] == _SPACER)
-    chained &= ~characters.is_first[gaps] & ~characters.is_first[starts[1:]]
+    is_odd |= is_unlikely & (count_in_words(np.flatnonzero(doubled & (roles[1:] == _LETTER))) > 0)
+
+    gap_starts, gap_ends = characters.runs(roles == _SPACER)
+    reach = np.zeros(len(points), np.int64)
+    reach[gap_starts] = gap_ends
+    is_gap = reach[ends[:-1]] == starts[1:]
+    is_gap &= ~characters.is_first[ends[:-1]] & ~characters.is_first[starts[1:]]
+    is_narrow = starts[1:] == ends[:-1] + 1
+
+    in_row = _long_chains(is_gap & is_narrow & _both(ends - starts == 1), has_letter)
+    is_spaced = np.append(in_row, False) | np.append(False, in_row)
+    is_short = has_letter & (ends - starts == 2)
+    is_fragment = is_short & is_unlikely
+    is_fragment[1:-1] |= is_short[1:-1] & is_fragment[:-2] & is_fragment[2:]
+    is_fragment |= ends - starts == 1
+    # Beside an evenly spaced row, a wider gap is the writer's own end of the word.
+    is_break = ~is_narrow & _both(is_spaced | ~is_unlikely) & ~_both(~is_spaced)
+    loose = _long_chains(is_gap & _both(is_fragment) & ~is_break, has_letter & is_unlikely)
+
+    chained = in_row | loose
+    doubtful = np.flatnonzero(is_gap & _both(has_letter & ~is_spaced) & ~_both(~is_unlikely))
+    chained[doubtful[spellings.run_on(doubtful)]] = True
+    follows, goes_on = np.append(False, chained), np.append(chained, False)
+    return starts[(is_odd | goes_on) & ~follows], ends[(is_odd | follows) & ~goes_on]
+
+
+def _both(of_words: np.ndarray) -> np.ndarray:
+    """For each gap, whether something is true of the words on both of its sides."""
+    return of_words[:-1] & of_words[1:]
+
+
+def _long_chains(chained: np.ndarray, is_telling: np.ndarray) -> np.ndarray:
+    """Those of the ``chained`` gaps whose chain has enough words, and a telling one among them."""
     first, last = np.flatnonzero(np.diff(chained, prepend=False, append=False)).reshape(-1, 2).T
-    letters = offsets_of(has_letter)
-    is_spaced = (last - first + 1 >= _LEAST_SPACED_LETTERS) & (letters[last + 1] > letters[first])
-    return (
-        np.sort(np.concatenate([starts[is_odd], starts[first[is_spaced]]])),
-        np.sort(np.concatenate([ends[is_odd], ends[last[is_spaced]]])),
-    )
+    telling = offsets_of(is_telling)
+    counts = (last - first + 1 >= _LEAST_SPACED_LETTERS) & (telling[last + 1] > telling[first])
+    kept = chained.copy()
+    kept[chained] = np.repeat(counts, last - first)
+    return kept
 
 
-def _grams(texts: pa.Array) -> np.ndarray:
+def _grams(texts: pa.Array, alphabet: CharacterTable) -> np.ndarray:
     """Each symbol of each word, and its end, with the history before it as one number."""
     ended = pc.binary_join_element_wise(pc.utf8_lower(texts).cast(pa.string()), " ", "")
-    symbols = _symbols()(Characters.of(ended).points)
+    symbols = alphabet(Characters.of(ended).points)
     grams, earlier = symbols.astype(np.int32), np.ones_like(symbols)
     for distance in range(1, _ORDER):
         earlier = np.roll(symbols, distance) * (earlier != _BOUNDARY)
@@ -216,6 +283,11 @@ def _symbols() -> CharacterTable:
     return CharacterTable(_symbol_of)
 
 
+@cache
+def _letter_symbols() -> CharacterTable:
+    return CharacterTable(lambda character: _symbol_of(LOOK_ALIKES.get(character, character)[0]))
+
+
 @cache
 def _roles() -> CharacterTable:
     return CharacterTable(_role_of)

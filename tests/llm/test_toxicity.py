@@ -58,6 +58,25 @@ def test_disguises_are_undone(spark, model):
     assert restored == [f"the {word} of it" for word in DISGUISES.values()]
 
 
+@pytest.mark.parametrize(
+    "disguise, word",
+    [
+        ("idioot", "idiot"),
+        ("iiddiioott", "idiot"),
+        ("i. d. i. o. t", "idiot"),
+        ("m - 0 - r - 0 - n", "moron"),
+        ("id iot", "idiot"),
+        ("1d 10t", "idiot"),
+        ("st up id", "stupid"),
+        ("wor thl ess", "worthless"),
+        ("s t u p i d  l o s e r", "stupid  loser"),
+    ],
+)
+def test_doubled_letters_wide_gaps_and_partial_splits_are_undone(model, disguise, word):
+    restored = Restorer(model.character_model).restore(pa.array([f"the {disguise} of it"]))
+    assert restored.to_pylist() == [f"the {word} of it"]
+
+
 def test_ordinary_text_is_only_put_in_lower_case(model):
     texts = [prose(900), "It was 1984, and $100 is 3.5 of it!! 1 2 3", "Fogu*** the$$$", ""]
     restored = Restorer(model.character_model).restore(pa.array(texts))
