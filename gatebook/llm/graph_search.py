@@ -30,9 +30,11 @@ from gatebook.llm.neighbour_graph import (
 )
 
 _ENTRY_NODES = 16
-_RESCORED_PER_RESULT = 8
 _PROBES = 500
 _STANDARD_ERRORS = 3
+# Half precision turns a vector by up to 2**-11, and comparing two scores involves four such turns.
+# The scores themselves are sums in single precision.
+_ANGLE_ERROR, _SUM_ERROR = 2**-9, 1e-5
 
 
 def nearest(
@@ -64,7 +66,7 @@ def nearest(
         while True:
             while not beams.where(F.size("frontier") > 0).isEmpty():
                 beams = write_through(_advance(graph, beams, width, step))
-            found = write_through(_results(rows, queries, beams, k))
+            found = write_through(_results(rows, queries, beams, k, width, graph.degree))
             if _least_recall(found, truth, n_queries) >= recall:
                 break
             beams, width = _reopened(beams, step), 2 * width
@@ -97,9 +99,28 @@ def _reopened(beams: DataFrame, step: int) -> DataFrame:
     return beams.withColumns({"frontier": F.slice("nodes", 1, step), "visited": visited})
 
 
-def _results(rows: DataFrame, queries: DataFrame, beams: DataFrame, k: int) -> DataFrame:
-    best = F.explode(F.slice("nodes", 1, _RESCORED_PER_RESULT * k)).alias("node")
-    return _rescored(rows, queries, beams.select("query_id", best), k)
+def _results(
+    rows: DataFrame, queries: DataFrame, beams: DataFrame, k: int, width: int, degree: int
+) -> DataFrame:
+    """Rescore every node that may be among the ``k`` nearest, given the error of the codes.
+
+    Nodes that codes cannot order may be more than the beam or a node's links have room for. Then
+    some were never seen, so that query is compared with every node.
+    """
+    last = F.array_min(F.slice("scores", 1, k + 1)).cast("double")
+    error = _ANGLE_ERROR * F.sqrt(F.greatest(1 - last * last, F.lit(0.0))) + _SUM_ERROR
+    beams = beams.withColumns({"low": last - error, "high": last + error})
+    n_possible = F.size(F.filter("scores", lambda score: score >= F.col("low")))
+    n_certain = F.size(F.filter("scores", lambda score: score > F.col("high")))
+    is_crowded = (n_possible >= width) | (n_possible - n_certain >= degree)
+
+    possible = F.explode(F.slice("nodes", 1, n_possible)).alias("node")
+    found = _rescored(rows, queries, beams.where(~is_crowded).select("query_id", possible), k)
+    crowded = beams.where(is_crowded)
+    if crowded.isEmpty():
+        return found
+    undecided = write_through(queries.join(crowded, "query_id", "left_semi"))
+    return found.union(_exact(rows, undecided, k))
 
 
 def _exact(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:

@@ -82,6 +82,16 @@ def test_descent_goes_on_until_the_graph_settles(spark, monkeypatch):
     assert np.mean([fresh for row in graph.collect() for fresh in row.fresh]) < 0.02
 
 
+def test_near_copies_are_ordered_beyond_half_precision(spark):
+    chance = np.random.default_rng(4)
+    centres = np.repeat(chance.normal(size=(3, 16)), [15, 60, 400], axis=0)
+    vectors = centres + 1e-4 * chance.normal(size=centres.shape)
+    rows = table(spark, enumerate(vectors.tolist()))
+    # No recall is asked for, so that the probes cannot make up for the rescoring.
+    found = nearest(build_graph(rows), rows.where("vec_id % 5 = 0"), recall=0)
+    assert recall(found, vectors, range(0, len(vectors), 5)) == 1
+
+
 def test_unusable_repeated_and_tied_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0] * 3]
     usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (2, [0.0, 3.0]), (1, [0.0, 1.0]), (3, [-2.0, 0.0])]
