@@ -119,11 +119,12 @@ class ToxicityModel:
         return Restorer(self.character_model)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_terms: int = 50_000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn the character model from all ``docs``, and the rest from all that have a label.
 
-    ``labels`` has ``doc_id`` and ``toxic``; see ``with_labels``. The model keeps its ``max_terms``
-    heaviest terms. Without words from both classes it has none, and scores every text 0.5.
+    ``labels`` has ``doc_id`` and ``toxic``; see ``with_labels``. The model keeps every term that is
+    heavy enough to count; should they exceed ``spark.driver.maxResultSize``, the fit fails. Without
+    words from both classes it has none, and scores every text 0.5.
     """
     no_terms = Lexicon(pa.array([], pa.string()), np.zeros(0))
     model = ToxicityModel(fit_character_model(docs), no_terms, Linear(np.zeros(4)))
@@ -138,7 +139,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_terms: int = 50_000) ->
     variants = {"weight": weight(), "without_clean": weight(0), "without_toxic": weight(1)}
     terms = counts.unionByName(_stems(counts)).withColumns(variants).select("term", *variants)
     heavy = terms.where(F.col("without_clean") >= _LEAST_WEIGHT)
-    table = heavy.orderBy(F.desc("weight"), "term").limit(max_terms).toArrow()
+    table = heavy.toArrow().sort_by("term")
     lexicon, *left_out = (
         Lexicon(table["term"].combine_chunks(), table[name].to_numpy()) for name in variants
     )

@@ -138,6 +138,17 @@ def test_a_few_texts_with_several_forms_teach_their_stem(spark):
     assert harmless < TOXIC_SCORE <= unseen
 
 
+def test_a_large_lexicon_keeps_every_term(spark):
+    syllables = [first + second for first in "bdgk" for second in "aeio"]
+    words = ["".join(parts) for parts in product(syllables, repeat=4)][:51_000]
+    harmless = " ".join(word.translate(str.maketrans("bdgk", "lmnp")) for word in words)
+    texts = [" ".join(random.Random(n).sample(words, len(words))) for n in range(12)]
+    labels = spark.createDataFrame([(n, int(n < 12)) for n in range(48)], LABELS)
+    model = fit_toxicity(documents(spark, texts + [harmless] * 36), labels)
+    evidence, _ = model.lexicon.weigh(pa.array(words))
+    assert evidence.min() > 0
+
+
 def test_repeated_rows_nulls_and_clashing_columns(spark, model):
     docs = with_clashing(documents(spark, ["idiot"] * 3, [1, 1, None]), "score", "label")
     rows = model.score(docs, keep=["doc_id", "score"]).orderBy("doc_id").collect()
