@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatebook.distributed.columns import computed_once
+from gatebook.distributed.duplicates import drop_wide_duplicates
 from gatebook.functions.documents import Field, begins_with, event_texts, may_be_event
 from gatebook.functions.text import to_int
 from gatebook.functions.times import parse_event_time
@@ -42,9 +43,13 @@ _INTEGER_FIELDS = {"database_id", "error_number", "severity", "state"}
 _CONTEXT_COLUMNS = [field.name for field in CONTEXT_FIELDS]
 
 
-def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per event key, for frames in which rows with the same key are copies."""
-    return events.dropDuplicates(EVENT_KEY)
+def distinct_events(events: DataFrame, wide: bool = False) -> DataFrame:
+    """One row per event key, for frames in which rows with the same key are copies.
+
+    ``wide`` suits a scan of events with their XML: it is read three times, and in return only the
+    events that may have copies are shuffled.
+    """
+    return drop_wide_duplicates(events, EVENT_KEY) if wide else events.dropDuplicates(EVENT_KEY)
 
 
 def parse_events(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from gatebook.distributed import graphs, joins, similarity, workspace
+from gatebook.distributed import duplicates, graphs, joins, similarity, workspace
 from gatebook.distributed.ranking import first_per_group, top_per_group
 from gatebook.distributed.running import Over, running_max, running_min, running_sum, with_running
 from tests.builders import column, frame, rows
@@ -27,6 +27,16 @@ def skewed(spark):
     return frame(spark, "key string, step int, value long", rng.sample(records, len(records)))
 
 
+@pytest.mark.parametrize("words", [1, 8, duplicates.BITMAP_WORDS])
+def test_wide_rows_lose_just_their_copies_however_full_the_bitmap(spark, monkeypatch, words):
+    monkeypatch.setattr(duplicates, "BITMAP_WORDS", words)
+    parts = [None, *map(str, range(20))]
+    records = [(a, b, b and f"{a} and {b}") for a, b in product(parts, parts)]
+    copies = [*records[::5], *[records[1]] * 200]
+    table = frame(spark, "a string, b string, text string", records + copies)
+    assert rows(duplicates.drop_wide_duplicates(table, ["a", "b"])) == rows(table.distinct())
+
+
 def test_running_aggregates_equal_plain_windows(skewed):
     ordered = Window.partitionBy("key").orderBy("step")
     frames = {

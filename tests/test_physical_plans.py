@@ -1,7 +1,9 @@
 """Properties of the plans that decide how the jobs behave on large data."""
 
+import random
 import re
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +15,7 @@ from gatebook.analytics.failure_sources import similar_attack_sources, top_faili
 from gatebook.operators import batches, triage
 from gatebook.operators.event_log import distinct_failures
 from gatebook.operators.inventory import build_inventory
+from gatebook.operators.shred import distinct_events
 from gatebook.operators.trace_files import active_trace_files
 from gatebook.queries import examples
 from gatebook.sources.dataset import Dataset
@@ -60,6 +63,24 @@ def test_a_scan_with_enough_splits_is_not_shuffled(spark, raw):
     assert spread(wide) is wide
 
 
+def shuffle_files(spark):
+    blocks = getattr(spark._jvm, "org.apache.spark.SparkEnv").get().blockManager()
+    folders = blocks.diskBlockManager().localDirsString()
+    return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+
+def test_the_xml_of_events_without_copies_is_not_shuffled(spark, configure):
+    configure("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "false")
+    # Noise made up for the test, which a shuffle cannot compress.
+    documents = [random.Random(number).randbytes(1_000).hex() for number in range(1_000)]
+    raw = make.raw_events(spark, *documents)
+    events = distinct_events(raw.union(raw.where("file_offset < 10")), wide=True)
+    earlier = shuffle_files(spark)
+    assert make.rows(events) == make.rows(raw)
+    shuffled = sum(file.stat().st_size for file in shuffle_files(spark) - earlier)
+    assert 0 < 10 * shuffled < sum(map(len, documents))
+
+
 def test_failure_reports_skip_the_xml_and_cut_rankings_early(data, plan_of):
     plan = plan_of(top_failing_sources(distinct_failures(data.failures)))
     assert "event_data" not in plan

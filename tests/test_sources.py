@@ -1,5 +1,6 @@
 """Tables, exports, the landing area and the lookup copies."""
 
+import gzip
 import random
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from gatebook import schemas
 from gatebook.sources.exports import FORMATS, read_events, write_events
 from gatebook.sources.folders import Folder
 from gatebook.sources.table import Layout, Table
-from tests.builders import at, column, frame, raw_events, raw_row, rows
+from tests.builders import at, column, frame, login_xml, raw_events, raw_row, rows
 
 READINGS = schemas.schema(number=schemas.LONG, taken_at=schemas.TIME)
 
@@ -106,6 +107,18 @@ def test_exports_round_trip_any_text(spark, tmp_path, file_format):
     assert rows(read_events(spark, str(tmp_path), file_format)) == rows(raw)
 
 
+@pytest.mark.parametrize("file_format", ["json", "csv"])
+def test_text_exports_are_compressed_and_mix_with_plain_files(spark, tmp_path, file_format):
+    documents = [login_xml(at(1, second=number)) for number in range(1_000)]
+    raw = raw_events(spark, *documents).coalesce(1)
+    write_events(raw, str(tmp_path), file_format)
+    (written,) = tmp_path.glob("part-*")
+    assert 5 * written.stat().st_size < sum(map(len, documents))
+
+    (tmp_path / "plain").write_bytes(gzip.decompress(written.read_bytes()))
+    assert rows(read_events(spark, str(tmp_path), file_format)) == rows(raw.union(raw))
+
+
 @pytest.mark.parametrize(
     ("file_format", "content"),
     [
